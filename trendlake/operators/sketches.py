@@ -41,21 +41,24 @@ def estimate_reach(sketches: DataFrame) -> DataFrame:
 
 
 def view_quantiles(
-    staged: DataFrame, percents: Sequence[int] = (25, 50, 75, 90, 99), accuracy: int = 4000
+    staged: DataFrame, percents: Sequence[int] = (25, 50, 75, 90, 99), sketch_size: int = 8192
 ) -> DataFrame:
-    """Percentiles of views per category, each off by at most ``1 / accuracy`` of its rows."""
-    fractions = [percent / 100 for percent in percents]
+    """Percentiles of views per category, from KLL sketches. Each is a value that occurs.
+
+    At the default size, 99 in 100 are within 0.04% of the category's rows of their true place.
+    """
     categories = (
         staged.where("views IS NOT NULL")
         .groupBy("category_id")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.lit(list(percents)).alias("pct"),
-            F.percentile_approx("views", fractions, accuracy).alias("approx_views"),
-        )
+        .agg(*named(row_count="count(*)", sketch=f"kll_sketch_agg_bigint(views, {sketch_size})"))
+    )
+    estimates = ", ".join(
+        f"{percent}, row_count, kll_sketch_get_quantile_bigint(sketch, {percent / 100}D)"
+        for percent in percents
+    )
+    return categories.selectExpr(
+        "category_id", f"stack({len(percents)}, {estimates}) AS (pct, row_count, approx_views)"
     )
-    rows = categories.selectExpr("category_id", "row_count", "inline(arrays_zip(pct, approx_views))")
-    return rows.select("category_id", "pct", "row_count", "approx_views")
 
 
 def heavy_tags(staged: DataFrame, share: float = 0.002, error: float = 0.0005) -> DataFrame:

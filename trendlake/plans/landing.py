@@ -137,12 +137,15 @@ def _write_zone(receipts: DataFrame, raw_zone: str, replace_zone: bool) -> DataF
     Spark overwrites either the zone or just the receipts of the last landing before it starts
     the write's final stage. The copying has to be in that stage: no shuffle may follow it.
     """
-    output = receipts.withColumn("report", F.lit("receipts"))
+    spark = receipts.sparkSession
+    # Spark replaces only a partition that gets a row, so even an empty landing has to write one.
+    blank = spark.sql("SELECT string(NULL) AS file_name")
+    output = receipts.unionByName(blank, True).withColumn("report", F.lit("receipts"))
     save_table(output, raw_zone, partition_by=["report"], keep_other_partitions=not replace_zone)
-    stored = f"{raw_zone}/report=receipts"
-    for folder in (stored, *[f"{raw_zone}/{name}" for name in FOLDERS.values()]):
-        storage.make_folder(folder)
-    return load_table(receipts.sparkSession, stored, schema=receipts.schema)
+    for folder in FOLDERS.values():
+        storage.make_folder(f"{raw_zone}/{folder}")
+    stored = load_table(spark, f"{raw_zone}/report=receipts", schema=receipts.schema)
+    return stored.where("file_name IS NOT NULL")
 
 
 def _copy(raw_zone: str, file: Record) -> Iterator[Record]:

@@ -46,10 +46,10 @@ def read_staging(
         rows = rows.withColumn(EXTRA_FIELDS, F.from_json(EXTRA_FIELDS, EXTRA_FIELDS_TYPE))
     else:
         schema = f"{STAGED_SCHEMA}, {EXTRA_FIELDS} {EXTRA_FIELDS_TYPE}"
-        rows = load_table(spark, zone, file_format, schema)
+        # A folder name can't tell '' from null, and a source always has a name.
+        rows = load_table(spark, zone, file_format, schema).fillna({"source_file": ""})
     columns = (*STAGED_COLUMNS, EXTRA_FIELDS) if extra_fields else STAGED_COLUMNS
-    # A folder name can't tell '' from null, and a source always has a name.
-    return rows.where("video_id IS NOT NULL").fillna({"source_file": ""}).selectExpr(*columns)
+    return rows.where("video_id IS NOT NULL").selectExpr(*columns)
 
 
 def _write(rows: DataFrame, zone: str, file_format: str, keep_other_sources: bool) -> None:

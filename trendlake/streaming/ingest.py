@@ -50,9 +50,12 @@ class FileIngest:
         listing = arrivals.load(self._folder).selectExpr(
             "substring_index(path, '/', -1) AS file_name", "path", "length AS size_bytes"
         )
-        return listing.writeStream.foreachBatch(
-            lambda files, _: self.ingest(self.overlooked_files().union(files))
-        )
+
+        def ingest_batch(files: DataFrame, batch_id: int) -> None:
+            # A name with a glob character in it makes the source show its neighbours twice.
+            self.ingest(self.overlooked_files().union(files).dropDuplicates(["file_name"]))
+
+        return listing.writeStream.foreachBatch(ingest_batch)
 
     def overlooked_files(self) -> DataFrame:
         """Unlogged files that Spark's file source doesn't show: empty ones and hidden names.
