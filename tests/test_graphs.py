@@ -9,7 +9,8 @@ import pyarrow as pa
 import pytest
 
 from tests.support import assert_same_rows, connect, rows_of, staged_frame, table_rows
-from trendlake.operators.graphs import connected_components, page_rank
+from trendlake.operators.components import connected_components
+from trendlake.operators.page_rank import page_rank
 from trendlake.operators.tags import pair_affinity
 from trendlake.queries import channels, tags
 from trendlake.queries.statements import statement
@@ -71,11 +72,13 @@ def test_channel_alias_groups(spark, data_dir):
     assert_same_rows(rows_of(channels.channel_alias_groups(spark, data_dir)), expected)
 
 
-def test_page_rank_on_graphs_that_mix_slowly(spark):
+@pytest.mark.parametrize("arcs_in_memory", [50, 10_000])
+def test_page_rank_on_graphs_that_mix_slowly(spark, arcs_in_memory):
     star = [("hub", f"spoke {i}", 5 + i**2) for i in range(300)]
     chain = [(f"link {i}", f"link {i + 1}", 10 ** (i % 7)) for i in range(60)]
     links = [*star, *chain, ("lone", "pair", 5)]
-    assert_exact_page_rank(page_rank(links_frame(spark, links)), links)
+    result = page_rank(links_frame(spark, links), arcs_in_memory=arcs_in_memory)
+    assert_exact_page_rank(result, links)
 
 
 def test_tag_centrality(spark, data_dir):

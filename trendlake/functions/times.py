@@ -5,18 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from trendlake.functions.fields import captured
-
-_CHART_DATE = r"\A([0-9]{2})\.([0-9]{1,2})\.([0-9]{1,2})\z"
+_CHART_DATE = r"\A[0-9]{2}\.[0-9]{1,2}\.[0-9]{1,2}\z"
 _FIRST_YEAR_OF_1900S = "69"
 
-# Group 1 is the local date and time, group 2 the zone.
 _ISO_TIME = (
-    r"\A([0-9]{4}-[0-9]{2}-[0-9]{2}"
-    r"(?:\z|[T ](?:[01][0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9](?:\.[0-9]{1,9})?)?))"
-    r"(Z|[+-][0-9]{2}:[0-5][0-9])?\z"
+    r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}"
+    r"(?:[T ](?:[01][0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9](?:\.[0-9]{1,9})?)?"
+    r"(?:Z|[+-][0-9]{2}:[0-5][0-9])?)?\z"
 )
-_MIDNIGHT = "yyyy-mm-ddT00:00:00"
+_ZONE = r"Z\z|\A[+-]..:"
 
 # The whole years that a 64-bit count of nanoseconds can hold, so pandas can load any result.
 _FIRST_YEAR, _LAST_YEAR = "1678", "2261"
@@ -24,8 +21,10 @@ _FIRST_YEAR, _LAST_YEAR = "1678", "2261"
 
 def chart_date(text: Column | str) -> Column:
     """Parse year.day.month, as in ``24.14.05``. Years 69 to 99 are 1969 to 1999."""
-    century = F.when(F.substring(text, 1, 2) >= _FIRST_YEAR_OF_1900S, "19").otherwise("20")
-    iso = F.concat(century, F.regexp_replace(text, _CHART_DATE, "$1-$3-$2"))
+    year, month = F.substring(text, 1, 2), F.substring_index(text, ".", -1)
+    day = F.substring_index(F.substring(text, 4, 2), ".", 1)
+    century = F.when(year >= _FIRST_YEAR_OF_1900S, "19").otherwise("20")
+    iso = F.concat_ws("-", F.concat(century, year), month, day)
     return F.when(F.rlike(text, F.lit(_CHART_DATE)), iso).try_cast("date")
 
 
@@ -34,11 +33,18 @@ def iso_time(text: Column | str, other_formats: Sequence[str] = ()) -> Column:
 
     ``other_formats`` are Spark datetime patterns to try next. They are read as UTC too.
     """
-    local = F.regexp_extract(text, _ISO_TIME, 1)
-    missing_digits = F.substr(F.lit(_MIDNIGHT), F.length(local) + 1)
-    zone = F.coalesce(captured(text, _ISO_TIME, 2), F.lit("Z"))
-    in_range = F.substring(local, 1, 4).between(_FIRST_YEAR, _LAST_YEAR)
-    parsed = F.when(in_range, F.concat(local, missing_digits, zone)).try_cast("timestamp")
+    text = F.col(text) if isinstance(text, str) else text
+    # Spark's cast accepts more forms than these, wants seconds before a zone, and takes a time
+    # without a zone to be local. So the text is checked and completed first.
+    in_range = F.substring(text, 1, 4).between(_FIRST_YEAR, _LAST_YEAR)
+    with_seconds = (
+        F.when(F.length(text) == 10, F.concat(text, F.lit("T00:00:00")))
+        .when(F.substring(text, 17, 1) != ":", F.overlay(text, F.lit(":00"), 17, 0))
+        .otherwise(text)
+    )
+    zone = F.when(F.substring(text, -6, 6).rlike(_ZONE), "").otherwise("Z")
+    is_iso = text.rlike(_ISO_TIME) & in_range
+    parsed = F.when(is_iso, F.concat(with_seconds, zone)).try_cast("timestamp")
     others = [
         F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X"))
         for pattern in other_formats
@@ -46,12 +52,11 @@ def iso_time(text: Column | str, other_formats: Sequence[str] = ()) -> Column:
     return F.coalesce(parsed, *others) if others else parsed
 
 
-def utc_clock(time: Column | str) -> Column:
-    """What a clock in UTC shows at ``time``, as a timestamp without zone."""
-    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    return epoch + F.unix_micros(time) * F.expr("INTERVAL '0.000001' SECOND")
-
-
 def utc_date(time: Column | str) -> Column:
     """The calendar day of ``time`` in UTC."""
-    return utc_clock(time).cast("date")
+    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86_400).cast("int"))
+
+
+def utc_hour(time: Column | str) -> Column:
+    """The hour of ``time`` in UTC, from 0 to 23."""
+    return F.pmod(F.floor(F.unix_seconds(time) / 3600), 24).cast("int")

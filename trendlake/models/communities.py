@@ -27,10 +27,13 @@ def channel_communities(
     """
     known = staged.where("channel_title IS NOT NULL")
     channels = known.select("channel_title").distinct()
-    links = materialize(_links(known, channels), "channel-tags")
+    links = _with_degrees(_links(known, channels))
     total = links.selectExpr("coalesce(sum(weight), 1)").first()[0]
 
-    members = links.groupBy("channel_title").agg(*named(label="max_by(tag, struct(appeal, tag))"))
+    members = links.groupBy("channel_title").agg(
+        *named(label="max_by(tag, struct(appeal, tag))", degree="sum(weight)")
+    )
+    members = materialize(members, "communities")
     modularity, gain = 0.0, 1.0
     while gain >= min_gain:
         tags = _choose(links, members, "channel_title", "tag", total)
@@ -74,13 +77,24 @@ def _links(staged: DataFrame, channels: DataFrame) -> DataFrame:
     )
 
 
+def _with_degrees(links: DataFrame) -> DataFrame:
+    """Store the links, each with the total weight at either of its ends."""
+    described = links = materialize(links, "channel-tags")
+    for end in ("channel_title", "tag"):
+        degrees = links.groupBy(end).agg(F.sum("weight").alias(f"{end}_degree"))
+        described = join_on(described, degrees, [end], "left")
+    return materialize(described, "channel-tags")
+
+
 def _choose(links: DataFrame, labels: DataFrame, fixed: str, moving: str, total: int) -> DataFrame:
     """Give each ``moving`` node the label to which its links exceed chance the most."""
-    labelled = join_on(links, labels.select(fixed, "label"), [fixed])
-    ties = labelled.groupBy(moving, "label").agg(*named(inside="sum(weight)"))
-    degrees = ties.groupBy(moving).agg(*named(degree="sum(inside)"))
-    volumes = ties.groupBy("label").agg(*named(volume="sum(inside)"))
-    options = join_on(join_on(ties, volumes, ["label"]), degrees, [moving])
-    gain = f"inside - degree * (volume / {total}) AS gain"
-    best = options.groupBy(moving).agg(*named(best=f"max(struct({gain}, label, inside, degree))"))
+    volumes = labels.groupBy("label").agg(*named(volume=f"sum(degree) / {total}"))
+    offers = join_on(labels.select(fixed, "label"), volumes, ["label"])
+    degree = f"max({moving}_degree)"
+    options = (
+        links.join(offers, fixed)
+        .groupBy(moving, "label")
+        .agg(*named(gain=f"sum(weight) - {degree} * max(volume)", inside="sum(weight)", degree=degree))
+    )
+    best = options.groupBy(moving).agg(*named(best="max(struct(gain, label, inside, degree))"))
     return materialize(best.select(moving, "best.*"), "communities")

@@ -85,6 +85,10 @@ def trending_patterns(staged: DataFrame) -> DataFrame:
     return totals.orderBy("year", "month")
 
 
+# All that the five tables need of a staged row.
+PUBLISHED_INPUT = (*_VIDEO, "category_id", "trending_date", *COUNT_FIELDS)
+
+
 class PublishedTable(NamedTuple):
     compute: Callable[[DataFrame], DataFrame]
     schema: str

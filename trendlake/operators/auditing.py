@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from trendlake.functions.times import utc_date
 from trendlake.operators.relational import named
 from trendlake.schema import COUNT_FIELDS
+from trendlake.scratch import materialize
 
 _COUNTS = ", ".join(COUNT_FIELDS)
 
@@ -30,8 +31,16 @@ def quality_audit(staged: DataFrame) -> DataFrame:
 
 
 def repeated_snapshots(staged: DataFrame) -> DataFrame:
-    """Chart entries that are staged more than once, and the views that the repeats add."""
-    entries = staged.groupBy("country", "video_id", "trending_date").agg(
+    """Chart entries that are staged more than once, and the views that the repeats add.
+
+    Distinct counts multiply the rows that they shuffle, and few entries repeat. So a cheap count
+    of hashed keys first finds the candidates.
+    """
+    entry = ("country", "video_id", "trending_date")
+    hashed = staged.withColumn("entry_hash", F.xxhash64(*entry))
+    repeated = hashed.groupBy("entry_hash").count().where("count > 1").drop("count")
+    candidates = hashed.join(materialize(repeated, "repeated-entries"), "entry_hash", "left_semi")
+    entries = candidates.groupBy(*entry).agg(
         *named(
             row_count="count(*)",
             file_count="count(DISTINCT source_file)",

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlake.functions.ordering import best_row, latest, least
+from trendlake.operators.components import connected_components
 from trendlake.operators.dashboards import with_month
-from trendlake.operators.graphs import connected_components
 from trendlake.operators.ranking import number_rows
 from trendlake.operators.relational import join_on, named
 from trendlake.scratch import materialize

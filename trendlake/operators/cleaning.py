@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from trendlake.functions.fields import NULL_TOKENS, feed_country, stripped, whole_number
 from trendlake.functions.times import chart_date, iso_time
-from trendlake.operators.relational import named
+from trendlake.operators.relational import keep_rows, named
 from trendlake.schema import (
     EXTRA_FIELDS,
     FIELD_TYPES,
@@ -81,8 +81,8 @@ def normalise(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame
 
 def to_staged(normalised: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Parse the times, drop rows without a key or a valid time, strip text, add the country."""
-    valid = _with_times(normalised, rules).dropna(subset=REQUIRED_FIELDS)
-    return valid.withColumns(
+    complete = " AND ".join(f"{name} IS NOT NULL" for name in REQUIRED_FIELDS)
+    return keep_rows(_with_times(normalised, rules), complete).withColumns(
         {
             "title": stripped("title"),
             "description": stripped(F.coalesce("description", F.lit(""))),

@@ -1,11 +1,10 @@
-"""Iterative algorithms on undirected graphs.
+"""Connected components of an undirected graph.
 
 Every step is an aggregate or an equi-join, so no task holds a node's whole neighbourhood. The
 state is written to shared storage as the iterations go, which cuts the lineage and lets a job
 carry on when executors are lost.
 """
 
-import math
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -17,7 +16,6 @@ from trendlake.scratch import materialize
 from trendlake.shipping import ship_package
 
 _NODES_IN_MEMORY = 500_000
-_STEPS_PER_CHECK = 7
 
 
 def connected_components(links: DataFrame, nodes_in_memory: int = _NODES_IN_MEMORY) -> DataFrame:
@@ -86,55 +84,3 @@ def _shortcut(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.Reco
                 yield flush(batch.schema)
     if parents:
         yield flush(batch.schema)
-
-
-def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
-    """Weighted PageRank: ``node``, ``neighbours``, ``strength`` and ``score``.
-
-    ``links`` has one row per link, with its two ends and its weight. Each score is within the
-    relative ``tolerance`` of the exact one: iteration stops only once the residuals prove that.
-
-    A walk on an undirected graph has real eigenvalues, so each step can overshoot by a fixed
-    factor (second-order Richardson iteration). That needs a third of the plain number of steps.
-    """
-    arcs = links.toDF("a", "b", "weight").selectExpr("stack(2, a, b, b, a) (node, target)", "weight")
-    arcs = materialize(arcs, "arcs")
-    nodes = arcs.groupBy("node").agg(*named(neighbours="count(*)", strength="sum(weight)"))
-    nodes = materialize(nodes, "nodes")
-    count, total = nodes.selectExpr("count(*)", "sum(strength)").first()
-    if count == 0:
-        return nodes.withColumn("score", F.lit(0.0))
-
-    base = (1 - damping) / count
-    overshoot = 2 / (1 + math.sqrt(1 - damping**2))
-    # A weightless loop carries a node's own state through the aggregate, so that each step uses
-    # the one before just once and several steps make one linear plan.
-    routes = arcs.union(nodes.selectExpr("node", "node", "NULL"))
-    gathered = named(
-        stepped=f"{base!r}D + {damping!r}D * sum(score * weight / strength)",
-        **{name: f"max(if(weight IS NULL, {name}, NULL))" for name in ("strength", "score", "past")},
-    )
-    advanced = named(
-        node="target",
-        strength="strength",
-        stepped="stepped",
-        score=f"past + {overshoot!r}D * (stepped - past)",
-        past="score",
-    )
-
-    start = F.lit(base) + F.col("strength") * (damping / total)
-    state = nodes.withColumns({"score": start, "past": start})
-    # If every residual is at most e * (base + (1 - damping) * floor * strength), where floor is
-    # at most the least score per strength, then no score is off by more than 2e of itself.
-    floor, error = 0.0, math.inf
-    while 2 * error > tolerance:
-        for _ in range(_STEPS_PER_CHECK):
-            sent = join_on(routes, state, ["node"])
-            state = sent.groupBy("target").agg(*gathered).select(*advanced)
-        state = materialize(state, "page-rank")
-        allowed = F.lit(base) + F.col("strength") * ((1 - damping) * floor)
-        error, lowest = state.select(
-            F.max(F.expr("abs(stepped - past)") / allowed), F.expr("min(past / strength)")
-        ).first()
-        floor = max(floor, lowest / (1 + 2 * error))
-    return nodes.join(state.selectExpr("node", "stepped AS score"), "node")

@@ -28,25 +28,33 @@ def named_category_performance(staged: DataFrame, categories: DataFrame) -> Data
 def filter_totals(staged: DataFrame) -> DataFrame:
     """Totals for every combination of country, category and month, and for "all" of each.
 
-    The cube multiplies its input, so a video's days are added up before it.
+    A cube with two distinct counts would shuffle each row 24 times. Here the combinations of one
+    video or channel, which are never more than the result's rows, meet in one task instead. That
+    task works out the wider combinations, so only counts travel on.
     """
-    dimensions = ("country", "category_id", "month_start")
-    videos = with_month(staged).groupBy(*dimensions, "video_id", "channel_title")
-    videos = videos.agg(*named(rows="count(*)", counted="count(views)", views="sum(views)"))
-    flags = {
-        "all_countries": "grouping(country) = 1",
-        "all_categories": "grouping(category_id) = 1",
-        "all_months": "grouping(month_start) = 1",
-    }
-    measures = {
-        "row_count": "sum(rows)",
-        "distinct_videos": "count(DISTINCT video_id)",
-        "distinct_channels": "count(DISTINCT channel_title)",
-        "total_views": "sum(views)",
-        "avg_views": "try_divide(sum(views), sum(counted))",
-    }
-    totals = videos.cube(*dimensions).agg(*named(**flags, **measures))
-    return totals.select(*flags, *dimensions, *measures)
+    flags = {"all_countries": "country", "all_categories": "category_id", "all_months": "month_start"}
+    dimensions = list(flags.values())
+    sums = named(rows="sum(rows)", counted="sum(counted)", views="sum(views)")
+    members = with_month(staged).selectExpr(
+        *dimensions,
+        """stack(2, true, video_id, 1, int(views IS NOT NULL), views,
+                    false, channel_title, NULL, NULL, NULL)
+           AS (is_video, member, rows, counted, views)""",
+    )
+    cells = members.groupBy("member", "is_video", *dimensions).agg(*sums).repartition("member")
+    for flag, dimension in flags.items():
+        cells = cells.withColumn(flag, F.expr("explode(array(false, true))"))
+        cells = cells.withColumn(dimension, F.expr(f"if({flag}, NULL, {dimension})"))
+    distinct = cells.groupBy("member", "is_video", *flags, *dimensions).agg(*sums)
+    return distinct.groupBy(*flags, *dimensions).agg(
+        *named(
+            row_count="sum(rows)",
+            distinct_videos="count(member) FILTER (WHERE is_video)",
+            distinct_channels="count(member) FILTER (WHERE NOT is_video)",
+            total_views="sum(views)",
+            avg_views="try_divide(sum(views), sum(counted))",
+        )
+    )
 
 
 def category_share_by_month(staged: DataFrame) -> DataFrame:

@@ -27,6 +27,16 @@ def join_on(
     return joined.drop(*aliases.values())
 
 
+def keep_rows(rows: DataFrame, condition: str) -> DataFrame:
+    """Like ``rows.where(condition)``, for a condition on columns that are costly to compute.
+
+    Spark moves a filter below the projections that it depends on, and then computes them again
+    for each use. It doesn't move a generator, so each row is exploded into one copy or none.
+    """
+    kept = rows.selectExpr("*", f"explode(if({condition}, array(1), NULL)) AS _kept")
+    return kept.drop("_kept")
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name. Columns that a table lacks are null, and repeats stay."""
     return functools.reduce(

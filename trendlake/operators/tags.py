@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlake.functions.text import tag_list
-from trendlake.operators.graphs import page_rank
+from trendlake.operators.page_rank import page_rank
 from trendlake.operators.ranking import top_per_group
 from trendlake.operators.relational import join_on, named
 from trendlake.scratch import materialize

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from trendlake.functions.metrics import engagement_rate
 from trendlake.functions.ordering import best_row, greatest, latest, least
-from trendlake.functions.times import utc_clock, utc_date
+from trendlake.functions.times import utc_date, utc_hour
 from trendlake.operators.ranking import number_rows
 from trendlake.operators.relational import join_on, named
 
@@ -83,10 +83,12 @@ def time_to_trend(staged: DataFrame) -> DataFrame:
 def publish_slot_performance(staged: DataFrame) -> DataFrame:
     """How far and how long videos trend, by weekday (1 is Monday) and hour of publishing in UTC."""
     videos = staged.groupBy("video_id").agg(
-        utc_clock(F.min("publish_time")).alias("published"),
-        *named(peak="max(views)", days="count(DISTINCT trending_date)"),
+        *named(published="min(publish_time)", peak="max(views)", days="size(collect_set(trending_date))")
     )
-    slots = named(publish_weekday="weekday(published) + 1", publish_hour="hour(published)")
+    slots = [
+        (F.weekday(utc_date("published")) + 1).alias("publish_weekday"),
+        utc_hour("published").alias("publish_hour"),
+    ]
     return videos.groupBy(*slots).agg(
         *named(videos="count(*)", avg_peak_views="avg(peak)", avg_days_trending="avg(days)")
     )

@@ -28,23 +28,21 @@ def screen_files(pieces: DataFrame, reports: str) -> tuple[DataFrame, DataFrame]
 def clean_files(
     pieces: DataFrame, staging: str, reports: str, rules: CleaningRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Replace the staging zone by the cleaned rows of the accepted files, and return them.
+    """Replace the staging zone by the cleaned rows of the accepted files.
 
-    A broken file costs only its own rows. Besides the reports of :func:`screen_files`,
-    ``file_row_counts`` holds each accepted file's rows before and after cleaning.
+    A broken file costs only its own rows. Returns each accepted file's rows before and after
+    cleaning, which are stored as ``file_row_counts`` beside the reports of :func:`screen_files`.
     """
     verdicts, accepted = screen_files(pieces, reports)
     write_staging(clean_records(raw_csv.read_records(accepted), rules), staging)
-    staged = read_staging(pieces.sparkSession, staging)
 
     before = verdicts.where(f"verdict = '{raw_csv.ACCEPTED}'").selectExpr(
         "file_name AS source_file", "records AS rows_in", "0 AS rows_out"
     )
-    after = staged.selectExpr("source_file", "0 AS rows_in", "1 AS rows_out")
+    after = read_staging(pieces.sparkSession, staging).selectExpr("source_file", "0", "1")
     counts = before.union(after).groupBy("source_file")
     counts = counts.agg(*named(rows_in="sum(rows_in)", rows_out="sum(rows_out)"))
-    save_and_load(counts, f"{reports}/file_row_counts")
-    return staged
+    return save_and_load(counts, f"{reports}/file_row_counts")
 
 
 def restage(raw: DataFrame, staging: str, rules: CleaningRules = DEFAULT_RULES) -> None:

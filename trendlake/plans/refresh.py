@@ -8,12 +8,13 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlake.operators.analytics import PUBLISHED_TABLES
+from trendlake.operators.analytics import PUBLISHED_INPUT, PUBLISHED_TABLES
 from trendlake.operators.cleaning import DEFAULT_RULES, CleaningRules
 from trendlake.plans import landing
 from trendlake.plans.cleaning import clean_files
 from trendlake.plans.publishing import Outcome, ProcessedZone, publish
 from trendlake.plans.zones import Zones
+from trendlake.scratch import materialize
 from trendlake.sources import storage
 from trendlake.sources.csv_pieces import load_pieces
 from trendlake.sources.database import Database
@@ -23,6 +24,7 @@ from trendlake.sources.tables import save_and_load
 
 STAGES = ("land", "clean", "publish")
 FINISHED = "finished"
+_TINY_FILE_ROWS = 5_000
 
 
 class StageNotReady(RuntimeError):
@@ -81,8 +83,9 @@ class Refresh:
 
         def work() -> dict[str, Any]:
             pieces = load_pieces(list_files(self.spark, f"{self.zones.raw}/video"))
-            clean_files(pieces, self.zones.staging, self.zones.reports, self.rules)
-            return {}
+            counts = clean_files(pieces, self.zones.staging, self.zones.reports, self.rules)
+            totals = [f"coalesce(sum({name}), 0) AS {name}" for name in ("rows_in", "rows_out")]
+            return counts.selectExpr("count(*) AS accepted_files", *totals).first().asDict()
 
         self._run_stage("clean", work)
 
@@ -103,7 +106,7 @@ class Refresh:
 
         def work() -> dict[str, Any]:
             report = publish(
-                read_staging(self.spark, self.zones.staging),
+                self._staged_rows(),
                 ProcessedZone(self.zones.processed),
                 self.database,
                 tables=[table for table in PUBLISHED_TABLES if table not in tables],
@@ -125,6 +128,14 @@ class Refresh:
     def _record_uri(self) -> str:
         return f"{self.zones.reports}/status.json"
 
+    def _staged_rows(self) -> DataFrame:
+        """Staging for five scans. If its files are tiny, it is cheaper to open them only once."""
+        staged = read_staging(self.spark, self.zones.staging).select(*PUBLISHED_INPUT)
+        cleaned = self.status()["clean"]
+        if cleaned["rows_out"] < cleaned["accepted_files"] * _TINY_FILE_ROWS:
+            return materialize(staged, "staged-counts")
+        return staged
+
     def _run_stage(self, stage: str, work: Callable[[], dict[str, Any]], **details: Any) -> None:
         for earlier in STAGES[: STAGES.index(stage)]:
             if not self.has_finished(earlier):

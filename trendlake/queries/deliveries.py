@@ -11,6 +11,7 @@ from trendlake.scratch import new_folder
 from trendlake.sources import categories, raw_csv
 from trendlake.sources.csv_pieces import load_pieces
 from trendlake.sources.files import list_files
+from trendlake.sources.staging import read_staging
 from trendlake.sources.tables import save_table
 
 
@@ -54,7 +55,8 @@ def read_raw_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check, clean and stage the CSV files of a raw folder, and return the staged rows."""
     zones = new_zones(spark)
-    return clean_files(_landed_pieces(spark, data_dir, zones), zones.staging, zones.reports)
+    clean_files(_landed_pieces(spark, data_dir, zones), zones.staging, zones.reports)
+    return read_staging(spark, zones.staging)
 
 
 def read_category_documents(spark: SparkSession, data_dir: str) -> DataFrame:

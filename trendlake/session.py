@@ -1,8 +1,10 @@
-"""A Spark session for the command line. The library itself runs in any session."""
+"""Session settings. They change speed and never results, so the library runs in any session."""
+
+import contextlib
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import SparkSession
 
-# These settings change speed, never results.
 SETTINGS = {
     # Split a skewed join even if the step after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -14,3 +16,16 @@ SETTINGS = {
 def session_builder(app_name: str = "trendlake") -> SparkSession.Builder:
     """A builder with ``SETTINGS``. Master, memory and cores are left to ``spark-submit``."""
     return SparkSession.builder.appName(app_name).config(map=SETTINGS)
+
+
+@contextlib.contextmanager
+def tuned(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Apply ``settings`` within a block, but for those that the session's owner has chosen."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from trendlake.session import tuned
+
 # Spark's text formats trim, cut times to milliseconds and rewrite line ends unless told not to.
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 _EXACT_CSV = {
@@ -23,6 +25,11 @@ _READ_OPTIONS = {
     "csv": {**_EXACT_CSV, "timeZone": "UTC", "multiLine": "true", "enforceSchema": "false"},
 }
 
+# Each partition costs a file, so even few bytes are worth spreading over all cores.
+_PARTITIONED_WRITE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+# By default Spark starts a task for every partition folder that it lists.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def save_table(
     rows: DataFrame,
@@ -36,14 +43,15 @@ def save_table(
 
     With ``keep_other_partitions`` only the partitions that occur in ``rows`` are replaced.
     """
-    rows.write.save(
-        path,
-        format=file_format,
-        mode="overwrite",
-        partitionBy=list(partition_by) or None,
-        partitionOverwriteMode="dynamic" if keep_other_partitions else "static",
-        **{**_WRITE_OPTIONS.get(file_format, {}), **options},
-    )
+    with tuned(rows.sparkSession, _PARTITIONED_WRITE if partition_by else {}):
+        rows.write.save(
+            path,
+            format=file_format,
+            mode="overwrite",
+            partitionBy=list(partition_by) or None,
+            partitionOverwriteMode="dynamic" if keep_other_partitions else "static",
+            **{**_WRITE_OPTIONS.get(file_format, {}), **options},
+        )
 
 
 def load_table(
@@ -55,7 +63,8 @@ def load_table(
 ) -> DataFrame:
     """Read the table at ``path``. Giving ``schema`` spares Spark a look at the files."""
     options = {**_READ_OPTIONS.get(file_format, {}), **options}
-    return spark.read.load(path, format=file_format, schema=schema, **options)
+    with tuned(spark, {_LISTING_TASKS: spark.sparkContext.defaultParallelism}):
+        return spark.read.load(path, format=file_format, schema=schema, **options)
 
 
 def save_and_load(rows: DataFrame, path: str) -> DataFrame:
