@@ -59,7 +59,10 @@ NUMBERS = [
     "\N{ARABIC-INDIC DIGIT THREE}",
 ]
 GOOD_DATES = ["24.20.01", "24.20.1", "24.1.2", "24.29.02", "23.31.12", "68.31.12", "69.01.01"]
-BAD_DATES = ["23.29.02", "24.01.13", "24.00.01", "2024.20.01", "24.20.01\n", " 24.20.01", "NA", None]
+BAD_DATES = [
+    *["23.29.02", "24.01.13", "24.00.01", "2024.20.01", "24.20.01\n", " 24.20.01", "NA"],
+    None,
+]
 GOOD_TIMES = [
     *["2024-01-19T09:30:05.000Z", "2024-01-19", "2024-01-19 09:30", "2024-01-19T09:30+18:00"],
     *["2024-01-19T23:59:59.123456789-03:30", "1678-01-01T00:00Z", "2261-12-31T23:59:59.9"],
@@ -70,7 +73,10 @@ BAD_TIMES = [
     *["2024-01-19T09:30+18:01", "2024-01-19T09:30:05.", "1677-12-31", "2262-01-01", "Jan 19 2024"],
     *["2024-01-19T09", "2024-01-19T09:30:05.1234567890", "2024-01-19\n", "2024-1-19", "", None],
 ]
-SOURCES = ["USvideos_1.csv", "GBvideos_1.csv", "usvideos.csv", "007", "a/b=c%20 *:[1].csv", "_x", ""]
+SOURCES = [
+    *["USvideos_1.csv", "GBvideos_1.csv", "usvideos.csv"],
+    *["007", "a/b=c%20 *:[1].csv", "_x", ""],
+]
 TAGS = ["cat", "Cat", ' "dog" ', "a b", "[none]", "[None]", "", '"', "x\ty", 'in"side', "\xc9t\xe9"]
 
 
@@ -109,13 +115,16 @@ def tables(seed=7):
             for name, content in files.items()
         ],
         "feed_archives": _archives(rng, files),
-        "category_files": [{"file_name": name, "content": text} for name, text in _DOCUMENTS.items()],
+        "category_files": [
+            {"file_name": name, "content": text} for name, text in _DOCUMENTS.items()
+        ],
     }
 
 
 def write_tables(folder, rows):
     for table, schema in SCHEMAS.items():
-        pq.write_table(pa.Table.from_pylist(rows.get(table, []), schema), folder / f"{table}.parquet")
+        content = pa.Table.from_pylist(rows.get(table, []), schema)
+        pq.write_table(content, folder / f"{table}.parquet")
     return str(folder)
 
 
@@ -191,7 +200,8 @@ def _files(rng):
         "FRvideos_reordered.csv": _csv(rng, FIELDS[::-1]).rstrip("\n"),
         "_hidden.csv": _csv(rng, [*FIELDS[:6], "zeta", "Alpha", "zeta", ""]),
         ".csv": f"\n\n{SHORT_HEADER},title\n\n{record},a\n{record},b\n{record},b\n \n\"\"\n\r\n",
-        "a:b%20[1]*\xe9.csv": f'{SHORT_HEADER}\nv,"a"b"c,24.20.01,2024-01-19\nw,x"y"",24.2.1,2024-01-19',
+        "a:b%20[1]*\xe9.csv": f'{SHORT_HEADER}\nv,"a"b"c,24.20.01,2024-01-19\n'
+        'w,x"y"",24.2.1,2024-01-19',
         "types.csv": f"{SHORT_HEADER},i,d,big,b,s\n{record}, +1 ,1e-3,9223372036854775808,TRUE,.5\n"
         f"{record},NA,2,1,false,1\n",
         "sub/nested.csv": f"{SHORT_HEADER}\n{record}\n",

@@ -91,7 +91,9 @@ def staged(files):
 def column_types(files):
     tests = {
         "empty": lambda text: False,
-        "bigint": lambda text: re.fullmatch(" *[+-]?[0-9]+ *", text) and -(2**63) <= int(text) < 2**63,
+        "bigint": lambda text: (
+            re.fullmatch(" *[+-]?[0-9]+ *", text) and -(2**63) <= int(text) < 2**63
+        ),
         "double": lambda text: re.fullmatch(r" *[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)? *", text),
         "boolean": lambda text: text.lower() in ("true", "false"),
         "string": lambda text: True,
@@ -105,7 +107,7 @@ def column_types(files):
 
 def landing(name, content):
     """The status, folder, size and checksum of a file that nothing replaces."""
-    folder = {"csv": "video", "json": "category"}.get(name.rpartition(".")[2] if "." in name else "")
+    folder = "video" if name.endswith(".csv") else "category" if name.endswith(".json") else None
     if "/" in name or "\\" in name:
         return "refused", None, None, None
     if folder is None or content is None:
@@ -116,7 +118,8 @@ def landing(name, content):
 def unpack(archives):
     """The manifest of some archives, and the files that they leave in the raw zone."""
     manifest, zone = [], {}
-    for archive in sorted(archives, key=lambda a: (a["received_at"], a["archive_id"]), reverse=True):
+    latest_first = sorted(archives, key=lambda a: (a["received_at"], a["archive_id"]), reverse=True)
+    for archive in latest_first:
         try:
             opened = zipfile.ZipFile(io.BytesIO(archive["content"]))
         except zipfile.BadZipFile:

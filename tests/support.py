@@ -71,7 +71,9 @@ def snapshot(folder):
     """The name, bytes and modification time of every file below a folder."""
     root = Path(str(folder).removeprefix("file://"))
     files = (path for path in root.rglob("*") if path.is_file())
-    return {str(path.relative_to(root)): (path.read_bytes(), path.stat().st_mtime_ns) for path in files}
+    return {
+        str(path.relative_to(root)): (path.read_bytes(), path.stat().st_mtime_ns) for path in files
+    }
 
 
 def _same(got, wanted):

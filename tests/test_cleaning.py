@@ -47,7 +47,8 @@ def test_further_columns_reach_staging(spark, tmp_path, file_format):
     raw = raw_frame(spark, {}).selectExpr("*", "explode(array('x', 'NA', 'null')) AS `a.b`")
     write_staging(clean_records(raw), str(tmp_path), file_format)
     staged = read_staging(spark, str(tmp_path), file_format, extra_fields=True)
-    assert_same_rows(rows_of(staged.selectExpr("inline(extra_fields)")), [("a.b", "x"), ("a.b", None)])
+    extras = rows_of(staged.selectExpr("inline(extra_fields)"))
+    assert_same_rows(extras, [("a.b", "x"), ("a.b", None)])
 
 
 def test_cleaning_files_reports_rejects_and_row_counts(spark, tmp_path):
@@ -73,7 +74,8 @@ def test_restaging_replaces_and_empties_delivered_sources_only(spark, tmp_path):
     old = [{"source_file": name, "title": "old"} for name in ("kept", "resent", "emptied")]
     write_staging(staged_frame(spark, old), zone)
     kept_files = snapshot(tmp_path / "source_file=kept")
-    delivery = raw_frame(spark, {"source_file": "resent"}, {"source_file": "emptied", "title": None})
+    invalid = {"source_file": "emptied", "title": None}
+    delivery = raw_frame(spark, {"source_file": "resent"}, invalid)
     for _ in range(2):
         restage(delivery, zone)
         staged = read_staging(spark, zone).select("source_file", "title")

@@ -79,7 +79,8 @@ def test_tags_and_words(check):
 
 def test_engagement_rate_neither_overflows_nor_divides_by_zero(spark):
     counts = spark.sql(
-        f"""FROM VALUES (200, 20, 2, 3), (0, 1, 1, 1), (5, NULL, 1, 1), ({2**62}, {2**62}, {2**62}, 0)
+        f"""FROM VALUES (200, 20, 2, 3), (0, 1, 1, 1), (5, NULL, 1, 1),
+                        ({2**62}, {2**62}, {2**62}, 0)
             AS counts(views, likes, dislikes, comment_count)"""
     )
     assert rows_of(counts.select(engagement_rate())) == [(12.5,), (None,), (None,), (200.0,)]

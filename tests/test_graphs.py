@@ -95,5 +95,5 @@ def test_videos_with_very_many_tags_count_in_full(spark, min_shared):
         spark, [{"video_id": str(i), "tags": "|".join(video)} for i, video in enumerate(videos)]
     )
     shared = Counter(pair for video in videos for pair in itertools.combinations(video, 2))
-    result = pair_affinity(staged, min_shared, wide_tags=6).select("tag_a", "tag_b", "shared_videos")
+    result = pair_affinity(staged, min_shared, wide_tags=6).drop("videos_a", "videos_b", "lift")
     assert_same_rows(rows_of(result), [(*pair, n) for pair, n in shared.items() if n >= min_shared])

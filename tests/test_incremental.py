@@ -48,6 +48,8 @@ def test_a_versioned_table_leaves_the_folders_of_other_runs(spark, tmp_path):
         table.replace(spark.range(size))
     assert table.read().count() == 4
     assert earlier.exists() and len(list(tmp_path.glob("rows-*"))) == 3
+    with pytest.raises(ValueError, match="new checkpoint"):
+        table.replace(spark.range(1), version=0)
 
 
 def test_latest_videos_survive_a_stop_and_a_repeat(spark, tmp_path, monkeypatch):

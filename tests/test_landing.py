@@ -28,7 +28,8 @@ def test_the_zone_holds_the_latest_intact_members_and_nothing_escapes(spark, tmp
     archives, zone = tables()["feed_archives"], tmp_path / "lake" / "raw"
     manifest, files = by_hand.unpack(archives)
     for _ in range(2):
-        result = land_archives(frame(spark, "feed_archives", archives), zone, share_bytes=share_bytes)
+        delivered = frame(spark, "feed_archives", archives)
+        result = land_archives(delivered, zone, share_bytes=share_bytes)
         assert_same_rows(rows_of(result), manifest)
         assert landed(zone) == files
     assert os.listdir(tmp_path / "lake") == ["raw"]
@@ -69,7 +70,12 @@ def test_an_empty_delivery_reports_no_earlier_file(spark, tmp_path):
 
 
 def test_unusable_category_documents_are_reported(spark, tmp_path):
-    documents = {"cut": '{"items": [', "none": "{}", "empty": '{"items": []}', "ok": '{"items": [{}]}'}
+    documents = {
+        "cut": '{"items": [',
+        "none": "{}",
+        "empty": '{"items": []}',
+        "ok": '{"items": [{}]}',
+    }
     for name, text in documents.items():
         (tmp_path / name).write_text(text)
     assert_same_rows(

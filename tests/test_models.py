@@ -60,7 +60,8 @@ def test_categories(spark, data_dir, sample_dir):
     assert videos.predicted_category_id.isin(labels).all()
     if data_dir == sample_dir:
         actual, predicted = videos.dropna().iloc[:, 1:].to_numpy().T
-        assert np.mean(actual == predicted) >= np.mean(actual == max(labels, key=labels.count)) + 0.4
+        commonest = max(set(labels), key=labels.count)
+        assert np.mean(actual == predicted) >= np.mean(actual == commonest) + 0.4
 
 
 def test_view_forecast(spark, data_dir, sample_dir):
@@ -114,7 +115,8 @@ def test_labels_of_predicted_videos_change_no_prediction(spark, sample_dir):
     honest = predict_categories(staged).drop("actual_category_id")
     hidden = staged.join(honest.selectExpr("video_id", "true AS hide"), "video_id", "left")
     hidden = hidden.withColumn("category_id", F.expr("if(hide, NULL, category_id)"))
-    assert_same_rows(rows_of(predict_categories(hidden).drop("actual_category_id")), rows_of(honest))
+    blind = predict_categories(hidden).drop("actual_category_id")
+    assert_same_rows(rows_of(blind), rows_of(honest))
 
 
 def test_without_training_rows_the_models_fall_back(spark):
@@ -129,7 +131,8 @@ def test_every_channel_is_in_one_community(spark, data_dir):
     titles = "SELECT DISTINCT channel_title FROM trending_staged WHERE channel_title IS NOT NULL"
     assert_matches_sql(result.select("channel_title"), titles, data_dir)
     channels = as_pandas(result)
-    assert (channels.groupby("community").community.transform("size") == channels.community_size).all()
+    sizes = channels.groupby("community").community.transform("size")
+    assert (sizes == channels.community_size).all()
     assert channels.affinity.dropna().between(0, 1).all()
 
 
@@ -137,7 +140,8 @@ def test_planted_communities_are_found_despite_a_tag_that_all_use(spark):
     rng, subjects = random.Random(4), ["cats", "cars", "cake", "code"]
 
     def video(subject, channel, number):
-        tags = [f"{subject} {rank}" for rank in rng.choices(range(8), [1 / (r + 1) for r in range(8)], k=3)]
+        ranks = rng.choices(range(8), [1 / (rank + 1) for rank in range(8)], k=3)
+        tags = [f"{subject} {rank}" for rank in ranks]
         tags += ["viral"] + ([f"{rng.choice(subjects)} 7"] if rng.random() < 0.2 else [])
         title = f"{subject} channel {channel}"
         return {"video_id": f"{title} {number}", "channel_title": title, "tags": "|".join(tags)}

@@ -6,6 +6,7 @@ from tests.support import assert_same_rows, connect, rows_of, snapshot, staged_f
 from trendlake.operators.analytics import PUBLISHED_TABLES, top_videos_by_views
 from trendlake.plans import serving
 from trendlake.plans.publishing import ProcessedZone, PublishFailed, publish
+from trendlake.plans.reconciling import reconcile
 from trendlake.queries import published
 from trendlake.queries.inputs import staged_rows
 from trendlake.queries.statements import statement
@@ -30,6 +31,25 @@ def test_both_sinks_hold_the_declared_columns_and_the_same_rows(spark, awkward_d
     assert_same_rows(rows_of(in_parallel), rows_of(top_videos_by_views(staged)))
 
 
+def test_freshly_published_tables_reconcile(spark, data_dir):
+    checks = published.reconcile_published_tables(spark, data_dir)
+    verdicts = rows_of(checks.select("table_name", "consistent"))
+    assert verdicts == [(table, True) for table in PUBLISHED_TABLES]
+
+
+def test_reconciling_finds_a_stale_sink_and_a_stale_table(spark, tmp_path):
+    zone, database = ProcessedZone(str(tmp_path)), Database.in_memory(spark)
+    one, three = staged_frame(spark, [{"views": 1}]), staged_frame(spark, [{"views": 1}] * 3)
+    publish(one, zone, database)
+    publish(three, zone)
+    assert rows_of(reconcile(three, zone, database))[:2] == [
+        ("top_videos_by_views", 3, 3, 3, 2, 0, False),
+        ("channel_statistics", 1, 3, 3, 1, 1, False),
+    ]
+    without_database = rows_of(reconcile(one, zone, None))
+    assert without_database[1] == ("channel_statistics", 1, 3, 1, None, None, False)
+
+
 def test_a_table_that_cannot_be_computed_stops_no_other(spark, tmp_path):
     staged = staged_frame(spark, [{"views": 2**63 - 1}] * 2)
     with pytest.raises(PublishFailed, match="channel_statistics") as failure:
@@ -48,7 +68,8 @@ def test_unreadable_staging_fails_before_any_write(spark, tmp_path):
     (tmp_path / "staging").mkdir()
     (tmp_path / "staging" / "part-0.parquet").write_text("made up, and not Parquet")
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        publish(read_staging(spark, str(tmp_path / "staging")), ProcessedZone(str(tmp_path / "out")))
+        staged = read_staging(spark, str(tmp_path / "staging"))
+        publish(staged, ProcessedZone(str(tmp_path / "out")))
     assert not snapshot(tmp_path / "out")
 
 

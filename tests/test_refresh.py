@@ -137,6 +137,17 @@ def test_any_stage_can_be_rerun_alone(spark, inbox, lake):
         assert_published(spark, ProcessedZone(job.zones.processed))
 
 
+def test_a_stage_waits_for_a_stale_zone_but_accepts_one_filled_by_others(spark, tmp_path, inbox):
+    (tmp_path / "dev/raw/video").mkdir(parents=True)
+    (tmp_path / "dev/raw/video/USvideos.csv").write_text(US_FILE)
+    job = Refresh(spark, Zones.of(spark, tmp_path))
+    job.clean()
+    assert job.status()["clean"]["rows_out"] == 5
+    job.land(list_archives(spark, inbox))
+    with pytest.raises(StageNotReady):
+        job.publish()
+
+
 def test_a_failed_table_fails_the_run_and_is_retried_on_resume(spark, inbox, lake):
     zones, archives = Zones.of(spark, lake), list_archives(spark, inbox)
     unreachable = Refresh(spark, zones, Database("jdbc:nowhere:at-all"))

@@ -35,14 +35,15 @@ def small_tasks(spark):
 
 
 @pytest.mark.parametrize("table", analytics.PUBLISHED_TABLES)
-def test_published_tables_read_little_and_reduce_before_shuffling(spark, sample_dir, plan_of, table):
+def test_published_tables_read_little_and_reduce_early(spark, sample_dir, plan_of, table):
     plan = plan_of(analytics.PUBLISHED_TABLES[table].compute(staged_rows(spark, sample_dir)))
     assert "description" not in plan and "tags" not in plan
     assert "TakeOrderedAndProject" in plan or "partial_count" in plan
 
 
 def test_parsing_and_cleaning_stay_in_the_jvm_with_one_shuffle(spark, sample_dir, plan_of):
-    for raw in (raw_records(spark, sample_dir), raw_csv.read_records(feed_files(spark, sample_dir))):
+    parsed = raw_csv.read_records(feed_files(spark, sample_dir))
+    for raw in (raw_records(spark, sample_dir), parsed):
         plan = plan_of(cleaning.clean_records(raw))
         assert "Python" not in plan and "Arrow" not in plan
         assert plan.count(") Exchange") == 1
@@ -88,6 +89,6 @@ def test_a_dominant_source_is_written_by_several_tasks(small_tasks, sample_dir,
 
 def test_intermediate_tables_live_in_the_shared_folder_until_released(spark):
     (stored,) = scratch.materialize(spark.range(3, numPartitions=1), "numbers").inputFiles()
-    assert storage.contains(storage.resolve(spark, spark.conf.get("spark.checkpoint.dir")), stored)
+    assert stored.startswith(storage.resolve(spark, spark.conf.get("spark.checkpoint.dir")))
     scratch.release_intermediates()
     assert not storage.exists(stored)

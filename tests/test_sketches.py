@@ -67,6 +67,7 @@ def test_heavy_tags(spark, data_dir):
 
 def test_heavy_tags_among_more_rare_ones_than_a_sketch_holds(spark):
     common = "floor(sqrt(pmod(xxhash64(id), 90000)))"
-    staged = spark.range(300_000, numPartitions=5).selectExpr(f"'r' || id || '|' || {common} AS tags")
+    rows = spark.range(300_000, numPartitions=5)
+    staged = rows.selectExpr(f"'r' || id || '|' || {common} AS tags")
     counts = staged.selectExpr("explode(split(tags, '[|]'))").groupBy("col").count()
     assert_heavy_tags(sketches.heavy_tags(staged), dict(rows_of(counts)))

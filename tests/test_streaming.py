@@ -91,7 +91,8 @@ def test_each_arriving_file_is_staged_once(spark, tmp_path, monkeypatch):
     fail_after_storing(writer, tmp_path, monkeypatch)
     catch_up(writer, tmp_path)
     expected = [(name, "accepted", 1, 1, 5) for name in ["first.csv", *later]]
-    assert_same_rows(rows_of(job.report()), [*expected, ("empty.csv", "missing_column", *[None] * 3)])
+    expected.append(("empty.csv", "missing_column", None, None, None))
+    assert_same_rows(rows_of(job.report()), expected)
 
 
 def test_ordered_batches_do_not_overlap(spark):

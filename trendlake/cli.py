@@ -106,7 +106,7 @@ def _publish(job: Refresh, options: argparse.Namespace) -> None:
 def _ingest(job: Refresh, options: argparse.Namespace) -> None:
     """Stage the files that are new in the raw video folder."""
     zones = job.zones
-    ingest = FileIngest(job.spark, f"{zones.raw}/video", zones.staging, zones.reports, job.rules)
+    ingest = FileIngest(job.spark, zones.raw_video, zones.staging, zones.reports, job.rules)
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
     writer = ingest.writer().option("checkpointLocation", f"{zones.reports}/ingest_progress")
     writer.trigger(**trigger).start().awaitTermination()

@@ -94,7 +94,8 @@ def _choose(links: DataFrame, labels: DataFrame, fixed: str, moving: str, total:
     options = (
         links.join(offers, fixed)
         .groupBy(moving, "label")
-        .agg(*named(gain=f"sum(weight) - {degree} * max(volume)", inside="sum(weight)", degree=degree))
+        .agg(*named(inside="sum(weight)", degree=degree, chance=f"{degree} * max(volume)"))
+        .withColumn("gain", F.expr("inside - chance"))
     )
     best = options.groupBy(moving).agg(*named(best="max(struct(gain, label, inside, degree))"))
     return materialize(best.select(moving, "best.*"), "communities")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlake.models.holdout import PREDICT_FROM, split_by_day
-from trendlake.operators.charts import chart_history
+from trendlake.operators.charts import chart_entries, chart_history
 from trendlake.operators.relational import join_on, named
 from trendlake.scratch import materialize
 
@@ -49,7 +49,7 @@ def predict_stays(staged: DataFrame, predict_from: datetime.date = PREDICT_FROM)
 def _points(staged: DataFrame) -> DataFrame:
     """One row per chart entry. Only ``stayed`` looks beyond the entry's own day."""
     charted = staged.where("country IS NOT NULL")
-    entries = charted.groupBy("country", "video_id", "trending_date").agg(*named(views="max(views)"))
+    entries = chart_entries(charted)
     history = chart_history()
     # A video has at most one entry per country and day, so one shuffle serves both windows.
     described = entries.repartition("video_id").withColumns(

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlake.functions.ordering import best_row, latest, least
+from trendlake.operators.analytics import channel_statistics
 from trendlake.operators.components import connected_components
 from trendlake.operators.dashboards import with_month
 from trendlake.operators.ranking import number_rows
@@ -85,7 +86,7 @@ def view_concentration(staged: DataFrame) -> DataFrame:
             channels="count(*)",
             total_views="sum(views)",
             top_ten_share="sum(if(place <= 10, views, 0)) / sum(views)",
-            channels_for_half="min(place) FILTER (WHERE running_total >= group_total - running_total)",
+            channels_for_half="count_if(running_total < group_total - running_total) + 1",
             gini=f"double({differences}) / count(*) / sum(views)",
         )
     )
@@ -154,3 +155,12 @@ def alias_groups(staged: DataFrame) -> DataFrame:
     return join_on(titles, groups, ["component"]).selectExpr(
         "channel_title", "best.channel_title AS current_title", "group_size", "group_rows"
     )
+
+
+def merged_statistics(staged: DataFrame) -> DataFrame:
+    """The channel table with all titles of a renamed channel counted under its current one."""
+    renamed = alias_groups(staged).where("channel_title <> current_title")
+    renamed = materialize(renamed.select("channel_title", "current_title"), "renamed-channels")
+    current = F.coalesce("current_title", "channel_title")
+    rows = staged.join(renamed, "channel_title", "left").withColumn("channel_title", current)
+    return channel_statistics(rows)

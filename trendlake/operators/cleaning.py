@@ -48,6 +48,11 @@ def clean_records(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataF
     return to_staged(normalise(raw, rules).distinct(), rules)
 
 
+def valid_records(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Clean without a shuffle, leaving repeats in, for jobs that pick one row per key anyway."""
+    return to_staged(normalise(raw, rules), rules)
+
+
 def normalise(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Null the null tokens and type the numbers. Rows that are equal afterwards are repeats.
 

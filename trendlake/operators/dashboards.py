@@ -32,7 +32,11 @@ def filter_totals(staged: DataFrame) -> DataFrame:
     video or channel, which are never more than the result's rows, meet in one task instead. That
     task works out the wider combinations, so only counts travel on.
     """
-    flags = {"all_countries": "country", "all_categories": "category_id", "all_months": "month_start"}
+    flags = {
+        "all_countries": "country",
+        "all_categories": "category_id",
+        "all_months": "month_start",
+    }
     dimensions = list(flags.values())
     sums = named(rows="sum(rows)", counted="sum(counted)", views="sum(views)")
     members = with_month(staged).selectExpr(

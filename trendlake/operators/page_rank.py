@@ -30,7 +30,8 @@ def page_rank(
     arcs = materialize(links.toDF("a", "b", "weight").selectExpr(both_ways, "weight"), "arcs")
     nodes = arcs.groupBy("node").agg(*named(neighbours="count(*)", strength="sum(weight)"))
     nodes = materialize(nodes, "nodes")
-    count, arc_count, total = nodes.selectExpr("count(*)", "sum(neighbours)", "sum(strength)").first()
+    sizes = nodes.selectExpr("count(*)", "sum(neighbours)", "sum(strength)")
+    count, arc_count, total = sizes.first()
     if count == 0:
         return nodes.withColumn("score", F.lit(0.0))
 

@@ -65,17 +65,23 @@ def infer_column_types(cells: DataFrame, rules: CleaningRules = DEFAULT_RULES) -
     ``cells`` comes from :func:`trendlake.sources.raw_csv.read_cells`.
     """
     value = F.col("value")
-    present = cells.withColumn("value", F.when(~value.isin(*rules.null_tokens), value))
-    fits_64_bits = F.isnotnull(F.when(value.rlike(_INTEGER), value).try_cast("bigint"))
-    inferred_type = (
-        F.when(F.count(value) == 0, "empty")
-        .when(F.count_if(fits_64_bits) == F.count(value), "bigint")
-        .when(F.bool_and(value.rlike(_DECIMAL)), "double")
-        .when(F.bool_and(value.rlike(_BOOLEAN)), "boolean")
+    fits_64_bits = value.rlike(_INTEGER) & F.isnotnull(value.try_cast("bigint"))
+    kind = (
+        F.when(F.isnull(value) | value.isin(*rules.null_tokens), None)
+        .when(value.rlike(_DECIMAL), F.when(fits_64_bits, "bigint").otherwise("double"))
+        .when((F.octet_length(value) <= 5) & value.rlike(_BOOLEAN), "boolean")
         .otherwise("string")
     )
-    return present.groupBy("file_name", "position", "column_name").agg(
-        inferred_type.alias("inferred_type"), F.count(value).alias("value_count")
+    column = ("file_name", "position", "column_name")
+    kinds = cells.groupBy(*column, kind.alias("kind")).count()
+    return kinds.groupBy(*column).agg(
+        *named(
+            inferred_type="""CASE WHEN count(kind) = 0 THEN 'empty'
+                                  WHEN count(kind) = 1 THEN max(kind)
+                                  WHEN every(kind IN ('bigint', 'double')) THEN 'double'
+                                  ELSE 'string' END""",
+            value_count="sum(nvl2(kind, count, 0))",
+        )
     )
 
 

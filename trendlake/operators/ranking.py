@@ -38,7 +38,9 @@ def number_rows(
     """
     in_order = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
     sliced = materialize(
-        in_order.selectExpr("*", "spark_partition_id() _slice", "monotonically_increasing_id() _id"),
+        in_order.withColumns(
+            {"_slice": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
+        ),
         "slices",
     )
     slice_keys = [*keys, "_slice"]

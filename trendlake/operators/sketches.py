@@ -77,6 +77,7 @@ def heavy_tags(staged: DataFrame, share: float = 0.002, error: float = 0.0005) -
     parts = uses.groupBy("merge_group").agg(
         *named(sketch=f"approx_top_k_accumulate(tag, {slots})", uses="count(*)")
     )
+    # Grouping by a constant gives no row, and so no empty sketch, where there are no tags.
     merged = parts.groupBy(F.lit(True)).agg(
         *named(sketch=f"approx_top_k_combine(sketch, {slots})", total_uses="sum(uses)")
     )

@@ -83,7 +83,11 @@ def time_to_trend(staged: DataFrame) -> DataFrame:
 def publish_slot_performance(staged: DataFrame) -> DataFrame:
     """How far and how long videos trend, by weekday (1 is Monday) and hour of publishing in UTC."""
     videos = staged.groupBy("video_id").agg(
-        *named(published="min(publish_time)", peak="max(views)", days="size(collect_set(trending_date))")
+        *named(
+            published="min(publish_time)",
+            peak="max(views)",
+            days="size(collect_set(trending_date))",
+        )
     )
     slots = [
         (F.weekday(utc_date("published")) + 1).alias("publish_weekday"),

@@ -9,6 +9,7 @@ from trendlake.operators.cleaning import (
     rejected_rows,
 )
 from trendlake.operators.relational import named
+from trendlake.scratch import materialize
 from trendlake.sources import raw_csv
 from trendlake.sources.staging import read_staging, replace_sources, write_staging
 from trendlake.sources.tables import save_and_load
@@ -45,12 +46,17 @@ def clean_files(
     return save_and_load(counts, f"{reports}/file_row_counts")
 
 
+def delivered_sources(raw: DataFrame) -> DataFrame:
+    """The distinct ``source_file`` values, stored so that Spark broadcasts them if they are few."""
+    return materialize(raw.select("source_file").distinct(), "sources")
+
+
 def restage(raw: DataFrame, staging: str, rules: CleaningRules = DEFAULT_RULES) -> None:
     """Clean a delivery of records into a filled zone, replacing each delivered source whole.
 
     A source of which nothing survives ends up empty. Doing this twice changes nothing.
     """
-    replace_sources(clean_records(raw, rules), staging, raw.select("source_file").distinct())
+    replace_sources(clean_records(raw, rules), staging, delivered_sources(raw))
 
 
 def quarantine(raw: DataFrame, path: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:

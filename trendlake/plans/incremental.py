@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlake.functions.ordering import best_row, greatest, latest, least
+from trendlake.operators.analytics import PUBLISHED_TABLES
 from trendlake.operators.relational import join_on, named
 from trendlake.schema import STAGED_COLUMNS, STAGED_SCHEMA
 from trendlake.scratch import materialize
@@ -107,62 +108,68 @@ class ChannelLedger:
     taken out of the totals without a look at staging.
     """
 
-    MEASURES = {
-        "row_count": "count(*)",
+    SUMS = {
+        "total_videos": "count(*)",
         "view_sum": "coalesce(sum(views), 0)",
-        "view_count": "count(views)",
+        "view_rows": "count(views)",
         "like_sum": "coalesce(sum(likes), 0)",
-        "like_count": "count(likes)",
+        "like_rows": "count(likes)",
         "comment_sum": "coalesce(sum(comment_count), 0)",
         "comment_rows": "count(comment_count)",
     }
     PART = ("source_file", "channel_title")
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = "channel_title string, " + ", ".join(f"{name} bigint" for name in self.MEASURES)
-        self._totals = VersionedTable(spark, f"{path}/channels", schema, ["channel_title"])
-        self._parts = VersionedTable(
-            spark, f"{path}/contributions", f"source_file string, {schema}", self.PART
-        )
+        sums = [f"{name} bigint" for name in self.SUMS]
+        published = PUBLISHED_TABLES["channel_statistics"].schema
+        channels = ", ".join([published, *sums[1:]])
+        parts = ", ".join([*[f"{name} string" for name in self.PART], *sums])
+        self._channels = VersionedTable(spark, f"{path}/channels", channels, ["channel_title"])
+        self._parts = VersionedTable(spark, f"{path}/contributions", parts, self.PART)
 
     def start(self, staged: DataFrame) -> None:
         """Publish the table from all of staging."""
-        version = self._totals.latest_version() + 1
+        version = self._channels.latest_version() + 1
         self._parts.replace(self._contributions(staged), version)
-        self._totals.replace(self._added_up(self._parts.read(), "channel_title"), version)
+        self._channels.replace(self._with_figures(self._added_up(self._parts.read())), version)
 
     def apply(self, cleaned: DataFrame, delivered: DataFrame) -> None:
         """Replace what the ``delivered`` source files contribute by their ``cleaned`` rows.
 
-        Both tables move to the same version, the totals last. After a stop between the two, the
-        next attempt reads the contributions as they were before that version.
+        Both tables move to the same version, the channels last. After a stop between the two,
+        the next attempt reads the contributions as they were before that version.
         """
-        version = self._totals.latest_version() + 1
+        version = self._channels.latest_version() + 1
         old = self._parts.read(before=version).join(delivered, "source_file", "left_semi")
         new = materialize(self._contributions(cleaned), "contributions")
 
         gone = join_on(old, new, self.PART, "left_anti").withColumn(DELETED, F.lit(True))
         self._parts.upsert(new.withColumn(DELETED, F.lit(False)).unionByName(gone), version)
 
-        withdrawn = old.selectExpr(*self.PART, *[f"-{name} AS {name}" for name in self.MEASURES])
-        change = self._added_up(new.unionByName(withdrawn), "channel_title")
-        touched = join_on(self._totals.read(), change, ["channel_title"], "left_semi")
-        totals = self._added_up(touched.unionByName(change), "channel_title")
-        self._totals.upsert(totals.withColumn(DELETED, F.expr("row_count = 0")), version)
+        withdrawn = old.selectExpr(*self.PART, *[f"-{name} AS {name}" for name in self.SUMS])
+        change = self._added_up(new.unionByName(withdrawn))
+        stored = self._channels.read().select(*change.columns)
+        touched = join_on(stored, change, ["channel_title"], "left_semi")
+        channels = self._with_figures(self._added_up(touched.union(change)))
+        self._channels.upsert(channels.withColumn(DELETED, F.expr("total_videos = 0")), version)
 
     def read(self) -> DataFrame:
         """The table with the columns of ``channel_statistics``."""
-        return self._totals.read().selectExpr(
-            "channel_title",
-            "row_count AS total_videos",
-            "try_divide(view_sum, view_count) AS avg_views",
-            "if(view_count > 0, view_sum, NULL) AS total_views",
-            "try_divide(like_sum, like_count) AS avg_likes",
-            "try_divide(comment_sum, comment_rows) AS avg_comments",
-        )
+        return self._channels.read().drop(*list(self.SUMS)[1:])
 
     def _contributions(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*self.PART).agg(*named(**self.MEASURES))
+        return rows.groupBy(*self.PART).agg(*named(**self.SUMS))
+
+    def _added_up(self, parts: DataFrame) -> DataFrame:
+        sums = named(**{name: f"sum({name})" for name in self.SUMS})
+        return parts.groupBy("channel_title").agg(*sums)
 
-    def _added_up(self, rows: DataFrame, key: str) -> DataFrame:
-        return rows.groupBy(key).agg(*named(**{name: f"sum({name})" for name in self.MEASURES}))
+    @staticmethod
+    def _with_figures(sums: DataFrame) -> DataFrame:
+        return sums.selectExpr(
+            "*",
+            "try_divide(view_sum, view_rows) AS avg_views",
+            "if(view_rows > 0, view_sum, NULL) AS total_views",
+            "try_divide(like_sum, like_rows) AS avg_likes",
+            "try_divide(comment_sum, comment_rows) AS avg_comments",
+        )

@@ -14,11 +14,11 @@ from typing import BinaryIO
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendlake.operators.relational import named
+from trendlake.operators.relational import join_on, named
 from trendlake.scratch import materialize
 from trendlake.sources import storage
 from trendlake.sources.archives import SHARE_BYTES, UNPACK_ERRORS, in_shares, list_members
-from trendlake.sources.files import Record, for_each_file, open_record, task_count
+from trendlake.sources.files import Record, for_each_file, open_record, refuse_if_inside, task_count
 from trendlake.sources.tables import load_table, save_table
 
 log = logging.getLogger(__name__)
@@ -36,7 +36,7 @@ def land_files(files: DataFrame, raw_zone: str, replace_zone: bool = False) -> D
 
     Files of the same name are overwritten. With ``replace_zone`` the zone as a whole is.
     """
-    raw_zone = storage.resolve(files.sparkSession, raw_zone)
+    raw_zone = _target(files, raw_zone, replace_zone)
     source = "path" if "path" in files.columns else "content"
     routed = files.select("file_name", source, _folder("file_name").alias("folder"))
     receipts = for_each_file(_spread(routed, task_count(files)), partial(_copy, raw_zone), _RECEIPT)
@@ -54,7 +54,7 @@ def land_archives(
     an intact member is ``replaced`` if a later one of its name lands. The latest is chosen from
     the members' names alone, so unpacked bytes are never shuffled and each file has one writer.
     """
-    raw_zone = storage.resolve(archives.sparkSession, raw_zone)
+    raw_zone = _target(archives, raw_zone, replace_zone)
     tasks = task_count(archives)
     shares = in_shares(archives, share_bytes)
     members = materialize(list_members(_spread(shares, tasks)), "members")
@@ -89,7 +89,10 @@ def land_archives(
         "position",
         "member_name",
         "status",
-        *[f"if(status = 'landed', copy.{x}, NULL) AS {x}" for x in ("folder", "size_bytes", "sha256")],
+        *[
+            f"if(status = 'landed', copy.{detail}, NULL) AS {detail}"
+            for detail in ("folder", "size_bytes", "sha256")
+        ],
     )
 
 
@@ -111,6 +114,27 @@ def tally(manifest: DataFrame) -> DataFrame:
     )
 
 
+def copied_files(manifest: DataFrame) -> DataFrame:
+    """The landed loose files whose bytes equal those of another, which is named as ``copy_of``.
+
+    Cleaning finds repeats only within a file, so every copy adds its rows to the totals again.
+    Of equal files, the one with the shortest name is taken to be the original.
+    """
+    landed = manifest.where("size_bytes > 0")
+    originals = landed.groupBy("sha256").agg(
+        *named(copy_of="min_by(file_name, struct(length(file_name), file_name))")
+    )
+    copies = join_on(landed, originals, ["sha256"]).where("file_name <> copy_of")
+    return copies.select("file_name", "copy_of", "size_bytes", "sha256")
+
+
+def _target(deliveries: DataFrame, raw_zone: str, replace_zone: bool) -> str:
+    raw_zone = storage.resolve(deliveries.sparkSession, raw_zone)
+    if replace_zone:
+        refuse_if_inside(deliveries, raw_zone)
+    return raw_zone
+
+
 def _has_path(name: str) -> Column:
     return F.col(name).rlike(r"[/\\]")
 

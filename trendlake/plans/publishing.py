@@ -2,15 +2,14 @@
 
 import logging
 from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from trendlake.operators.analytics import PUBLISHED_TABLES
 from trendlake.operators.relational import union_all
+from trendlake.session import map_side_by_side
 from trendlake.sources.database import Database
 from trendlake.sources.tables import load_table, save_table
 
@@ -124,10 +123,7 @@ def publish(
         return outcomes
 
     if side_by_side:
-        with ThreadPoolExecutor(len(PUBLISHED_TABLES)) as pool:
-            in_thread = inheritable_thread_target(spark)
-            jobs = [pool.submit(in_thread(publish_table), table) for table in tables]
-        results = [job.result() for job in jobs]
+        results = map_side_by_side(spark, publish_table, tables)
     else:
         results = [publish_table(table) for table in tables]
 

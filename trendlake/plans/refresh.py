@@ -6,7 +6,6 @@ from dataclasses import asdict, dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from trendlake.operators.analytics import PUBLISHED_INPUT, PUBLISHED_TABLES
 from trendlake.operators.cleaning import DEFAULT_RULES, CleaningRules
@@ -18,7 +17,7 @@ from trendlake.scratch import materialize
 from trendlake.sources import storage
 from trendlake.sources.csv_pieces import load_pieces
 from trendlake.sources.database import Database
-from trendlake.sources.files import list_files
+from trendlake.sources.files import list_files, refuse_if_inside
 from trendlake.sources.staging import read_staging
 from trendlake.sources.tables import save_and_load
 
@@ -68,21 +67,23 @@ class Refresh:
 
     def land(self, deliveries: DataFrame) -> None:
         """Replace the raw zone by a set of ZIP archives or a set of loose files."""
-        self._refuse_input_from_zones(deliveries)
+        zones = self.zones
+        refuse_if_inside(deliveries, zones.raw, zones.staging, zones.processed, zones.reports)
         land = landing.land_archives if "archive_id" in deliveries.columns else landing.land_files
 
         def work() -> dict[str, Any]:
-            manifest = land(deliveries, self.zones.raw, replace_zone=True)
-            manifest = save_and_load(manifest, f"{self.zones.reports}/landing_manifest")
+            manifest = land(deliveries, zones.raw, replace_zone=True)
+            manifest = save_and_load(manifest, f"{zones.reports}/landing_manifest")
             return {"folders": [row.asDict() for row in landing.tally(manifest).collect()]}
 
         self._run_stage("land", work)
 
     def clean(self) -> None:
         """Replace the staging zone by the cleaned rows of the raw video folder."""
+        self._require_input("clean", self.zones.raw_video)
 
         def work() -> dict[str, Any]:
-            pieces = load_pieces(list_files(self.spark, f"{self.zones.raw}/video"))
+            pieces = load_pieces(list_files(self.spark, self.zones.raw_video))
             counts = clean_files(pieces, self.zones.staging, self.zones.reports, self.rules)
             totals = [f"coalesce(sum({name}), 0) AS {name}" for name in ("rows_in", "rows_out")]
             return counts.selectExpr("count(*) AS accepted_files", *totals).first().asDict()
@@ -91,6 +92,7 @@ class Refresh:
 
     def publish(self, resume: bool = False) -> None:
         """Replace the five tables, or with ``resume`` those that aren't published yet."""
+        self._require_input("publish", self.zones.staging)
         earlier = self.status().get("publish", {}).get("tables", {}) if resume else {}
         tables = {
             table: outcomes
@@ -131,15 +133,12 @@ class Refresh:
     def _staged_rows(self) -> DataFrame:
         """Staging for five scans. If its files are tiny, it is cheaper to open them only once."""
         staged = read_staging(self.spark, self.zones.staging).select(*PUBLISHED_INPUT)
-        cleaned = self.status()["clean"]
-        if cleaned["rows_out"] < cleaned["accepted_files"] * _TINY_FILE_ROWS:
+        cleaned = self.status().get("clean")
+        if cleaned and cleaned["rows_out"] < cleaned["accepted_files"] * _TINY_FILE_ROWS:
             return materialize(staged, "staged-counts")
         return staged
 
     def _run_stage(self, stage: str, work: Callable[[], dict[str, Any]], **details: Any) -> None:
-        for earlier in STAGES[: STAGES.index(stage)]:
-            if not self.has_finished(earlier):
-                raise StageNotReady(f"Can't {stage} before the {earlier} stage has finished.")
         self._record(stage, "started", **details)
         try:
             results = work()
@@ -150,21 +149,19 @@ class Refresh:
         self.on_progress(stage)
 
     def _record(self, stage: str, status: str, **details: Any) -> None:
-        recorded = self.status()
-        earlier = {name: recorded[name] for name in STAGES[: STAGES.index(stage)]}
-        storage.write_json(self._record_uri, {**earlier, stage: {"status": status, **details}})
-
-    def _refuse_input_from_zones(self, deliveries: DataFrame) -> None:
-        """A refresh overwrites the zones, so input that is kept in them would be lost."""
-        zones = (self.zones.raw, self.zones.staging, self.zones.processed, self.zones.reports)
-        inside = any(storage.contains(z, uri) for uri in deliveries.inputFiles() for z in zones)
-        if not inside and "path" in deliveries.columns:
-            prefixes = F.array(*[F.lit(f"{zone}/") for zone in zones])
-            inside = not deliveries.where(
-                F.exists(prefixes, lambda prefix: F.startswith("path", prefix))
-            ).isEmpty()
-        if inside:
-            raise ValueError(f"Deliveries must be kept outside the zones of {self.zones.root}.")
+        entry = {"status": status, **details}
+        storage.write_json(self._record_uri, {**self._recorded_before(stage), stage: entry})
+
+    def _recorded_before(self, stage: str) -> dict[str, Any]:
+        earlier = STAGES[: STAGES.index(stage)]
+        return {name: entry for name, entry in self.status().items() if name in earlier}
+
+    def _require_input(self, stage: str, zone: str) -> None:
+        """A zone counts if its stage has finished, or if no stage but some other job filled it."""
+        previous = STAGES[STAGES.index(stage) - 1]
+        filled_by_others = not self._recorded_before(stage) and storage.exists(zone)
+        if not (self.has_finished(previous) or filled_by_others):
+            raise StageNotReady(f"Can't {stage} before the {previous} stage has finished.")
 
 
 def full_refresh(

@@ -29,6 +29,14 @@ class Zones:
         """Delivered files, byte for byte, in the folders ``video`` and ``category``."""
         return f"{self.root}/raw"
 
+    @property
+    def raw_video(self) -> str:
+        return f"{self.raw}/video"
+
+    @property
+    def raw_category(self) -> str:
+        return f"{self.raw}/category"
+
     @property
     def staging(self) -> str:
         """Cleaned, typed rows, split by source file."""

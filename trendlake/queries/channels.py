@@ -34,3 +34,8 @@ def channel_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def channel_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names that belong to one channel, found through the videos that they share."""
     return channels.alias_groups(staged_rows(spark, data_dir))
+
+
+def merged_channel_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The channel table with the figures of renamed channels added up under their current name."""
+    return channels.merged_statistics(staged_rows(spark, data_dir))

@@ -33,6 +33,12 @@ def land_loose_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return manifest
 
 
+def copied_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed files that are byte-for-byte copies of another, and so would count twice."""
+    manifest = landing.land_files(feed_files(spark, data_dir), new_zones(spark).raw)
+    return landing.copied_files(manifest)
+
+
 def validate_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each CSV file loads, why not, and how its header has drifted."""
     verdicts, _ = screen_files(load_pieces(feed_files(spark, data_dir)), new_zones(spark).reports)
@@ -64,7 +70,7 @@ def read_category_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     zones = new_zones(spark)
     files = category_files(spark, data_dir).selectExpr("file_name", "binary(content) AS content")
     manifest = landing.land_files(files, zones.raw)
-    documents = categories.load_documents(list_files(spark, f"{zones.raw}/category")).union(
+    documents = categories.load_documents(list_files(spark, zones.raw_category)).union(
         categories.load_documents(not_landed(files, manifest, "category"))
     )
     save_table(categories.unusable_documents(documents), f"{zones.reports}/unusable_documents")
@@ -88,5 +94,5 @@ def not_landed(files: DataFrame, manifest: DataFrame, folder: str) -> DataFrame:
 def _landed_pieces(spark: SparkSession, data_dir: str, zones: Zones) -> DataFrame:
     files = raw_csv.csv_files(feed_files(spark, data_dir))
     leftovers = not_landed(files, landing.land_files(files, zones.raw), "video")
-    pieces = load_pieces(list_files(spark, f"{zones.raw}/video"))
+    pieces = load_pieces(list_files(spark, zones.raw_video))
     return pieces if leftovers.isEmpty() else pieces.union(load_pieces(leftovers))

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trendlake.operators.analytics import channel_totals
 from trendlake.operators.channels import statistics_diff
-from trendlake.operators.cleaning import clean_records
+from trendlake.operators.cleaning import clean_records, valid_records
 from trendlake.operators.relational import named, union_all
-from trendlake.plans.cleaning import restage
+from trendlake.plans.cleaning import delivered_sources, restage
 from trendlake.plans.incremental import ChannelLedger, LatestVideos, MonthlyHistory, after_delivery
 from trendlake.queries.inputs import raw_records, staged_rows
 from trendlake.scratch import new_folder
@@ -42,7 +42,7 @@ def upsert_latest_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the delivery into the table of each video's latest state per country."""
     table = LatestVideos(spark, new_folder(spark, "latest-videos"))
     table.start(staged_rows(spark, data_dir))
-    table.merge(clean_records(raw_records(spark, data_dir)))
+    table.merge(valid_records(raw_records(spark, data_dir)))
     return table.read()
 
 
@@ -50,7 +50,7 @@ def merge_late_rows_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the delivery's missing entries to a monthly history, and count each month's gain."""
     history = MonthlyHistory(spark, new_folder(spark, "history"))
     history.start(staged_rows(spark, data_dir))
-    added = history.merge(clean_records(raw_records(spark, data_dir)))
+    added = history.merge(valid_records(raw_records(spark, data_dir)))
     gains = added.groupBy(*named(year="year(trending_date)", month="month(trending_date)")).count()
     months = history.read().groupBy("year", "month")
     months = months.agg(*named(trending_count="count(*)", avg_views="avg(views)"))
@@ -69,12 +69,12 @@ def incremental_channel_statistics(spark: SparkSession, data_dir: str) -> DataFr
     raw = raw_records(spark, data_dir)
     ledger = ChannelLedger(spark, new_folder(spark, "channel-ledger"))
     ledger.start(staged_rows(spark, data_dir))
-    ledger.apply(clean_records(raw), raw.select("source_file").distinct())
+    ledger.apply(clean_records(raw), delivered_sources(raw))
     return ledger.read()
 
 
 def channel_refresh_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the delivery would change in the published channel table."""
     staged, raw = staged_rows(spark, data_dir), raw_records(spark, data_dir)
-    refreshed = after_delivery(staged, clean_records(raw), raw.select("source_file").distinct())
+    refreshed = after_delivery(staged, clean_records(raw), delivered_sources(raw))
     return statistics_diff(channel_totals(staged), channel_totals(refreshed))

@@ -6,7 +6,8 @@ from trendlake.operators import auditing
 from trendlake.operators.relational import named, union_all
 from trendlake.queries.inputs import staged_rows
 from trendlake.scratch import new_folder
-from trendlake.sources.staging import read_staging, write_staging
+from trendlake.session import map_side_by_side
+from trendlake.sources.staging import read_staging, replace_sources
 from trendlake.sources.tables import load_table, save_table
 
 EXPORT_FORMATS = ("parquet", "orc", "json")
@@ -15,7 +16,7 @@ EXPORT_FORMATS = ("parquet", "orc", "json")
 def staged_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write staging as CSV per source file, and read all of it back with its types."""
     zone = new_folder(spark, "staging-csv")
-    write_staging(staged_rows(spark, data_dir), zone, "csv")
+    replace_sources(staged_rows(spark, data_dir), zone, file_format="csv")
     return read_staging(spark, zone, "csv")
 
 
@@ -30,7 +31,7 @@ def export_staged_formats(spark: SparkSession, data_dir: str) -> DataFrame:
         loaded = load_table(spark, path, file_format, staged.schema)
         return loaded.selectExpr(f"'{file_format}' AS file_format", "*")
 
-    exports = union_all(map(exported, EXPORT_FORMATS))
+    exports = union_all(map_side_by_side(spark, exported, EXPORT_FORMATS))
     return exports.groupBy("file_format", "source_file").agg(
         *named(
             row_count="count(*)",

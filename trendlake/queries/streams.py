@@ -17,8 +17,8 @@ def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     zones, waiting = new_zones(spark), new_folder(spark, "waiting")
     files = raw_csv.csv_files(feed_files(spark, data_dir))
     manifest = land_files(files, waiting)
-    job = FileIngest(spark, f"{zones.raw}/video", zones.staging, zones.reports)
-    replay_folder(spark, f"{waiting}/video", f"{zones.raw}/video", job.writer())
+    job = FileIngest(spark, zones.raw_video, zones.staging, zones.reports)
+    replay_folder(spark, f"{waiting}/video", zones.raw_video, job.writer())
     job.ingest(job.overlooked_files())
     job.ingest(not_landed(files, manifest, "video"))
     return job.report()

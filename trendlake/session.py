@@ -1,8 +1,10 @@
-"""Session settings. They change speed and never results, so the library runs in any session."""
+"""Using a Spark session well. This changes speed and never results, so any session will do."""
 
 import contextlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -12,6 +14,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Unless this is set, Spark starts a task for every folder or file that it has to list.
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def session_builder(app_name: str = "trendlake") -> SparkSession.Builder:
     """A builder with ``SETTINGS``. Master, memory and cores are left to ``spark-submit``."""
@@ -29,3 +34,10 @@ def tuned(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[No
     finally:
         for name in unset:
             spark.conf.unset(name)
+
+
+def map_side_by_side(spark: SparkSession, job: Callable, items: Iterable) -> list:
+    """Call ``job`` on all items at once, so that no core idles while one of them finishes."""
+    with ThreadPoolExecutor() as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+    return [call.result() for call in started]

@@ -39,9 +39,14 @@ def list_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 def in_shares(archives: DataFrame, share_bytes: int = SHARE_BYTES) -> DataFrame:
     """One row per share of each archive, numbered by ``share``."""
-    size = "size_bytes" if "path" in archives.columns else "octet_length(content)"
-    sized = archives.withColumns(
-        {"share_bytes": F.lit(share_bytes), "last_share": F.expr(f"{size} div {share_bytes}")}
+    stored = "path" in archives.columns
+    source, size = ("path", "size_bytes") if stored else ("content", "octet_length(content)")
+    sized = archives.selectExpr(
+        "archive_id",
+        "unix_micros(received_at) AS received_at",
+        source,
+        f"{share_bytes} AS share_bytes",
+        f"{size} div {share_bytes} AS last_share",
     )
     return sized.withColumn("share", F.expr("explode(sequence(0, last_share))"))
 
@@ -55,7 +60,7 @@ def list_members(shares: DataFrame) -> DataFrame:
     """
     id_type = shares.schema["archive_id"].dataType.simpleString()
     schema = (
-        f"archive_id {id_type}, received_at timestamp, share bigint, "
+        f"archive_id {id_type}, received_at bigint, share bigint, "
         "position int, member_name string, intact boolean"
     )
     return for_each_file(shares, _members_of, schema)

@@ -20,7 +20,7 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 def load_documents(files: DataFrame) -> DataFrame:
     """A file set as rows of ``file_name`` and ``content``, one multi-line document each."""
     if "path" in files.columns:
-        spread = files.repartition(task_count(files))
+        spread = files.select("file_name", "path").repartition(task_count(files))
         files = for_each_file(spread, _read_document, "file_name string, content binary")
     return files.selectExpr("file_name", "string(content) AS content")
 

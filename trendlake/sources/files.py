@@ -7,12 +7,15 @@ Stored files are streamed, so they may be of any size, and shuffles move only th
 
 import io
 import math
+import posixpath
 from collections.abc import Callable, Iterable, Iterator
 from typing import Any, BinaryIO
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyarrow.fs import FileInfo
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -20,7 +23,8 @@ from trendlake.shipping import ship_package
 from trendlake.sources import storage
 
 TASK_BYTES = 128 << 20
-_OPEN_COST_BYTES = 256 << 10
+_LEAST_TASK_BYTES = 4 << 20
+_OPEN_COST_BYTES = 128 << 10
 _BATCH_BYTES = 16 << 20
 _BATCH_ROWS = 10_000
 
@@ -48,13 +52,26 @@ def file_set(spark: SparkSession, folder: str, entries: list[FileInfo]) -> DataF
     return spark.createDataFrame(pa.table(listing))
 
 
+def refuse_if_inside(files: DataFrame, *folders: str) -> None:
+    """Raise if a file set is read from folders that are about to be overwritten."""
+    prefixes = tuple(f"{folder}/" for folder in folders)
+    parents = {posixpath.dirname(unquote(uri)) for uri in files.inputFiles()}
+    resolved = (f"{storage.resolve(files.sparkSession, parent)}/" for parent in parents)
+    inside = any(parent.startswith(prefixes) for parent in resolved)
+    if not inside and "path" in files.columns:
+        listed = F.exists(F.lit(list(prefixes)), lambda prefix: F.startswith("path", prefix))
+        inside = not files.where(listed).isEmpty()
+    if inside:
+        raise ValueError(f"Deliveries must be kept outside of {', '.join(folders)}.")
+
+
 def tasks_for(spark: SparkSession, file_count: int, total_bytes: int | None) -> int:
     """How many tasks should read some stored files.
 
     A listing is tiny next to the files that it names, so Spark can't work this out itself.
     """
     cost = (total_bytes or 0) + file_count * _OPEN_COST_BYTES
-    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(cost / _BATCH_BYTES))
+    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(cost / _LEAST_TASK_BYTES))
     return max(1, busy_cores, math.ceil(cost / TASK_BYTES))
 
 

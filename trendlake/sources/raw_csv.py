@@ -46,12 +46,13 @@ def validate(pieces: DataFrame) -> DataFrame:
         rf"{_CLOSED_FIELD}(?:,{_CLOSED_FIELD}){{0,%d}}+", F.size("header") - 1
     )
     well_formed = F.format_string(r"\A%1$s(?:\n%1$s)*+\z", no_wider)
+    lacking = F.array_except(_array(REQUIRED_FIELDS), "header")
     grade = VERDICTS.index
     graded = _with_header(pieces).select(
         "file_name",
         "header",
         F.when(~F.is_valid_utf8("text"), grade("invalid_utf8"))
-        .when(F.size(F.array_except(_array(REQUIRED_FIELDS), "header")) > 0, grade("missing_column"))
+        .when(F.size(lacking) > 0, grade("missing_column"))
         .when(F.rlike("text", well_formed), grade(ACCEPTED))
         .when(F.col("text").rlike(rf"\A{CLOSED_TEXT}\z"), grade("long_record"))
         .otherwise(grade("open_quote"))
@@ -112,7 +113,8 @@ def read_records(pieces: DataFrame) -> DataFrame:
     return records.selectExpr(
         "file_name AS source_file",
         *[f"get(fields, places[{index}]) AS {name}" for index, name in enumerate(FIELDS)],
-        f"transform(others, i -> struct(header[i] AS name, get(fields, i) AS value)) {EXTRA_FIELDS}",
+        "transform(others, i -> struct(header[i] AS name, get(fields, i) AS value))"
+        f" AS {EXTRA_FIELDS}",
     )
 
 

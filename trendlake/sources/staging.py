@@ -19,7 +19,7 @@ def replace_sources(
 
     ``delivered`` lists, once each, the ``source_file`` values that are to be replaced even if
     ``rows`` has nothing for them. Spark replaces only folders that it writes to, so each of
-    them also gets a marker row without a ``video_id``, which :func:`read_staging` leaves out.
+    them also gets a marker row without a date, which :func:`read_staging` leaves out.
     """
     if delivered is not None:
         rows = rows.unionByName(delivered.select("source_file"), allowMissingColumns=True)
@@ -49,7 +49,7 @@ def read_staging(
         # A folder name can't tell '' from null, and a source always has a name.
         rows = load_table(spark, zone, file_format, schema).fillna({"source_file": ""})
     columns = (*STAGED_COLUMNS, EXTRA_FIELDS) if extra_fields else STAGED_COLUMNS
-    return rows.where("video_id IS NOT NULL").selectExpr(*columns)
+    return rows.where("trending_date IS NOT NULL").selectExpr(*columns)
 
 
 def _write(rows: DataFrame, zone: str, file_format: str, keep_other_sources: bool) -> None:

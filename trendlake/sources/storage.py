@@ -24,16 +24,17 @@ _BUFFER_BYTES = 1 << 20
 
 
 def resolve(spark: SparkSession, path: str | os.PathLike) -> str:
-    """The absolute URI that Spark's own readers would take ``path`` to mean."""
+    """The absolute URI that Spark's own readers would take ``path`` to mean, in one spelling."""
     path = os.fspath(path)
-    if _URI.fullmatch(path):
-        return path.rstrip("/")
-    default = _default_filesystem(spark)
-    if default.startswith("file:"):
-        return "file://" + os.path.abspath(path)
-    if not path.startswith("/"):
+    if given := _URI.fullmatch(path):
+        scheme, authority, path = given.groups("")
+    else:
+        scheme, authority, _ = _URI.fullmatch(_default_filesystem(spark)).groups("")
+    if scheme == "file":
+        return "file://" + os.path.realpath(path)
+    if not given and not path.startswith("/"):
         raise ValueError(f"Give an absolute path or a URI, not {path!r}.")
-    return default.rstrip("/") + path.rstrip("/")
+    return f"{scheme}://{authority}{posixpath.normpath(path or '/')}".rstrip("/")
 
 
 def locate(uri: str) -> tuple[fs.FileSystem, str]:
@@ -43,13 +44,6 @@ def locate(uri: str) -> tuple[fs.FileSystem, str]:
     return filesystem, root + path
 
 
-def contains(folder: str, uri: str) -> bool:
-    """Whether ``uri`` is ``folder`` or lies below it."""
-    (outer_system, outer), (inner_system, inner) = locate(folder), locate(uri)
-    below = f"{posixpath.normpath(inner)}/".startswith(f"{posixpath.normpath(outer)}/")
-    return below and outer_system.equals(inner_system)
-
-
 def exists(uri: str) -> bool:
     filesystem, path = locate(uri)
     return filesystem.get_file_info(path).type != fs.FileType.NotFound

@@ -5,13 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from trendlake.session import tuned
+from trendlake.session import LISTING_TASKS, tuned
 
 # Spark's text formats trim, cut times to milliseconds and rewrite line ends unless told not to.
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 _EXACT_CSV = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -27,8 +28,6 @@ _READ_OPTIONS = {
 
 # Each partition costs a file, so even few bytes are worth spreading over all cores.
 _PARTITIONED_WRITE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
-# By default Spark starts a task for every partition folder that it lists.
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def save_table(
@@ -63,7 +62,7 @@ def load_table(
 ) -> DataFrame:
     """Read the table at ``path``. Giving ``schema`` spares Spark a look at the files."""
     options = {**_READ_OPTIONS.get(file_format, {}), **options}
-    with tuned(spark, {_LISTING_TASKS: spark.sparkContext.defaultParallelism}):
+    with tuned(spark, {LISTING_TASKS: spark.sparkContext.defaultParallelism}):
         return spark.read.load(path, format=file_format, schema=schema, **options)
 
 

@@ -59,13 +59,13 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Store ``rows`` as the whole table."""
-        version = self.latest_version() + 1 if version is None else version
+        version = self._checked(version)
         folder = self._write(rows.selectExpr(*self.columns), version)
         self._commit(version, {"full": [folder], "changes": []})
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert or replace one row per key. A row whose ``_deleted`` is true removes its key."""
-        version = self.latest_version() + 1 if version is None else version
+        version = self._checked(version)
         deleted = DELETED if DELETED in rows.columns else f"false AS {DELETED}"
         changes = rows.selectExpr(*self.columns, deleted, f"{version}L AS {_VERSION}")
         parts = self._parts(before=version)
@@ -76,6 +76,15 @@ class VersionedTable:
         else:
             self._commit(version, parts)
 
+    def _checked(self, version: int | None) -> int:
+        latest = self.latest_version()
+        if version is not None and version < latest:
+            raise ValueError(
+                f"{self.path} is at version {latest}, so version {version} would never be read. "
+                "Was its stream started with a new checkpoint?"
+            )
+        return latest + 1 if version is None else version
+
     def _parts(self, before: int | None) -> dict[str, list[str]]:
         version = self.latest_version(before)
         if version < 0:
@@ -91,7 +100,8 @@ class VersionedTable:
 
     def _apply(self, full: DataFrame, changes: DataFrame) -> DataFrame:
         values = ", ".join(name for name in (*self.columns, DELETED) if name not in self.keys)
-        newest = changes.groupBy(*self.keys).agg(F.expr(f"max_by(struct({values}), {_VERSION}) row"))
+        newest_values = F.expr(f"max_by(struct({values}), {_VERSION}) AS row")
+        newest = changes.groupBy(*self.keys).agg(newest_values)
         changed = newest.selectExpr(*self.keys, "row.*").where(f"NOT {DELETED}")
         untouched = join_on(full, changes.select(*self.keys), self.keys, "left_anti")
         return untouched.union(changed.selectExpr(*self.columns))
@@ -106,7 +116,7 @@ class VersionedTable:
         storage.write_json(f"{self.path}/versions/{version}", parts)
         # Only folders that this object wrote are cleared away, and the version before stays
         # for whoever is still reading it.
-        kept = (parts, self._parts(before=version), self._parts(before=None))
+        kept = (parts, self._parts(before=version))
         in_use = {folder for record in kept for folder in record["full"] + record["changes"]}
         for folder in self._own_folders - in_use:
             filesystem, path = storage.locate(f"{self.path}/{folder}")

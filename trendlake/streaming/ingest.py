@@ -50,12 +50,7 @@ class FileIngest:
         listing = arrivals.load(self._folder).selectExpr(
             "substring_index(path, '/', -1) AS file_name", "path", "length AS size_bytes"
         )
-
-        def ingest_batch(files: DataFrame, batch_id: int) -> None:
-            # A name with a glob character in it makes the source show its neighbours twice.
-            self.ingest(self.overlooked_files().union(files).dropDuplicates(["file_name"]))
-
-        return listing.writeStream.foreachBatch(ingest_batch)
+        return listing.writeStream.foreachBatch(self._ingest_batch)
 
     def overlooked_files(self) -> DataFrame:
         """Unlogged files that Spark's file source doesn't show: empty ones and hidden names.
@@ -76,7 +71,7 @@ class FileIngest:
         if raw_csv.csv_files(files).isEmpty():
             return
         pieces = load_pieces(files)
-        verdicts = save_and_load(raw_csv.validate(pieces), f"{self._reports}/last_batch_verdicts")
+        verdicts = save_and_load(raw_csv.validate(pieces), f"{self._reports}/last_batch/verdicts")
         accepted = pieces.join(raw_csv.rejected(verdicts), "file_name", "left_anti")
         replace_sources(clean_records(raw_csv.read_records(accepted), self._rules), self._staging)
         self._log.upsert(verdicts)
@@ -92,3 +87,8 @@ class FileIngest:
             .withColumn("rows_staged", rows_staged)
             .selectExpr("file_name", "verdict", "records AS rows_in", "rows_staged", "total_views")
         )
+
+    def _ingest_batch(self, shown: DataFrame, batch_id: int) -> None:
+        # A name with a glob character in it makes the source show its neighbours twice.
+        files = self.overlooked_files().union(shown).dropDuplicates(["file_name"])
+        self.ingest(save_and_load(files, f"{self._reports}/last_batch/files"))

@@ -93,7 +93,11 @@ class LiveWeeklyArrivals:
         save_table(late, f"{self._late}/batch={batch_id}")
 
         added = records.selectExpr(
-            "country", "week_start", "bigint(NOT late)", "bigint(late)", "if(late, NULL, view_count)"
+            "country",
+            "week_start",
+            "bigint(NOT late) AS on_time_rows",
+            "bigint(late) AS late_rows",
+            "if(late, NULL, view_count) AS on_time_views",
         )
         weeks = self._weeks.read(before=batch_id).union(added).groupBy("country", "week_start")
         sums = {name: f"sum({name})" for name in ("on_time_rows", "late_rows", "on_time_views")}

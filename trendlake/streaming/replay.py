@@ -1,13 +1,14 @@
 """Feed a stored table through a streaming job, to backfill it or to try it out."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from trendlake.scratch import new_folder
+from trendlake.session import LISTING_TASKS, tuned
 from trendlake.sources import storage
 
 BATCHES = 3
@@ -36,7 +37,7 @@ def replay(
 
     stream = spark.readStream.schema(rows.schema).parquet(inbox, recursiveFileLookup=True)
     writer = job(stream).option("checkpointLocation", f"{folder}/progress")
-    run_with_restart(writer, [partial(deliver, batch) for batch in range(batches)])
+    _run_with_restart(spark, writer, [partial(deliver, batch) for batch in range(batches)])
 
 
 def replay_folder(
@@ -52,7 +53,7 @@ def replay_folder(
     for batch in range(batches):
         for entry in files[batch::batches]:
             filesystem.move(entry.path, f"{target}/{entry.base_name}")
-        writer.trigger(availableNow=True).start().awaitTermination()
+        _start(spark, writer.trigger(availableNow=True)).awaitTermination()
 
 
 def with_batch_number(rows: DataFrame, batches: int, order_by: str | None = None) -> DataFrame:
@@ -62,18 +63,27 @@ def with_batch_number(rows: DataFrame, batches: int, order_by: str | None = None
     moment = F.unix_seconds(order_by)
     shares = [batch / batches for batch in range(1, batches + 1)]
     ends = rows.select(F.percentile_approx(moment, shares)).first()[0] or []
-    return rows.withColumn("batch", sum(((moment > end).cast("int") for end in ends[:-1]), F.lit(0)))
+    ends_passed = [(moment > end).cast("int") for end in ends[:-1]]
+    return rows.withColumn("batch", sum(ends_passed, F.lit(0)))
 
 
-def run_with_restart(writer: DataStreamWriter, deliveries: Iterable[Callable[[], None]]) -> None:
+def _run_with_restart(
+    spark: SparkSession, writer: DataStreamWriter, deliveries: list[Callable[[], None]]
+) -> None:
     """Make each delivery and let the query catch up. Midway, restart it from its checkpoint."""
-    deliveries = list(deliveries)
     middle = (len(deliveries) + 1) // 2
     for stretch in (deliveries[:middle], deliveries[middle:]):
-        query = writer.start()
+        query = _start(spark, writer)
         try:
             for deliver in stretch:
                 deliver()
                 query.processAllAvailable()
         finally:
             query.stop()
+
+
+def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    # Adaptive execution doesn't merge a stream's state partitions, and each costs files per batch.
+    cores = spark.sparkContext.defaultParallelism
+    with tuned(spark, {"spark.sql.shuffle.partitions": cores, LISTING_TASKS: cores}):
+        return writer.start()
