@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from trendlake.operators.relational import named
 from trendlake.operators.videos import USABLE_COUNTS
 from trendlake.scratch import materialize
+from trendlake.session import map_side_by_side
 
 FEATURES = {
     "log_views": "ln(avg(views))",
@@ -37,10 +38,11 @@ def segment_channels(
         for name, (mean, deviation) in zip(FEATURES, moments)
     ]
     points = channels.withColumn("features", array_to_vector(F.array(*scores)))
-    runs = [
-        KMeans(k=segments, seed=seed + attempt, maxIter=100, tol=0.005).fit(points)
-        for attempt in range(attempts)
-    ]
+    runs = map_side_by_side(
+        staged.sparkSession,
+        lambda attempt: KMeans(k=segments, seed=seed + attempt, maxIter=100, tol=0.005).fit(points),
+        range(attempts),
+    )
     model = min(runs, key=lambda run: run.summary.trainingCost)
 
     centres = [tuple(centre) for centre in model.clusterCenters()]

@@ -74,7 +74,9 @@ def _fit(
 ) -> tuple[DataFrame, list[list[int]]]:
     """Each video's ``mixture`` of topics, and the indices of each topic's likeliest words."""
     cores = documents.sparkSession.sparkContext.defaultParallelism
-    documents = materialize(documents.repartition(cores, "video_id"), "documents")
+    # In a fixed order, the same seed draws the same mini-batches.
+    in_order = documents.repartition(cores, "video_id").sortWithinPartitions("video_id")
+    documents = materialize(in_order, "documents")
     learner = LDA(
         k=topics,
         maxIter=iterations,

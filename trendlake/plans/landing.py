@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterator
 from functools import partial
 from typing import BinaryIO
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlake.operators.relational import join_on, named
@@ -65,6 +65,7 @@ def land_archives(
         .groupBy("member_name", "folder")
         .agg(*named(member="max(struct(received_at, archive_id, position, share))"))
     )
+    # A share is of bounded size, and so is the list of its members.
     wanted = latest.groupBy("member.archive_id", "member.share").agg(
         *named(wanted="collect_list(struct(member.position, folder))")
     )
@@ -96,6 +97,14 @@ def land_archives(
     )
 
 
+def landed_files(spark: SparkSession, raw_zone: str, folder: str) -> DataFrame:
+    """The file set that the last landing put into a folder, known without listing the folder."""
+    raw_zone = storage.resolve(spark, raw_zone)
+    receipts = load_table(spark, f"{raw_zone}/report=receipts", schema=_RECEIPT)
+    path = F.concat(F.lit(f"{raw_zone}/{folder}/"), "file_name").alias("path")
+    return receipts.where(F.col("folder") == folder).select("file_name", path, "size_bytes")
+
+
 def tally(manifest: DataFrame) -> DataFrame:
     """Files found and landed per folder, from either kind of manifest.
 

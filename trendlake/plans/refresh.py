@@ -60,7 +60,7 @@ class Refresh:
         if not (resume and self.has_finished("land")):
             self.land(deliveries)
         if not self.has_finished("clean"):
-            self.clean()
+            self.clean(landing.landed_files(self.spark, self.zones.raw, "video"))
         if not self.has_finished("publish"):
             self.publish(resume=True)
         return self.status()
@@ -78,12 +78,17 @@ class Refresh:
 
         self._run_stage("land", work)
 
-    def clean(self) -> None:
-        """Replace the staging zone by the cleaned rows of the raw video folder."""
+    def clean(self, files: DataFrame | None = None) -> None:
+        """Replace the staging zone by the cleaned rows of the raw video folder.
+
+        The folder is listed unless its ``files`` are given.
+        """
         self._require_input("clean", self.zones.raw_video)
+        if files is None:
+            files = list_files(self.spark, self.zones.raw_video)
 
         def work() -> dict[str, Any]:
-            pieces = load_pieces(list_files(self.spark, self.zones.raw_video))
+            pieces = load_pieces(files)
             counts = clean_files(pieces, self.zones.staging, self.zones.reports, self.rules)
             totals = [f"coalesce(sum({name}), 0) AS {name}" for name in ("rows_in", "rows_out")]
             return counts.selectExpr("count(*) AS accepted_files", *totals).first().asDict()

@@ -2,23 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trendlake.plans.landing import land_files
 from trendlake.queries.deliveries import new_zones, not_landed
 from trendlake.queries.inputs import feed_files, raw_records, staged_rows
 from trendlake.scratch import new_folder
 from trendlake.sources import raw_csv
 from trendlake.streaming import live_tables, records
 from trendlake.streaming.ingest import FileIngest
-from trendlake.streaming.replay import replay, replay_folder
+from trendlake.streaming.replay import replay, replay_files
 
 
 def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean and stage files as they appear in a raw folder, and return the log of the files."""
-    zones, waiting = new_zones(spark), new_folder(spark, "waiting")
-    files = raw_csv.csv_files(feed_files(spark, data_dir))
-    manifest = land_files(files, waiting)
+    zones, files = new_zones(spark), raw_csv.csv_files(feed_files(spark, data_dir))
     job = FileIngest(spark, zones.raw_video, zones.staging, zones.reports)
-    replay_folder(spark, f"{waiting}/video", zones.raw_video, job.writer())
+    manifest = replay_files(files, zones.raw_video, job.writer())
     job.ingest(job.overlooked_files())
     job.ingest(not_landed(files, manifest, "video"))
     return job.report()

@@ -54,16 +54,6 @@ def make_folder(uri: str) -> None:
     filesystem.create_dir(path)
 
 
-def move_folder(source: str, target: str) -> None:
-    """Move a folder of files. Object stores have no folders, so there they move one by one."""
-    (filesystem, old), (_, new) = locate(source), locate(target)
-    if filesystem.type_name in ("local", "hdfs"):
-        filesystem.move(old, new)
-    else:
-        for entry in files_in(source):
-            filesystem.move(entry.path, f"{new}/{entry.base_name}")
-
-
 def files_in(folder: str) -> list[fs.FileInfo]:
     """The files directly in a folder, empty and hidden ones included."""
     filesystem, path = locate(folder)

@@ -3,10 +3,12 @@
 from collections.abc import Callable
 from functools import partial
 
+from pyarrow.fs import FileInfo
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from trendlake.plans.landing import land_files
 from trendlake.scratch import new_folder
 from trendlake.session import LISTING_TASKS, tuned
 from trendlake.sources import storage
@@ -32,28 +34,38 @@ def replay(
     storage.make_folder(inbox)
 
     def deliver(batch: int) -> None:
-        if storage.exists(f"{waiting}/batch={batch}"):
-            storage.move_folder(f"{waiting}/batch={batch}", f"{inbox}/{batch}")
+        ready, target = f"{waiting}/batch={batch}", f"{inbox}/{batch}"
+        filesystem, path = storage.locate(ready)
+        if not storage.exists(ready):
+            return
+        if filesystem.type_name in ("local", "hdfs"):
+            filesystem.move(path, storage.locate(target)[1])
+        else:
+            # Object stores can't rename a folder.
+            _hand_over(storage.files_in(ready), target)
 
     stream = spark.readStream.schema(rows.schema).parquet(inbox, recursiveFileLookup=True)
     writer = job(stream).option("checkpointLocation", f"{folder}/progress")
     _run_with_restart(spark, writer, [partial(deliver, batch) for batch in range(batches)])
 
 
-def replay_folder(
-    spark: SparkSession, waiting: str, inbox: str, writer: DataStreamWriter, batches: int = BATCHES
-) -> None:
-    """Move the files of ``waiting`` to ``inbox`` in batches, for a query that watches ``inbox``.
+def replay_files(
+    files: DataFrame, inbox: str, writer: DataStreamWriter, batches: int = BATCHES
+) -> DataFrame:
+    """Let the CSV files of a file set appear in ``inbox``, for a query that watches that folder.
 
-    The query is stopped while files move, and restarted from its checkpoint for each batch.
+    The query is stopped while a batch of files arrives, and then restarted from its checkpoint.
+    Returns the manifest of the copies.
     """
-    writer = writer.option("checkpointLocation", new_folder(spark, "progress"))
-    filesystem, target = storage.locate(inbox)
-    files = storage.files_in(waiting)
+    spark = files.sparkSession
+    folder = new_folder(spark, "replay")
+    manifest = land_files(files, f"{folder}/waiting")
+    copies = storage.files_in(f"{folder}/waiting/video")
+    writer = writer.option("checkpointLocation", f"{folder}/progress").trigger(availableNow=True)
     for batch in range(batches):
-        for entry in files[batch::batches]:
-            filesystem.move(entry.path, f"{target}/{entry.base_name}")
-        _start(spark, writer.trigger(availableNow=True)).awaitTermination()
+        _hand_over(copies[batch::batches], inbox)
+        _start(spark, writer).awaitTermination()
+    return manifest
 
 
 def with_batch_number(rows: DataFrame, batches: int, order_by: str | None = None) -> DataFrame:
@@ -82,6 +94,12 @@ def _run_with_restart(
             query.stop()
 
 
+def _hand_over(copies: list[FileInfo], inbox: str) -> None:
+    filesystem, target = storage.locate(inbox)
+    for copy in copies:
+        filesystem.move(copy.path, f"{target}/{copy.base_name}")
+
+
 def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
     # Adaptive execution doesn't merge a stream's state partitions, and each costs files per batch.
     cores = spark.sparkContext.defaultParallelism
