@@ -6,7 +6,7 @@ import pytest
 
 from tests import by_hand
 from tests.awkward_data import BOM, SHORT_HEADER, tables
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, frame, rows_of
 from trendlake.plans.cleaning import screen_files
 from trendlake.sources import raw_csv
 from trendlake.sources.csv_pieces import PIECE_BYTES, load_pieces
@@ -51,6 +51,14 @@ def test_a_large_file_is_read_in_pieces_of_bounded_size(spark, tmp_path):
     assert pieces.selectExpr("max(length(content))").first()[0] < 10_200
 
 
+def test_large_files_in_a_table_are_cut_too(spark):
+    rows = tables()["feed_files"]
+    pieces = load_pieces(frame(spark, "feed_files", rows), piece_bytes=500)
+    assert pieces.selectExpr("max(length(content))").first()[0] < 1000
+    expected = by_hand.verdicts({row["file_name"]: row["content"] for row in rows})
+    assert_same_rows(rows_of(raw_csv.validate(pieces)), expected)
+
+
 def test_a_value_may_be_millions_of_characters_long(spark, tmp_path):
     title = '"",\n' * 1_000_000
     files = {"long.csv": f'{SHORT_HEADER}\nv,"{title}",24.20.01,2024-01-19\n'.encode()}

@@ -4,7 +4,7 @@ Staged rows are first reduced to one per video, country and day. A window over a
 country then holds at most one row per calendar day, however often its rows are repeated.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from trendlake.functions.ordering import best_row, greatest, least
@@ -17,7 +17,7 @@ def chart_entries(staged: DataFrame) -> DataFrame:
     return staged.groupBy("country", "video_id", "trending_date").agg(*named(views="max(views)"))
 
 
-def chart_history():
+def chart_history() -> WindowSpec:
     """The window over one video's days in one country."""
     return Window.partitionBy("country", "video_id").orderBy("trending_date")
 

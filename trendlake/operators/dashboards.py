@@ -1,6 +1,6 @@
 """Summaries by country, category and month."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from trendlake.operators.analytics import category_totals
@@ -69,7 +69,7 @@ def category_share_by_month(staged: DataFrame) -> DataFrame:
     )
     month = Window.partitionBy("country", "month_no")
 
-    def month_before(*keys: str):
+    def month_before(*keys: str) -> WindowSpec:
         return Window.partitionBy(*keys).orderBy("month_no").rangeBetween(-1, -1)
 
     # A country now has one row per month and category, so one shuffle serves all the windows.

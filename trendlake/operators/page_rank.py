@@ -1,115 +1,87 @@
 """Weighted PageRank of an undirected graph, to a guaranteed precision."""
 
+import itertools
 import math
+from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendlake.operators.relational import join_on, named
+from trendlake.operators.relational import named
 from trendlake.scratch import materialize
 
-_ARCS_IN_MEMORY = 2_000_000
-_STEPS_PER_CHECK = 4
+_STEPS_PER_CHECK = 6
+_CARRIED = ("neighbours", "strength", "score", "past")
 
 
-def page_rank(
-    links: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-3,
-    arcs_in_memory: int = _ARCS_IN_MEMORY,
-) -> DataFrame:
+def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """Each ``node`` with its ``neighbours``, its ``strength`` and its ``score``.
 
     ``links`` has one row per link, with its two ends and its weight. A step is a join and an
     aggregate, and the state goes to shared storage every few steps. Iteration stops once the
     residuals prove that every score is within the relative ``tolerance`` of the exact one.
     """
-    both_ways = "stack(2, a, b, b, a) AS (node, target)"
+    both_ways = "stack(2, a, b, b, a) AS (source, target)"
     arcs = materialize(links.toDF("a", "b", "weight").selectExpr(both_ways, "weight"), "arcs")
-    nodes = arcs.groupBy("node").agg(*named(neighbours="count(*)", strength="sum(weight)"))
-    nodes = materialize(nodes, "nodes")
-    sizes = nodes.selectExpr("count(*)", "sum(neighbours)", "sum(strength)")
-    count, arc_count, total = sizes.first()
+    nodes = arcs.groupBy(*named(node="source"))
+    nodes = materialize(nodes.agg(*named(neighbours="count(*)", strength="sum(weight)")), "nodes")
+    count, total = nodes.selectExpr("count(*)", "sum(strength)").first()
     if count == 0:
         return nodes.withColumn("score", F.lit(0.0))
 
     base = (1 - damping) / count
-    state = _first_guess(arcs, nodes, math.ceil(arc_count / arcs_in_memory), base, damping, total)
+    start = F.col("strength") * (damping / total) + base
+    state = nodes.withColumns({"score": start, "past": start})
     # A weightless loop carries a node's own state through the aggregate. Each step then uses the
     # one before just once, so that several steps make one linear plan.
-    routes = arcs.union(nodes.selectExpr("node", "node", "NULL"))
+    routes = materialize(arcs.union(nodes.selectExpr("node", "node", "NULL")), "routes")
+    overshoots = _overshoots(damping)
 
     # If every residual is at most e * (base + (1 - damping) * floor * strength), where floor is
     # at most the least score per strength, then no score is off by more than 2e of itself.
-    # Scaling the scores to a sum of 1 can double that.
-    steps, floor, error = 1, 0.0, math.inf
-    while 4 * error > tolerance * (1 - tolerance):
-        for _ in range(steps):
-            state = _step(routes, state, base, damping)
+    floor, error = 0.0, math.inf
+    while 2 * error > tolerance:
+        for overshoot in itertools.islice(overshoots, _STEPS_PER_CHECK):
+            state = _step(routes, state, base, damping, overshoot)
         state = materialize(state, "page-rank")
-        allowed = F.lit(base) + F.col("strength") * ((1 - damping) * floor)
-        error, lowest, mass = state.select(
-            F.max(F.expr("abs(stepped - past)") / allowed),
-            F.expr("min(past / strength)"),
-            F.sum("stepped"),
+        allowed = F.col("strength") * ((1 - damping) * floor) + base
+        error, lowest = state.select(
+            F.max(F.expr("abs(stepped - past)") / allowed), F.expr("min(past / strength)")
         ).first()
-        steps, floor = _STEPS_PER_CHECK, max(floor, lowest / (1 + 2 * error))
-    return state.select(*nodes.columns, (F.col("stepped") / mass).alias("score"))
+        floor = max(floor, lowest / (1 + 2 * error))
+    return state.selectExpr(*nodes.columns, "stepped AS score")
 
 
-def _step(routes: DataFrame, state: DataFrame, base: float, damping: float) -> DataFrame:
-    """Move ``score`` to ``past``, and keep what a plain step makes of it as ``stepped``.
+def _overshoots(damping: float) -> Iterator[float]:
+    """By how much each step goes beyond a plain one.
 
-    A walk on an undirected graph has real eigenvalues, so the new score can overshoot the plain
-    step by a fixed factor. This second-order Richardson iteration needs a third of the steps.
+    A walk on an undirected graph has real eigenvalues, so Chebyshev acceleration applies (Golub
+    and Varga, 1961). It needs about a third of the plain number of steps.
     """
-    carried = ("neighbours", "strength", "score", "past")
-    received = (
-        join_on(routes, state, ["node"])
-        .groupBy("target")
-        .agg(
-            (F.expr("sum(score * weight / strength)") * damping + base).alias("stepped"),
-            *named(**{name: f"max(if(weight IS NULL, {name}, NULL))" for name in carried}),
+    yield 1.0
+    overshoot = 2.0
+    while True:
+        overshoot = 1 / (1 - damping**2 * overshoot / 4)
+        yield overshoot
+
+
+def _step(
+    routes: DataFrame, state: DataFrame, base: float, damping: float, overshoot: float
+) -> DataFrame:
+    """Move ``score`` to ``past``, and keep what a plain step makes of it as ``stepped``."""
+    # With <=> the state is shuffled for the join too, which lets Spark split the arcs of a hub.
+    sent = routes.join(state, F.expr("source <=> node"))
+    received = sent.groupBy("target").agg(
+        *named(
+            stepped=f"{base!r}D + {damping!r}D * sum(score * weight / strength)",
+            **{name: f"max(if(weight IS NULL, {name}, NULL))" for name in _CARRIED},
         )
     )
-    overshoot = 2 / (1 + math.sqrt(1 - damping**2))
-    return received.select(
-        *named(node="target", past="score"),
+    return received.selectExpr(
+        "target AS node",
         "neighbours",
         "strength",
         "stepped",
-        (F.expr("stepped - past") * overshoot + F.col("past")).alias("score"),
-    )
-
-
-def _first_guess(
-    arcs: DataFrame, nodes: DataFrame, parts: int, base: float, damping: float, total: float
-) -> DataFrame:
-    """Solve parts of bounded size in memory, taking flow from outside a part to be average.
-
-    The fewer parts the graph needs, the fewer steps remain to be done with shuffles.
-    """
-
-    def solve(part: pd.DataFrame) -> pd.DataFrame:
-        sources, names = pd.factorize(part["node"])
-        targets = names.get_indexer(part["target"])
-        strength = np.zeros(len(names))
-        strength[sources] = part["strength"]
-        shares = part["weight"].to_numpy() / strength[sources]
-        fixed = base + damping * (strength - np.bincount(sources, part["weight"])) / total
-        score = fixed
-        for _ in range(math.ceil(math.log(1e-9, damping))):
-            score = fixed + damping * np.bincount(targets, score[sources] * shares)
-        return pd.DataFrame({"node": names, "guess": score})
-
-    guesses = (
-        arcs.withColumn("part", F.pmod(F.xxhash64("node"), parts))
-        .where(F.col("part") == F.pmod(F.xxhash64("target"), parts))
-        .join(nodes.select("node", "strength"), "node")
-        .groupBy("part")
-        .applyInPandas(solve, f"node {dict(nodes.dtypes)['node']}, guess double")
+        f"past + {overshoot:.3f}D * (stepped - past) AS score",
+        "score AS past",
     )
-    start = F.coalesce("guess", F.col("strength") * (damping / total) + base)
-    return nodes.join(guesses, "node", "left").withColumns({"score": start, "past": start})

@@ -18,6 +18,9 @@ def join_on(
     """Like ``left.join(right, keys, how)``, but a null key matches a null key.
 
     A missing country, channel or category is a group of its own throughout the charts.
+
+    This is also the way to join rows to their own aggregate. A plain join would reuse the
+    aggregate's partitioning, and Spark splits a hot key only if both sides come from a shuffle.
     """
     aliases = {key: f"_right_{key}" for key in keys}
     same_keys = " AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items())

@@ -29,22 +29,28 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{storage.resolve(spark, root)}/trendlake/{label}-{uuid.uuid4().hex}"
 
 
+def intermediate_folder(spark: SparkSession, label: str) -> str:
+    """A :func:`new_folder` that lasts until :func:`release_intermediates` or Python's exit."""
+    folder = new_folder(spark, label)
+    _intermediates.append(folder)
+    return folder
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` once into shared storage and return them without their lineage.
+    """Compute ``rows`` once into an :func:`intermediate_folder`, and cut their lineage.
 
     Unlike a cache, the copy survives the loss of an executor, and it tells the optimizer its
-    true size. It lasts until :func:`release_intermediates` is called or Python exits.
+    true size, so that it is broadcast only if it is small.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark, label)
+    folder = intermediate_folder(spark, label)
     rows.write.parquet(folder)
-    _intermediates.append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
 @atexit.register
 def release_intermediates() -> None:
-    """Remove the copies that :func:`materialize` has made in this process."""
+    """Remove the intermediate folders that this process has made. Results that use them lapse."""
     while _intermediates:
         with contextlib.suppress(OSError):
             filesystem, folder = storage.locate(_intermediates.pop())

@@ -1,4 +1,4 @@
-"""Load stored CSV files as pieces, so that a huge file is read by many tasks.
+"""Load CSV files as pieces, so that a huge file is read by many tasks.
 
 A value may span lines, so a line in the middle of a file doesn't show whether it starts a
 record. But it can only start inside or outside of quotes. Each byte range is therefore scanned
@@ -16,20 +16,32 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlake.scratch import materialize
-from trendlake.sources.files import Record, for_each_file, open_record, tasks_for
+from trendlake.sources.files import Record, for_each_file, open_record, tasks_for, to_storage
 from trendlake.sources.raw_csv import CLOSED_RECORD, CLOSED_TEXT, csv_files
 
-PIECE_BYTES = 16 << 20
+PIECE_BYTES = 8 << 20
 
 _CLOSED_TEXT = re.compile(CLOSED_TEXT.encode())
 _ENDED_RECORD = re.compile(rf"{CLOSED_RECORD}\n".encode())
 
 
 def load_pieces(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
-    """The ``.csv`` files of a file set as rows of ``file_name`` and ``content``."""
+    """The ``.csv`` files of a file set as rows of ``file_name`` and ``content``.
+
+    No piece is longer than ``piece_bytes`` plus a header and one record.
+    """
     files = csv_files(files)
-    if "path" not in files.columns:
-        return files.select("file_name", "content")
+    if "path" in files.columns:
+        return _stored_pieces(files, piece_bytes)
+    files, is_large = files.select("file_name", "content"), F.octet_length("content") > piece_bytes
+    if not files.select(F.bool_or(is_large)).first()[0]:
+        return files
+    # A row belongs to one task, so a large one goes to storage, where many tasks can read it.
+    large = _stored_pieces(to_storage(files.where(is_large)), piece_bytes)
+    return files.where(~is_large).union(large)
+
+
+def _stored_pieces(files: DataFrame, piece_bytes: int) -> DataFrame:
     count, total, largest = files.selectExpr(
         "count(*)", "sum(size_bytes)", "coalesce(max(size_bytes), 0)"
     ).first()

@@ -8,6 +8,7 @@ Stored files are streamed, so they may be of any size, and shuffles move only th
 import io
 import math
 import posixpath
+import uuid
 from collections.abc import Callable, Iterable, Iterator
 from typing import Any, BinaryIO
 from urllib.parse import unquote
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from trendlake.scratch import intermediate_folder, materialize
 from trendlake.shipping import ship_package
 from trendlake.sources import storage
 
@@ -109,3 +111,17 @@ def for_each_file(
             yield pa.RecordBatch.from_pylist(held, arrow_schema)
 
     return files.mapInArrow(run, spark_schema)
+
+
+def to_storage(files: DataFrame) -> DataFrame:
+    """Copy a file set whose rows hold their bytes to scratch space, and return the copies."""
+    folder = intermediate_folder(files.sparkSession, "files")
+    storage.make_folder(folder)
+
+    def store(file: Record) -> Iterator[Record]:
+        path = f"{folder}/{uuid.uuid4().hex}"
+        storage.put_file(path, open_record(file), drafts=folder)
+        yield {"file_name": file["file_name"], "path": path, "size_bytes": len(file["content"])}
+
+    copies = for_each_file(files, store, "file_name string, path string, size_bytes bigint")
+    return materialize(copies, "file-copies")
