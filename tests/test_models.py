@@ -16,35 +16,7 @@ from trendlake.models.topics import topic_shares
 from trendlake.models.views_forecast import forecast_views
 from trendlake.queries import learning
 from trendlake.queries.inputs import staged_rows
-
-LABELS = """
-    SELECT video_id, first(category_id ORDER BY votes DESC, category_id) AS actual_category_id,
-           actual_category_id IS NOT NULL AND min(debut) < '2024-02-01' AS is_training
-    FROM (SELECT video_id, category_id, count(category_id) AS votes, min(trending_date) AS debut
-          FROM trending_staged GROUP BY ALL)
-    GROUP BY video_id"""
-NEXT_VIEWS = """
-    WITH points AS (
-        SELECT country, video_id, trending_date, max(views) AS views
-        FROM trending_staged WHERE country IS NOT NULL AND views > 0 GROUP BY ALL)
-    SELECT p.*, n.views AS actual_next_views
-    FROM points p LEFT JOIN points n
-      ON (n.country, n.video_id, n.trending_date) = (p.country, p.video_id, p.trending_date + 1)
-    WHERE p.trending_date >= '2024-02-01'"""
-STAYED = """
-    SELECT DISTINCT country, video_id, trending_date,
-           (SELECT bool_or(n.video_id = p.video_id) FROM trending_staged n
-            WHERE n.country = p.country AND n.trending_date = p.trending_date + 1) AS stayed
-    FROM trending_staged p WHERE country IS NOT NULL AND trending_date >= '2024-02-01'"""
-CHANNEL_FEATURES = """
-    SELECT channel_title, ln(avg(views)) AS log_views,
-           ln((1 + sum(likes)) / sum(views)) AS log_like_rate,
-           ln((1 + sum(dislikes)) / sum(views)) AS log_dislike_rate,
-           ln((1 + sum(comment_count)) / sum(views)) AS log_comment_rate
-    FROM trending_staged
-    WHERE channel_title IS NOT NULL AND views > 0 AND likes >= 0 AND dislikes >= 0
-      AND comment_count >= 0
-    GROUP BY channel_title"""
+from trendlake.queries.statements import statement
 
 
 def as_pandas(result):
@@ -53,9 +25,10 @@ def as_pandas(result):
 
 def test_categories(spark, data_dir, sample_dir):
     result = learning.predict_video_category(spark, data_dir)
-    wanted = f"SELECT video_id, actual_category_id FROM ({LABELS}) WHERE NOT is_training"
+    labelled = statement("video_labels")
+    wanted = f"SELECT video_id, actual_category_id FROM ({labelled}) WHERE NOT is_training"
     assert_matches_sql(result.drop("predicted_category_id"), wanted, data_dir)
-    labels = [label for _, label, known in connect(data_dir).sql(LABELS).fetchall() if known]
+    labels = [label for _, label, known in connect(data_dir).sql(labelled).fetchall() if known]
     videos = as_pandas(result)
     assert videos.predicted_category_id.isin(labels).all()
     if data_dir == sample_dir:
@@ -66,7 +39,7 @@ def test_categories(spark, data_dir, sample_dir):
 
 def test_view_forecast(spark, data_dir, sample_dir):
     result = learning.forecast_next_day_views(spark, data_dir)
-    assert_matches_sql(result.drop("predicted_next_views"), NEXT_VIEWS, data_dir)
+    assert_matches_sql(result.drop("predicted_next_views"), statement("next_day_views"), data_dir)
     points = as_pandas(result)
     assert points.predicted_next_views.between(0, np.inf, inclusive="neither").all()
     if data_dir == sample_dir:
@@ -76,7 +49,7 @@ def test_view_forecast(spark, data_dir, sample_dir):
 
 def test_stay_probability(spark, data_dir, sample_dir):
     result = learning.predict_stays_trending(spark, data_dir)
-    assert_matches_sql(result.drop("stay_probability"), STAYED, data_dir)
+    assert_matches_sql(result.drop("stay_probability"), statement("stayed_on_chart"), data_dir)
     points = as_pandas(result)
     assert points.stay_probability.between(0, 1).all()
     if data_dir == sample_dir:
@@ -89,7 +62,7 @@ def test_stay_probability(spark, data_dir, sample_dir):
 
 def test_segments(spark, data_dir, sample_dir):
     result = learning.segment_channels(spark, data_dir)
-    assert_matches_sql(result.drop("segment"), CHANNEL_FEATURES, data_dir)
+    assert_matches_sql(result.drop("segment"), statement("channel_features"), data_dir)
     channels = as_pandas(result)
     assert channels.segment.isin(range(5)).all()
     if data_dir == sample_dir:

@@ -33,12 +33,7 @@ def assert_quantiles(result, pairs):
 
 
 def test_distinct_reach(spark, data_dir):
-    exact = connect(data_dir).sql(
-        """SELECT country, date_trunc('month', trending_date)::DATE AS month_start, count(*),
-                  count(DISTINCT video_id), count(DISTINCT channel_title)
-           FROM trending_staged WHERE country IS NOT NULL
-           GROUP BY CUBE (country, month_start) HAVING count(*) > 0"""
-    )
+    exact = connect(data_dir).sql(statement("exact_reach"))
     expected = {row[:2]: row[2:] for row in exact.fetchall()}
     rows = rows_of(charts.approx_distinct_reach(spark, data_dir))
     assert len(rows) == len(expected)

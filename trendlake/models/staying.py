@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from trendlake.models.holdout import PREDICT_FROM, split_by_day
 from trendlake.operators.charts import chart_entries, chart_history
-from trendlake.operators.relational import join_on, named
+from trendlake.operators.relational import named
 from trendlake.scratch import materialize
 
 # Each feature is a band, so the model can follow curves, and a missing value is just one more.
@@ -61,7 +61,8 @@ def _points(staged: DataFrame) -> DataFrame:
         }
     )
     eves = charted.selectExpr("country", "trending_date - 1 AS trending_date", "true AS has_next")
-    return join_on(described, eves.distinct(), ["country", "trending_date"], "left").select(
+    eves = materialize(eves.distinct(), "chart-days")
+    return described.join(eves, ["country", "trending_date"], "left").select(
         "country",
         "video_id",
         "trending_date",

@@ -37,6 +37,7 @@ class CleaningRules:
 
 
 DEFAULT_RULES = CleaningRules()
+_LONG_TEXT = ("tags", "description")
 
 
 def clean_records(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
@@ -48,6 +49,11 @@ def clean_records(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataF
     return to_staged(normalise(raw, rules).distinct(), rules)
 
 
+def clean_figures(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """:func:`clean_records` without tags and descriptions, which are most of its shuffle."""
+    return to_staged(_digest_long_text(normalise(raw, rules)).distinct(), rules).drop(*_LONG_TEXT)
+
+
 def valid_records(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Clean without a shuffle, leaving repeats in, for jobs that pick one row per key anyway."""
     return to_staged(normalise(raw, rules), rules)
@@ -98,7 +104,7 @@ def to_staged(normalised: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Da
 
 def row_counts(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Per file, how many rows came in, and how many each step removed or let through."""
-    rows = normalise(raw, rules)
+    rows = _digest_long_text(normalise(raw, rules))
     distinct = rows.groupBy(*[f"`{name}`" for name in rows.columns]).agg(*named(copies="count(*)"))
     checked = _with_times(distinct, rules).selectExpr(
         "source_file",
@@ -133,6 +139,12 @@ def rejected_rows(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataF
     return raw.withColumn("reason", reason).where("reason IS NOT NULL")
 
 
+def _digest_long_text(rows: DataFrame) -> DataFrame:
+    """Shorten text that is only compared. What is left as it is can't look like a digest."""
+    digest = "if(octet_length({0}) < 64, {0}, sha2({0}, 256))"
+    return rows.withColumns({name: F.expr(digest.format(name)) for name in _LONG_TEXT})
+
+
 def _with_times(rows: DataFrame, rules: CleaningRules) -> DataFrame:
     return rows.withColumns(
         {

@@ -56,7 +56,7 @@ def number_rows(
         F.sum("size").over(group).alias("group_rows"),
         F.sum("total").over(group).alias("group_total"),
     )
-    numbered = join_on(sliced, shifts, slice_keys, "left")
+    numbered = join_on(sliced, materialize(shifts, "shifts"), slice_keys, "left")
     columns = [*rows.columns, F.expr("_id + _shift AS place"), "group_rows"]
     if total_of is None:
         return numbered.select(*columns)

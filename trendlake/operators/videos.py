@@ -12,6 +12,7 @@ from trendlake.functions.ordering import best_row, greatest, latest, least
 from trendlake.functions.times import utc_date, utc_hour
 from trendlake.operators.ranking import number_rows
 from trendlake.operators.relational import join_on, named
+from trendlake.scratch import materialize
 
 USABLE_COUNTS = "views > 0 AND likes >= 0 AND dislikes >= 0 AND comment_count >= 0"
 
@@ -113,5 +114,6 @@ def engagement_outliers(staged: DataFrame, fence: float = 1.5) -> DataFrame:
             q3="max(engagement_rate) FILTER (WHERE place = (3 * group_rows + 3) div 4)",
         )
     )
+    quartiles = materialize(quartiles, "quartiles")
     compared = join_on(ranked.select(*rates.columns), quartiles, ["category_id"])
     return compared.where(F.expr("engagement_rate - q3") > F.expr("q3 - q1") * fence)

@@ -17,7 +17,8 @@ from trendlake.sources.versioned import DELETED, VersionedTable
 
 def after_delivery(staged: DataFrame, cleaned: DataFrame, delivered: DataFrame) -> DataFrame:
     """The rows that staging would hold with the ``delivered`` sources replaced by ``cleaned``."""
-    return staged.join(delivered, "source_file", "left_anti").unionByName(cleaned)
+    kept = staged.join(delivered, "source_file", "left_anti")
+    return kept.select(*cleaned.columns).union(cleaned)
 
 
 class LatestVideos:
@@ -70,7 +71,7 @@ class MonthlyHistory:
         self._path = path
 
     def start(self, staged: DataFrame) -> None:
-        """Make ``staged`` the whole history."""
+        """Make ``staged`` the whole history. A source spans few months, so nothing is shuffled."""
         save_table(self._by_month(staged), self._path, partition_by=["year", "month"])
 
     def merge(self, cleaned: DataFrame) -> DataFrame:
@@ -87,7 +88,8 @@ class MonthlyHistory:
         months = entries.selectExpr(f"collect_set({month_no})").first()[0]
         known = self.read().where(F.expr("100 * year + month").isin(months)).select(*self.ENTRY)
         added = materialize(join_on(entries, known.distinct(), self.ENTRY, "left_anti"), "added")
-        self._by_month(added).write.parquet(self._path, "append", ["year", "month"])
+        in_few_files = self._by_month(added).hint("rebalance", "year", "month")
+        in_few_files.write.parquet(self._path, "append", ["year", "month"])
         return added
 
     def read(self) -> DataFrame:
@@ -95,10 +97,9 @@ class MonthlyHistory:
 
     @staticmethod
     def _by_month(rows: DataFrame) -> DataFrame:
-        dated = rows.selectExpr(
+        return rows.selectExpr(
             *STAGED_COLUMNS, "year(trending_date) AS year", "month(trending_date) AS month"
         )
-        return dated.hint("rebalance", "year", "month")
 
 
 class ChannelLedger:

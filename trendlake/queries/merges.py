@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trendlake.operators.analytics import channel_totals
 from trendlake.operators.channels import statistics_diff
-from trendlake.operators.cleaning import clean_records, valid_records
+from trendlake.operators.cleaning import clean_figures, valid_records
 from trendlake.operators.relational import named, union_all
 from trendlake.plans.cleaning import delivered_sources, restage
 from trendlake.plans.incremental import ChannelLedger, LatestVideos, MonthlyHistory, after_delivery
@@ -69,12 +69,12 @@ def incremental_channel_statistics(spark: SparkSession, data_dir: str) -> DataFr
     raw = raw_records(spark, data_dir)
     ledger = ChannelLedger(spark, new_folder(spark, "channel-ledger"))
     ledger.start(staged_rows(spark, data_dir))
-    ledger.apply(clean_records(raw), delivered_sources(raw))
+    ledger.apply(clean_figures(raw), delivered_sources(raw))
     return ledger.read()
 
 
 def channel_refresh_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the delivery would change in the published channel table."""
     staged, raw = staged_rows(spark, data_dir), raw_records(spark, data_dir)
-    refreshed = after_delivery(staged, clean_records(raw), delivered_sources(raw))
+    refreshed = after_delivery(staged, clean_figures(raw), delivered_sources(raw))
     return statistics_diff(channel_totals(staged), channel_totals(refreshed))

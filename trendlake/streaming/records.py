@@ -24,8 +24,8 @@ class LiveStaging:
     """Clean raw records as they come and append them to staging, each exactly once.
 
     A repeat may come in any later batch, so the state holds a 32-byte fingerprint of every
-    staged row; run large feeds on Spark's RocksDB state store. ``source_file`` is a column here
-    and no folder, since a folder per source would gain a tiny file with every batch.
+    staged row; see ``trendlake.session.STATE_ON_DISK``. ``source_file`` is a column here and no
+    folder, since a folder per source would gain a tiny file with every batch.
     """
 
     def __init__(self, spark: SparkSession, zone: str, rules: CleaningRules = DEFAULT_RULES):

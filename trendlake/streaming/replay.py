@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from trendlake.plans.landing import land_files
-from trendlake.scratch import new_folder
-from trendlake.session import LISTING_TASKS, tuned
+from trendlake.scratch import intermediate_folder
+from trendlake.session import LISTING_TASKS, STATE_ON_DISK, tuned
 from trendlake.sources import storage
 
 BATCHES = 3
@@ -28,7 +28,7 @@ def replay(
     dealt out in turn, so that every batch has early and late rows of every source.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark, "replay")
+    folder = intermediate_folder(spark, "replay")
     waiting, inbox = f"{folder}/waiting", f"{folder}/inbox"
     with_batch_number(rows, batches, order_by).write.partitionBy("batch").parquet(waiting)
     storage.make_folder(inbox)
@@ -58,7 +58,7 @@ def replay_files(
     Returns the manifest of the copies.
     """
     spark = files.sparkSession
-    folder = new_folder(spark, "replay")
+    folder = intermediate_folder(spark, "replay")
     manifest = land_files(files, f"{folder}/waiting")
     copies = storage.files_in(f"{folder}/waiting/video")
     writer = writer.option("checkpointLocation", f"{folder}/progress").trigger(availableNow=True)
@@ -103,5 +103,6 @@ def _hand_over(copies: list[FileInfo], inbox: str) -> None:
 def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
     # Adaptive execution doesn't merge a stream's state partitions, and each costs files per batch.
     cores = spark.sparkContext.defaultParallelism
-    with tuned(spark, {"spark.sql.shuffle.partitions": cores, LISTING_TASKS: cores}):
+    settings = {**STATE_ON_DISK, "spark.sql.shuffle.partitions": cores, LISTING_TASKS: cores}
+    with tuned(spark, settings):
         return writer.start()
