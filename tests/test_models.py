@@ -146,14 +146,15 @@ def test_planted_topics_are_found_and_followed(spark):
             yield {
                 "video_id": f"{subject} {month} {number}",
                 "trending_date": datetime.date(2024, month, 5),
-                "title": " ".join(["the", *words[:3]]),
+                "category_id": len(subject),
+                "title": " ".join(["the", f"filler{rng.randrange(3)}", *words[:3]]),
                 "description": " ".join(words[3:]),
             }
 
     plan = [("ski", 1, 160), ("surf", 1, 40), ("ski", 7, 40), ("surf", 7, 160)]
     staged = staged_frame(spark, [row for step in plan for row in videos(*step)])
     shares = {}
-    for month, _, words, _, share in rows_of(topic_shares(staged, topics=2, max_share=0.5)):
+    for month, _, words, _, share in rows_of(topic_shares(staged, topics=2)):
         (subject,) = {word.rstrip("0123456789") for word in words.split()}
         shares[subject, month.month] = share
     assert shares == pytest.approx({(s, month): n / 200 for s, month, n in plan}, abs=0.05)

@@ -3,7 +3,7 @@
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlake.functions.text import word_list
@@ -12,52 +12,39 @@ from trendlake.operators.relational import named
 from trendlake.scratch import materialize
 
 NO_TOPIC = -1
+_LABEL_WORDS = 8
+_LEAST_BATCH_VIDEOS = 4000
+# While learning, every document counts as having this many words of each topic. That keeps short
+# documents from settling on the topic that they happen to start nearest to.
+_TOPIC_PRIOR = 0.6
+
+# A word is filler if it is in over this share of all videos,
+_MAX_SHARE = 0.5
+# or if its videos agree on their category by less than this much over chance (a kappa value).
+_MIN_AGREEMENT = 0.3
 
 
 def topic_shares(
     staged: DataFrame,
     topics: int = 20,
-    vocabulary_size: int = 10_000,
-    max_share: float = 0.1,
-    iterations: int = 20,
+    vocabulary_size: int = 20_000,
+    iterations: int = 12,
     seed: int = 1,
 ) -> DataFrame:
     """Per month and topic: its ``top_words``, its ``chart_rows`` and their ``share`` of the month.
 
-    The model is latent Dirichlet allocation. Each video is one document, made of the distinct
-    words of all its titles and descriptions, and each of its chart rows is divided among the
-    topics as the document is. Rows of videos without a word of the vocabulary count under topic
-    -1, so a month's shares add up to 1.
-
-    Args:
-        vocabulary_size: how many of the most used words describe the topics.
-        max_share: words in a greater share of the videos are stop words, in any language.
+    The model is latent Dirichlet allocation over the ``vocabulary_size`` most used subject words.
+    Each video is one document, made of all its titles and descriptions, and each of its chart
+    rows is divided among the topics as the document is. Rows of videos without a subject word
+    count under topic -1, so a month's shares add up to 1.
     """
-    texts = staged.select("video_id", "title", "description").distinct()
-    words = F.explode(F.array_distinct(word_list(F.concat_ws(" ", "title", "description"))))
-    uses = materialize(texts.select("video_id", words.alias("word")).distinct(), "video-words")
+    mixtures, labels = video_topics(staged, topics, vocabulary_size, iterations, seed)
     months = with_month(staged).groupBy("video_id", "month_start").agg(*named(rows="count(*)"))
-
-    videos = staged.selectExpr("count(DISTINCT video_id)").first()[0]
-    popular = uses.groupBy("word").count().where(F.col("count").between(2, max_share * videos))
-    popular = popular.orderBy(F.desc("count"), "word").limit(vocabulary_size)
-    vocabulary = [row.word for row in popular.collect()]
-
-    if vocabulary:
-        known = uses.join(popular, "word", "left_semi").groupBy("video_id")
-        documents = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(
-            known.agg(*named(words="collect_list(word)"))
-        )
-        mixtures, top_words = _fit(documents.drop("words"), videos, topics, iterations, seed)
-        labels = [" ".join(vocabulary[index] for index in indices) for indices in top_words]
-        months = months.join(mixtures, "video_id", "left")
-    else:
-        labels = []
-        months = months.selectExpr("*", "CAST(NULL AS array<double>) AS mixture")
-
-    divided = months.selectExpr("*", "posexplode_outer(mixture) AS (topic, part)")
-    totals = divided.groupBy("month_start", "topic").agg(
-        *named(chart_rows="sum(rows * coalesce(part, 1))")
+    totals = (
+        months.join(mixtures, "video_id", "left")
+        .selectExpr("*", "posexplode_outer(mixture) AS (topic, part)")
+        .groupBy("month_start", "topic")
+        .agg(*named(chart_rows="sum(rows * coalesce(part, 1))"))
     )
     month_rows = F.sum("chart_rows").over(Window.partitionBy("month_start"))
     return totals.select(
@@ -69,22 +56,63 @@ def topic_shares(
     )
 
 
-def _fit(
-    documents: DataFrame, videos: int, topics: int, iterations: int, seed: int
-) -> tuple[DataFrame, list[list[int]]]:
-    """Each video's ``mixture`` of topics, and the indices of each topic's likeliest words."""
-    cores = documents.sparkSession.sparkContext.defaultParallelism
+def video_topics(
+    staged: DataFrame, topics: int, vocabulary_size: int, iterations: int, seed: int
+) -> tuple[DataFrame, list[str]]:
+    """The ``mixture`` of topics of each video that has subject words, and each topic's words."""
+    videos = staged.groupBy("video_id").agg(*named(category_id="min(category_id)"))
+    videos = materialize(videos, "videos")
+    video_count = videos.count()
+    texts = staged.select("video_id", "title", "description").distinct()
+    words = F.explode(F.array_distinct(word_list(F.concat_ws(" ", "title", "description"))))
+    uses = materialize(texts.select("video_id", words.alias("word")).distinct(), "video-words")
+
+    subjects = _subject_words(uses, videos).where(F.col("videos") <= _MAX_SHARE * video_count)
+    subjects = subjects.orderBy(F.desc("videos"), "word").limit(vocabulary_size)
+    subjects = materialize(subjects, "vocabulary")
+    vocabulary = sorted(row.word for row in subjects.collect())
+    if not vocabulary:
+        return videos.selectExpr("video_id", "array(1D) AS mixture").limit(0), []
+
+    lists = uses.join(subjects, "word", "left_semi").groupBy("video_id")
+    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
+    lists = lists.agg(*named(words="collect_list(word)", length="count(*)"))
+    documents = vectorizer.transform(lists).drop("words")
     # In a fixed order, the same seed draws the same mini-batches.
-    in_order = documents.repartition(cores, "video_id").sortWithinPartitions("video_id")
-    documents = materialize(in_order, "documents")
-    learner = LDA(
+    cores = staged.sparkSession.sparkContext.defaultParallelism
+    documents = documents.repartition(cores, "video_id").sortWithinPartitions("video_id")
+    documents = materialize(documents, "documents")
+
+    model = LDA(
         k=topics,
         maxIter=iterations,
-        subsamplingRate=min(1.0, max(0.1, 3000 / videos)),
+        subsamplingRate=min(1.0, max(0.1, _LEAST_BATCH_VIDEOS / video_count)),
         learningOffset=1.0,
+        docConcentration=[_TOPIC_PRIOR],
+        optimizeDocConcentration=False,
         seed=seed,
-    )
-    model = learner.fit(documents)
-    mixture = vector_to_array("topicDistribution").alias("mixture")
-    top_words = [row.termIndices for row in sorted(model.describeTopics(8).collect())]
-    return model.transform(documents).select("video_id", mixture), top_words
+    ).fit(documents)
+    labels = [
+        " ".join(vocabulary[index] for index in topic.termIndices)
+        for topic in sorted(model.describeTopics(_LABEL_WORDS).collect())
+    ]
+
+    def without_prior(share: Column) -> Column:
+        words = share * (F.col("length") + topics * _TOPIC_PRIOR) - _TOPIC_PRIOR
+        return F.greatest(words / F.col("length"), F.lit(0.0))
+
+    mixture = F.transform(vector_to_array("topicDistribution"), without_prior)
+    return model.transform(documents).select("video_id", mixture.alias("mixture")), labels
+
+
+def _subject_words(uses: DataFrame, videos: DataFrame) -> DataFrame:
+    """The words that say something about a video's subject, with their numbers of ``videos``.
+
+    Filler occurs in all categories alike, in any language, so no list of stop words is needed.
+    Categories serve only this choice: the topics themselves are learnt from the words.
+    """
+    agreement = "try_divide(sum(double(count) * (count - 1)), sum(count) * (sum(count) - 1D))"
+    chance = videos.groupBy("category_id").count().selectExpr(agreement).scalar()
+    per_category = uses.join(videos, "video_id").groupBy("word", "category_id").count()
+    words = per_category.groupBy("word").agg(*named(videos="sum(count)", agreement=agreement))
+    return words.where(F.col("agreement") - chance >= (1 - chance) * _MIN_AGREEMENT)
