@@ -2,6 +2,7 @@
 
 import datetime
 import math
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
@@ -39,6 +40,16 @@ def rows_of(result):
     return [tuple(row.values()) for row in result.toArrow().to_pylist()]
 
 
+def run_side_by_side(spark, data_dir, queries):
+    """Start the queries together, as one small query leaves most cores idle.
+
+    Returns a function that gives a query's result or raises its error.
+    """
+    with ThreadPoolExecutor(5) as pool:
+        runs = {query: pool.submit(query, spark, data_dir) for query in queries}
+    return lambda query: runs[query].result()
+
+
 def connect(data_dir=None, **tables):
     """DuckDB with the tables of a folder, or with lists of rows, as views."""
     connection = duckdb.connect()

@@ -8,7 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward_data import day
-from tests.support import assert_matches_sql, assert_same_rows, connect, rows_of, staged_frame
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    connect,
+    rows_of,
+    run_side_by_side,
+    staged_frame,
+)
 from trendlake.models.categories import predict_categories
 from trendlake.models.communities import channel_communities
 from trendlake.models.staying import predict_stays
@@ -19,12 +26,25 @@ from trendlake.queries.inputs import staged_rows
 from trendlake.queries.statements import statement
 
 
+@pytest.fixture(scope="module")
+def result_of(spark, data_dir):
+    queries = [
+        learning.trending_topics,
+        learning.channel_communities,
+        learning.segment_channels,
+        learning.predict_stays_trending,
+        learning.forecast_next_day_views,
+        learning.predict_video_category,
+    ]
+    return run_side_by_side(spark, data_dir, queries)
+
+
 def as_pandas(result):
     return result.toArrow().to_pandas()
 
 
-def test_categories(spark, data_dir, sample_dir):
-    result = learning.predict_video_category(spark, data_dir)
+def test_categories(result_of, data_dir, sample_dir):
+    result = result_of(learning.predict_video_category)
     labelled = statement("video_labels")
     wanted = f"SELECT video_id, actual_category_id FROM ({labelled}) WHERE NOT is_training"
     assert_matches_sql(result.drop("predicted_category_id"), wanted, data_dir)
@@ -37,8 +57,8 @@ def test_categories(spark, data_dir, sample_dir):
         assert np.mean(actual == predicted) >= np.mean(actual == commonest) + 0.4
 
 
-def test_view_forecast(spark, data_dir, sample_dir):
-    result = learning.forecast_next_day_views(spark, data_dir)
+def test_view_forecast(result_of, data_dir, sample_dir):
+    result = result_of(learning.forecast_next_day_views)
     assert_matches_sql(result.drop("predicted_next_views"), statement("next_day_views"), data_dir)
     points = as_pandas(result)
     assert points.predicted_next_views.between(0, np.inf, inclusive="neither").all()
@@ -47,8 +67,8 @@ def test_view_forecast(spark, data_dir, sample_dir):
         assert np.abs(predicted - actual).mean() <= 0.4 * np.abs(today - actual).mean()
 
 
-def test_stay_probability(spark, data_dir, sample_dir):
-    result = learning.predict_stays_trending(spark, data_dir)
+def test_stay_probability(result_of, data_dir, sample_dir):
+    result = result_of(learning.predict_stays_trending)
     assert_matches_sql(result.drop("stay_probability"), statement("stayed_on_chart"), data_dir)
     points = as_pandas(result)
     assert points.stay_probability.between(0, 1).all()
@@ -60,8 +80,8 @@ def test_stay_probability(spark, data_dir, sample_dir):
         assert known.stay_probability.mean() == pytest.approx(stayed.mean(), abs=0.04)
 
 
-def test_segments(spark, data_dir, sample_dir):
-    result = learning.segment_channels(spark, data_dir)
+def test_segments(result_of, data_dir, sample_dir):
+    result = result_of(learning.segment_channels)
     assert_matches_sql(result.drop("segment"), statement("channel_features"), data_dir)
     channels = as_pandas(result)
     assert channels.segment.isin(range(5)).all()
@@ -99,8 +119,8 @@ def test_without_training_rows_the_models_fall_back(spark):
     assert predict_stays(staged).first().stay_probability == 0.5
 
 
-def test_every_channel_is_in_one_community(spark, data_dir):
-    result = learning.channel_communities(spark, data_dir)
+def test_every_channel_is_in_one_community(result_of, data_dir):
+    result = result_of(learning.channel_communities)
     titles = "SELECT DISTINCT channel_title FROM trending_staged WHERE channel_title IS NOT NULL"
     assert_matches_sql(result.select("channel_title"), titles, data_dir)
     channels = as_pandas(result)
@@ -126,8 +146,8 @@ def test_planted_communities_are_found_despite_a_tag_that_all_use(spark):
     assert sorted(channels.community.value_counts()) == [1, 25, 25, 25, 25]
 
 
-def test_topic_rows_add_up_to_each_months_chart(spark, data_dir):
-    months = learning.trending_topics(spark, data_dir).groupBy("month_start")
+def test_topic_rows_add_up_to_each_months_chart(result_of, data_dir):
+    months = result_of(learning.trending_topics).groupBy("month_start")
     assert_matches_sql(
         months.agg(F.sum("chart_rows").alias("chart_rows"), F.sum("share").alias("share")),
         """SELECT date_trunc('month', trending_date)::DATE AS month_start,

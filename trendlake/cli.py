@@ -35,7 +35,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     rules = CleaningRules(time_formats=tuple(options.time_format))
     try:
         options.run(Refresh(spark, zones, _database(spark, options), rules), options)
-    except (PublishFailed, StageNotReady) as failure:
+    except (FileNotFoundError, PublishFailed, StageNotReady) as failure:
         print(failure, file=sys.stderr)
         return 1
     return 0
