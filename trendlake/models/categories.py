@@ -15,7 +15,7 @@ from trendlake.operators.relational import join_on, named
 from trendlake.scratch import materialize
 
 # How much of a category's word distribution is taken from that of all videos.
-SMOOTHING = 0.9
+SMOOTHING = 0.5
 
 
 def predict_categories(staged: DataFrame, predict_from: datetime.date = PREDICT_FROM) -> DataFrame:
@@ -31,7 +31,7 @@ def predict_categories(staged: DataFrame, predict_from: datetime.date = PREDICT_
     sizes = terms.where("is_training").groupBy("label").agg(*named(size="count(*)"))
     total = terms.selectExpr("count_if(is_training)").scalar()
     # With this smoothing, a category that never used a term gains nothing from it, so only the
-    # combinations that occur need a weight.
+    # combinations that occur need a weight. Weights are integers, so no sum depends on its order.
     odds = F.expr("use.rate / uses") * total * ((1 - SMOOTHING) / SMOOTHING)
     weights = (
         join_on(counts, sizes, ["label"])

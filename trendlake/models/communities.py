@@ -6,6 +6,8 @@ the bipartite modularity most (Barber, "Modularity and community detection in bi
 networks", 2007), so the number of communities needn't be given and no single one takes over.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ def channel_communities(
     ``community`` is named after its most connected channel, and ``community_tags`` lists its most
     telling tags. ``affinity`` is the share of the channel's tag weight inside its community. A
     channel that shares no tag is a community alone, with null affinity. The search ends when a
-    turn of both sides adds less than ``min_gain`` to the modularity.
+    turn of both sides adds no more than ``min_gain`` to the modularity.
     """
     known = staged.where("channel_title IS NOT NULL")
     channels = known.select("channel_title").distinct()
@@ -34,8 +36,8 @@ def channel_communities(
         *named(label="max_by(tag, struct(appeal, tag))", degree="sum(weight)")
     )
     members = materialize(members, "communities")
-    modularity, gain = 0.0, 1.0
-    while gain >= min_gain:
+    modularity, gain = 0.0, math.inf
+    while gain > min_gain:
         tags = _choose(links, members, "channel_title", "tag", total)
         members = _choose(links, tags, "tag", "channel_title", total)
         reached = members.selectExpr("coalesce(sum(gain), 0)").first()[0] / total

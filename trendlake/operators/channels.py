@@ -138,7 +138,8 @@ def alias_groups(staged: DataFrame) -> DataFrame:
         "channel-videos",
     )
     # Linking each title to one title of its video connects as much as linking all of them.
-    anchors = sightings.groupBy("video_id").agg(*named(parent="min(channel_title)"))
+    videos = sightings.groupBy("video_id")
+    anchors = videos.agg(*named(parent="min(channel_title)", titles="count(*)")).where("titles > 1")
     links = join_on(sightings, anchors, ["video_id"]).selectExpr("channel_title", "parent")
     components = connected_components(links).toDF("channel_title", "component")
 

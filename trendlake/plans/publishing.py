@@ -1,6 +1,7 @@
 """The analytics job: compute the five tables and publish them to Parquet and to a database."""
 
 import logging
+import threading
 from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass
 
@@ -110,13 +111,16 @@ def publish(
     spark = staged.sparkSession
     staged_rows = staged.count()
     log.info("Publishing from %d staged rows", staged_rows)
+    # One table at a time bounds the connections, and keeps drops and creates from deadlocking.
+    database_turn = threading.Lock()
 
     def publish_table(table: str) -> list[Outcome]:
         compute = PUBLISHED_TABLES[table].compute
         outcomes = [_attempt(spark, table, "parquet", zone, lambda: compute(staged))]
         if database and outcomes[0].status == "written":
             stored = zone.read(spark, table)
-            outcomes.append(_attempt(spark, table, "database", database, lambda: stored))
+            with database_turn:
+                outcomes.append(_attempt(spark, table, "database", database, lambda: stored))
         elif database:
             outcomes.append(Outcome(table, "database", "skipped"))
         on_table(outcomes)
@@ -144,6 +148,7 @@ def _attempt(
         sink.write(table, rows())
         return Outcome(table, sink_name, "written", row_count=sink.count(spark, table))
     except Exception as error:
-        log.exception("Couldn't publish %s to %s", table, sink_name)
         message = str(error).partition("\n\tat ")[0].strip()
+        with_trace = log.isEnabledFor(logging.DEBUG)
+        log.error("Couldn't publish %s to %s: %s", table, sink_name, message, exc_info=with_trace)
         return Outcome(table, sink_name, "failed", error=f"{type(error).__name__}: {message}")

@@ -19,7 +19,7 @@ class Database:
     Attributes:
         url: the JDBC address.
         properties: ``user``, ``password`` and any other option of Spark's JDBC source.
-        connections: how many tasks may talk to the database at once, per table.
+        connections: how many tasks may talk to the database at once.
     """
 
     url: str = field(repr=False)

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from trendlake.functions.fields import feed_country, whole_number
 from trendlake.functions.times import chart_date, utc_date
 from trendlake.operators.cleaning import DEFAULT_RULES, CleaningRules, normalise, to_staged
-from trendlake.operators.relational import named
+from trendlake.operators.relational import keep_rows, named
 from trendlake.schema import RAW_SCHEMA
 from trendlake.shipping import ship_package
 from trendlake.sources import storage
@@ -71,7 +71,7 @@ class LiveWeeklyArrivals:
         self._grace_days = grace_days
 
     def writer(self, raw: DataFrame) -> DataStreamWriter:
-        dated = raw.withColumn("day", chart_date("trending_date")).where("day IS NOT NULL")
+        dated = keep_rows(raw.withColumn("day", chart_date("trending_date")), "day IS NOT NULL")
         return dated.withColumns(
             {
                 "country": feed_country("source_file"),
