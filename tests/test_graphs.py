@@ -47,10 +47,7 @@ def test_components_of_a_long_chain_a_hub_and_a_tangle(spark):
     links += [(1500, spoke) for spoke in range(1000, 1200)]
     links += [(rng.randrange(2000, 2300), rng.randrange(2000, 2300)) for _ in range(200)]
     expected = [(node, min(group)) for node, group in groups_of(links).items() if node > min(group)]
-    # With room for a single node, tasks can't shortcut anything and the joins do all the work.
-    for nodes_in_memory in (1, 50, 10_000):
-        result = connected_components(links_frame(spark, links), nodes_in_memory)
-        assert_same_rows(rows_of(result), expected)
+    assert_same_rows(rows_of(connected_components(links_frame(spark, links))), expected)
 
 
 def test_channel_alias_groups(spark, data_dir):

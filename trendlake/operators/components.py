@@ -5,38 +5,28 @@ state is written to shared storage as the iterations go, which cuts the lineage
 carry on when executors are lost.
 """
 
-from collections.abc import Iterable, Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlake.operators.relational import join_on, named
 from trendlake.scratch import materialize
-from trendlake.shipping import ship_package
-
-_NODES_IN_MEMORY = 500_000
 
 
-def connected_components(links: DataFrame, nodes_in_memory: int = _NODES_IN_MEMORY) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """For each linked ``node`` but the least of its component, that least one as ``parent``.
 
     ``links`` has two columns of the same type. The method alternates the large-star and
     small-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC
-    2014), whose number grows with the logarithm of a chain's length. In between, each task
-    shortcuts the links that it happens to hold, ``nodes_in_memory`` at a time.
+    2014), whose number grows with the logarithm of a chain's length.
     """
-    ship_package(links.sparkSession)
+    edges = _stored(links.toDF("a", "b").selectExpr("greatest(a, b) node", "least(a, b) parent"))
+    while not _only_stars(edges):
+        edges = _stored(_small_star(_large_star(edges)))
+    return edges
 
-    def shortcut(edges: DataFrame) -> DataFrame:
-        edges = edges.where("node <> parent").distinct()
-        joined = edges.mapInArrow(lambda batches: _shortcut(batches, nodes_in_memory), edges.schema)
-        return materialize(joined, "components")
 
-    edges = shortcut(links.toDF("a", "b").selectExpr("greatest(a, b) node", "least(a, b) parent"))
-    while not _only_stars(edges):
-        edges = shortcut(_small_star(_large_star(edges)))
-    return edges.distinct()
+def _stored(edges: DataFrame) -> DataFrame:
+    return materialize(edges.where("node <> parent").distinct(), "components")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -58,29 +48,3 @@ def _only_stars(edges: DataFrame) -> bool:
     ends = edges.selectExpr("stack(2, node, parent, parent, parent) AS (node, parent)")
     unsettled = ends.groupBy("node").agg(*named(unsettled="min(parent) <> max(parent)"))
     return unsettled.where("unsettled").isEmpty()
-
-
-def _shortcut(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
-    """Union-find over a bounded number of nodes: link each to the least that it reaches."""
-    parents = {}
-
-    def root(node):
-        while (parent := parents.get(node, node)) != node:
-            parents[node] = node = parents.get(parent, parent)
-        return node
-
-    def flush(schema: pa.Schema) -> pa.RecordBatch:
-        nodes = list(parents)
-        stars = pa.record_batch([nodes, [root(node) for node in nodes]], schema=schema)
-        parents.clear()
-        return stars
-
-    for batch in batches:
-        for ends in zip(*batch.to_pydict().values()):
-            low, high = sorted(map(root, ends))
-            if low != high:
-                parents[high] = low
-            if len(parents) >= limit:
-                yield flush(batch.schema)
-    if parents:
-        yield flush(batch.schema)
