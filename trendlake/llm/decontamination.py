@@ -7,21 +7,22 @@ The passages' q-grams are sent to the tasks, and the corpus is searched where it
 
 import functools
 import math
-import sys
-import unicodedata
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlake.llm.kernels.arrays import offsets_of, owners_of
 from trendlake.llm.kernels.qgram_filter import PassageIndex
-from trendlake.llm.texts import Texts, identified, map_texts, text_bytes, without
+from trendlake.llm.texts import Texts, fold, identified, keep_texts, map_texts, text_bytes
 from trendlake.operators.relational import named, union_all
 
 _LEAKS = "doc_id long, item_id long, n_passages long, n_found long, fewest_edits long"
+_BATCH_BYTES = 1 << 20
 _SPACE = ord(" ")
 
 
@@ -64,17 +65,9 @@ def find_leaks(
     About ``index_bytes`` of the benchmark are indexed and broadcast at a time. A larger one
     costs one more scan of the corpus for each such part.
     """
-    spark = docs.sparkSession
-    items = text_bytes(benchmark.selectExpr("item_id AS doc_id", "text"))
-    parts = math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 0) / index_bytes)
-    leaks = [spark.createDataFrame([], _LEAKS).limit(0)]
-    for part in range(parts):
-        rows = items.where(f"pmod(xxhash64(doc_id), {parts}) = {part}").toArrow()
-        finder = _LeakFinder(Texts.of(rows.group_by(["doc_id", "text"]).aggregate([])), rule)
-        if finder.index:
-            shared = spark.sparkContext.broadcast(finder)
-            search = functools.partial(_search, shared)
-            leaks.append(map_texts(docs, search, _LEAKS, batch_bytes=1 << 20))
+    leaks = [docs.sparkSession.createDataFrame([], _LEAKS).limit(0)]
+    for finder in _finders(benchmark, rule, index_bytes):
+        leaks.append(map_texts(docs, functools.partial(_leaks, finder), _LEAKS, _BATCH_BYTES))
     return union_all(leaks)
 
 
@@ -88,9 +81,26 @@ def contamination(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """The documents in which :func:`find_leaks` finds nothing, with all their columns."""
-    return without(docs, find_leaks(docs, benchmark, **options))
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(), index_bytes: int = 2 << 20
+) -> DataFrame:
+    """The rows in which :func:`find_leaks` finds nothing, with all their columns."""
+    clean = identified(docs)
+    for part, finder in enumerate(_finders(benchmark, rule, index_bytes)):
+        # Storing the rows between the parts keeps a task from holding all indexes at once.
+        clean = materialize(clean, "decontaminated") if part else clean
+        clean = keep_texts(clean, functools.partial(_is_clean, finder), _BATCH_BYTES)
+    return clean
+
+
+def _finders(benchmark: DataFrame, rule: LeakRule, index_bytes: int) -> Iterator[Broadcast]:
+    items = text_bytes(benchmark.selectExpr("item_id AS doc_id", "text"))
+    parts = math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 0) / index_bytes)
+    for part in range(parts):
+        rows = items.where(f"pmod(xxhash64(doc_id), {parts}) = {part}").toArrow()
+        finder = _LeakFinder(Texts.of(rows.group_by(["doc_id", "text"]).aggregate([])), rule)
+        if finder.index:
+            yield benchmark.sparkSession.sparkContext.broadcast(finder)
 
 
 class _LeakFinder:
@@ -106,14 +116,18 @@ class _LeakFinder:
         budgets = np.array([rule.edit_budget(passage) for passage in passages])
         self.index = PassageIndex(passages, budgets) if passages else None
 
-    def leaks(self, texts: Texts) -> dict:
+    def matches(self, texts: Texts) -> np.ndarray:
+        """The passages that are found, the numbers of their texts, and the edits."""
         # No alignment can afford to cross the gap between two documents.
         chars, starts = _folded(texts, gap=self.index.most_edits + 1)
         found = [np.empty((0, 3), np.int64)]
         for matches in self.index.matches(chars):
             matches[:, 1] = starts.searchsorted(matches[:, 1], "right") - 1
             found.append(np.unique(matches, axis=0))
-        passage, row, edits = np.concatenate(found).T
+        return np.concatenate(found).T
+
+    def leaks(self, texts: Texts) -> dict:
+        passage, row, edits = self.matches(texts)
         keys = {"row": row, "item_id": self.item_ids[passage], "size": self.item_sizes[passage]}
         grouped = pa.table({**keys, "passage": passage, "edits": edits}).group_by(list(keys), False)
         leaks = grouped.aggregate([("passage", "count_distinct"), ("edits", "min")])
@@ -126,14 +140,18 @@ class _LeakFinder:
         }
 
 
-def _search(finder, texts: Texts) -> dict:
+def _leaks(finder: Broadcast, texts: Texts) -> dict:
     return finder.value.leaks(texts)
 
 
+def _is_clean(finder: Broadcast, texts: Texts) -> np.ndarray:
+    return np.bincount(finder.value.matches(texts)[1], minlength=len(texts)) == 0
+
+
 def _folded(texts: Texts, gap: int) -> tuple[np.ndarray, np.ndarray]:
     """The normalised texts as code points with ``gap`` zeros after each, and where they start."""
     decoded = [text.decode(errors="replace") + " " * gap for text in texts]
-    chars = _fold_table().take(np.frombuffer("".join(decoded).encode("utf-32-le"), np.uint32))
+    chars = fold("".join(decoded))
     ends = offsets_of(np.array([len(text) for text in decoded], int))[1:]
     chars[ends[:, None] - 1 - np.arange(gap)] = 0
     blank = chars == _SPACE
@@ -146,11 +164,3 @@ def _folded(texts: Texts, gap: int) -> tuple[np.ndarray, np.ndarray]:
 def _trimmed(item: np.ndarray) -> np.ndarray:
     """A text of :func:`_folded` without the space and the gap at its end."""
     return item[: np.flatnonzero(item > _SPACE).max(initial=-1) + 1]
-
-
-@functools.cache
-def _fold_table() -> np.ndarray:
-    """For each code point its lower case, or a space if it is no letter, mark or digit."""
-    chars = map(chr, range(sys.maxunicode + 1))
-    folded = (ord(c.lower()[0]) if unicodedata.category(c)[0] in "LMN" else _SPACE for c in chars)
-    return np.fromiter(folded, np.uint32)

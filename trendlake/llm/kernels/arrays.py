@@ -4,7 +4,10 @@ from collections.abc import Iterator
 
 import numpy as np
 
-_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+# Work on so many elements at a time stays in the processor's cache.
+CACHED_ELEMENTS = 1 << 14
+
+GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 # The two multipliers of the SplitMix64 finaliser.
 _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 # At index n, the mask that keeps the first n bytes of a little-endian word.
@@ -63,7 +66,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def chain(hashes: np.ndarray, following: np.ndarray) -> np.ndarray:
     """The hashes of sequences, extended by one more hashed element each."""
-    return mix(hashes * _GOLDEN_RATIO + following)
+    return mix(hashes * GOLDEN_RATIO + following)
 
 
 def octets(data: np.ndarray) -> np.ndarray:
@@ -74,8 +77,30 @@ def octets(data: np.ndarray) -> np.ndarray:
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each span of bytes. No span may be empty."""
-    counts = (lengths + 7) >> 3
-    skipped = ranges(0, counts) << 3
-    left = lengths.repeat(counts) - skipped
-    words = octets(data)[starts.repeat(counts) + skipped] & BYTE_MASKS[np.minimum(left, 8)]
-    return np.add.reduceat(chain(left.view(np.uint64), mix(words)), offsets_of(counts)[:-1])
+    hashes, words_at = np.empty(len(starts), np.uint64), octets(data)
+    word_counts = (lengths + 7) >> 3
+    for part in portions(word_counts, CACHED_ELEMENTS):
+        counts = word_counts[part]
+        skipped = ranges(0, counts) << 3
+        left = lengths[part].repeat(counts) - skipped
+        words = words_at[starts[part].repeat(counts) + skipped] & BYTE_MASKS[np.minimum(left, 8)]
+        terms = chain(left.view(np.uint64), mix(words))
+        hashes[part] = np.add.reduceat(terms, offsets_of(counts)[:-1])
+    return hashes
+
+
+def low_half(hashes: np.ndarray) -> np.ndarray:
+    """The low 32 bits of each hash, as the signed numbers that Spark can hold."""
+    return hashes.astype(np.uint32).view(np.int32)
+
+
+def least_by(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The least of the ``values`` of each group. Groups are numbered from 0 without gaps."""
+    least = np.full(groups.max(initial=-1) + 1, np.iinfo(values.dtype).max, values.dtype)
+    np.minimum.at(least, groups, values)
+    return least
+
+
+def numbered(values: np.ndarray) -> np.ndarray:
+    """For each value, the number of smaller distinct ones."""
+    return np.unique(values, return_inverse=True)[1]

@@ -1,6 +1,7 @@
 """Each corpus operator applied to its whole table, as a function of a session and a folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trendlake.llm import (
     decontamination,
@@ -8,9 +9,28 @@ from trendlake.llm import (
     licenses,
     mixing,
     neighbours,
+    repeats,
     surrogates,
     token_lengths,
+    toxicity,
 )
+from trendlake.llm.jaccard import JaccardJoin
+from trendlake.llm.kneser_ney import KneserNey
+from trendlake.llm.texts import in_fold
+
+TOXICITY_TEST_FOLD = 0
+LANGUAGE_MODEL_TEST_FOLD = 1
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each text loses if strings of 50 bytes that an earlier one holds are cut out."""
+    return repeats.remove_repeats(inputs.documents(spark, data_dir)).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +56,15 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontamination.contamination(docs, benchmark)
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic each text is, by a network that hasn't seen the labels of a fifth of them."""
+    docs, held_out = inputs.documents(spark, data_dir), in_fold(TOXICITY_TEST_FOLD)
+    model = toxicity.train_toxicity(docs, inputs.labels(spark, data_dir).where(~held_out))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", F.expr("int(score >= 0.5) AS predicted")
+    )
+
+
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest of all other vectors, for each vector whose id is divisible by 100."""
     vectors = inputs.embeddings(spark, data_dir)
@@ -43,7 +72,20 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbours.nearest_neighbours(index, vectors.where("vec_id % 100 = 0"))
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class, where texts link if their 5-word shingles agree by 80% or more."""
+    return JaccardJoin().classes(inputs.documents(spark, data_dir))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of the corpus's own size takes from each document."""
     plan = mixing.mixing_plan(inputs.documents(spark, data_dir))
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of each text, by a trigram model of four fifths of the corpus."""
+    docs, held_out = inputs.documents(spark, data_dir), in_fold(LANGUAGE_MODEL_TEST_FOLD)
+    scores = KneserNey.train(docs.where(~held_out)).score(docs)
+    figures = "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity"
+    return scores.select("doc_id", held_out.alias("held_out"), *figures)

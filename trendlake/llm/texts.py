@@ -1,5 +1,8 @@
 """Documents as the operators see them: two columns in Spark, flat arrays of bytes in a task."""
 
+import functools
+import sys
+import unicodedata
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -7,15 +10,19 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from trendlake.llm.kernels.arrays import portions, span_hashes
-from trendlake.scratch import materialize
+from trendlake.llm.kernels.arrays import offsets_of, portions, span_hashes
+from trendlake.operators.relational import named
 from trendlake.shipping import ship_package
 
 WORD = r"[^\x20\x09-\x0D]+"
 BATCH_BYTES = 4 << 20
 
+_CODE_POINTS = "utf-32-le"
+_ID_AND_BYTES = {"doc_id": "bigint(doc_id)", "text": "binary(coalesce(text, ''))"}
+
 
 @dataclass(frozen=True)
 class Texts:
@@ -50,6 +57,12 @@ class Texts:
             offsets = self.offsets[part.start : part.stop + 1]
             yield Texts(self.ids[part], self.data[offsets[0] : offsets[-1]], offsets - offsets[0])
 
+    def folded(self) -> Self:
+        """The texts in lower case, with spaces for all that is no letter, mark or digit."""
+        texts = [str(fold(text.decode(errors="replace")), _CODE_POINTS).encode() for text in self]
+        lengths = np.array([len(text) for text in texts], np.int64)
+        return Texts(self.ids, np.frombuffer(b"".join(texts), np.uint8), offsets_of(lengths))
+
     def spans_of(self, marked: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The start and length of each run of marked bytes, and the runs in each document."""
         joined = np.zeros(len(marked) + 1, bool)
@@ -67,16 +80,24 @@ class Texts:
         return span_hashes(lowered, starts, lengths), counts
 
 
+def fold(text: str) -> np.ndarray:
+    """A text's code points in lower case, with spaces for all but letters, marks and digits."""
+    return _fold_table().take(np.frombuffer(text.encode(_CODE_POINTS), np.uint32))
+
+
 def identified(docs: DataFrame) -> DataFrame:
     """The rows that are documents, which are those with an id."""
     return docs.where("doc_id IS NOT NULL")
 
 
+def in_fold(fold: int, folds: int = 5) -> Column:
+    """Whether a row is in one of some even folds, which depend on its ``doc_id`` alone."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
+
+
 def text_bytes(docs: DataFrame) -> DataFrame:
     """Each document's ``doc_id`` and, as bytes that are never null, its ``text``."""
-    return identified(docs).selectExpr(
-        "bigint(doc_id) AS doc_id", "binary(coalesce(text, '')) AS text"
-    )
+    return identified(docs).select(*named(**_ID_AND_BYTES))
 
 
 def map_texts(
@@ -96,10 +117,22 @@ def map_texts(
     return text_bytes(docs).mapInArrow(run, schema)
 
 
-def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents, with all their columns, whose ``doc_id`` is not in ``rejected``.
+def keep_texts(
+    docs: DataFrame, is_kept: Callable[[Texts], np.ndarray], batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """The documents that ``is_kept`` accepts, with all their columns and without a shuffle."""
+    ship_package(docs.sparkSession)
+
+    @F.arrow_udf("boolean")
+    def judge(doc_ids: pa.Array, texts: pa.Array) -> pa.Array:
+        batches = Texts.of(pa.table({"doc_id": doc_ids, "text": texts})).batches(batch_bytes)
+        return pa.array(np.concatenate([np.empty(0, bool), *map(is_kept, batches)]))
+
+    return identified(docs).where(judge(*named(**_ID_AND_BYTES)))
+
 
-    The ids are stored first. That tells Spark their size, and texts stay put if they are few.
-    """
-    ids = materialize(rejected.select("doc_id"), "rejected")
-    return identified(docs).join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
+@functools.cache
+def _fold_table() -> np.ndarray:
+    chars = map(chr, range(sys.maxunicode + 1))
+    folded = (char.lower()[0] if unicodedata.category(char)[0] in "LMN" else " " for char in chars)
+    return np.fromiter(map(ord, folded), np.uint32)
