@@ -178,3 +178,12 @@ def test_planted_topics_are_found_and_followed(spark):
         (subject,) = {word.rstrip("0123456789") for word in words.split()}
         shares[subject, month.month] = share
     assert shares == pytest.approx({(s, month): n / 200 for s, month, n in plan}, abs=0.05)
+
+
+def test_every_subject_word_counts_however_many_there_are(spark):
+    def video(number):
+        words = " ".join(f"subject{number // 2}word{rank}" for rank in range(10))
+        return {"video_id": str(number), "category_id": number // 2 % 7, "title": words}
+
+    shares = topic_shares(staged_frame(spark, map(video, range(5000))), topics=3, iterations=2)
+    assert sorted(rows_of(shares.select("topic"))) == [(0,), (1,), (2,)]

@@ -1,22 +1,16 @@
 """Learn topics from titles and descriptions, and follow them through the months."""
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlake.functions.text import word_list
+from trendlake.models.dirichlet import TopicModel
 from trendlake.operators.dashboards import with_month
 from trendlake.operators.relational import named
 from trendlake.scratch import materialize
 
 NO_TOPIC = -1
 _LABEL_WORDS = 8
-_LEAST_BATCH_VIDEOS = 4000
-# While learning, every document counts as having this many words of each topic. That keeps short
-# documents from settling on the topic that they happen to start nearest to.
-_TOPIC_PRIOR = 0.6
 
 # A word is filler if it is in over this share of all videos,
 _MAX_SHARE = 0.5
@@ -25,20 +19,16 @@ _MIN_AGREEMENT = 0.3
 
 
 def topic_shares(
-    staged: DataFrame,
-    topics: int = 20,
-    vocabulary_size: int = 20_000,
-    iterations: int = 12,
-    seed: int = 1,
+    staged: DataFrame, topics: int = 20, iterations: int = 12, seed: int = 1
 ) -> DataFrame:
     """Per month and topic: its ``top_words``, its ``chart_rows`` and their ``share`` of the month.
 
-    The model is latent Dirichlet allocation over the ``vocabulary_size`` most used subject words.
+    The model is latent Dirichlet allocation over all subject words of all videos.
     Each video is one document, made of all its titles and descriptions, and each of its chart
     rows is divided among the topics as the document is. Rows of videos without a subject word
     count under topic -1, so a month's shares add up to 1.
     """
-    mixtures, labels = video_topics(staged, topics, vocabulary_size, iterations, seed)
+    mixtures, labels = video_topics(staged, topics, iterations, seed)
     months = with_month(staged).groupBy("video_id", "month_start").agg(*named(rows="count(*)"))
     totals = (
         months.join(mixtures, "video_id", "left")
@@ -57,7 +47,7 @@ def topic_shares(
 
 
 def video_topics(
-    staged: DataFrame, topics: int, vocabulary_size: int, iterations: int, seed: int
+    staged: DataFrame, topics: int, iterations: int, seed: int
 ) -> tuple[DataFrame, list[str]]:
     """The ``mixture`` of topics of each video that has subject words, and each topic's words."""
     videos = staged.groupBy("video_id").agg(*named(category_id="min(category_id)"))
@@ -68,41 +58,11 @@ def video_topics(
     uses = materialize(texts.select("video_id", words.alias("word")).distinct(), "video-words")
 
     subjects = _subject_words(uses, videos).where(F.col("videos") <= _MAX_SHARE * video_count)
-    subjects = subjects.orderBy(F.desc("videos"), "word").limit(vocabulary_size)
-    subjects = materialize(subjects, "vocabulary")
-    vocabulary = sorted(row.word for row in subjects.collect())
-    if not vocabulary:
-        return videos.selectExpr("video_id", "array(1D) AS mixture").limit(0), []
-
-    lists = uses.join(subjects, "word", "left_semi").groupBy("video_id")
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    lists = lists.agg(*named(words="collect_list(word)", length="count(*)"))
-    documents = vectorizer.transform(lists).drop("words")
-    # In a fixed order, the same seed draws the same mini-batches.
-    cores = staged.sparkSession.sparkContext.defaultParallelism
-    documents = documents.repartition(cores, "video_id").sortWithinPartitions("video_id")
-    documents = materialize(documents, "documents")
-
-    model = LDA(
-        k=topics,
-        maxIter=iterations,
-        subsamplingRate=min(1.0, max(0.1, _LEAST_BATCH_VIDEOS / video_count)),
-        learningOffset=1.0,
-        docConcentration=[_TOPIC_PRIOR],
-        optimizeDocConcentration=False,
-        seed=seed,
-    ).fit(documents)
-    labels = [
-        " ".join(vocabulary[index] for index in topic.termIndices)
-        for topic in sorted(model.describeTopics(_LABEL_WORDS).collect())
-    ]
-
-    def without_prior(share: Column) -> Column:
-        words = share * (F.col("length") + topics * _TOPIC_PRIOR) - _TOPIC_PRIOR
-        return F.greatest(words / F.col("length"), F.lit(0.0))
-
-    mixture = F.transform(vector_to_array("topicDistribution"), without_prior)
-    return model.transform(documents).select("video_id", mixture.alias("mixture")), labels
+    uses = uses.join(materialize(subjects, "vocabulary"), "word", "left_semi")
+    uses = materialize(uses.selectExpr("video_id AS document", "word"), "subject-words")
+    model = TopicModel.fit(uses, topics, iterations, seed)
+    mixtures = model.mixtures(uses).withColumnRenamed("document", "video_id")
+    return mixtures, model.labels(_LABEL_WORDS)
 
 
 def _subject_words(uses: DataFrame, videos: DataFrame) -> DataFrame:
