@@ -55,8 +55,8 @@ def repeated_snapshots(staged: DataFrame) -> DataFrame:
 def coverage_gaps(staged: DataFrame) -> DataFrame:
     """The stretches of days, within the span of all staging, that a country's chart lacks."""
     # One row per country and calendar day, however many chart rows there are.
-    days = staged.selectExpr("country", "trending_date AS day").distinct()
-    first_day, last_day = (staged.selectExpr(f"{end}(trending_date)") for end in ("min", "max"))
+    days = materialize(staged.selectExpr("country", "trending_date AS day").distinct(), "days")
+    first_day, last_day = (days.selectExpr(f"{end}(day)") for end in ("min", "max"))
     in_order = Window.partitionBy("country").orderBy("day")
     neighbours = days.where("country IS NOT NULL").withColumns(
         {

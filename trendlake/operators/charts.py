@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from trendlake.functions.ordering import best_row, greatest, least
 from trendlake.operators.ranking import number_rows, top_per_group
 from trendlake.operators.relational import named
+from trendlake.scratch import materialize
 
 
 def chart_entries(staged: DataFrame) -> DataFrame:
@@ -114,6 +115,7 @@ def country_overlap(staged: DataFrame) -> DataFrame:
     routes = videos.groupBy(
         *named(route="transform(stops, s -> struct(s.country AS country, s.day - start AS delay))")
     ).agg(*named(videos="count(*)"))
+    routes = materialize(routes, "routes")
     legs = routes.selectExpr("*", "posexplode(route) AS (i, a)").selectExpr(
         "videos", "a", "explode(slice(route, i + 2, size(route))) AS b"
     )
@@ -126,7 +128,7 @@ def country_overlap(staged: DataFrame) -> DataFrame:
             avg_lead_days="sum(videos * (b.delay - a.delay)) / sum(videos)",
         )
     )
-    sizes = arrivals.groupBy("country").count()
+    sizes = routes.selectExpr("videos", "inline(route)").groupBy("country").sum("videos")
     return (
         pairs.join(sizes.toDF("country_a", "size_a"), "country_a")
         .join(sizes.toDF("country_b", "size_b"), "country_b")

@@ -51,11 +51,12 @@ def unusable_documents(documents: DataFrame) -> DataFrame:
 
 
 def _parse(documents: DataFrame) -> DataFrame:
-    # from_json stops after the first value and keeps what it got before an error. A key after
-    # the document is reached only if all of the text is exactly one JSON value.
+    # from_json stops after the first value and keeps what it got before an error. Only exactly
+    # one JSON value can stand both before another key of an object and alone in an array.
     wrapped = F.concat(F.lit('{"document":'), "content", F.lit(',"complete":true}'))
     parsed = F.from_json(wrapped, f"document {DOCUMENT_SCHEMA}, complete boolean", _STRICT_JSON)
-    return documents.select("file_name", parsed.alias("parsed")).selectExpr(
+    is_alone = F.expr("json_array_length('[' || content || ']') = 1")
+    return documents.select("file_name", F.when(is_alone, parsed).alias("parsed")).selectExpr(
         "file_name",
         "parsed.complete IS NOT NULL AS is_json",
         "if(parsed.complete, parsed.document.items, NULL) AS items",
