@@ -61,7 +61,7 @@ NUMBERS = [
 GOOD_DATES = ["24.20.01", "24.20.1", "24.1.2", "24.29.02", "23.31.12", "68.31.12", "69.01.01"]
 BAD_DATES = [
     *["23.29.02", "24.01.13", "24.00.01", "2024.20.01", "24.20.01\n", " 24.20.01", "NA"],
-    None,
+    *["2024-01-20", "1969-01-01", "2069-01-01", "2023-02-29", "2024-1-20", None],
 ]
 GOOD_TIMES = [
     *["2024-01-19T09:30:05.000Z", "2024-01-19", "2024-01-19 09:30", "2024-01-19T09:30+18:00"],
@@ -72,10 +72,11 @@ BAD_TIMES = [
     *["09:30:05", "2024-01-19Z", "2024-01-19T24:00:00", "2024-01-19T09:30:60", "2024-02-30"],
     *["2024-01-19T09:30+18:01", "2024-01-19T09:30:05.", "1677-12-31", "2262-01-01", "Jan 19 2024"],
     *["2024-01-19T09", "2024-01-19T09:30:05.1234567890", "2024-01-19\n", "2024-1-19", "", None],
+    *["May 09 1678", "May 9 2262", "MAY 9 2024", "Feb 30 2024", "May 9 2024 ", "June 9 2024"],
 ]
 SOURCES = [
     *["USvideos_1.csv", "GBvideos_1.csv", "usvideos.csv"],
-    *["007", "a/b=c%20 *:[1].csv", "_x", ""],
+    *["007", "a/b=c%20 *:[1].csv", "_x", "", "%:" * 125 + "a.csv", "%:" * 125 + "b.csv"],
 ]
 TAGS = ["cat", "Cat", ' "dog" ', "a b", "[none]", "[None]", "", '"', "x\ty", 'in"side', "\xc9t\xe9"]
 
@@ -204,6 +205,7 @@ def _files(rng):
         'w,x"y"",24.2.1,2024-01-19',
         "types.csv": f"{SHORT_HEADER},i,d,big,b,s\n{record}, +1 ,1e-3,9223372036854775808,TRUE,.5\n"
         f"{record},NA,2,1,false,1\n",
+        "%:" * 125 + "a.csv": f"{SHORT_HEADER}\n{record}\n",
         "sub/nested.csv": f"{SHORT_HEADER}\n{record}\n",
         "sub\\nested.csv": f"{SHORT_HEADER}\n{record}\n",
         "header_only.csv": HEADER,
@@ -257,6 +259,8 @@ _DOCUMENTS = {
         ]}\r\n""",
     "GB_category_id.json": '{"items": [{"id": "2", "snippet": {"title": "Cut off"}}',
     "DE_category_id.json": '{"items": [{"id": "2", "snippet": {"title": "Then junk"}}]} junk',
+    "CA_category_id.json": '{"items": [{"id": "7"}]}, "x": 1',
+    "RU_category_id.json": '{"items": [{"id": "7"}]}], [1',
     "FR_category_id.json": "{'items': [{'id': '2'}]}",
     "IN_category_id.json": '[{"items": [{"id": "2"}]}]',
     "JP_category_id.json": '{"items": {"id": "2"}}',

@@ -5,7 +5,8 @@ import pytest
 from tests.awkward_data import NOON, SHORT_HEADER, raw_row
 from tests.support import assert_same_rows, frame, rows_of, snapshot, staged_frame
 from trendlake.operators.cleaning import CleaningRules, clean_records
-from trendlake.plans.cleaning import clean_files, quarantine, restage
+from trendlake.plans.cleaning import clean_files, restage
+from trendlake.plans.quarantine import quarantine
 from trendlake.sources.csv_pieces import load_pieces
 from trendlake.sources.staging import read_staging, replace_sources, write_staging
 from trendlake.sources.tables import load_table, save_table
@@ -73,14 +74,15 @@ def test_restaging_replaces_and_empties_delivered_sources_only(spark, tmp_path):
     zone = str(tmp_path)
     old = [{"source_file": name, "title": "old"} for name in ("kept", "resent", "emptied")]
     write_staging(staged_frame(spark, old), zone)
-    kept_files = snapshot(tmp_path / "source_file=kept")
+    (kept,) = tmp_path.glob("source_key=kept-*")
+    kept_files = snapshot(kept)
     invalid = {"source_file": "emptied", "title": None}
     delivery = raw_frame(spark, {"source_file": "resent"}, invalid)
     for _ in range(2):
         restage(delivery, zone)
         staged = read_staging(spark, zone).select("source_file", "title")
         assert_same_rows(rows_of(staged), [("kept", "old"), ("resent", "t")])
-    assert kept_files and snapshot(tmp_path / "source_file=kept") == kept_files
+    assert kept_files and snapshot(kept) == kept_files
 
 
 def test_csv_staging_replaces_one_source_and_can_infer_types(spark, tmp_path):

@@ -3,9 +3,18 @@
 import pytest
 
 from tests.awkward_data import day
-from tests.support import assert_same_rows, rows_of, snapshot, staged_frame
-from trendlake.plans.incremental import ChannelLedger, LatestVideos, MonthlyHistory
+from tests.support import assert_matches_sql, assert_same_rows, rows_of, snapshot, staged_frame
+from trendlake.operators.cleaning import valid_records
+from trendlake.plans.incremental import LatestVideos, MonthlyHistory
+from trendlake.plans.ledgers import ChannelLedger
+from trendlake.plans.publishing import ProcessedZone
+from trendlake.plans.star_schema import StarSchema
+from trendlake.queries import merges
+from trendlake.queries.inputs import category_files, raw_records, staged_rows
+from trendlake.queries.statements import statement
 from trendlake.sources import storage
+from trendlake.sources.categories import read_categories
+from trendlake.sources.database import Database
 from trendlake.sources.versioned import VersionedTable
 
 
@@ -94,13 +103,45 @@ def test_the_channel_ledger_survives_a_stop_between_its_tables(spark, tmp_path,
     def apply(source, **views):
         delivered = spark.sql("SELECT ? AS source_file", [source])
         ledger.apply(staged_frame(spark, rows(source, **views)), delivered)
-        return dict(rows_of(ledger.read().select("channel_title", "total_views")))
+        stored, served = (sink.read(spark, "channel_statistics") for sink in (zone, database))
+        assert_same_rows(rows_of(stored), rows_of(served))
+        return dict(rows_of(stored.select("channel_title", "total_views")))
 
-    ledger = ChannelLedger(spark, str(tmp_path))
+    zone, database = ProcessedZone(str(tmp_path / "processed")), Database.in_memory(spark)
+    ledger = ChannelLedger(spark, str(tmp_path / "ledger"), zone, database)
     ledger.start(staged_frame(spark, rows("one", a=1, gone=2) + rows("two", a=10, b=None)))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        stop_before_committing(patch, "channels")
+        stop_before_committing(patch, "totals")
         apply("one", a=500)
     for _ in range(2):
         assert apply("one", a=5, new=7) == {"a": 15, "b": None, "new": 7}
     assert apply("two") == {"a": 5, "new": 7}
+
+
+MEMBERS = {
+    "video_key": ["video_id"],
+    "channel_key": ["channel_title"],
+    "category_key": ["country", "category_id"],
+}
+
+
+def test_star_facts_and_their_keys(spark, data_dir):
+    facts = spark.createDataFrame(merges.load_star_schema(spark, data_dir).toArrow())
+    assert_matches_sql(facts.drop(*MEMBERS), statement("star_facts"), data_dir)
+    for key, member in MEMBERS.items():
+        pairs = set(rows_of(facts.select(key, *member)))
+        keys = {pair[0] for pair in pairs} - {None}
+        assert len(keys) == len({pair[1:] for pair in pairs}) == len(pairs)
+
+
+def test_a_later_load_changes_no_key_and_a_repeat_nothing(spark, awkward_dir, tmp_path):
+    def load(rows):
+        star = StarSchema(spark, str(tmp_path))
+        star.load(rows, read_categories(category_files(spark, awkward_dir)))
+        return [set(rows_of(table.read())) for table in (*star.dimensions.values(), star.facts)]
+
+    debut = staged_frame(spark, [{"video_id": "debut", "channel_title": "debut"}])
+    delivery = valid_records(raw_records(spark, awkward_dir)).unionByName(debut)
+    first, second = load(staged_rows(spark, awkward_dir)), load(delivery)
+    assert all(before < after for before, after in zip(first[:3], second))
+    assert load(delivery) == second

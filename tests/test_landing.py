@@ -1,5 +1,6 @@
 """What landing leaves in the raw zone."""
 
+import io
 import os
 
 import pytest
@@ -7,8 +8,10 @@ import pytest
 from tests import by_hand
 from tests.awkward_data import NOON, tables, zip_bytes
 from tests.support import assert_same_rows, frame, rows_of, snapshot
+from trendlake.plans import landing
 from trendlake.plans.landing import land_archives, land_files, tally
-from trendlake.sources.archives import SHARE_BYTES, list_archives
+from trendlake.sources import archives as zip_reading
+from trendlake.sources.archives import SHARE_BYTES, StoreFailure, list_archives
 from trendlake.sources.categories import load_documents, unusable_documents
 from trendlake.sources.files import list_files
 
@@ -63,6 +66,35 @@ def test_a_failed_copy_stops_no_other(spark, tmp_path):
     assert not snapshot(tmp_path / "_drafts")
 
 
+class FlakyFile(io.BytesIO):
+    """Times out at one of its reads."""
+
+    def __init__(self, content, good_reads):
+        super().__init__(content)
+        self.good_reads = good_reads
+
+    def read(self, size=-1):
+        self.good_reads -= 1
+        if self.good_reads == -1:
+            raise TimeoutError
+        return super().read(size)
+
+
+@pytest.mark.parametrize("good_reads", range(6))
+def test_a_read_timeout_fails_the_task_and_not_the_member(monkeypatch, good_reads):
+    flaky = FlakyFile(zip_bytes(("sound.csv", "content")), good_reads)
+    monkeypatch.setattr(zip_reading, "open_record", lambda share: flaky)
+    share = {"archive_id": 1, "received_at": 0, "share": 0, "last_share": 0, "share_bytes": 999}
+    with pytest.raises(StoreFailure):
+        list(zip_reading._members_of(share))
+
+
+def test_a_timeout_while_copying_fails_the_task_and_not_the_file(tmp_path):
+    with pytest.raises(TimeoutError):
+        landing._store(f"file://{tmp_path}", "video", "a.csv", lambda: FlakyFile(b"content", 0))
+    assert not snapshot(tmp_path)
+
+
 def test_an_empty_delivery_reports_no_earlier_file(spark, tmp_path):
     land_files(loose(spark, **{"a.csv": b"1"}), tmp_path)
     assert land_files(loose(spark), tmp_path).isEmpty()

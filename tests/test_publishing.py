@@ -1,5 +1,6 @@
 """Publishing to Parquet and to a database, and serving from there."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import assert_same_rows, connect, rows_of, snapshot, staged_frame
@@ -11,7 +12,7 @@ from trendlake.queries import published
 from trendlake.queries.inputs import staged_rows
 from trendlake.queries.statements import statement
 from trendlake.sources.database import Database
-from trendlake.sources.staging import read_staging
+from trendlake.sources.staging import read_staging, write_staging
 
 
 def test_both_sinks_hold_the_declared_columns_and_the_same_rows(spark, awkward_dir, tmp_path):
@@ -73,6 +74,42 @@ def test_unreadable_staging_fails_before_any_write(spark, tmp_path):
     assert not snapshot(tmp_path / "out")
 
 
+def mistype_dislikes(file):
+    table = pq.read_table(file, partitioning=None)
+    pq.write_table(table.drop(["dislikes"]).append_column("dislikes", [["many"]]), file)
+
+
+def damage_dislikes(file):
+    """Overwrite the column's data page with made-up bytes, leaving the footer sound."""
+    metadata, content = pq.read_metadata(file), bytearray(file.read_bytes())
+    start = metadata.row_group(0).column(metadata.schema.names.index("dislikes")).data_page_offset
+    content[start : start + 16] = b"\xff" * 16
+    file.write_bytes(content)
+
+
+@pytest.mark.parametrize("spoil", [mistype_dislikes, damage_dislikes])
+def test_one_undecodable_column_leaves_all_tables_as_they_were(spark, tmp_path, spoil):
+    staging, zone = tmp_path / "staging", ProcessedZone(str(tmp_path / "processed"))
+    write_staging(staged_frame(spark, [{"views": 1, "dislikes": 1}]), str(staging))
+    publish(read_staging(spark, str(staging)), zone)
+    before, (sound,) = snapshot(zone.path), staging.glob("*/*.parquet")
+    spoilt = sound.with_name("spoilt.parquet")
+    spoilt.write_bytes(sound.read_bytes())
+    spoil(spoilt)
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        publish(read_staging(spark, str(staging)), zone)
+    assert snapshot(zone.path) == before
+
+
+def test_a_table_that_fails_midway_keeps_its_earlier_copy(spark, tmp_path):
+    zone = ProcessedZone(str(tmp_path))
+    zone.write("top_videos_by_views", spark.range(3))
+    before = snapshot(tmp_path)
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        zone.write("top_videos_by_views", spark.range(3).selectExpr("1 / id AS views"))
+    assert snapshot(tmp_path) == before
+
+
 @pytest.mark.parametrize("sink", ["parquet", "database"])
 def test_registering_again_shows_the_new_rows(spark, tmp_path, sink):
     zone, database = ProcessedZone(str(tmp_path)), Database.in_memory(spark)

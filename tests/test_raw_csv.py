@@ -51,6 +51,19 @@ def test_a_large_file_is_read_in_pieces_of_bounded_size(spark, tmp_path):
     assert pieces.selectExpr("max(length(content))").first()[0] < 10_200
 
 
+def test_an_open_quote_is_judged_without_loading_the_rest_of_its_file(spark, tmp_path):
+    records = b"v,t,24.20.01,2024-01-19\n" * 5000
+    header = SHORT_HEADER.encode()
+    files = {
+        "open.csv": header + b"\n" + records + b'v,"' + records,
+        "open_and_latin1.csv": header + b'\nv,"' + records + b"caf\xe9\n",
+        "open_header.csv": header + b',"' + records,
+        "open_before_the_columns.csv": b'"' + header + b"\n" + records,
+    }
+    pieces = assert_reads_like_python(spark, tmp_path, files, piece_bytes=10_000)
+    assert pieces.selectExpr("max(length(content))").first()[0] < 10_200
+
+
 def test_large_files_in_a_table_are_cut_too(spark):
     rows = tables()["feed_files"]
     pieces = load_pieces(frame(spark, "feed_files", rows), piece_bytes=500)

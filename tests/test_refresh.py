@@ -127,6 +127,15 @@ def test_a_stopped_refresh_resumes_where_it_was(spark, inbox, lake):
     assert_published(spark, ProcessedZone(zones.processed))
 
 
+def test_resuming_with_another_delivery_starts_over(spark, inbox, lake):
+    delivery = (inbox / "delivery.zip").read_bytes()
+    (inbox / "delivery.zip").write_bytes(zip_bytes(("earlier.csv", HEADER + ALPHA)))
+    full_refresh(list_archives(spark, inbox), lake)
+    (inbox / "delivery.zip").write_bytes(delivery)
+    zones = full_refresh(list_archives(spark, inbox), lake, resume=True)
+    assert_published(spark, ProcessedZone(zones.processed))
+
+
 def test_any_stage_can_be_rerun_alone(spark, inbox, lake):
     job, archives = Refresh(spark, Zones.of(spark, lake)), list_archives(spark, inbox)
     with pytest.raises(StageNotReady):
@@ -186,6 +195,24 @@ def test_the_command_line(spark, tmp_path, inbox, lake, capsys):
     assert "trending_patterns" in run("sql", "SHOW TABLES")[1]
 
     (tmp_path / "my lake/test/raw/video/DEvideos.csv").write_text(HEADER + ALPHA)
-    assert run("ingest")[0] == run("publish")[0] == 0
+    assert run("ingest")[0] == 0
     assert "|8000 " in run("sql", "SELECT max(total_views) FROM channel_statistics")[1]
     assert "DEvideos.csv" in run("inventory")[1]
+
+    assert run("refresh", "--archives", str(inbox))[0] == 0
+    (tmp_path / "my lake/test/raw/video/DEvideos.csv").write_text(HEADER + ALPHA)
+    assert run("ingest")[0] == 0
+    assert "|8000 " in run("sql", "SELECT max(total_views) FROM channel_statistics")[1]
+
+
+def test_the_command_line_with_csv_staging_and_a_database(spark, tmp_path, inbox, lake, capsys):
+    database = Database.in_memory(spark)
+    options = ["--jdbc-url", database.url, "--jdbc-driver", "org.apache.derby.jdbc.EmbeddedDriver"]
+    refresh = ["--staging-format", "csv", "refresh", "--archives", str(inbox)]
+    assert cli.main(["--lake", lake, *options, *refresh]) == 0
+    assert len(list(tmp_path.glob("my lake/dev/staging/*/*.csv"))) == 2
+    assert_published(spark, database)
+
+    question = "SELECT max(total_views) FROM channel_statistics"
+    assert cli.main(["--lake", str(tmp_path / "elsewhere"), *options, "sql", question]) == 0
+    assert "|7000 " in capsys.readouterr().out

@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, rows_of, staged_frame
 from trendlake import scratch
-from trendlake.operators import analytics, charts, cleaning
+from trendlake.operators import analytics, auditing, charts, cleaning
 from trendlake.operators.ranking import number_rows, top_per_group
-from trendlake.queries.inputs import feed_files, raw_records, staged_rows
+from trendlake.plans import landing
+from trendlake.queries import deliveries
+from trendlake.queries.inputs import feed_archives, feed_files, raw_records, staged_rows
 from trendlake.sources import raw_csv, storage
+from trendlake.sources.files import list_files
 from trendlake.sources.staging import write_staging
 
 
@@ -54,6 +57,31 @@ def test_top_lists_are_cut_before_the_shuffle(spark, sample_dir, plan_of):
     assert "row_number(), 100, Partial" in plan
 
 
+@pytest.mark.parametrize("report", [auditing.coverage_gaps, charts.country_overlap])
+def test_reports_go_on_from_their_one_pass_over_staging(spark, sample_dir, report):
+    assert "trending_staged" not in str(report(staged_rows(spark, sample_dir)).inputFiles())
+
+
+def test_only_tasks_list_raw_files(spark, awkward_dir, plan_of, monkeypatch):
+    # Tasks run in other processes, which this patch doesn't reach.
+    monkeypatch.setattr(storage, "entries_of", None)
+    for read in (list_files, deliveries.read_raw_csv_files):
+        result = read(spark, awkward_dir)
+        assert "LocalTableScan" not in plan_of(result) and not result.isEmpty()
+
+
+def test_landing_moves_no_archive_bytes(small_tasks, awkward_dir, tmp_path, plan_of, monkeypatch):
+    plans, save_table = [], landing.save_table
+
+    def explain_and_save(rows, *arguments, **options):
+        plans.append(plan_of(rows))
+        save_table(rows, *arguments, **options)
+
+    monkeypatch.setattr(landing, "save_table", explain_and_save)
+    landing.land_archives(feed_archives(small_tasks, awkward_dir), tmp_path)
+    assert "Exchange" in plans[0] and "content" not in plans[0]
+
+
 def test_ties_at_the_cut_do_not_depend_on_partitioning(spark):
     rows = [{"video_id": f"{number:04}", "views": 5} for number in range(1001)]
     random.Random(6).shuffle(rows)
@@ -84,7 +112,7 @@ def test_a_dominant_source_is_written_by_several_tasks(small_tasks, sample_dir,
     source = F.expr("if(country = 'JP', 'small', 'dominant')")
     staged = staged_rows(small_tasks, sample_dir).withColumn("source_file", source)
     write_staging(scratch.materialize(staged.repartition(6), "input"), str(tmp_path))
-    assert len(list(tmp_path.glob("source_file=dominant/*.parquet"))) > 1
+    assert len(list(tmp_path.glob("source_key=dominant-*/*.parquet"))) > 1
 
 
 def test_intermediate_tables_live_in_the_shared_folder_until_released(spark):
@@ -92,3 +120,10 @@ def test_intermediate_tables_live_in_the_shared_folder_until_released(spark):
     assert stored.startswith(storage.resolve(spark, spark.conf.get("spark.checkpoint.dir")))
     scratch.release_intermediates()
     assert not storage.exists(stored)
+
+
+def test_a_block_can_release_just_its_own_intermediate_tables(spark):
+    (outer,) = scratch.materialize(spark.range(3, numPartitions=1), "outer").inputFiles()
+    with scratch.short_lived_intermediates():
+        (inner,) = scratch.materialize(spark.range(3, numPartitions=1), "inner").inputFiles()
+    assert storage.exists(outer) and not storage.exists(inner)

@@ -1,17 +1,26 @@
 """Streaming tables are right after every batch, and after a batch is replayed."""
 
+import os
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.awkward_data import SCHEMAS, SHORT_HEADER, tables
-from tests.support import assert_matches_sql, assert_same_rows, frame, rows_of
+from tests import by_hand
+from tests.awkward_data import SCHEMAS, SHORT_HEADER, raw_row, tables
+from tests.support import assert_matches_sql, assert_same_rows, frame, rows_of, staged_frame
+from trendlake.plans.cleaning import restage
+from trendlake.plans.publishing import ProcessedZone, PublishFailed
+from trendlake.plans.reconciling import reconcile
+from trendlake.plans.zones import Zones
 from trendlake.queries.inputs import TABLES
 from trendlake.queries.statements import statement
 from trendlake.sources import storage
+from trendlake.sources.database import Database
+from trendlake.sources.staging import read_staging, write_staging
 from trendlake.streaming import live_tables, records
-from trendlake.streaming.ingest import FileIngest
+from trendlake.streaming.ingest import FileIngest, LiveRefresh
 from trendlake.streaming.replay import with_batch_number
 
 
@@ -20,13 +29,14 @@ def catch_up(writer, tmp_path):
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def fail_after_storing(writer, tmp_path, monkeypatch):
+def fail_after_storing(writer, tmp_path, monkeypatch, record="/versions/"):
     """Store a batch, then fail before Spark notes it, so that the next start replays it."""
     write_json = storage.write_json
 
     def write_and_fail(uri, value):
         write_json(uri, value)
-        raise InterruptedError
+        if record in uri:
+            raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(storage, "write_json", write_and_fail)
@@ -76,6 +86,43 @@ def test_repeats_are_recognised_after_a_restart(spark, tmp_path):
         assert_matches_sql(job.read(), statement("cleaned_records"), trending_raw=batch)
 
 
+@pytest.mark.parametrize(
+    "job_type", [live_tables.LiveChannelStatistics, live_tables.LiveHighEngagement]
+)
+def test_a_batch_reaches_both_sinks(spark, tmp_path, job_type):
+    rows = tables()["trending_staged"]
+    sinks = ProcessedZone(str(tmp_path / "processed")), Database.in_memory(spark)
+    deliver(tmp_path, "trending_staged", rows, 0)
+    job = job_type(spark, str(tmp_path / "state"), *sinks)
+    catch_up(job.writer(stream_of(spark, tmp_path, "trending_staged")), tmp_path)
+    for sink in sinks:
+        assert_matches_sql(sink.read(spark, job.TABLE), statement(job.TABLE), trending_staged=rows)
+
+
+def test_batch_jobs_and_a_stream_share_one_staging_zone(spark, tmp_path, monkeypatch):
+    zone = str(tmp_path / "staging")
+
+    def staged():
+        return sorted(map(" ".join, rows_of(read_staging(spark, zone)["source_file", "title"])))
+
+    def records_of(title, sources):
+        return [raw_row(source_file=source, title=title) for source in sources]
+
+    write_staging(staged_frame(spark, [{"source_file": s, "title": "old"} for s in "ab"]), zone)
+    deliver(tmp_path, "trending_raw", records_of("first", "bc"), 0)
+    writer = records.LiveStaging(spark, zone).writer(stream_of(spark, tmp_path, "trending_raw"))
+    fail_after_storing(writer, tmp_path, monkeypatch, record="/_appends/")
+    assert staged() == ["a old", "b old"]
+    catch_up(writer, tmp_path)
+    assert staged() == ["a old", "b first", "b old", "c first"]
+
+    deliver(tmp_path, "trending_raw", records_of("first", "c") + records_of("second", "b"), 1)
+    catch_up(writer, tmp_path)
+    assert staged() == ["a old", "b first", "b old", "b second", "c first"]
+    restage(frame(spark, "trending_raw", records_of("resent", "b")), zone)
+    assert staged() == ["a old", "b resent", "c first"]
+
+
 def test_each_arriving_file_is_staged_once(spark, tmp_path, monkeypatch):
     job = FileIngest(spark, tmp_path / "raw", tmp_path / "staging", str(tmp_path / "reports"))
     writer = job.writer()
@@ -87,6 +134,7 @@ def test_each_arriving_file_is_staged_once(spark, tmp_path, monkeypatch):
     later = ["copy [1].csv", "_hidden.csv", "50%.csv"]
     for name in [*later, "notes.txt"]:
         (tmp_path / "raw" / name).write_text(content)
+        os.utime(tmp_path / "raw" / name, (1_000_000_000, 1_000_000_000))
     (tmp_path / "raw" / "empty.csv").touch()
     fail_after_storing(writer, tmp_path, monkeypatch)
     catch_up(writer, tmp_path)
@@ -95,6 +143,50 @@ def test_each_arriving_file_is_staged_once(spark, tmp_path, monkeypatch):
     assert_same_rows(rows_of(job.report()), expected)
 
 
+def chart_file(channel, views):
+    header = f"{SHORT_HEADER},channel_title,category_id,views,likes,dislikes,comment_count\n"
+    lines = (f"v{n},t,24.20.{len(channel)},2024-01-19,{channel},{n % 3},{n},5,0,0\n" for n in views)
+    return (header + "".join(lines)).encode()
+
+
+def test_the_tables_follow_new_resent_and_rejected_files(spark, tmp_path, monkeypatch):
+    zones, database, files = Zones.of(spark, tmp_path), Database.in_memory(spark), {}
+    zone = ProcessedZone(zones.processed)
+    arrivals = [
+        {"top.csv": chart_file("top", range(5000, 5600)), "low.csv": chart_file("l", range(900))},
+        {"more.csv": chart_file("more", range(4000, 4050))},
+        {"top.csv": chart_file("top", range(7)) + b'v,"never closed'},
+        {"more.csv": chart_file("l", range(30))},
+    ]
+    for number, arrived in enumerate(arrivals):
+        writer = LiveRefresh(spark, zones, database).writer()
+        for name, content in arrived.items():
+            (tmp_path / "dev/raw/video" / name).write_bytes(content)
+        if number == 3:
+            fail_after_storing(writer, tmp_path, monkeypatch, record="/contributions/")
+        catch_up(writer, tmp_path)
+        staged = by_hand.staged(files := files | arrived)
+        published = zone.read_all(spark)
+        assert_matches_sql(published, statement("published_rows"), trending_staged=staged)
+    checks = reconcile(read_staging(spark, zones.staging), zone, database)
+    assert all(row.consistent for row in checks.collect())
+
+
+def test_a_failed_table_is_reported_and_tried_again_in_the_next_batch(spark, tmp_path):
+    zones = Zones.of(spark, tmp_path)
+    job = LiveRefresh(spark, zones, Database("jdbc:nowhere:at-all"))
+    writer = job.writer()
+    (tmp_path / "dev/raw/video/a.csv").write_bytes(chart_file("a", range(3)))
+    catch_up(writer, tmp_path)
+    with pytest.raises(PublishFailed, match="database"):
+        job.raise_if_unpublished()
+
+    database = Database.in_memory(spark)
+    catch_up(LiveRefresh(spark, zones, database).writer(), tmp_path)
+    job.raise_if_unpublished()
+    assert database.count(spark, "top_videos_by_views") == 3
+
+
 def test_ordered_batches_do_not_overlap(spark):
     raw = frame(spark, "trending_raw", tables()["trending_raw"])
     numbered = with_batch_number(raw, 3, "landed_at").select("landed_at", "batch")

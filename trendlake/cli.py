@@ -18,7 +18,7 @@ from trendlake.session import session_builder
 from trendlake.sources.archives import list_archives
 from trendlake.sources.database import Database
 from trendlake.sources.files import list_files
-from trendlake.streaming.ingest import FileIngest
+from trendlake.streaming.ingest import LiveRefresh
 
 ENVIRONMENT_VARIABLE = "TRENDLAKE_ENVIRONMENT"
 PASSWORD_VARIABLE = "TRENDLAKE_JDBC_PASSWORD"
@@ -33,8 +33,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or session_builder().getOrCreate()
     zones = Zones.of(spark, options.lake, options.environment)
     rules = CleaningRules(time_formats=tuple(options.time_format))
+    database, staging_format = _database(spark, options), options.staging_format
     try:
-        options.run(Refresh(spark, zones, _database(spark, options), rules), options)
+        options.run(Refresh(spark, zones, database, rules, staging_format=staging_format), options)
     except (FileNotFoundError, PublishFailed, StageNotReady) as failure:
         print(failure, file=sys.stderr)
         return 1
@@ -51,6 +52,8 @@ def _parser() -> argparse.ArgumentParser:
     )
     parser.add_argument("--jdbc-url", help="a database to publish to, besides Parquet")
     parser.add_argument("--jdbc-user", help=f"its user; the password is ${PASSWORD_VARIABLE}")
+    parser.add_argument("--jdbc-driver", help="its JDBC class, if the address doesn't tell")
+    parser.add_argument("--staging-format", choices=("parquet", "csv"), default="parquet")
     parser.add_argument(
         "--time-format", action="append", default=[], help="a further pattern for publish times"
     )
@@ -104,13 +107,14 @@ def _publish(job: Refresh, options: argparse.Namespace) -> None:
 
 
 def _ingest(job: Refresh, options: argparse.Namespace) -> None:
-    """Stage the files that are new in the raw video folder."""
-    zones = job.zones
-    ingest = FileIngest(job.spark, zones.raw_video, zones.staging, zones.reports, job.rules)
+    """Stage the new and changed files of the raw video folder, and update the five tables."""
+    if job.status().get("clean", {}).get("staging_format", job.staging_format) != "parquet":
+        raise StageNotReady("Can't ingest into a staging zone of CSV files.")
+    live = LiveRefresh(job.spark, job.zones, job.database, job.rules)
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
-    writer = ingest.writer().option("checkpointLocation", f"{zones.reports}/ingest_progress")
+    writer = live.writer().option("checkpointLocation", f"{job.zones.reports}/ingest_ticks")
     writer.trigger(**trigger).start().awaitTermination()
-    ingest.ingest(ingest.overlooked_files())
+    live.raise_if_unpublished()
 
 
 def _status(job: Refresh, options: argparse.Namespace) -> None:
@@ -124,9 +128,9 @@ def _inventory(job: Refresh, options: argparse.Namespace) -> None:
 
 
 def _sql(job: Refresh, options: argparse.Namespace) -> None:
-    """Run a statement on the published tables."""
-    serving.register_tables(job.spark, ProcessedZone(job.zones.processed))
-    job.spark.sql(options.statement).show(options.rows, truncate=False)
+    """Run a statement on the published tables: those of the database, if one is named."""
+    source = job.database or ProcessedZone(job.zones.processed)
+    serving.ask(job.spark, source, options.statement).show(options.rows, truncate=False)
 
 
 def _deliveries(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -138,5 +142,9 @@ def _deliveries(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _database(spark: SparkSession, options: argparse.Namespace) -> Database | None:
     if not options.jdbc_url:
         return Database.from_session(spark)
-    login = {"user": options.jdbc_user, "password": os.environ.get(PASSWORD_VARIABLE)}
+    login = {
+        "user": options.jdbc_user,
+        "password": os.environ.get(PASSWORD_VARIABLE),
+        "driver": options.jdbc_driver,
+    }
     return Database(options.jdbc_url, {name: value for name, value in login.items() if value})

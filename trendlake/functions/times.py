@@ -1,6 +1,7 @@
 """Dates and times. No result depends on the session's time zone or on ANSI mode."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,19 +20,47 @@ _ZONE = r"Z\z|\A[+-]..:"
 _FIRST_YEAR, _LAST_YEAR = "1678", "2261"
 
 
-def chart_date(text: Column | str) -> Column:
-    """Parse year.day.month, as in ``24.14.05``. Years 69 to 99 are 1969 to 1999."""
+class Spelling(NamedTuple):
+    """A further way to write a date or a time, which is then read as UTC.
+
+    ``pattern`` is a Spark datetime pattern. Spark is lenient about case and digits, so the whole
+    text must also have the ``shape`` of a regular expression, and a year within the bounds.
+    """
+
+    pattern: str
+    shape: str = ".*"
+    first_year: int = int(_FIRST_YEAR)
+    last_year: int = int(_LAST_YEAR)
+
+    def parse(self, text: Column | str) -> Column:
+        shaped = F.when(F.rlike(text, F.lit(rf"\A(?:{self.shape})\z")), F.concat(text, F.lit(" Z")))
+        time = F.try_to_timestamp(shaped, F.lit(f"{self.pattern} X"))
+        return F.when(F.year(utc_date(time)).between(self.first_year, self.last_year), time)
+
+
+# As in 2024-05-09, for the years that a two-digit chart date can mean.
+ISO_DAY = Spelling("yyyy-MM-dd", "[0-9]{4}-[0-9]{2}-[0-9]{2}", 1969, 2068)
+# As in May 9 2024.
+ENGLISH_DAY = Spelling("MMM d yyyy", "[A-Z][a-z]{2} [0-9]{1,2} [0-9]{4}")
+
+
+def chart_date(text: Column | str, other_formats: Sequence[Spelling | str] = ()) -> Column:
+    """Parse year.day.month, as in ``24.14.05``. Years 69 to 99 are 1969 to 1999.
+
+    ``other_formats`` are spellings, or just their patterns, to try next.
+    """
     year, month = F.substring(text, 1, 2), F.substring_index(text, ".", -1)
     day = F.substring_index(F.substring(text, 4, 2), ".", 1)
     century = F.when(year >= _FIRST_YEAR_OF_1900S, "19").otherwise("20")
     iso = F.concat_ws("-", F.concat(century, year), month, day)
-    return F.when(F.rlike(text, F.lit(_CHART_DATE)), iso).try_cast("date")
+    parsed = F.when(F.rlike(text, F.lit(_CHART_DATE)), iso).try_cast("date")
+    return F.coalesce(parsed, *map(utc_date, _readings(text, other_formats)))
 
 
-def iso_time(text: Column | str, other_formats: Sequence[str] = ()) -> Column:
+def iso_time(text: Column | str, other_formats: Sequence[Spelling | str] = ()) -> Column:
     """Parse an ISO 8601 date with an optional time and zone; without a zone it is UTC.
 
-    ``other_formats`` are Spark datetime patterns to try next. They are read as UTC too.
+    ``other_formats`` are spellings, or just their patterns, to try next.
     """
     text = F.col(text) if isinstance(text, str) else text
     # Spark's cast accepts more forms than these, wants seconds before a zone, and takes a time
@@ -45,11 +74,7 @@ def iso_time(text: Column | str, other_formats: Sequence[str] = ()) -> Column:
     zone = F.when(F.substring(text, -6, 6).rlike(_ZONE), "").otherwise("Z")
     is_iso = text.rlike(_ISO_TIME) & in_range
     parsed = F.when(is_iso, F.concat(with_seconds, zone)).try_cast("timestamp")
-    others = [
-        F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X"))
-        for pattern in other_formats
-    ]
-    return F.coalesce(parsed, *others) if others else parsed
+    return F.coalesce(parsed, *_readings(text, other_formats))
 
 
 def utc_date(time: Column | str) -> Column:
@@ -60,3 +85,7 @@ def utc_date(time: Column | str) -> Column:
 def utc_hour(time: Column | str) -> Column:
     """The hour of ``time`` in UTC, from 0 to 23."""
     return F.pmod(F.floor(F.unix_seconds(time) / 3600), 24).cast("int")
+
+
+def _readings(text: Column | str, formats: Sequence[Spelling | str]) -> list[Column]:
+    return [(Spelling(form) if isinstance(form, str) else form).parse(text) for form in formats]

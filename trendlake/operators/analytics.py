@@ -93,6 +93,10 @@ class PublishedTable(NamedTuple):
     compute: Callable[[DataFrame], DataFrame]
     schema: str
 
+    @property
+    def columns(self) -> list[str]:
+        return [column.split()[0] for column in self.schema.split(", ")]
+
 
 PUBLISHED_TABLES = {
     "top_videos_by_views": PublishedTable(

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendlake.functions.fields import NULL_TOKENS, feed_country, stripped, whole_number
-from trendlake.functions.times import chart_date, iso_time
+from trendlake.functions.times import Spelling, chart_date, iso_time
 from trendlake.operators.relational import keep_rows, named
 from trendlake.schema import (
     EXTRA_FIELDS,
@@ -29,11 +29,13 @@ class CleaningRules:
 
     Attributes:
         null_tokens: the texts that stand for a missing value.
-        time_formats: Spark datetime patterns for publish times that aren't ISO 8601.
+        time_formats: spellings, or Spark datetime patterns, of publish times besides ISO 8601.
+        date_formats: the same for chart dates, besides year.day.month.
     """
 
     null_tokens: tuple[str, ...] = NULL_TOKENS
-    time_formats: tuple[str, ...] = ()
+    time_formats: tuple[Spelling | str, ...] = ()
+    date_formats: tuple[Spelling | str, ...] = ()
 
 
 DEFAULT_RULES = CleaningRules()
@@ -133,7 +135,7 @@ def rejected_rows(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataF
     reason = (
         F.when(missing("video_id"), "missing_video_id")
         .when(missing("title"), "missing_title")
-        .when(F.isnull(chart_date("trending_date")), "bad_trending_date")
+        .when(F.isnull(chart_date("trending_date", rules.date_formats)), "bad_trending_date")
         .when(F.isnull(iso_time("publish_time", rules.time_formats)), "bad_publish_time")
     )
     return raw.withColumn("reason", reason).where("reason IS NOT NULL")
@@ -148,7 +150,7 @@ def _digest_long_text(rows: DataFrame) -> DataFrame:
 def _with_times(rows: DataFrame, rules: CleaningRules) -> DataFrame:
     return rows.withColumns(
         {
-            "trending_date": chart_date("trending_date"),
+            "trending_date": chart_date("trending_date", rules.date_formats),
             "publish_time": iso_time("publish_time", rules.time_formats),
         }
     )

@@ -12,15 +12,19 @@ def with_month(staged: DataFrame) -> DataFrame:
     return staged.withColumn("month_start", F.trunc("trending_date", "month"))
 
 
+def category_titles(categories: DataFrame) -> DataFrame:
+    """The first ``category_title`` that each country's document gives a ``category_id``."""
+    titled = categories.where("category_title IS NOT NULL").groupBy("country", "category_id")
+    return titled.agg(*named(category_title="min_by(category_title, position)"))
+
+
 def named_category_performance(staged: DataFrame, categories: DataFrame) -> DataFrame:
     """Category performance per country, with the first title that its document gives the id.
 
     Names are joined after aggregation, when both sides have one row per country and category.
     """
-    titled = categories.where("category_title IS NOT NULL").groupBy("country", "category_id")
-    titles = titled.agg(*named(category_title="min_by(category_title, position)"))
     totals = category_totals(staged, "country")
-    return totals.join(titles, ["country", "category_id"], "left").select(
+    return totals.join(category_titles(categories), ["country", "category_id"], "left").select(
         "country", "category_id", "category_title", *totals.columns[2:]
     )
 

@@ -45,3 +45,9 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return functools.reduce(
         lambda stack, table: stack.unionByName(table, allowMissingColumns=True), tables
     )
+
+
+def fingerprint(rows: DataFrame) -> str:
+    """A short text that changes with the rows, but not with their order."""
+    digest = "coalesce(sum(cast(xxhash64(*) AS decimal(28))), 0)"
+    return rows.selectExpr(f"md5(concat_ws(' ', count(*), {digest}))").first()[0]

@@ -2,12 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from trendlake.operators.cleaning import (
-    DEFAULT_RULES,
-    CleaningRules,
-    clean_records,
-    rejected_rows,
-)
+from trendlake.operators.cleaning import DEFAULT_RULES, CleaningRules, clean_records
 from trendlake.operators.relational import named
 from trendlake.scratch import materialize
 from trendlake.sources import raw_csv
@@ -27,7 +22,11 @@ def screen_files(pieces: DataFrame, reports: str) -> tuple[DataFrame, DataFrame]
 
 
 def clean_files(
-    pieces: DataFrame, staging: str, reports: str, rules: CleaningRules = DEFAULT_RULES
+    pieces: DataFrame,
+    staging: str,
+    reports: str,
+    rules: CleaningRules = DEFAULT_RULES,
+    file_format: str = "parquet",
 ) -> DataFrame:
     """Replace the staging zone by the cleaned rows of the accepted files.
 
@@ -35,13 +34,13 @@ def clean_files(
     cleaning, which are stored as ``file_row_counts`` beside the reports of :func:`screen_files`.
     """
     verdicts, accepted = screen_files(pieces, reports)
-    write_staging(clean_records(raw_csv.read_records(accepted), rules), staging)
+    write_staging(clean_records(raw_csv.read_records(accepted), rules), staging, file_format)
 
     before = verdicts.where(f"verdict = '{raw_csv.ACCEPTED}'").selectExpr(
         "file_name AS source_file", "records AS rows_in", "0 AS rows_out"
     )
-    after = read_staging(pieces.sparkSession, staging).selectExpr("source_file", "0", "1")
-    counts = before.union(after).groupBy("source_file")
+    staged = read_staging(pieces.sparkSession, staging, file_format)
+    counts = before.union(staged.selectExpr("source_file", "0", "1")).groupBy("source_file")
     counts = counts.agg(*named(rows_in="sum(rows_in)", rows_out="sum(rows_out)"))
     return save_and_load(counts, f"{reports}/file_row_counts")
 
@@ -57,8 +56,3 @@ def restage(raw: DataFrame, staging: str, rules: CleaningRules = DEFAULT_RULES)
     A source of which nothing survives ends up empty. Doing this twice changes nothing.
     """
     replace_sources(clean_records(raw, rules), staging, delivered_sources(raw))
-
-
-def quarantine(raw: DataFrame, path: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Replace the table at ``path`` by the invalid raw rows, to be repaired and sent again."""
-    return save_and_load(rejected_rows(raw, rules), path)

@@ -4,6 +4,7 @@ Tasks do the unpacking and copying. A file gets its name by a rename once it is
 task that is lost, retried or run twice leaves the same files as one that isn't.
 """
 
+import errno
 import hashlib
 import logging
 import zipfile
@@ -15,9 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlake.operators.relational import join_on, named
-from trendlake.scratch import materialize
 from trendlake.sources import storage
-from trendlake.sources.archives import SHARE_BYTES, UNPACK_ERRORS, in_shares, list_members
+from trendlake.sources.archives import SHARE_BYTES, OpenedArchives
 from trendlake.sources.files import Record, for_each_file, open_record, refuse_if_inside, task_count
 from trendlake.sources.tables import load_table, save_table
 
@@ -25,14 +25,17 @@ log = logging.getLogger(__name__)
 
 FOLDERS = {".csv": "video", ".json": "category"}
 _RECEIPT = "file_name string, folder string, size_bytes bigint, sha256 string"
+_LONGEST_NAME_BYTES = 255
+# What a store answers if no file can have a certain name. Any other error may pass.
+_NAME_ERRORS = (errno.ENAMETOOLONG, errno.EILSEQ, errno.EISDIR)
 
 
 def land_files(files: DataFrame, raw_zone: str, replace_zone: bool = False) -> DataFrame:
     """Copy a file set into the raw zone and return a manifest with one row per file.
 
     ``status`` is ``refused`` for a name with a path in it, ``ignored`` for another suffix,
-    ``failed`` if the copy couldn't be written, and otherwise ``landed``. Size and checksum
-    describe the copy as it was read back.
+    ``failed`` if no file can have that name, and otherwise ``landed``. Size and checksum
+    describe the copy as it was read back. A failing store fails the task, which Spark retries.
 
     Files of the same name are overwritten. With ``replace_zone`` the zone as a whole is.
     """
@@ -52,25 +55,32 @@ def land_archives(
 
     The statuses are those of :func:`land_files`. A damaged member or archive has ``failed``, and
     an intact member is ``replaced`` if a later one of its name lands. The latest is chosen from
-    the members' names alone, so unpacked bytes are never shuffled and each file has one writer.
+    the members' names alone, so no bytes are ever shuffled and each file has one writer.
     """
     raw_zone = _target(archives, raw_zone, replace_zone)
-    tasks = task_count(archives)
-    shares = in_shares(archives, share_bytes)
-    members = materialize(list_members(_spread(shares, tasks)), "members")
+    return land_members(OpenedArchives.of(archives, share_bytes), raw_zone, replace_zone)
 
-    latest = (
+
+def latest_members(members: DataFrame) -> DataFrame:
+    """For each name that can land: its ``folder``, its ``versions`` and its last ``member``."""
+    last = "max(struct(received_at, archive_id, position, share))"
+    return (
         members.withColumn("folder", _folder("member_name"))
         .where("intact AND folder IS NOT NULL")
         .groupBy("member_name", "folder")
-        .agg(*named(member="max(struct(received_at, archive_id, position, share))"))
+        .agg(*named(versions="count(*)", member=last))
     )
+
+
+def land_members(archives: OpenedArchives, raw_zone: str, replace_zone: bool = False) -> DataFrame:
+    """:func:`land_archives` for the listed members of archives that are already opened."""
+    shares, members, tasks = archives
     # A share is of bounded size, and so is the list of its members.
-    wanted = latest.groupBy("member.archive_id", "member.share").agg(
+    wanted = latest_members(members).groupBy("member.archive_id", "member.share").agg(
         *named(wanted="collect_list(struct(member.position, folder))")
     )
     receipts = for_each_file(
-        _spread(shares.join(wanted, ["archive_id", "share"]), tasks),
+        shares.join(wanted, ["archive_id", "share"]).repartition(tasks),
         partial(_unpack, raw_zone),
         f"archive_id {dict(members.dtypes)['archive_id']}, position int, {_RECEIPT}",
     )
@@ -198,16 +208,20 @@ def _unpack(raw_zone: str, share: Record) -> Iterator[Record]:
 
 
 def _store(raw_zone: str, folder: str, name: str, open_source: Callable[[], BinaryIO]) -> Record:
-    """Write one file and describe the copy; after a failure the receipt has only the name."""
+    """Write one file and describe the copy. An impossible name gets a receipt of just that."""
     target, drafts = f"{raw_zone}/{folder}/{name}", f"{raw_zone}/_drafts"
     storage.make_folder(f"{raw_zone}/{folder}")
     storage.make_folder(drafts)
     try:
+        if "\0" in name or len(name.encode()) > _LONGEST_NAME_BYTES:
+            raise OSError(errno.EILSEQ, "No file can have this name")
         with open_source() as source:
             storage.put_file(target, source, drafts)
-        with storage.open_file(target) as copy:
-            digest, size = hashlib.file_digest(copy, "sha256").hexdigest(), copy.tell()
-    except UNPACK_ERRORS as error:
+    except OSError as error:
+        if error.errno not in _NAME_ERRORS:
+            raise
         log.warning("Couldn't land %r: %s", name, error)
         return {"file_name": name}
+    with storage.open_file(target) as copy:
+        digest, size = hashlib.file_digest(copy, "sha256").hexdigest(), copy.tell()
     return {"file_name": name, "folder": folder, "size_bytes": size, "sha256": digest}

@@ -2,15 +2,19 @@
 
 import logging
 import threading
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from trendlake.operators.analytics import PUBLISHED_TABLES
+from trendlake.operators.analytics import PUBLISHED_INPUT, PUBLISHED_TABLES
 from trendlake.operators.relational import union_all
+from trendlake.scratch import materialize, short_lived_intermediates
 from trendlake.session import map_side_by_side
+from trendlake.sources import storage
 from trendlake.sources.database import Database
 from trendlake.sources.tables import load_table, save_table
 
@@ -38,7 +42,10 @@ class ProcessedZone:
         return f"{self.path}/{table}"
 
     def write(self, table: str, rows: DataFrame) -> None:
-        save_table(rows, self.location(table))
+        """Replace a table. Its earlier copy stays untouched until all rows are computed."""
+        location = storage.resolve(rows.sparkSession, self.location(table))
+        with short_lived_intermediates():
+            save_table(materialize(rows, table) if storage.exists(location) else rows, location)
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         return load_table(spark, self.location(table), schema=PUBLISHED_TABLES[table].schema)
@@ -67,7 +74,9 @@ class Outcome:
 
 @dataclass(frozen=True)
 class PublishReport:
-    staged_rows: int
+    """The outcomes of one publication. An update that didn't read staging has no row count."""
+
+    staged_rows: int | None
     outcomes: list[Outcome]
 
     @property
@@ -101,22 +110,37 @@ def publish(
 
     Each table is computed once: the database is fed from the Parquet copy, and is skipped if
     that copy failed. A failure stops no other table, but ends in :class:`PublishFailed`.
-    Unreadable staging fails before anything is written.
+    Every staged value that the tables need is decoded first, so that unreadable staging fails
+    before anything is written.
 
     Args:
         side_by_side: submit the tables together, so that the cluster isn't idle while one of
             them finishes its last tasks or waits for the database.
         on_table: called with the outcomes of each table as soon as it is done.
     """
-    spark = staged.sparkSession
-    staged_rows = staged.count()
+    staged_rows, _ = staged.select(F.count("*"), F.bit_xor(F.xxhash64(*PUBLISHED_INPUT))).first()
     log.info("Publishing from %d staged rows", staged_rows)
+    contents = {table: partial(PUBLISHED_TABLES[table].compute, staged) for table in tables}
+    return write_tables(
+        staged.sparkSession, contents, zone, database, side_by_side, on_table, staged_rows
+    )
+
+
+def write_tables(
+    spark: SparkSession,
+    contents: Mapping[str, Callable[[], DataFrame]],
+    zone: ProcessedZone,
+    database: Database | None = None,
+    side_by_side: bool = True,
+    on_table: Callable[[list[Outcome]], None] = lambda outcomes: None,
+    staged_rows: int | None = None,
+) -> PublishReport:
+    """Write tables to both sinks as :func:`publish` says. Merges and streams publish so, too."""
     # One table at a time bounds the connections, and keeps drops and creates from deadlocking.
     database_turn = threading.Lock()
 
     def publish_table(table: str) -> list[Outcome]:
-        compute = PUBLISHED_TABLES[table].compute
-        outcomes = [_attempt(spark, table, "parquet", zone, lambda: compute(staged))]
+        outcomes = [_attempt(spark, table, "parquet", zone, contents[table])]
         if database and outcomes[0].status == "written":
             stored = zone.read(spark, table)
             with database_turn:
@@ -127,9 +151,9 @@ def publish(
         return outcomes
 
     if side_by_side:
-        results = map_side_by_side(spark, publish_table, tables)
+        results = map_side_by_side(spark, publish_table, contents)
     else:
-        results = [publish_table(table) for table in tables]
+        results = [publish_table(table) for table in contents]
 
     report = PublishReport(staged_rows, [outcome for outcomes in results for outcome in outcomes])
     if report.failures:

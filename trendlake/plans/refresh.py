@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trendlake.operators.analytics import PUBLISHED_INPUT, PUBLISHED_TABLES
 from trendlake.operators.cleaning import DEFAULT_RULES, CleaningRules
+from trendlake.operators.relational import fingerprint
 from trendlake.plans import landing
 from trendlake.plans.cleaning import clean_files
 from trendlake.plans.publishing import Outcome, ProcessedZone, publish
@@ -42,6 +43,7 @@ class Refresh:
         database: where to publish besides the processed zone.
         side_by_side: whether the five tables are published at the same time.
         on_progress: called with the name of each stage and table once it is recorded as done.
+        staging_format: ``parquet`` or ``csv``.
     """
 
     spark: SparkSession
@@ -50,14 +52,17 @@ class Refresh:
     rules: CleaningRules = DEFAULT_RULES
     side_by_side: bool = True
     on_progress: Callable[[str], None] = lambda step: None
+    staging_format: str = "parquet"
     _lock: threading.Lock = field(default_factory=threading.Lock, init=False, repr=False)
 
     def run(self, deliveries: DataFrame, resume: bool = False) -> dict[str, Any]:
         """Run the stages in order and return :meth:`status`.
 
-        With ``resume``, stages and tables that an earlier attempt finished are left alone.
+        With ``resume``, stages and tables that an earlier attempt finished are left alone,
+        provided that it had the same deliveries. Otherwise the rebuild starts over.
         """
-        if not (resume and self.has_finished("land")):
+        landed = self.status().get("land", {}).get("deliveries")
+        if not (resume and landed and landed == fingerprint(deliveries)):
             self.land(deliveries)
         if not self.has_finished("clean"):
             self.clean(landing.landed_files(self.spark, self.zones.raw, "video"))
@@ -74,7 +79,8 @@ class Refresh:
         def work() -> dict[str, Any]:
             manifest = land(deliveries, zones.raw, replace_zone=True)
             manifest = save_and_load(manifest, f"{zones.reports}/landing_manifest")
-            return {"folders": [row.asDict() for row in landing.tally(manifest).collect()]}
+            folders = [row.asDict() for row in landing.tally(manifest).collect()]
+            return {"deliveries": fingerprint(deliveries), "folders": folders}
 
         self._run_stage("land", work)
 
@@ -88,12 +94,12 @@ class Refresh:
             files = list_files(self.spark, self.zones.raw_video)
 
         def work() -> dict[str, Any]:
-            pieces = load_pieces(files)
-            counts = clean_files(pieces, self.zones.staging, self.zones.reports, self.rules)
+            pieces, staging, reports = load_pieces(files), self.zones.staging, self.zones.reports
+            counts = clean_files(pieces, staging, reports, self.rules, self.staging_format)
             totals = [f"coalesce(sum({name}), 0) AS {name}" for name in ("rows_in", "rows_out")]
             return counts.selectExpr("count(*) AS accepted_files", *totals).first().asDict()
 
-        self._run_stage("clean", work)
+        self._run_stage("clean", work, staging_format=self.staging_format)
 
     def publish(self, resume: bool = False) -> None:
         """Replace the five tables, or with ``resume`` those that aren't published yet."""
@@ -126,7 +132,7 @@ class Refresh:
 
     def status(self) -> dict[str, Any]:
         """Per stage that has started, its ``status`` and what it has to report."""
-        return storage.read_json(self._record_uri) if storage.exists(self._record_uri) else {}
+        return storage.read_json_if_any(self._record_uri) or {}
 
     def has_finished(self, stage: str) -> bool:
         return self.status().get(stage, {}).get("status") == FINISHED
@@ -136,12 +142,12 @@ class Refresh:
         return f"{self.zones.reports}/status.json"
 
     def _staged_rows(self) -> DataFrame:
-        """Staging for five scans. If its files are tiny, it is cheaper to open them only once."""
-        staged = read_staging(self.spark, self.zones.staging).select(*PUBLISHED_INPUT)
-        cleaned = self.status().get("clean")
-        if cleaned and cleaned["rows_out"] < cleaned["accepted_files"] * _TINY_FILE_ROWS:
-            return materialize(staged, "staged-counts")
-        return staged
+        """Staging for several scans. Text and tiny files are cheaper to read only once."""
+        cleaned = self.status().get("clean", {})
+        file_format = cleaned.get("staging_format", self.staging_format)
+        staged = read_staging(self.spark, self.zones.staging, file_format).select(*PUBLISHED_INPUT)
+        is_tiny = cleaned and cleaned["rows_out"] < cleaned["accepted_files"] * _TINY_FILE_ROWS
+        return materialize(staged, "staged-counts") if is_tiny or file_format == "csv" else staged
 
     def _run_stage(self, stage: str, work: Callable[[], dict[str, Any]], **details: Any) -> None:
         self._record(stage, "started", **details)
@@ -175,6 +181,7 @@ def full_refresh(
     environment: str = "dev",
     database: Database | None = None,
     resume: bool = False,
+    staging_format: str = "parquet",
 ) -> Zones:
     """Rebuild an environment of the lake at ``base`` from archives or loose files.
 
@@ -183,5 +190,5 @@ def full_refresh(
     """
     spark = deliveries.sparkSession
     zones = Zones.of(spark, base, environment)
-    Refresh(spark, zones, database).run(deliveries, resume)
+    Refresh(spark, zones, database, staging_format=staging_format).run(deliveries, resume)
     return zones

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trendlake.operators import charts, dashboards, sketches, videos
+from trendlake.operators import charts, dashboards, sketches, statistics, videos
 from trendlake.queries.inputs import category_files, staged_rows
 from trendlake.scratch import new_folder
 from trendlake.sources.categories import read_categories
@@ -84,3 +84,13 @@ def approx_distinct_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_view_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quartiles and tail percentiles of views per category."""
     return sketches.view_quantiles(staged_rows(spark, data_dir))
+
+
+def chart_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country, the chance that a video lasts beyond each number of chart days."""
+    return statistics.chart_survival(staged_rows(spark, data_dir))
+
+
+def engagement_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category, how closely each two of a video's counts go together, by value and by rank."""
+    return statistics.count_correlations(staged_rows(spark, data_dir))

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trendlake.functions.times import ENGLISH_DAY, ISO_DAY
 from trendlake.operators import cleaning, profiling
-from trendlake.plans.cleaning import quarantine
+from trendlake.plans.quarantine import quarantine, repair
 from trendlake.queries.inputs import raw_records
 from trendlake.scratch import new_folder
 from trendlake.sources.staging import read_staging, write_staging
@@ -26,6 +27,16 @@ def quarantine_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine(raw_records(spark, data_dir), new_folder(spark, "quarantine"))
 
 
+def repair_quarantined_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the quarantined rows whose dates were only spelt differently, and return them."""
+    raw = raw_records(spark, data_dir)
+    zone, held = new_folder(spark, "staging"), new_folder(spark, "quarantine")
+    write_staging(cleaning.clean_records(raw), zone)
+    quarantine(raw, held)
+    rules = cleaning.CleaningRules(date_formats=(ISO_DAY,), time_formats=(ENGLISH_DAY,))
+    return repair(spark, held, zone, rules)
+
+
 def null_token_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each raw field spells a missing value."""
     return profiling.null_token_profile(raw_records(spark, data_dir))

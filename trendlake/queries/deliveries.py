@@ -10,7 +10,6 @@ from trendlake.queries.inputs import category_files, feed_archives, feed_files
 from trendlake.scratch import new_folder
 from trendlake.sources import categories, raw_csv
 from trendlake.sources.csv_pieces import load_pieces
-from trendlake.sources.files import list_files
 from trendlake.sources.staging import read_staging
 from trendlake.sources.tables import save_table
 
@@ -70,7 +69,8 @@ def read_category_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     zones = new_zones(spark)
     files = category_files(spark, data_dir).selectExpr("file_name", "binary(content) AS content")
     manifest = landing.land_files(files, zones.raw)
-    documents = categories.load_documents(list_files(spark, zones.raw_category)).union(
+    landed = landing.landed_files(spark, zones.raw, "category")
+    documents = categories.load_documents(landed).union(
         categories.load_documents(not_landed(files, manifest, "category"))
     )
     save_table(categories.unusable_documents(documents), f"{zones.reports}/unusable_documents")
@@ -94,5 +94,5 @@ def not_landed(files: DataFrame, manifest: DataFrame, folder: str) -> DataFrame:
 def _landed_pieces(spark: SparkSession, data_dir: str, zones: Zones) -> DataFrame:
     files = raw_csv.csv_files(feed_files(spark, data_dir))
     leftovers = not_landed(files, landing.land_files(files, zones.raw), "video")
-    pieces = load_pieces(list_files(spark, zones.raw_video))
+    pieces = load_pieces(landing.landed_files(spark, zones.raw, "video"))
     return pieces if leftovers.isEmpty() else pieces.union(load_pieces(leftovers))

@@ -7,9 +7,14 @@ from trendlake.operators.channels import statistics_diff
 from trendlake.operators.cleaning import clean_figures, valid_records
 from trendlake.operators.relational import named, union_all
 from trendlake.plans.cleaning import delivered_sources, restage
-from trendlake.plans.incremental import ChannelLedger, LatestVideos, MonthlyHistory, after_delivery
-from trendlake.queries.inputs import raw_records, staged_rows
+from trendlake.plans.incremental import LatestVideos, MonthlyHistory, after_delivery
+from trendlake.plans.ledgers import ChannelLedger
+from trendlake.plans.publishing import ProcessedZone
+from trendlake.plans.star_schema import StarSchema
+from trendlake.queries.inputs import category_files, raw_records, staged_rows
 from trendlake.scratch import new_folder
+from trendlake.sources.categories import read_categories
+from trendlake.sources.database import Database
 from trendlake.sources.staging import read_staging, write_staging
 
 
@@ -66,8 +71,8 @@ def merge_late_rows_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_channel_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the published channel table up to date without reading staging again."""
-    raw = raw_records(spark, data_dir)
-    ledger = ChannelLedger(spark, new_folder(spark, "channel-ledger"))
+    raw, zone = raw_records(spark, data_dir), ProcessedZone(new_folder(spark, "processed"))
+    ledger = ChannelLedger(spark, new_folder(spark, "ledger"), zone, Database.from_session(spark))
     ledger.start(staged_rows(spark, data_dir))
     ledger.apply(clean_figures(raw), delivered_sources(raw))
     return ledger.read()
@@ -78,3 +83,12 @@ def channel_refresh_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     staged, raw = staged_rows(spark, data_dir), raw_records(spark, data_dir)
     refreshed = after_delivery(staged, clean_figures(raw), delivered_sources(raw))
     return statistics_diff(channel_totals(staged), channel_totals(refreshed))
+
+
+def load_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load staging and then the delivery as facts and dimensions, and return them joined."""
+    star = StarSchema(spark, new_folder(spark, "star"))
+    categories = read_categories(category_files(spark, data_dir))
+    star.load(staged_rows(spark, data_dir), categories)
+    star.load(valid_records(raw_records(spark, data_dir)), categories)
+    return star.read()

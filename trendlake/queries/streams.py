@@ -2,13 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trendlake.plans.publishing import ProcessedZone
 from trendlake.queries.deliveries import new_zones, not_landed
-from trendlake.queries.inputs import feed_files, raw_records, staged_rows
+from trendlake.queries.inputs import (
+    feed_archives,
+    feed_files,
+    raw_records,
+    serving_database,
+    staged_rows,
+)
 from trendlake.scratch import new_folder
 from trendlake.sources import raw_csv
+from trendlake.sources.database import Database
 from trendlake.streaming import live_tables, records
-from trendlake.streaming.ingest import FileIngest
-from trendlake.streaming.replay import replay, replay_files
+from trendlake.streaming.ingest import FileIngest, LiveRefresh
+from trendlake.streaming.replay import replay, replay_archives, replay_files
 
 
 def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,11 +24,19 @@ def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     zones, files = new_zones(spark), raw_csv.csv_files(feed_files(spark, data_dir))
     job = FileIngest(spark, zones.raw_video, zones.staging, zones.reports)
     manifest = replay_files(files, zones.raw_video, job.writer())
-    job.ingest(job.overlooked_files())
     job.ingest(not_landed(files, manifest, "video"))
     return job.report()
 
 
+def stream_refresh_published_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the five tables current while files arrive or are sent again, and return their rows."""
+    zones = new_zones(spark)
+    job = LiveRefresh(spark, zones, serving_database(spark))
+    replay_archives(feed_archives(spark, data_dir), zones.raw, job.writer())
+    job.raise_if_unpublished()
+    return ProcessedZone(zones.processed).read_all(spark)
+
+
 def stream_clean_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean a stream of raw records into staging, removing repeats across batches."""
     job = records.LiveStaging(spark, new_folder(spark, "staging"))
@@ -37,12 +53,12 @@ def stream_weekly_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_channel_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the channel table current while staged rows stream in."""
-    return _replay_staged(spark, data_dir, live_tables.LiveChannelStatistics)
+    return _replay_staged(spark, data_dir, live_tables.LiveChannelStatistics, *_sinks(spark))
 
 
 def stream_high_engagement_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the 1,000 most engaging chart rows current while staged rows stream in."""
-    return _replay_staged(spark, data_dir, live_tables.LiveHighEngagement)
+    return _replay_staged(spark, data_dir, live_tables.LiveHighEngagement, *_sinks(spark))
 
 
 def stream_view_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +71,11 @@ def stream_channel_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replay_staged(spark, data_dir, live_tables.LiveChannelSpells)
 
 
-def _replay_staged(spark: SparkSession, data_dir: str, live_table: type) -> DataFrame:
-    table = live_table(spark, new_folder(spark, "live-table"))
+def _sinks(spark: SparkSession) -> tuple[ProcessedZone, Database | None]:
+    return ProcessedZone(new_folder(spark, "processed")), Database.from_session(spark)
+
+
+def _replay_staged(spark: SparkSession, data_dir: str, live_table: type, *sinks) -> DataFrame:
+    table = live_table(spark, new_folder(spark, "live-table"), *sinks)
     replay(staged_rows(spark, data_dir).select(*table.INPUT), table.writer)
     return table.read()

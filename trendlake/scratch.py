@@ -5,12 +5,15 @@ import contextlib
 import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from trendlake.sources import storage
 
-_intermediates: list[str] = []
+_until_exit: list[str] = []
+_intermediates: ContextVar[list[str]] = ContextVar("intermediates", default=_until_exit)
 
 
 def runs_locally(spark: SparkSession) -> bool:
@@ -32,7 +35,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
 def intermediate_folder(spark: SparkSession, label: str) -> str:
     """A :func:`new_folder` that lasts until :func:`release_intermediates` or Python's exit."""
     folder = new_folder(spark, label)
-    _intermediates.append(folder)
+    _intermediates.get().append(folder)
     return folder
 
 
@@ -51,12 +54,24 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 @atexit.register
 def release_intermediates() -> None:
     """Remove the intermediate folders that this process has made. Results that use them lapse."""
-    while _intermediates:
+    folders = _intermediates.get()
+    while folders:
         with contextlib.suppress(OSError):
-            filesystem, folder = storage.locate(_intermediates.pop())
+            filesystem, folder = storage.locate(folders.pop())
             filesystem.delete_dir(folder)
 
 
+@contextlib.contextmanager
+def short_lived_intermediates() -> Iterator[None]:
+    """Release the intermediate folders of a block at its end, as a stream's batch should."""
+    outer = _intermediates.set([])
+    try:
+        yield
+    finally:
+        release_intermediates()
+        _intermediates.reset(outer)
+
+
 @functools.cache
 def _local_root() -> str:
     return "file://" + tempfile.mkdtemp(prefix="trendlake-")

@@ -3,6 +3,7 @@
 import contextlib
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -48,5 +49,8 @@ def tuned(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[No
 def map_side_by_side(spark: SparkSession, job: Callable, items: Iterable) -> list:
     """Call ``job`` on all items at once, so that no core idles while one of them finishes."""
     with ThreadPoolExecutor() as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        started = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item)
+            for item in items
+        ]
     return [call.result() for call in started]

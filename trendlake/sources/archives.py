@@ -5,21 +5,31 @@ by ``archive_id`` and ordered by ``received_at``. A large archive is read in sev
 each holding the members that start within one stretch of its bytes.
 """
 
+import io
 import lzma
 import zipfile
 import zlib
 from collections.abc import Iterator
+from typing import BinaryIO, NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlake.sources.files import Record, for_each_file, list_files, open_record
+from trendlake.scratch import materialize
+from trendlake.sources.files import (
+    Record,
+    for_each_file,
+    list_files,
+    open_record,
+    task_count,
+    to_storage,
+)
 
 SHARE_BYTES = 128 << 20
 _CHUNK_BYTES = 1 << 20
 
 # What zipfile raises for damaged, encrypted or unsupported content.
-UNPACK_ERRORS = (
+_UNPACK_ERRORS = (
     zipfile.BadZipFile,
     zlib.error,
     lzma.LZMAError,
@@ -37,41 +47,74 @@ def list_archives(spark: SparkSession, folder: str) -> DataFrame:
     return archives.withColumnsRenamed({"file_name": "archive_id", "modified_at": "received_at"})
 
 
-def in_shares(archives: DataFrame, share_bytes: int = SHARE_BYTES) -> DataFrame:
-    """One row per share of each archive, numbered by ``share``."""
-    stored = "path" in archives.columns
-    source, size = ("path", "size_bytes") if stored else ("content", "octet_length(content)")
-    sized = archives.selectExpr(
-        "archive_id",
-        "unix_micros(received_at) AS received_at",
-        source,
-        f"{share_bytes} AS share_bytes",
-        f"{size} div {share_bytes} AS last_share",
-    )
-    return sized.withColumn("share", F.expr("explode(sequence(0, last_share))"))
-
-
-def list_members(shares: DataFrame) -> DataFrame:
-    """One row per member that is no folder, saying whether it is ``intact``.
+class OpenedArchives(NamedTuple):
+    """Archives as stored ``shares``, their ``members``, and the number of ``tasks`` to read them.
 
-    Members are unpacked to verify their checksums, but no bytes leave the task. ``position``
-    is the place in the archive's directory. An archive without a readable directory gives one
-    row with position 0 and no name.
+    There is a row for each member that is no folder, which says whether it is ``intact`` and
+    gives its ``position`` in the archive's directory. An archive without a readable directory
+    has one row with position 0 and no name.
     """
-    id_type = shares.schema["archive_id"].dataType.simpleString()
-    schema = (
-        f"archive_id {id_type}, received_at bigint, share bigint, "
-        "position int, member_name string, intact boolean"
-    )
-    return for_each_file(shares, _members_of, schema)
+
+    shares: DataFrame
+    members: DataFrame
+    tasks: int
+
+    @classmethod
+    def of(cls, archives: DataFrame, share_bytes: int = SHARE_BYTES) -> Self:
+        """Members are unpacked to verify their checksums, but no bytes leave the tasks."""
+        stored = to_storage(archives.withColumn("received_at", F.unix_micros("received_at")))
+        shares = stored.selectExpr(
+            "archive_id",
+            "received_at",
+            "path",
+            f"{share_bytes} AS share_bytes",
+            f"size_bytes div {share_bytes} AS last_share",
+        ).withColumn("share", F.expr("explode(sequence(0, last_share))"))
+        schema = (
+            f"archive_id {dict(shares.dtypes)['archive_id']}, received_at bigint, share bigint, "
+            "position int, member_name string, intact boolean"
+        )
+        tasks = task_count(stored)
+        members = for_each_file(shares.repartition(tasks), _members_of, schema)
+        return cls(shares, materialize(members, "members"), tasks)
+
+
+class StoreFailure(Exception):
+    """The store failed to give an archive's bytes. The archive may be sound, so tasks try again."""
+
+
+class _StoredArchive(io.RawIOBase):
+    """A file whose own errors get past zipfile, which takes any OSError for damaged content."""
+
+    def __init__(self, source: BinaryIO):
+        self._source, self._size, self._position = source, source.seek(0, io.SEEK_END), 0
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        position = offset + (0, self._position, self._size)[whence]
+        if not 0 <= position <= self._size:
+            raise OSError("The archive points outside of itself.")
+        self._position = position
+        return position
+
+    def read(self, size: int = -1) -> bytes:
+        try:
+            self._source.seek(self._position)
+            content = self._source.read(min(size, self._size - self._position))
+        except OSError as error:
+            raise StoreFailure(error) from error
+        self._position += len(content)
+        return content
 
 
 def _members_of(share: Record) -> Iterator[Record]:
     origin = {name: share[name] for name in ("archive_id", "received_at", "share")}
     with open_record(share) as source:
         try:
-            archive = zipfile.ZipFile(source)
-        except UNPACK_ERRORS:
+            archive = zipfile.ZipFile(_StoredArchive(source))
+        except _UNPACK_ERRORS:
             if share["share"] == 0:
                 yield {**origin, "position": 0, "intact": False}
             return
@@ -87,6 +130,6 @@ def _is_intact(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> bool:
         with archive.open(member) as content:
             while content.read(_CHUNK_BYTES):
                 pass
-    except UNPACK_ERRORS:
+    except _UNPACK_ERRORS:
         return False
     return True

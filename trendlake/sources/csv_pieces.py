@@ -8,6 +8,7 @@ Big Data Analytics" (SIGMOD 2019). No file content is shuffled.
 """
 
 import codecs
+import math
 import re
 from collections.abc import Iterator
 from typing import BinaryIO
@@ -28,7 +29,9 @@ _ENDED_RECORD = re.compile(rf"{CLOSED_RECORD}\n".encode())
 def load_pieces(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """The ``.csv`` files of a file set as rows of ``file_name`` and ``content``.
 
-    No piece is longer than ``piece_bytes`` plus a header and one record.
+    No piece is longer than ``piece_bytes`` plus a header and one record. A large file that ends
+    inside quotes can't be cut. It gives one short piece with its header and its flaws instead,
+    which earns the same verdict.
     """
     files = csv_files(files)
     if "path" in files.columns:
@@ -47,7 +50,7 @@ def _stored_pieces(files: DataFrame, piece_bytes: int) -> DataFrame:
     ).first()
     tasks = tasks_for(files.sparkSession, count, total)
     spans = files.where(f"size_bytes <= {piece_bytes}").selectExpr(
-        "file_name", "path", "0L AS start", "size_bytes AS stop"
+        "file_name", "path", "0L AS start", "size_bytes AS stop", "string(NULL) AS flaw"
     )
     if largest > piece_bytes:
         large = files.where(f"size_bytes > {piece_bytes}")
@@ -66,8 +69,8 @@ def _spans(files: DataFrame, piece_bytes: int, tasks: int) -> DataFrame:
     summaries = for_each_file(
         ranges.repartition(tasks),
         _summarise_range,
-        "file_name string, path string, size_bytes bigint, start bigint, "
-        "opens int, stays_open int, cut_if_closed bigint, cut_if_open bigint",
+        "file_name string, path string, size_bytes bigint, start bigint, stop bigint, "
+        "opens int, stays_open int, cut_if_closed bigint, cut_if_open bigint, is_utf8 boolean",
     )
 
     # A range keeps the quoting state, flips it, or sets it whatever it was. The state after a
@@ -75,14 +78,19 @@ def _spans(files: DataFrame, piece_bytes: int, tasks: int) -> DataFrame:
     in_order = Window.partitionBy("file_name").orderBy("start")
     flips = F.sum(F.expr("int(opens > stays_open)")).over(in_order)
     last_set = F.last(F.expr("if(opens = stays_open, opens + flips, NULL)"), True).over(in_order)
+    whole_file = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    flaw = F.when(F.bool_and("is_utf8").over(whole_file), "open_quote").otherwise("invalid_utf8")
     return (
         summaries.withColumn("flips", flips)
         .withColumn("ends_open", (F.coalesce(last_set, F.lit(0)) + F.col("flips")) % 2 == 1)
         .withColumn("starts_open", F.lag("ends_open", 1, False).over(in_order))
         .withColumn("cut", F.expr("if(starts_open, cut_if_open, cut_if_closed)"))
+        .withColumn("flaw", F.when(F.last("ends_open").over(whole_file), flaw))
         .where("cut IS NOT NULL")
-        .withColumn("stop", F.coalesce(F.lead("cut").over(in_order), "size_bytes"))
-        .selectExpr("file_name", "path", "cut AS start", "stop")
+        .withColumn("next_cut", F.lead("cut").over(in_order))
+        .where("flaw IS NULL OR next_cut IS NULL")
+        .withColumn("stop", F.expr("if(flaw IS NULL, coalesce(next_cut, size_bytes), stop)"))
+        .selectExpr("file_name", "path", "cut AS start", "stop", "flaw")
     )
 
 
@@ -102,6 +110,7 @@ def _summarise_range(span: Record) -> Iterator[Record]:
         "stays_open": int(not _CLOSED_TEXT.fullmatch(quoted)),
         "cut_if_closed": first if end > first else None,
         "cut_if_open": first + rest_of_record.end() - 1 if rest_of_record else None,
+        "is_utf8": lines.decode(errors="ignore").encode() == lines,
     }
 
 
@@ -116,20 +125,27 @@ def _line_start(source: BinaryIO, offset: int) -> int:
 
 def _read_span(span: Record) -> Iterator[Record]:
     with open_record(span) as source:
-        header = _read_header(source)
-        start = source.seek(max(span["start"], len(header)))
-        records = source.read(max(span["stop"] - start, 0))
-    yield {"file_name": span["file_name"], "content": header + records}
-
-
-def _read_header(source: BinaryIO) -> bytes:
-    """The bytes of a file up to the end of its first record."""
+        if span["flaw"]:
+            # After the range of the last cut no record ends, and so neither does the header.
+            header, is_closed = _read_header(source, give_up_at=span["stop"])
+            rest = b"\xff" if span["flaw"] == "invalid_utf8" else b'"' * is_closed
+        else:
+            header, _ = _read_header(source)
+            start = source.seek(max(span["start"], len(header)))
+            rest = source.read(max(span["stop"] - start, 0))
+    yield {"file_name": span["file_name"], "content": header + rest}
+
+
+def _read_header(source: BinaryIO, give_up_at: float = math.inf) -> tuple[bytes, bool]:
+    """The bytes of a file up to the end of its first record, and whether its quotes close."""
     lines = [source.readline()]
     line = lines[0].removeprefix(codecs.BOM_UTF8)
     blank = (b"\n", b"\r\n") if line.endswith(b"\r\n") else (b"\n",)
     while line in blank:
         lines.append(line := source.readline())
-    while lines[-1] and not _CLOSED_TEXT.fullmatch(line):
+    while not _CLOSED_TEXT.fullmatch(line):
+        if not lines[-1] or source.tell() >= give_up_at:
+            return b"".join(lines), False
         lines.append(source.readline())
         line = b'"' + lines[-1]
-    return b"".join(lines)
+    return b"".join(lines), True

@@ -65,10 +65,8 @@ class Database:
         if split_by:
             remainder = f'COALESCE(ABS(MOD("{split_by}", {self.connections})), 0)'
             shares = [f"{remainder} = {share}" for share in range(self.connections)]
-        options = {"fetchsize": "10000", **self.properties}
-        if self.url.startswith("jdbc:derby:"):
-            # Spark stores text in Derby as CLOB, which Derby can neither compare nor sort.
-            options.setdefault("pushDownPredicate", "false")
+        # Spark does the comparing, since a database may ignore case or padding in text.
+        options = {"fetchsize": "10000", "pushDownPredicate": "false", **self.properties}
         return spark.read.jdbc(self.url, table, predicates=shares, properties=options)
 
     def count(self, spark: SparkSession, table: str) -> int:

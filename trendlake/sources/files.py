@@ -14,7 +14,7 @@ from typing import Any, BinaryIO
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyarrow.fs import FileInfo
+from pyarrow.fs import FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -29,29 +29,36 @@ _LEAST_TASK_BYTES = 4 << 20
 _OPEN_COST_BYTES = 128 << 10
 _BATCH_BYTES = 16 << 20
 _BATCH_ROWS = 10_000
+_LISTING = "file_name string, path string, size_bytes bigint, modified_at timestamp"
 
 Record = dict[str, Any]
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The file set of one folder.
+def list_files(spark: SparkSession, folder: str, partitions: bool = False) -> DataFrame:
+    """The file set of a folder as it is now, and on request of its ``name=value`` folders too.
 
     Spark's file sources pass over empty files and names that start with ``_`` or ``.``. Every
-    delivered file has to be accounted for, so the folder is listed directly.
+    delivered file has to be accounted for, so tasks list the folder straight into a table.
     """
     folder = storage.resolve(spark, folder)
-    return file_set(spark, folder, storage.files_in(folder))
+    if not storage.exists(folder):
+        raise FileNotFoundError(f"There is no folder {folder}.")
+    folders = spark.range(1, numPartitions=1).select(F.lit(folder).alias("path"))
+    if partitions:
+        below = for_each_file(folders, _partitions_in, "path string")
+        folders = folders.union(below).repartition(spark.sparkContext.defaultParallelism)
+    return materialize(for_each_file(folders, _files_in, _LISTING), "listing")
 
 
-def file_set(spark: SparkSession, folder: str, entries: list[FileInfo]) -> DataFrame:
-    """The file set of some entries of ``folder``."""
-    listing = {
-        "file_name": pa.array([entry.base_name for entry in entries], pa.string()),
-        "path": pa.array([f"{folder}/{entry.base_name}" for entry in entries], pa.string()),
-        "size_bytes": pa.array([entry.size for entry in entries], pa.int64()),
-        "modified_at": pa.array([entry.mtime for entry in entries], pa.timestamp("us", "UTC")),
-    }
-    return spark.createDataFrame(pa.table(listing))
+def move_files(files: DataFrame, folder: str, new_folder: str) -> None:
+    """Let tasks move stored files from below ``folder`` to the same places below ``new_folder``."""
+
+    def move(file: Record) -> Iterator[Record]:
+        storage.move_file(file["path"], new_folder + file["path"].removeprefix(folder))
+        yield file
+
+    spread = files.select("path").repartition(files.sparkSession.sparkContext.defaultParallelism)
+    for_each_file(spread, move, "path string").write.save(format="noop", mode="overwrite")
 
 
 def refuse_if_inside(files: DataFrame, *folders: str) -> None:
@@ -114,14 +121,33 @@ def for_each_file(
 
 
 def to_storage(files: DataFrame) -> DataFrame:
-    """Copy a file set whose rows hold their bytes to scratch space, and return the copies."""
+    """The file set with paths. Bytes that its rows hold are copied to scratch space for that."""
+    if "path" in files.columns:
+        return files
     folder = intermediate_folder(files.sparkSession, "files")
     storage.make_folder(folder)
 
     def store(file: Record) -> Iterator[Record]:
-        path = f"{folder}/{uuid.uuid4().hex}"
-        storage.put_file(path, open_record(file), drafts=folder)
-        yield {"file_name": file["file_name"], "path": path, "size_bytes": len(file["content"])}
+        path, content = f"{folder}/{uuid.uuid4().hex}", file.pop("content")
+        storage.put_file(path, io.BytesIO(content), drafts=folder)
+        yield {**file, "path": path, "size_bytes": len(content)}
+
+    schema = f"{files.drop('content').schema.toDDL()}, path string, size_bytes bigint"
+    return materialize(for_each_file(files, store, schema), "file-copies")
+
+
+def _files_in(folder: Record) -> Iterator[Record]:
+    for entry in storage.entries_of(folder["path"]):
+        if entry.is_file:
+            yield {
+                "file_name": entry.base_name,
+                "path": f"{folder['path']}/{entry.base_name}",
+                "size_bytes": entry.size,
+                "modified_at": entry.mtime,
+            }
+
 
-    copies = for_each_file(files, store, "file_name string, path string, size_bytes bigint")
-    return materialize(copies, "file-copies")
+def _partitions_in(folder: Record) -> Iterator[Record]:
+    for entry in storage.entries_of(folder["path"]):
+        if entry.type == FileType.Directory and "=" in entry.base_name:
+            yield {"path": f"{folder['path']}/{entry.base_name}"}

@@ -1,15 +1,46 @@
-"""The staging zone: cleaned rows in one folder per source file, as Parquet or as CSV."""
+"""The staging zone: cleaned rows in one folder per source file, as Parquet or as CSV.
+
+A source's name may be too long for a folder, so the folder is named by its start and its digest,
+and the exact name is a column. Batch jobs and streams share the zone, one writing at a time.
+Entries whose names start with ``_`` are the jobs' own records, which readers pass over.
+"""
+
+import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlake.schema import EXTRA_FIELDS, EXTRA_FIELDS_TYPE, STAGED_COLUMNS, STAGED_SCHEMA
+from trendlake.operators.relational import named
+from trendlake.schema import (
+    EXTRA_FIELDS,
+    EXTRA_FIELDS_TYPE,
+    FIELDS,
+    STAGED_COLUMNS,
+    STAGED_SCHEMA,
+    STAGED_TYPES,
+)
+from trendlake.scratch import materialize, short_lived_intermediates
+from trendlake.sources import raw_csv, storage
+from trendlake.sources.csv_pieces import load_pieces
+from trendlake.sources.files import Record, for_each_file, list_files, move_files, open_record
+from trendlake.sources.journal import Journal
 from trendlake.sources.tables import load_table, save_table
 
+TARGET_FILE_BYTES = 128 << 20
+
+_SOURCE_KEY = (
+    "regexp_replace(left(source_file, 40), '[^A-Za-z0-9._-]', '_')"
+    " || '-' || left(sha2(source_file, 256), 32)"
+)
+_STORED_COLUMNS = (*STAGED_COLUMNS, EXTRA_FIELDS)
+_STORED_SCHEMA = f"{STAGED_SCHEMA}, {EXTRA_FIELDS} {EXTRA_FIELDS_TYPE}, source_key string"
+_CSV_HEADER = (",".join(f'"{name}"' for name in _STORED_COLUMNS) + "\n").encode()
+
 
 def write_staging(rows: DataFrame, zone: str, file_format: str = "parquet") -> None:
-    """Make ``rows`` the whole content of the zone."""
-    _write(rows, zone, file_format, keep_other_sources=False)
+    """Make ``rows`` the whole content of the zone, which also resets the jobs' records in it."""
+    save_table(_by_source(rows, file_format), zone, file_format, ["source_key"])
 
 
 def replace_sources(
@@ -23,7 +54,41 @@ def replace_sources(
     """
     if delivered is not None:
         rows = rows.unionByName(delivered.select("source_file"), allowMissingColumns=True)
-    _write(rows, zone, file_format, keep_other_sources=True)
+    zone, by_source = _begin_change(rows.sparkSession, zone), _by_source(rows, file_format)
+    save_table(by_source, zone, file_format, ["source_key"], keep_other_partitions=True)
+
+
+def append_staging(rows: DataFrame, zone: str, label: str) -> bool:
+    """Add ``rows`` to a Parquet zone, once for each ``label``. Says whether they were computed.
+
+    The rows are first written as a draft, whose files tasks then move into place. A repeated
+    call only moves what a stop has left in the draft.
+    """
+    spark = rows.sparkSession
+    zone = _begin_change(spark, zone)
+    draft = f"{zone}/_appends/{label}"
+    is_new = not storage.exists(f"{draft}.json")
+    if is_new:
+        write_staging(rows, draft)
+        storage.write_json(f"{draft}.json", "drafted")
+    with short_lived_intermediates():
+        move_files(_data_files(spark, draft, with_checksums=True), draft, zone)
+    return is_new
+
+
+def compact_staging(spark: SparkSession, zone: str, target_bytes: int = TARGET_FILE_BYTES) -> None:
+    """Rewrite each source of a Parquet zone that has more files than its bytes need.
+
+    No row changes, and other sources aren't touched. Merged files compress better, so this goes
+    on until no source is left that a second call would rewrite.
+    """
+    zone = storage.resolve(spark, zone)
+    journal = _compaction(spark, zone)
+    journal.finish()
+    with short_lived_intermediates():
+        while not (due := _scattered_sources(spark, zone, target_bytes)).isEmpty():
+            rows = load_table(spark, zone, schema=_STORED_SCHEMA).join(due, "source_key")
+            journal.rewrite(rows)
 
 
 def read_staging(
@@ -33,7 +98,7 @@ def read_staging(
     extra_fields: bool = False,
     infer_types: bool = False,
 ) -> DataFrame:
-    """All staged rows as one table.
+    """All staged rows as one table. Columns are matched by name in either format.
 
     Args:
         extra_fields: also return the columns that files had beyond the twelve fields.
@@ -42,23 +107,85 @@ def read_staging(
     if infer_types:
         rows = load_table(spark, zone, file_format, inferSchema="true")
     elif file_format == "csv":
-        rows = load_table(spark, zone, "csv", f"{STAGED_SCHEMA}, {EXTRA_FIELDS} string")
+        rows = _read_csv(spark, zone)
         rows = rows.withColumn(EXTRA_FIELDS, F.from_json(EXTRA_FIELDS, EXTRA_FIELDS_TYPE))
     else:
-        schema = f"{STAGED_SCHEMA}, {EXTRA_FIELDS} {EXTRA_FIELDS_TYPE}"
-        # A folder name can't tell '' from null, and a source always has a name.
-        rows = load_table(spark, zone, file_format, schema).fillna({"source_file": ""})
-    columns = (*STAGED_COLUMNS, EXTRA_FIELDS) if extra_fields else STAGED_COLUMNS
+        rows = load_table(spark, zone, file_format, _STORED_SCHEMA)
+    columns = _STORED_COLUMNS if extra_fields else STAGED_COLUMNS
     return rows.where("trending_date IS NOT NULL").selectExpr(*columns)
 
 
-def _write(rows: DataFrame, zone: str, file_format: str, keep_other_sources: bool) -> None:
-    others = [name for name in rows.columns if name not in (*STAGED_COLUMNS, EXTRA_FIELDS)]
+def files_per_source(spark: SparkSession, zone: str) -> DataFrame:
+    """The number of ``files`` that hold the rows of each ``source_file`` just now."""
+    files = named(files="count(DISTINCT _metadata.file_path)")
+    return materialize(read_staging(spark, zone).groupBy("source_file").agg(*files), "file-counts")
+
+
+def last_change(spark: SparkSession, zone: str) -> str | None:
+    """A token that is new after each change to some of the zone's rows, even a stopped one."""
+    return storage.read_json_if_any(f"{storage.resolve(spark, zone)}/_last_change")
+
+
+def _begin_change(spark: SparkSession, zone: str) -> str:
+    zone = storage.resolve(spark, zone)
+    _compaction(spark, zone).finish()
+    storage.write_json(f"{zone}/_last_change", uuid.uuid4().hex)
+    return zone
+
+
+def _by_source(rows: DataFrame, file_format: str) -> DataFrame:
+    others = [name for name in rows.columns if name not in _STORED_COLUMNS]
     pairs = [F.struct(F.lit(name), F.col(f"`{name}`").cast("string")) for name in others]
     extras = F.array(*pairs).cast(EXTRA_FIELDS_TYPE)
     if EXTRA_FIELDS in rows.columns:
         extras = F.concat(EXTRA_FIELDS, extras)
     stored = rows.withColumn(EXTRA_FIELDS, F.to_json(extras) if file_format == "csv" else extras)
+    keyed = stored.selectExpr(*_STORED_COLUMNS, f"{_SOURCE_KEY} AS source_key")
     # Rebalancing gives a small source one file, and splits a huge one over many tasks.
-    by_source = stored.selectExpr(*STAGED_COLUMNS, EXTRA_FIELDS).hint("rebalance", "source_file")
-    save_table(by_source, zone, file_format, ["source_file"], keep_other_sources)
+    return keyed.hint("rebalance", "source_key")
+
+
+def _data_files(spark: SparkSession, zone: str, with_checksums: bool = False) -> DataFrame:
+    hidden = "_" if with_checksums else "_."
+    return list_files(spark, zone, partitions=True).where(f"file_name NOT RLIKE '^[{hidden}]'")
+
+
+def _scattered_sources(spark: SparkSession, zone: str, target_bytes: int) -> DataFrame:
+    """Each ``source_key`` that has more files than the ``parts`` into which it would fit."""
+    key = "regexp_extract(path, '/source_key=([^/]+)/[^/]+$')"
+    sources = _data_files(spark, zone).groupBy(*named(source_key=key))
+    sized = sources.agg(*named(files="count(*)", parts=f"ceil(sum(size_bytes) / {target_bytes})"))
+    return materialize(sized, "source-sizes").where("files > parts AND source_key <> ''")
+
+
+def _compaction(spark: SparkSession, zone: str) -> Journal:
+    def write(rows: DataFrame) -> None:
+        dealt = rows.withColumn("part", F.pmod(F.xxhash64(*STAGED_COLUMNS), F.col("parts")))
+        merged = dealt.repartition("source_key", "part").select(*_STORED_COLUMNS, "source_key")
+        save_table(merged, zone, partition_by=["source_key"], keep_other_partitions=True)
+
+    return Journal(spark, f"{zone}/_compaction", write)
+
+
+def _read_csv(spark: SparkSession, zone: str) -> DataFrame:
+    """Spark's reader goes by position, so it serves only if all files have the usual header."""
+    files = _data_files(spark, zone)
+    if for_each_file(files, _if_header_differs, "path string").isEmpty():
+        schema = f"{STAGED_SCHEMA}, {EXTRA_FIELDS} string"
+        return load_table(spark, zone, "csv", schema, mode="FAILFAST", recursiveFileLookup="true")
+    pieces = load_pieces(files.withColumn("file_name", F.col("path")))
+    if broken := raw_csv.rejected(raw_csv.validate(pieces)).first():
+        raise ValueError(f"The staged file {broken.file_name} is unreadable: {broken.reason}.")
+    texts = {
+        name: f"get(filter({EXTRA_FIELDS}, field -> field.name = '{name}'), 0).value"
+        for name in _STORED_COLUMNS
+    }
+    texts.update(zip(FIELDS, FIELDS))
+    typed = {name: f"cast({texts[name]} AS {kind})" for name, kind in STAGED_TYPES.items()}
+    return raw_csv.read_records(pieces).select(*named(**texts | typed))
+
+
+def _if_header_differs(file: Record) -> Iterator[Record]:
+    with open_record(file) as source:
+        if source.read(len(_CSV_HEADER)) != _CSV_HEADER:
+            yield file

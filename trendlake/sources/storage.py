@@ -13,6 +13,7 @@ import posixpath
 import re
 import shutil
 import uuid
+from collections.abc import Iterator
 from typing import Any, BinaryIO
 
 from pyarrow import fs
@@ -54,10 +55,25 @@ def make_folder(uri: str) -> None:
     filesystem.create_dir(path)
 
 
-def files_in(folder: str) -> list[fs.FileInfo]:
-    """The files directly in a folder, empty and hidden ones included."""
+def entries_of(folder: str) -> Iterator[fs.FileInfo]:
+    """All that lies directly in a folder, empty and hidden files included.
+
+    A mounted folder is read entry by entry. Other stores answer with all names at once.
+    """
     filesystem, path = locate(folder)
-    return [entry for entry in filesystem.get_file_info(fs.FileSelector(path)) if entry.is_file]
+    if filesystem.type_name != "local":
+        yield from filesystem.get_file_info(fs.FileSelector(path))
+        return
+    with os.scandir(path) as entries:
+        yield from (filesystem.get_file_info(entry.path) for entry in entries)
+
+
+def move_file(uri: str, target: str) -> None:
+    """Rename a file, unless an earlier attempt has done so."""
+    if exists(uri) or not exists(target):
+        make_folder(posixpath.dirname(target))
+        filesystem, path = locate(uri)
+        filesystem.move(path, locate(target)[1])
 
 
 def open_file(uri: str) -> BinaryIO:
@@ -85,6 +101,10 @@ def read_json(uri: str) -> Any:
         return json.load(source)
 
 
+def read_json_if_any(uri: str) -> Any:
+    return read_json(uri) if exists(uri) else None
+
+
 def write_json(uri: str, value: Any) -> None:
     """Store a small record in one step."""
     folder = posixpath.dirname(uri)

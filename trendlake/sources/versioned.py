@@ -1,5 +1,6 @@
 """A Parquet table that merges and streams can change all at once or not at all."""
 
+import contextlib
 import uuid
 from collections.abc import Sequence
 
@@ -45,7 +46,7 @@ class VersionedTable:
         """The number of the newest version, or -1 if there is none."""
         if not storage.exists(f"{self.path}/versions"):
             return -1
-        records = storage.files_in(f"{self.path}/versions")
+        records = storage.entries_of(f"{self.path}/versions")
         numbers = [int(entry.base_name) for entry in records if entry.base_name.isdigit()]
         return max((number for number in numbers if before is None or number < before), default=-1)
 
@@ -120,5 +121,6 @@ class VersionedTable:
         in_use = {folder for record in kept for folder in record["full"] + record["changes"]}
         for folder in self._own_folders - in_use:
             filesystem, path = storage.locate(f"{self.path}/{folder}")
-            filesystem.delete_dir(path)
+            with contextlib.suppress(FileNotFoundError):
+                filesystem.delete_dir(path)
         self._own_folders &= in_use

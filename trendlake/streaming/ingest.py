@@ -1,4 +1,12 @@
-"""Clean and stage raw files as they appear in a folder."""
+"""Clean and stage raw files as they appear or change in a folder, and keep the tables current.
+
+Spark's file source never looks at a known path again, and passes over old, empty and hidden
+files. So here the stream only sets the pace. In each batch a task lists the folder, and a join
+with the log finds the files whose name, size or time is new.
+"""
+
+from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,23 +14,35 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from trendlake.operators.cleaning import DEFAULT_RULES, CleaningRules, clean_records
 from trendlake.operators.relational import named
+from trendlake.plans.cleaning import screen_files
+from trendlake.plans.ledgers import SUMMARIES, TOP_LISTS, SummaryLedger, TopListLedger
+from trendlake.plans.publishing import (
+    Outcome,
+    ProcessedZone,
+    PublishFailed,
+    PublishReport,
+    write_tables,
+)
+from trendlake.plans.zones import Zones
+from trendlake.scratch import materialize, short_lived_intermediates
+from trendlake.session import map_side_by_side
 from trendlake.sources import raw_csv, storage
 from trendlake.sources.csv_pieces import load_pieces
-from trendlake.sources.files import file_set
-from trendlake.sources.staging import read_staging, replace_sources
-from trendlake.sources.tables import save_and_load
+from trendlake.sources.database import Database
+from trendlake.sources.files import list_files
+from trendlake.sources.staging import last_change, read_staging, replace_sources
 from trendlake.sources.versioned import VersionedTable
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_LISTING = ("file_name", "path", "size_bytes")
+_VERSION = ["file_name", "size_bytes", "modified_at"]
+_LOG = "file_name string, size_bytes bigint, modified_at timestamp, verdict string, records bigint"
 
 
 class FileIngest:
     """Watch a raw folder, stage each accepted CSV file, and log a line for every CSV file.
 
-    The stream carries only names, and each batch reads its files as the cleaning job does.
-    Staging a file replaces its own folder and logging it replaces its own line, so a replayed
-    batch changes nothing.
+    A file replaces all earlier rows of its name, even if it is rejected, and is logged last. So
+    a replayed batch changes nothing. The log lies in the staging zone, and a refresh that
+    rebuilds the zone starts it anew.
     """
 
     def __init__(
@@ -38,43 +58,30 @@ class FileIngest:
         self._staging = storage.resolve(spark, staging)
         self._reports = reports
         self._rules = rules
-        schema = "file_name string, verdict string, records bigint"
-        self._log = VersionedTable(spark, f"{reports}/ingest_log", schema, ["file_name"])
+        self._log = VersionedTable(spark, f"{self._staging}/_ingest_log", _LOG, ["file_name"])
 
-    def writer(self, max_bytes_per_batch: int | None = None) -> DataStreamWriter:
+    def writer(self) -> DataStreamWriter:
+        """The query, which needs a checkpoint location and a trigger."""
         for folder in (self._folder, self._staging):
             storage.make_folder(folder)
-        arrivals = self._spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-        if max_bytes_per_batch:
-            arrivals = arrivals.option("maxBytesPerTrigger", max_bytes_per_batch)
-        listing = arrivals.load(self._folder).selectExpr(
-            "substring_index(path, '/', -1) AS file_name", "path", "length AS size_bytes"
-        )
-        return listing.writeStream.foreachBatch(self._ingest_batch)
-
-    def overlooked_files(self) -> DataFrame:
-        """Unlogged files that Spark's file source doesn't show: empty ones and hidden names.
-
-        Every batch takes them along. They don't start a batch themselves, so pass them to
-        :meth:`ingest` once more after the stream has stopped.
-        """
-        entries = [
-            entry
-            for entry in storage.files_in(self._folder)
-            if entry.size == 0 or entry.base_name.startswith(("_", "."))
-        ]
-        files = raw_csv.csv_files(file_set(self._spark, self._folder, entries))
-        return files.join(self._log.read(), "file_name", "left_anti").select(*_LISTING)
+        ticks = self._spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
+        return ticks.writeStream.foreachBatch(lambda tick, batch_id: self.catch_up())
+
+    def catch_up(self) -> None:
+        """Ingest the files that are new or have changed, however old their times are."""
+        with short_lived_intermediates():
+            present = raw_csv.csv_files(list_files(self._spark, self._folder))
+            self.ingest(materialize(present.join(self._log.read(), _VERSION, "anti"), "arrivals"))
 
     def ingest(self, files: DataFrame) -> None:
         """Check, stage and log the CSV files of a file set."""
         if raw_csv.csv_files(files).isEmpty():
             return
-        pieces = load_pieces(files)
-        verdicts = save_and_load(raw_csv.validate(pieces), f"{self._reports}/last_batch/verdicts")
-        accepted = pieces.join(raw_csv.rejected(verdicts), "file_name", "left_anti")
-        replace_sources(clean_records(raw_csv.read_records(accepted), self._rules), self._staging)
-        self._log.upsert(verdicts)
+        verdicts, accepted = screen_files(load_pieces(files), f"{self._reports}/last_batch")
+        cleaned = clean_records(raw_csv.read_records(accepted), self._rules)
+        self._stage(cleaned, verdicts.selectExpr("file_name AS source_file"))
+        versions = files.unionByName(self._log.read().limit(0), True).select(*_VERSION)
+        self._log.upsert(verdicts.join(versions, "file_name"))
 
     def report(self) -> DataFrame:
         """The log, with each accepted file's rows and views as staging holds them now."""
@@ -88,7 +95,81 @@ class FileIngest:
             .selectExpr("file_name", "verdict", "records AS rows_in", "rows_staged", "total_views")
         )
 
-    def _ingest_batch(self, shown: DataFrame, batch_id: int) -> None:
-        # A name with a glob character in it makes the source show its neighbours twice.
-        files = self.overlooked_files().union(shown).dropDuplicates(["file_name"])
-        self.ingest(save_and_load(files, f"{self._reports}/last_batch/files"))
+    def _stage(self, cleaned: DataFrame, delivered: DataFrame) -> None:
+        replace_sources(cleaned, self._staging, delivered)
+
+
+class LiveRefresh(FileIngest):
+    """A :class:`FileIngest` that also publishes the five tables after every batch.
+
+    The tables follow from ledgers, to which a batch applies only its own files. If staging was
+    changed by another job, or by a batch that was stopped, the ledgers start over from it.
+
+    A table that fails stops neither the others nor the stream, and the next batch tries again.
+    ``reports/last_publication.json`` has the outcomes.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        zones: Zones,
+        database: Database | None = None,
+        rules: CleaningRules = DEFAULT_RULES,
+    ):
+        super().__init__(spark, zones.raw_video, zones.staging, zones.reports, rules)
+        self._zone, self._database = ProcessedZone(zones.processed), database
+        ledgers = f"{self._staging}/_ledgers"
+        self._summaries = SummaryLedger(spark, f"{ledgers}/summaries")
+        self._lists = {name: TopListLedger(spark, f"{ledgers}/{name}", name) for name in TOP_LISTS}
+        self._progress_uri = f"{ledgers}/progress.json"
+        self._outcomes_uri = f"{zones.reports}/last_publication.json"
+
+    def catch_up(self) -> None:
+        super().catch_up()
+        if not self._progress():
+            staged = read_staging(self._spark, self._staging)
+            ledgers = [self._summaries, *self._lists.values()]
+            map_side_by_side(self._spark, lambda ledger: ledger.start(staged), ledgers)
+            self._record("in_ledgers")
+        if self._progress() != "published":
+            self._publish()
+
+    def raise_if_unpublished(self) -> None:
+        """Raise :class:`PublishFailed` if a table failed the last time that it was written."""
+        outcomes = storage.read_json_if_any(self._outcomes_uri) or []
+        report = PublishReport(None, [Outcome(**outcome) for outcome in outcomes])
+        if report.failures:
+            raise PublishFailed(report)
+
+    def _stage(self, cleaned: DataFrame, delivered: DataFrame) -> None:
+        if not self._progress():
+            super()._stage(cleaned, delivered)
+            return
+        cleaned = materialize(cleaned, "cleaned")
+        super()._stage(cleaned, delivered)
+        staged = partial(read_staging, self._spark, self._staging)
+        updates = [partial(ledger.apply, staged=staged) for ledger in self._lists.values()]
+        updates.append(self._summaries.apply)
+        map_side_by_side(self._spark, lambda update: update(cleaned, delivered), updates)
+        self._record("in_ledgers")
+
+    def _publish(self) -> None:
+        contents = {name: ledger.table for name, ledger in self._lists.items()}
+        contents |= {name: partial(self._summaries.table, name) for name in SUMMARIES}
+        try:
+            report = write_tables(self._spark, contents, self._zone, self._database)
+        except PublishFailed as failure:
+            report = failure.report
+        storage.write_json(self._outcomes_uri, [asdict(outcome) for outcome in report.outcomes])
+        if not report.failures:
+            self._record("published")
+
+    def _progress(self) -> str | None:
+        """How far staging has come as it is now: ``in_ledgers``, ``published``, or neither."""
+        record = storage.read_json_if_any(self._progress_uri)
+        is_current = record and record["staging"] == last_change(self._spark, self._staging)
+        return record["step"] if is_current else None
+
+    def _record(self, step: str) -> None:
+        record = {"staging": last_change(self._spark, self._staging), "step": step}
+        storage.write_json(self._progress_uri, record)

@@ -16,47 +16,71 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from trendlake.operators import analytics
 from trendlake.operators.relational import named
+from trendlake.plans.publishing import ProcessedZone, write_tables
+from trendlake.sources.database import Database
 from trendlake.sources.versioned import VersionedTable
 
 MILESTONES = (100_000, 1_000_000, 10_000_000, 100_000_000)
 
 
-class LiveChannelStatistics:
-    """``channel_statistics``. A batch writes only the channels that it changed."""
+class _LivePublishedTable:
+    """A published table that each batch writes anew to ``zone`` and, if given, to ``database``.
 
-    INPUT = ("channel_title", "views", "likes", "comment_count")
+    Without a ``zone``, the folder ``processed`` beside the state in ``path`` is used.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
-        schema = analytics.PUBLISHED_TABLES["channel_statistics"].schema
-        self._table = VersionedTable(spark, path, schema, ["channel_title"])
+    TABLE: str
+    KEYS: Sequence[str] = ()
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        zone: ProcessedZone | None = None,
+        database: Database | None = None,
+    ):
+        self._spark, self._database = spark, database
+        self._zone = zone or ProcessedZone(f"{path}/processed")
+        schema = analytics.PUBLISHED_TABLES[self.TABLE].schema
+        self._state = VersionedTable(spark, path, schema, self.KEYS)
+
+    def read(self) -> DataFrame:
+        return self._zone.read(self._spark, self.TABLE)
+
+    def _publish(self) -> None:
+        contents = {self.TABLE: self._state.read}
+        write_tables(self._spark, contents, self._zone, self._database, side_by_side=False)
+
+
+class LiveChannelStatistics(_LivePublishedTable):
+    """``channel_statistics``. A batch computes only the channels that it changes."""
+
+    TABLE, KEYS = "channel_statistics", ("channel_title",)
+    INPUT = ("channel_title", "views", "likes", "comment_count")
 
     def writer(self, staged: DataFrame) -> DataStreamWriter:
         changes = analytics.channel_totals(staged).writeStream.outputMode("update")
-        return changes.foreachBatch(self._table.upsert)
+        return changes.foreachBatch(self._merge)
 
-    def read(self) -> DataFrame:
-        return self._table.read()
+    def _merge(self, changed: DataFrame, batch_id: int) -> None:
+        self._state.upsert(changed, batch_id)
+        self._publish()
 
 
-class LiveHighEngagement:
+class LiveHighEngagement(_LivePublishedTable):
     """``high_engagement_videos``. The stored list is the only state: a batch competes with it."""
 
+    TABLE = "high_engagement_videos"
     INPUT = ("video_id", "title", "channel_title", "views", "likes", "dislikes", "comment_count")
 
-    def __init__(self, spark: SparkSession, path: str, k: int = analytics.TOP_ROWS):
-        schema = analytics.PUBLISHED_TABLES["high_engagement_videos"].schema
-        self._table = VersionedTable(spark, path, schema)
-        self._k = k
-
     def writer(self, staged: DataFrame) -> DataStreamWriter:
         return analytics.rated_rows(staged).writeStream.foreachBatch(self._merge)
 
-    def read(self) -> DataFrame:
-        return analytics.top_rows(self._table.read(), "engagement_rate", self._k)
-
     def _merge(self, rated: DataFrame, batch_id: int) -> None:
-        contenders = self._table.read(before=batch_id).unionByName(rated)
-        self._table.replace(analytics.top_rows(contenders, "engagement_rate", self._k), batch_id)
+        contenders = self._state.read(before=batch_id).unionByName(rated)
+        listed = analytics.top_rows(contenders, "engagement_rate", analytics.TOP_ROWS)
+        self._state.replace(listed, batch_id)
+        self._publish()
 
 
 class LiveViewMilestones:

@@ -15,7 +15,7 @@ from trendlake.operators.relational import keep_rows, named
 from trendlake.schema import RAW_SCHEMA
 from trendlake.shipping import ship_package
 from trendlake.sources import storage
-from trendlake.sources.staging import read_staging
+from trendlake.sources.staging import append_staging, read_staging
 from trendlake.sources.tables import load_table, save_table
 from trendlake.sources.versioned import VersionedTable
 
@@ -24,8 +24,8 @@ class LiveStaging:
     """Clean raw records as they come and append them to staging, each exactly once.
 
     A repeat may come in any later batch, so the state holds a 32-byte fingerprint of every
-    staged row; see ``trendlake.session.STATE_ON_DISK``. ``source_file`` is a column here and no
-    folder, since a folder per source would gain a tiny file with every batch.
+    staged row; see ``trendlake.session.STATE_ON_DISK``. The zone is the one that batch jobs use,
+    and may hold rows already. Every batch adds files, which ``compact_staging`` merges.
     """
 
     def __init__(self, spark: SparkSession, zone: str, rules: CleaningRules = DEFAULT_RULES):
@@ -40,11 +40,17 @@ class LiveStaging:
         )
         valid = to_staged(marked, self._rules)
         fresh = valid.mapInArrow(_drop_nearby_copies, valid.schema).dropDuplicates(["fingerprint"])
-        return fresh.drop("fingerprint").writeStream.format("parquet").option("path", self._zone)
+        return fresh.drop("fingerprint").writeStream.foreachBatch(self._append)
 
     def read(self) -> DataFrame:
         return read_staging(self._spark, self._zone)
 
+    def _append(self, rows: DataFrame, batch_id: int) -> None:
+        query_id = self._spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if not append_staging(rows, self._zone, f"{query_id}-{batch_id}"):
+            # The state learns of a batch only as its rows are computed, even in a replay.
+            rows.write.save(format="noop", mode="overwrite")
+
 
 def _drop_nearby_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Streaming deduplication has no map-side step; without this, all copies go to one task."""

@@ -3,15 +3,17 @@
 from collections.abc import Callable
 from functools import partial
 
-from pyarrow.fs import FileInfo
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from trendlake.plans.landing import land_files
-from trendlake.scratch import intermediate_folder
+from trendlake.operators.relational import join_on
+from trendlake.plans import landing
+from trendlake.scratch import intermediate_folder, materialize
 from trendlake.session import LISTING_TASKS, STATE_ON_DISK, tuned
 from trendlake.sources import storage
+from trendlake.sources.archives import OpenedArchives
+from trendlake.sources.files import list_files, move_files
 
 BATCHES = 3
 
@@ -42,7 +44,7 @@ def replay(
             filesystem.move(path, storage.locate(target)[1])
         else:
             # Object stores can't rename a folder.
-            _hand_over(storage.files_in(ready), target)
+            move_files(list_files(spark, ready), ready, target)
 
     stream = spark.readStream.schema(rows.schema).parquet(inbox, recursiveFileLookup=True)
     writer = job(stream).option("checkpointLocation", f"{folder}/progress")
@@ -58,16 +60,42 @@ def replay_files(
     Returns the manifest of the copies.
     """
     spark = files.sparkSession
-    folder = intermediate_folder(spark, "replay")
-    manifest = land_files(files, f"{folder}/waiting")
-    copies = storage.files_in(f"{folder}/waiting/video")
-    writer = writer.option("checkpointLocation", f"{folder}/progress").trigger(availableNow=True)
-    for batch in range(batches):
-        _hand_over(copies[batch::batches], inbox)
-        _start(spark, writer).awaitTermination()
+    waiting = intermediate_folder(spark, "waiting")
+    manifest = landing.land_files(files, waiting)
+    copies = landing.landed_files(spark, waiting, "video")
+
+    def deliver(batch: int) -> None:
+        due = copies.where(f"pmod(xxhash64(file_name), {batches}) = {batch}")
+        move_files(due, f"{waiting}/video", inbox)
+
+    _run_after_each(spark, writer, deliver, batches)
     return manifest
 
 
+def replay_archives(
+    archives: DataFrame, raw_zone: str, writer: DataStreamWriter, batches: int = BATCHES
+) -> None:
+    """:func:`replay_files` for the members of archives, which land in ``raw_zone``.
+
+    A name with several versions arrives in the first batch, and is overwritten in a later one.
+    """
+    opened = OpenedArchives.of(archives)
+    members = opened.members.where("intact")
+    planned = join_on(members, landing.latest_members(members), ["member_name"]).selectExpr(
+        *members.columns,
+        f"""CASE WHEN versions = 1 THEN pmod(xxhash64(member_name), {batches})
+                 WHEN member.archive_id = archive_id AND member.position = position
+                 THEN 1 + pmod(xxhash64(member_name), {batches - 1})
+                 ELSE 0 END AS batch""",
+    )
+    planned = materialize(planned, "arrivals")
+
+    def deliver(batch: int) -> None:
+        landing.land_members(opened._replace(members=planned.where(f"batch = {batch}")), raw_zone)
+
+    _run_after_each(archives.sparkSession, writer, deliver, batches)
+
+
 def with_batch_number(rows: DataFrame, batches: int, order_by: str | None = None) -> DataFrame:
     """Add ``batch``, from 0, without a shuffle."""
     if order_by is None:
@@ -94,10 +122,13 @@ def _run_with_restart(
             query.stop()
 
 
-def _hand_over(copies: list[FileInfo], inbox: str) -> None:
-    filesystem, target = storage.locate(inbox)
-    for copy in copies:
-        filesystem.move(copy.path, f"{target}/{copy.base_name}")
+def _run_after_each(
+    spark: SparkSession, writer: DataStreamWriter, deliver: Callable[[int], None], batches: int
+) -> None:
+    writer = writer.option("checkpointLocation", intermediate_folder(spark, "progress"))
+    for batch in range(batches):
+        deliver(batch)
+        _start(spark, writer.trigger(availableNow=True)).awaitTermination()
 
 
 def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
