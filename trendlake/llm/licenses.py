@@ -16,7 +16,7 @@ from trendlake.llm.license_rules import CUES, RULES, SENTENCES, SPELLINGS, TERMS
 from trendlake.llm.texts import identified
 
 # A single line break ends no sentence, because license texts are usually wrapped. Nor does "v.".
-_SENTENCE_END = r"[.!?](?<!\bv\.)\s|\n[^\p{L}\p{N}\n]*+\n"
+_SENTENCE_END = r"\.(?<!\bv\.)\s|\n[^\p{L}\p{N}\n]*+\n"
 _SPDX_TAG = r"SPDX-License-Identifier:[ \t(]*([\w.+-]+(?:[ )]+(?:OR|AND|WITH)[ (]+[\w.+-]+)*+)"
 _SPDX_NAME = r"(?<![\w.+-]|WITH )(?!(?:OR|AND|WITH)\b)[\w.+-]*[\w+]"
 

@@ -44,6 +44,8 @@ def mixing_plan(
     The mix is to hold ``share`` times the corpus's words, divided as :func:`source_targets`
     says. The result has ``doc_id``, ``source``, ``size`` in words, ``source_size``, the source's
     ``target``, ``copies`` and the words ``taken``. It depends on the rows and the ``seed`` alone.
+    Documents are taken whole, so a source may miss its target by half its longest one. It comes
+    far nearer if a chunk of ``chunk_docs`` holds enough short documents to make up for that one.
 
     The null source is a source like any other. A null text has size 0, and a source without
     words gives nothing. Rows that repeat an id within a source are one unit with their sizes

@@ -21,6 +21,25 @@ from trendlake.llm.texts import in_fold
 TOXICITY_TEST_FOLD = 0
 LANGUAGE_MODEL_TEST_FOLD = 1
 
+# What nearest_neighbours gives at full recall, in DuckDB SQL.
+EXACT_NEIGHBOURS_SQL = """
+    WITH usable AS (
+        SELECT vec_id, embedding::DOUBLE[] AS vector
+        FROM embeddings
+        WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+          AND len(list_filter(embedding, lambda x: x <> 0)) > 0
+    ), pairs AS (
+        SELECT q.vec_id AS query_id, c.vec_id, list_distance(q.vector, c.vector) AS score
+        FROM usable q JOIN usable c ON len(q.vector) = len(c.vector) AND q.vec_id <> c.vec_id
+        WHERE q.vec_id % 100 = 0
+    )
+    SELECT query_id,
+           (row_number() OVER (PARTITION BY query_id ORDER BY score, vec_id))::INT AS rank,
+           vec_id, score
+    FROM pairs
+    QUALIFY rank <= 10
+"""
+
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each text loses if strings of 50 bytes that an earlier one holds are cut out."""
