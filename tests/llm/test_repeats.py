@@ -78,4 +78,4 @@ def test_the_query_on_the_sample_shuffles_the_texts_once(spark, sample_dir):
     result = queries.repeated_passages(spark, sample_dir)
     assert_same_rows(map(tuple, result.collect()), expected)
     final_plan = result._jdf.queryExecution().executedPlan().finalPhysicalPlan().toString()
-    assert final_plan.count("FileScan") == 1
+    assert final_plan.count("FileScan") == 1 and "hashpartitioning" not in final_plan

@@ -8,15 +8,17 @@ grow in number with the corpus, so that their size doesn't.
 import math
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from itertools import pairwise
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from numpy.typing import DTypeLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendlake.llm.kernels.arrays import offsets_of, runs
+from trendlake.llm.kernels.arrays import binary_array, binary_parts, offsets_of, runs
 from trendlake.llm.texts import BATCH_BYTES, Texts, text_bytes
 from trendlake.operators.relational import union_all
 from trendlake.shipping import ship_package
@@ -38,18 +40,23 @@ def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
 
 
 def parcel_schema(columns: dict[str, str]) -> str:
-    return ", ".join(["shard int", *(f"{name} array<{kind}>" for name, kind in columns.items())])
+    kinds = {name: kind if kind == "binary" else f"array<{kind}>" for name, kind in columns.items()}
+    return ", ".join(map(" ".join, {"shard": "int", **kinds}.items()))
 
 
-def pack(shards: np.ndarray, columns: dict) -> dict:
-    """One row of arrays for each run of ``shards``."""
+def pack(shards: np.ndarray, columns: dict[str, np.ndarray | pa.BinaryArray]) -> dict:
+    """One row for each run of ``shards``. Numbers become an array, and bytes one packed value."""
     starts, lengths = runs(shards)
-    offsets = pa.array(offsets_of(lengths), pa.int32())
-    arrays = {name: pa.ListArray.from_arrays(offsets, values) for name, values in columns.items()}
-    return {"shard": shards[starts], **arrays}
+    offsets, parcels = offsets_of(lengths), {"shard": shards[starts]}
+    for name, values in columns.items():
+        cut = _compressed if isinstance(values, pa.BinaryArray) else pa.ListArray.from_arrays
+        parcels[name] = cut(offsets, values)
+    return parcels
 
 
 def unpack(parcels: pa.Table, column: str) -> pa.Array:
+    if parcels[column].type == pa.binary():
+        return pa.concat_arrays([_expanded(value) for value in parcels[column].to_pylist()])
     return parcels[column].combine_chunks().flatten()
 
 
@@ -91,10 +98,9 @@ class Blocks:
 
         def reply(parcels: pa.Table) -> pa.Table:
             values = answer(**{name: unpack(parcels, name) for name in columns}).astype(answer_type)
-            sizes = parcels[next(iter(columns))].combine_chunks().value_lengths().to_numpy()
-            offsets = (offsets_of(sizes) * values.itemsize).astype(np.int32)
-            buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values.tobytes())]
-            replies = pa.Array.from_buffers(pa.binary(), len(sizes), buffers)
+            numbers = next(name for name, kind in columns.items() if kind != "binary")
+            sizes = parcels[numbers].combine_chunks().value_lengths().to_numpy()
+            replies = binary_array(values.tobytes(), sizes * values.itemsize)
             return parcels.select(["block", "shard"]).append_column("reply", replies)
 
         parcels = self._visit(send, parcel_schema(columns) + ", block int")
@@ -123,10 +129,32 @@ class Blocks:
         blocks = self.docs.groupBy("block")
         if not self.answers:
             return blocks.applyInArrow(first_visit, schema)
-        return blocks.cogroup(union_all(self.answers).groupBy("block")).applyInArrow(visit, schema)
+        replies = union_all(self.answers)
+        if len(self.answers) > 1:
+            # A union forgets its partitioning, and Spark would shuffle the texts to match it.
+            replies = replies.repartitionById(self.count, "block")
+        return blocks.cogroup(replies.groupBy("block")).applyInArrow(visit, schema)
 
 
 def _joined(replies: pa.Table, turn: int, kind: np.dtype) -> np.ndarray:
     """A block's answers of one round, in the order of its questions."""
     replies = replies.filter(replies["turn"].to_numpy() == turn).sort_by("shard")
     return np.frombuffer(b"".join(replies["reply"].to_pylist()), kind)
+
+
+def _compressed(bounds: np.ndarray, values: pa.BinaryArray) -> pa.Array:
+    """Short texts hardly shrink under the shuffle's own codec, which has no entropy coder."""
+    data, offsets = binary_parts(values)
+    compress = zstandard.ZstdCompressor(level=1).compress
+
+    def packed(start: int, stop: int) -> bytes:
+        head = np.append(stop - start, np.diff(offsets[start : stop + 1])).astype(np.int32)
+        return compress(head.tobytes() + data[offsets[start] : offsets[stop]].tobytes())
+
+    return pa.array([packed(*part) for part in pairwise(bounds.tolist())], pa.binary())
+
+
+def _expanded(packed: bytes) -> pa.BinaryArray:
+    content = zstandard.decompress(packed)
+    (count,) = np.frombuffer(content, np.int32, 1)
+    return binary_array(content[4 + 4 * count :], np.frombuffer(content, np.int32, count, 4))

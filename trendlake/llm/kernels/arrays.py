@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 
 # Work on so many elements at a time stays in the processor's cache.
 CACHED_ELEMENTS = 1 << 14
@@ -54,6 +55,20 @@ def portions(weights: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
+def binary_array(data: np.ndarray | bytes, lengths: np.ndarray) -> pa.BinaryArray:
+    """Bytes cut into values of these lengths, without a copy."""
+    offsets = pa.array(offsets_of(lengths), pa.int32()).buffers()[1]
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, offsets, pa.py_buffer(data)])
+
+
+def binary_parts(values: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all values, none of which is null, and their offsets in them."""
+    values = pa.chunked_array(values.cast(pa.large_binary())).combine_chunks()
+    _, offsets, data = values.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(values) + 1, 8 * values.offset)
+    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers, one to one."""
     values = values ^ (values >> 30)

@@ -56,16 +56,16 @@ class Pieces(NamedTuple):
 
     def distinct(self, data: np.ndarray, width: int) -> tuple[pa.Array, np.ndarray]:
         """The different contents of the pieces, and which of them each piece has."""
-        lengths, chunks = self.windows + width - 1, []
-        for part in portions(lengths, arrays.CACHED_ELEMENTS * 4):
-            content = data[ranges(self.starts[part], lengths[part])]
-            buffers = [None, pa.py_buffer(offsets_of(lengths[part])), pa.py_buffer(content)]
-            chunks.append(pa.Array.from_buffers(pa.large_binary(), len(lengths[part]), buffers))
-        encoded = pa.chunked_array(chunks, pa.large_binary()).dictionary_encode()
+        lengths = self.windows + width - 1
+        chunks = [
+            arrays.binary_array(data[ranges(self.starts[part], lengths[part])], lengths[part])
+            for part in portions(lengths, arrays.CACHED_ELEMENTS * 4)
+        ]
         if not chunks:
             return pa.array([], pa.binary()), np.empty(0, np.int32)
+        encoded = pa.chunked_array(chunks).dictionary_encode()
         which = np.concatenate([chunk.indices.to_numpy() for chunk in encoded.chunks])
-        return encoded.chunks[-1].dictionary.cast(pa.binary()), which
+        return encoded.chunks[-1].dictionary, which
 
 
 def earlier_windows(
@@ -76,7 +76,7 @@ def earlier_windows(
     Equal windows must share their key. The pieces of a key are suffix-sorted together in one
     lane, and lanes of like length are sorted side by side.
     """
-    lengths = np.diff(_offsets(pieces))
+    lengths = np.diff(arrays.binary_parts(pieces)[1])
     buckets = arrays.numbered(keys)
     order = np.lexsort((buckets, np.bincount(buckets, lengths)[buckets]))
     firsts, _ = arrays.runs(buckets[order])
@@ -91,8 +91,7 @@ def earlier_windows(
 
 def _scan_lanes(pieces: pa.Array, lanes: np.ndarray, owners: np.ndarray, width: int) -> np.ndarray:
     """In suffix order equal windows are neighbours, so each run of them shows its first owner."""
-    offsets = _offsets(pieces)
-    data = np.frombuffer(pieces.buffers()[2], np.uint8, offsets[-1])
+    data, offsets = arrays.binary_parts(pieces)
     windows = np.diff(offsets) - width + 1
     piece_at = np.full(len(data), -1, np.int32)
     piece_at[ranges(offsets[:-1], windows)] = owners_of(windows)
@@ -107,10 +106,6 @@ def _scan_lanes(pieces: pa.Array, lanes: np.ndarray, owners: np.ndarray, width:
     return np.bincount(piece[is_later], bits, len(pieces))
 
 
-def _offsets(pieces: pa.Array) -> np.ndarray:
-    return np.frombuffer(pieces.buffers()[1], np.int32, len(pieces) + 1).astype(np.int64)
-
-
 def _window_anchors(data: np.ndarray, width: int) -> np.ndarray:
     """The anchor of the window at each position. Those that pass the end mean nothing."""
     gram = max(width // 2 // 8 * 8, min(width, 8))

@@ -22,15 +22,22 @@ from pyspark.sql import DataFrame
 
 from trendlake.llm.copies import consult_copies, copy_groups
 from trendlake.llm.exchange import Blocks
-from trendlake.llm.kernels.arrays import least_by, low_half, numbered, offsets_of, span_hashes
+from trendlake.llm.kernels.arrays import (
+    binary_array,
+    least_by,
+    low_half,
+    numbered,
+    offsets_of,
+    span_hashes,
+)
 from trendlake.llm.kernels.pieces import MOST_WINDOWS, Pieces, earlier_windows
 from trendlake.llm.texts import BATCH_BYTES, Texts
 
 _RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, stop: long>>, kept binary"
 
 _ALONE, _SHARED, _CROWDED = range(3)
-# Each piece sets one of 32 bits of its anchor. So many set bits mean about 18 different pieces.
-_CROWDED_MARKS = 14
+# Each piece sets one of 32 bits of its anchor. So many set bits mean about 50 different pieces.
+_CROWDED_MARKS = 26
 
 
 def remove_repeats(docs: DataFrame, width: int = 50, block_bytes: int = BATCH_BYTES) -> DataFrame:
@@ -142,12 +149,11 @@ def _cut_out(
     starts, lengths, counts = texts.spans_of(removed)
     span_offsets = offsets_of(counts)
     kept_offsets = texts.offsets - offsets_of(lengths)[span_offsets]
-    kept = [None, pa.py_buffer(kept_offsets), pa.py_buffer(texts.data[~removed])]
     starts -= texts.offsets[:-1].repeat(counts)
     spans = pa.StructArray.from_arrays([starts, starts + lengths], ["start", "stop"])
     return {
         "doc_id": texts.ids,
         "n_bytes": texts.lengths,
         "spans": pa.ListArray.from_arrays(span_offsets, spans),
-        "kept": pa.Array.from_buffers(pa.large_binary(), len(texts), kept).cast(pa.binary()),
+        "kept": binary_array(texts.data[~removed], np.diff(kept_offsets)),
     }

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendlake.llm.kernels.arrays import offsets_of, portions, span_hashes
+from trendlake.llm.kernels.arrays import binary_parts, offsets_of, portions, span_hashes
 from trendlake.operators.relational import named
 from trendlake.shipping import ship_package
 
@@ -35,11 +35,7 @@ class Texts:
     @classmethod
     def of(cls, rows: pa.Table) -> Self:
         """From rows of :func:`text_bytes`."""
-        texts = rows["text"].cast(pa.large_binary()).combine_chunks()
-        _, offsets, data = texts.buffers()
-        offsets = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
-        data = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]]
-        return cls(rows["doc_id"].to_numpy(), data, offsets - offsets[0])
+        return cls(rows["doc_id"].to_numpy(), *binary_parts(rows["text"]))
 
     def __len__(self) -> int:
         return len(self.ids)
