@@ -51,14 +51,14 @@ def test_classes_and_link_counts_equal_brute_force(spark, join):
     assert_same_rows(rows_of(result), classes_by_hand(ids, texts, join.words, join.percent))
 
 
-def test_the_least_id_of_each_class_stays_with_its_repeated_rows(spark):
+def test_the_least_id_of_each_class_stays_once(spark):
     rng = random.Random(4)
     base = prose(rng, 200)
     texts = [edited(rng, base, 1), base, base, base, None, "", prose(rng, 50)]
     docs = documents(spark, texts, ids=[9, 4, 4, 7, 1, 2, 3])
     kept = JaccardJoin().drop_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted(row[0] for row in rows_of(kept)) == [1, 2, 3, 4, 4]
+    assert sorted(row[0] for row in rows_of(kept)) == [1, 2, 3, 4]
 
 
 def test_the_query_on_the_sample(spark, sample_dir):

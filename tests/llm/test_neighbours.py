@@ -60,6 +60,5 @@ def test_an_empty_table_has_no_neighbours(spark):
 
 def test_the_query_on_the_sample(spark, sample_dir):
     found = queries.nearest_neighbours(spark, sample_dir)
-    view = f"WITH embeddings AS (FROM '{sample_dir}/embeddings.parquet')"
-    assert_matches_sql(found, f"{view} FROM ({queries.EXACT_NEIGHBOURS_SQL})")
+    assert_matches_sql(found, queries.EXACT_NEIGHBOURS_SQL, sample_dir)
     assert recall(found.where("rank > 1"), found) == pytest.approx(0.9)

@@ -2,7 +2,8 @@
 
 A task first reduces its keys to distinct ones, so that a hot key costs one entry per task. It
 then sends each *shard* of the key range a single row of arrays, a *parcel*. Shards and blocks
-grow in number with the corpus, so that their size doesn't.
+grow in number with the corpus, so that their size doesn't. Parcels then get shorter, down to the
+one key per row of an ordinary shuffle.
 """
 
 import math
@@ -26,6 +27,8 @@ from trendlake.shipping import ship_package
 # For steps whose result is stored: their shuffle files are of no use afterwards.
 FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+_MOST_PARTS_PER_TASK = 128
+
 
 def part_count(docs: DataFrame, part_bytes: int) -> int:
     """Enough parts for about ``part_bytes`` of text each, and the shuffle partitions at least."""
@@ -34,6 +37,13 @@ def part_count(docs: DataFrame, part_bytes: int) -> int:
     return max(math.ceil(total / part_bytes), partitions)
 
 
+def dealt(rows: DataFrame, part: str, count: int) -> DataFrame:
+    """Shuffle ``count`` numbered parts evenly. Of a very large corpus, a task takes several."""
+    few_waves = 8 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(min(count, few_waves), math.ceil(count / _MOST_PARTS_PER_TASK))
+    return rows.repartitionById(tasks, part)
+
+
 def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     """The shard of each 64-bit hash. It rises with the hash, and depends on its high half only."""
     return ((keys >> 32) * np.uint64(shards) >> 32).astype(np.int32)
@@ -77,8 +87,8 @@ class Blocks:
     def of(cls, docs: DataFrame, block_bytes: int = BATCH_BYTES) -> Self:
         ship_package(docs.sparkSession)
         count = part_count(docs, block_bytes)
-        dealt = text_bytes(docs).selectExpr("*", f"int(pmod(xxhash64(doc_id), {count})) AS block")
-        return cls(dealt.repartitionById(count, "block"), count)
+        rows = text_bytes(docs).selectExpr("*", f"int(pmod(xxhash64(doc_id), {count})) AS block")
+        return cls(dealt(rows, "block", count), count)
 
     def consult(
         self, ask: Callable, columns: dict[str, str], answer: Callable, answer_type: DTypeLike
@@ -104,9 +114,9 @@ class Blocks:
             return parcels.select(["block", "shard"]).append_column("reply", replies)
 
         parcels = self._visit(send, parcel_schema(columns) + ", block int")
-        by_shard = parcels.repartitionById(count, "shard").groupBy("shard")
+        by_shard = dealt(parcels, "shard", count).groupBy("shard")
         replies = by_shard.applyInArrow(reply, "block int, shard int, reply binary")
-        returned = replies.repartitionById(count, "block").withColumn("turn", F.lit(number))
+        returned = dealt(replies, "block", count).withColumn("turn", F.lit(number))
         return replace(
             self, answers=(*self.answers, returned), answer_types=(*self.answer_types, answer_type)
         )
@@ -132,7 +142,7 @@ class Blocks:
         replies = union_all(self.answers)
         if len(self.answers) > 1:
             # A union forgets its partitioning, and Spark would shuffle the texts to match it.
-            replies = replies.repartitionById(self.count, "block")
+            replies = dealt(replies, "block", self.count)
         return blocks.cogroup(replies.groupBy("block")).applyInArrow(visit, schema)
 
 

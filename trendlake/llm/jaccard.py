@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlake.llm.kernels.incidence import Incidence, least_linked, overlaps
@@ -69,9 +69,15 @@ class JaccardJoin:
         return counted.selectExpr("doc_id", "n_shingles", "component_id", n_links)
 
     def drop_duplicates(self, docs: DataFrame) -> DataFrame:
-        """The document with the least id of each class, with all its columns."""
+        """One row for the least id of each class, with all its columns.
+
+        Of rows that share that id, the one with the least text stays.
+        """
         surplus = self.classes(docs).where("component_id <> doc_id")
-        return identified(docs).join(surplus, docs["doc_id"] == surplus["doc_id"], "left_anti")
+        rows = identified(docs).selectExpr("doc_id", "struct(*) AS doc")
+        same_id = Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("doc.text"))
+        kept = rows.join(surplus, "doc_id", "left_anti")
+        return kept.withColumn("nth", F.row_number().over(same_id)).where("nth = 1").select("doc.*")
 
     def _panels(self, matrix: DataFrame) -> DataFrame:
         """Each ``panel`` and ``doc_id`` in it, with the document's number of ``cells``.

@@ -10,6 +10,7 @@ by then, each occurrence of a longer n-gram can add one over its count. So all f
 sums by the n-gram's own hash, and no frequent word or context gathers in one task.
 """
 
+import uuid
 from dataclasses import asdict, dataclass
 from typing import NamedTuple, Self
 
@@ -57,9 +58,13 @@ class _Counts(NamedTuple):
 
 @dataclass(frozen=True)
 class KneserNey:
-    """A stored model. ``totals`` has the sums named in ``_TOTALS`` for each order, from 1."""
+    """A stored model. ``totals`` has the sums named in ``_TOTALS`` for each order, from 1.
+
+    Workers keep mapped files by their paths, so each training has its own ``edition`` in these.
+    """
 
     folder: str
+    edition: str
     shards: int
     totals: list[dict[str, int]]
 
@@ -76,12 +81,13 @@ class KneserNey:
         folder = storage.resolve(spark, folder) if folder else intermediate_folder(spark, "n-grams")
         if order < 1 or storage.exists(folder):
             raise ValueError("Expected an order of at least 1, and a folder that is new.")
-        shards, totals, longer = exchange.part_count(docs, shard_bytes), [], None
+        edition, shards = uuid.uuid4().hex, exchange.part_count(docs, shard_bytes)
+        totals, longer = [], None
         for n in range(order, 0, -1):
-            table = _table(folder, shards, n, order)
+            table = _table(f"{folder}/{edition}", shards, n, order)
             totals.insert(0, _count_order(docs, n, table, longer).asDict())
             longer = table
-        model = cls(folder, shards, totals)
+        model = cls(folder, edition, shards, totals)
         storage.write_json(f"{folder}/model.json", asdict(model))
         return model
 
@@ -122,7 +128,8 @@ class KneserNey:
         context = _Counts(0, 0, words["mass"], words["n1"], words["n2"], more)
         chances = np.full(len(depths), 1 / (words["types"] + 1))
         for n in range(1, order + 1):
-            counts = _Counts.look_up(_table(self.folder, self.shards, n, order), grams[n - 1])
+            table = _table(f"{self.folder}/{self.edition}", self.shards, n, order)
+            counts = _Counts.look_up(table, grams[n - 1])
             if n == 1:
                 occurrences = counts.raw
             cuts = self.discounts(n)
@@ -220,7 +227,7 @@ def _count_order(docs: DataFrame, n: int, table: HashArrays, longer: HashArrays
     schema = exchange.parcel_schema({"key": "long", **dict.fromkeys(fields, "double")})
     every_shard = spark.range(table.shards).selectExpr("int(id) AS shard")
     parcels = union_all([map_texts(docs, send, schema), every_shard])
-    by_shard = parcels.repartitionById(table.shards, "shard").groupBy("shard")
+    by_shard = exchange.dealt(parcels, "shard", table.shards).groupBy("shard")
     stored = by_shard.applyInArrow(store, ", ".join(f"{name} long" for name in _TOTALS))
     storage.make_folder(table.folder)
     with tuned(spark, exchange.FREE_SHUFFLE_FILES):

@@ -5,6 +5,7 @@ weights then go to the tasks, which score every window of every document without
 """
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,12 +42,10 @@ def train_toxicity(
         for label, share in shares.items()
     )
     sample = materialize(text_bytes(docs).join(F.broadcast(drawn), "doc_id"), "labelled")
-    sample = sample.withColumn("size", F.length("text"))
-    fits = F.lit(False)
-    for label, share in shares.items():
-        longest = _longest_that_fits(sample.where(f"label = {label}"), share * sample_bytes)
-        fits |= F.expr(f"label = {label} AND size BETWEEN 1 AND {longest}")
-    rows = sample.where(fits).toArrow().sort_by([("doc_id", "ascending"), ("text", "ascending")])
+    rows = pa.concat_tables(
+        _shortest(sample.where(f"label = {label} AND length(text) > 0"), share * sample_bytes)
+        for label, share in shares.items()
+    ).sort_by([("doc_id", "ascending"), ("text", "ascending")])
     rows = rows.take(_one_of_each_kind(Texts.of(rows)))
     return WindowClassifier.fit(Texts.of(rows), rows["label"].to_numpy().astype(int), design)
 
@@ -65,11 +64,14 @@ def drop_toxic(docs: DataFrame, model: WindowClassifier, threshold: float = 0.5)
     return keep_texts(docs, lambda texts: model.score(texts) < threshold)
 
 
-def _longest_that_fits(texts: DataFrame, budget: float) -> int:
-    """The greatest ``size`` such that all texts up to it hold at most ``budget`` bytes."""
-    sizes = texts.groupBy("size").agg(*named(total="sum(size)")).toArrow().sort_by("size")
-    within = np.cumsum(sizes["total"].to_numpy()) <= budget
-    return sizes["size"].to_numpy()[within].max(initial=0)
+def _shortest(texts: DataFrame, budget: float) -> pa.Table:
+    """Fetch the shortest texts, as many as fit into ``budget`` bytes."""
+    sizes = texts.groupBy(*named(size="length(text)"), "doc_id").agg(F.sum(F.length("text")))
+    last = (0, 0)
+    for size, doc_id, total in sorted(sizes.collect()):
+        if (budget := budget - total) >= 0:
+            last = (size, doc_id)
+    return texts.where(f"(length(text), doc_id) <= ({last[0]}, {last[1]}L)").toArrow()
 
 
 def _one_of_each_kind(texts: Texts) -> np.ndarray:
