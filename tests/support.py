@@ -54,8 +54,8 @@ def connect(data_dir=None, **tables):
     """DuckDB with the tables of a folder, or with lists of rows, as views."""
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")
-    for table in SCHEMAS if data_dir else ():
-        connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
+    for file in Path(data_dir).glob("*.parquet") if data_dir else ():
+        connection.execute(f"CREATE VIEW {file.stem} AS FROM '{file}'")
     for table, rows in tables.items():
         connection.register(table, pa.Table.from_pylist(rows, SCHEMAS[table]))
     return connection

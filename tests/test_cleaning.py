@@ -7,7 +7,7 @@ from tests.support import assert_same_rows, frame, rows_of, snapshot, staged_fra
 from trendlake.operators.cleaning import CleaningRules, clean_records
 from trendlake.plans.cleaning import clean_files, restage
 from trendlake.plans.quarantine import quarantine
-from trendlake.sources.csv_pieces import load_pieces
+from trendlake.sources.csv_pieces import cut_files
 from trendlake.sources.staging import read_staging, replace_sources, write_staging
 from trendlake.sources.tables import load_table, save_table
 
@@ -61,7 +61,7 @@ def test_cleaning_files_reports_rejects_and_row_counts(spark, tmp_path):
     }
     files = [{"file_name": n, "landed_at": NOON, "content": t.encode()} for n, t in texts.items()]
     zone, reports = str(tmp_path / "staging"), str(tmp_path / "reports")
-    clean_files(load_pieces(frame(spark, "feed_files", files)), zone, reports)
+    clean_files(cut_files(frame(spark, "feed_files", files)), zone, reports)
 
     assert rows_of(load_table(spark, f"{reports}/rejected_files")) == [("wide.csv", "long_record")]
     counts = load_table(spark, f"{reports}/file_row_counts")

@@ -9,7 +9,7 @@ from tests.awkward_data import BOM, SHORT_HEADER, tables
 from tests.support import assert_same_rows, frame, rows_of
 from trendlake.plans.cleaning import screen_files
 from trendlake.sources import raw_csv
-from trendlake.sources.csv_pieces import PIECE_BYTES, load_pieces
+from trendlake.sources.csv_pieces import PIECE_BYTES, cut_files
 from trendlake.sources.files import list_files
 
 
@@ -27,14 +27,14 @@ def assert_reads_like_python(spark, tmp_path, files, piece_bytes):
     (tmp_path / "raw").mkdir()
     for name, content in files.items():
         (tmp_path / "raw" / name).write_bytes(content)
-    pieces = load_pieces(list_files(spark, tmp_path / "raw"), piece_bytes)
+    pieces = cut_files(list_files(spark, tmp_path / "raw"), piece_bytes)
     verdicts, accepted = screen_files(pieces, str(tmp_path / "reports"))
     assert_same_rows(rows_of(verdicts), by_hand.verdicts(files))
     assert_same_rows(
         rows_of(raw_csv.read_records(accepted).drop("extra_fields")),
         [(name, *fields.values()) for name, fields, _ in by_hand.records(files)],
     )
-    return pieces
+    return pieces.load()
 
 
 @pytest.mark.parametrize("piece_bytes", [2, 17, 200, PIECE_BYTES])
@@ -66,7 +66,7 @@ def test_an_open_quote_is_judged_without_loading_the_rest_of_its_file(spark, tmp
 
 def test_large_files_in_a_table_are_cut_too(spark):
     rows = tables()["feed_files"]
-    pieces = load_pieces(frame(spark, "feed_files", rows), piece_bytes=500)
+    pieces = cut_files(frame(spark, "feed_files", rows), piece_bytes=500).load()
     assert pieces.selectExpr("max(length(content))").first()[0] < 1000
     expected = by_hand.verdicts({row["file_name"]: row["content"] for row in rows})
     assert_same_rows(rows_of(raw_csv.validate(pieces)), expected)

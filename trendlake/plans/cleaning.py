@@ -6,23 +6,24 @@ from trendlake.operators.cleaning import DEFAULT_RULES, CleaningRules, clean_rec
 from trendlake.operators.relational import named
 from trendlake.scratch import materialize
 from trendlake.sources import raw_csv
+from trendlake.sources.csv_pieces import Pieces
 from trendlake.sources.staging import read_staging, replace_sources, write_staging
 from trendlake.sources.tables import save_and_load
 
 
-def screen_files(pieces: DataFrame, reports: str) -> tuple[DataFrame, DataFrame]:
+def screen_files(pieces: Pieces, reports: str) -> tuple[DataFrame, DataFrame]:
     """Check CSV files and return their verdicts and the pieces of the accepted ones.
 
     The tables ``file_verdicts`` and ``rejected_files`` are written under ``reports``. Spark then
     knows the size of the rejects, and broadcasts them only if they are few.
     """
-    verdicts = save_and_load(raw_csv.validate(pieces), f"{reports}/file_verdicts")
+    verdicts = save_and_load(raw_csv.validate(pieces.load()), f"{reports}/file_verdicts")
     rejects = save_and_load(raw_csv.rejected(verdicts), f"{reports}/rejected_files")
-    return verdicts, pieces.join(rejects, "file_name", "left_anti")
+    return verdicts, pieces.load(but_for=rejects)
 
 
 def clean_files(
-    pieces: DataFrame,
+    pieces: Pieces,
     staging: str,
     reports: str,
     rules: CleaningRules = DEFAULT_RULES,

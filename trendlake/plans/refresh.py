@@ -16,7 +16,7 @@ from trendlake.plans.publishing import Outcome, ProcessedZone, publish
 from trendlake.plans.zones import Zones
 from trendlake.scratch import materialize
 from trendlake.sources import storage
-from trendlake.sources.csv_pieces import load_pieces
+from trendlake.sources.csv_pieces import cut_files
 from trendlake.sources.database import Database
 from trendlake.sources.files import list_files, refuse_if_inside
 from trendlake.sources.staging import read_staging
@@ -94,7 +94,7 @@ class Refresh:
             files = list_files(self.spark, self.zones.raw_video)
 
         def work() -> dict[str, Any]:
-            pieces, staging, reports = load_pieces(files), self.zones.staging, self.zones.reports
+            pieces, staging, reports = cut_files(files), self.zones.staging, self.zones.reports
             counts = clean_files(pieces, staging, reports, self.rules, self.staging_format)
             totals = [f"coalesce(sum({name}), 0) AS {name}" for name in ("rows_in", "rows_out")]
             return counts.selectExpr("count(*) AS accepted_files", *totals).first().asDict()

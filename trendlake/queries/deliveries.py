@@ -9,7 +9,7 @@ from trendlake.plans.zones import Zones
 from trendlake.queries.inputs import category_files, feed_archives, feed_files
 from trendlake.scratch import new_folder
 from trendlake.sources import categories, raw_csv
-from trendlake.sources.csv_pieces import load_pieces
+from trendlake.sources.csv_pieces import Pieces, cut_files
 from trendlake.sources.staging import read_staging
 from trendlake.sources.tables import save_table
 
@@ -40,13 +40,13 @@ def copied_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each CSV file loads, why not, and how its header has drifted."""
-    verdicts, _ = screen_files(load_pieces(feed_files(spark, data_dir)), new_zones(spark).reports)
+    verdicts, _ = screen_files(cut_files(feed_files(spark, data_dir)), new_zones(spark).reports)
     return verdicts
 
 
 def infer_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that each column of each accepted CSV file turns out to have."""
-    _, accepted = screen_files(load_pieces(feed_files(spark, data_dir)), new_zones(spark).reports)
+    _, accepted = screen_files(cut_files(feed_files(spark, data_dir)), new_zones(spark).reports)
     return profiling.infer_column_types(raw_csv.read_cells(accepted))
 
 
@@ -91,8 +91,8 @@ def not_landed(files: DataFrame, manifest: DataFrame, folder: str) -> DataFrame:
     return files.join(missing, "file_name", "left_semi")
 
 
-def _landed_pieces(spark: SparkSession, data_dir: str, zones: Zones) -> DataFrame:
+def _landed_pieces(spark: SparkSession, data_dir: str, zones: Zones) -> Pieces:
     files = raw_csv.csv_files(feed_files(spark, data_dir))
     leftovers = not_landed(files, landing.land_files(files, zones.raw), "video")
-    pieces = load_pieces(landing.landed_files(spark, zones.raw, "video"))
-    return pieces if leftovers.isEmpty() else pieces.union(load_pieces(leftovers))
+    pieces = cut_files(landing.landed_files(spark, zones.raw, "video"))
+    return pieces if leftovers.isEmpty() else pieces.union(cut_files(leftovers))

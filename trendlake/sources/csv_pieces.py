@@ -9,13 +9,15 @@ Big Data Analytics" (SIGMOD 2019). No file content is shuffled.
 
 import codecs
 import math
+import operator
 import re
 from collections.abc import Iterator
-from typing import BinaryIO
+from typing import BinaryIO, NamedTuple, Self
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trendlake.operators.relational import union_all
 from trendlake.scratch import materialize
 from trendlake.sources.files import Record, for_each_file, open_record, tasks_for, to_storage
 from trendlake.sources.raw_csv import CLOSED_RECORD, CLOSED_TEXT, csv_files
@@ -26,8 +28,31 @@ _CLOSED_TEXT = re.compile(CLOSED_TEXT.encode())
 _ENDED_RECORD = re.compile(rf"{CLOSED_RECORD}\n".encode())
 
 
-def load_pieces(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
-    """The ``.csv`` files of a file set as rows of ``file_name`` and ``content``.
+class Pieces(NamedTuple):
+    """CSV files, cut but not yet read: some ``held`` in rows, some as ``spans`` of stored files."""
+
+    held: tuple[DataFrame, ...] = ()
+    spans: tuple[DataFrame, ...] = ()
+    tasks: int = 0
+
+    def union(self, other: Self) -> Self:
+        return Pieces(*map(operator.add, self, other))
+
+    def load(self, but_for: DataFrame | None = None) -> DataFrame:
+        """Rows of ``file_name`` and ``content``. The files named in ``but_for`` aren't opened."""
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if but_for is None else rows.join(but_for, "file_name", "left_anti")
+
+        loaded = list(map(wanted, self.held))
+        if self.spans:
+            spans = wanted(union_all(self.spans)).repartition(self.tasks)
+            loaded.append(for_each_file(spans, _read_span, "file_name string, content binary"))
+        return union_all(loaded)
+
+
+def cut_files(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> Pieces:
+    """The pieces of the ``.csv`` files of a file set.
 
     No piece is longer than ``piece_bytes`` plus a header and one record. A large file that ends
     inside quotes can't be cut. It gives one short piece with its header and its flaws instead,
@@ -35,16 +60,16 @@ def load_pieces(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """
     files = csv_files(files)
     if "path" in files.columns:
-        return _stored_pieces(files, piece_bytes)
+        return _cut_stored(files, piece_bytes)
     files, is_large = files.select("file_name", "content"), F.octet_length("content") > piece_bytes
     if not files.select(F.bool_or(is_large)).first()[0]:
-        return files
+        return Pieces(held=(files,))
     # A row belongs to one task, so a large one goes to storage, where many tasks can read it.
-    large = _stored_pieces(to_storage(files.where(is_large)), piece_bytes)
-    return files.where(~is_large).union(large)
+    large = _cut_stored(to_storage(files.where(is_large)), piece_bytes)
+    return large._replace(held=(files.where(~is_large),))
 
 
-def _stored_pieces(files: DataFrame, piece_bytes: int) -> DataFrame:
+def _cut_stored(files: DataFrame, piece_bytes: int) -> Pieces:
     count, total, largest = files.selectExpr(
         "count(*)", "sum(size_bytes)", "coalesce(max(size_bytes), 0)"
     ).first()
@@ -55,7 +80,7 @@ def _stored_pieces(files: DataFrame, piece_bytes: int) -> DataFrame:
     if largest > piece_bytes:
         large = files.where(f"size_bytes > {piece_bytes}")
         spans = spans.union(materialize(_spans(large, piece_bytes, tasks), "csv-spans"))
-    return for_each_file(spans.repartition(tasks), _read_span, "file_name string, content binary")
+    return Pieces(spans=(spans,), tasks=tasks)
 
 
 def _spans(files: DataFrame, piece_bytes: int, tasks: int) -> DataFrame:

@@ -22,7 +22,7 @@ from trendlake.schema import (
 )
 from trendlake.scratch import materialize, short_lived_intermediates
 from trendlake.sources import raw_csv, storage
-from trendlake.sources.csv_pieces import load_pieces
+from trendlake.sources.csv_pieces import cut_files
 from trendlake.sources.files import Record, for_each_file, list_files, move_files, open_record
 from trendlake.sources.journal import Journal
 from trendlake.sources.tables import load_table, save_table
@@ -173,7 +173,7 @@ def _read_csv(spark: SparkSession, zone: str) -> DataFrame:
     if for_each_file(files, _if_header_differs, "path string").isEmpty():
         schema = f"{STAGED_SCHEMA}, {EXTRA_FIELDS} string"
         return load_table(spark, zone, "csv", schema, mode="FAILFAST", recursiveFileLookup="true")
-    pieces = load_pieces(files.withColumn("file_name", F.col("path")))
+    pieces = cut_files(files.withColumn("file_name", F.col("path"))).load()
     if broken := raw_csv.rejected(raw_csv.validate(pieces)).first():
         raise ValueError(f"The staged file {broken.file_name} is unreadable: {broken.reason}.")
     texts = {

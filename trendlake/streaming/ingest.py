@@ -27,7 +27,7 @@ from trendlake.plans.zones import Zones
 from trendlake.scratch import materialize, short_lived_intermediates
 from trendlake.session import map_side_by_side
 from trendlake.sources import raw_csv, storage
-from trendlake.sources.csv_pieces import load_pieces
+from trendlake.sources.csv_pieces import cut_files
 from trendlake.sources.database import Database
 from trendlake.sources.files import list_files
 from trendlake.sources.staging import last_change, read_staging, replace_sources
@@ -77,7 +77,7 @@ class FileIngest:
         """Check, stage and log the CSV files of a file set."""
         if raw_csv.csv_files(files).isEmpty():
             return
-        verdicts, accepted = screen_files(load_pieces(files), f"{self._reports}/last_batch")
+        verdicts, accepted = screen_files(cut_files(files), f"{self._reports}/last_batch")
         cleaned = clean_records(raw_csv.read_records(accepted), self._rules)
         self._stage(cleaned, verdicts.selectExpr("file_name AS source_file"))
         versions = files.unionByName(self._log.read().limit(0), True).select(*_VERSION)
