@@ -212,6 +212,7 @@ def test_the_command_line_with_csv_staging_and_a_database(spark, tmp_path, inbox
     assert cli.main(["--lake", lake, *options, *refresh]) == 0
     assert len(list(tmp_path.glob("my lake/dev/staging/*/*.csv"))) == 2
     assert_published(spark, database)
+    assert cli.main(["--lake", lake, "inventory"]) == 0
 
     question = "SELECT max(total_views) FROM channel_statistics"
     assert cli.main(["--lake", str(tmp_path / "elsewhere"), *options, "sql", question]) == 0

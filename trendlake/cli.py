@@ -108,7 +108,7 @@ def _publish(job: Refresh, options: argparse.Namespace) -> None:
 
 def _ingest(job: Refresh, options: argparse.Namespace) -> None:
     """Stage the new and changed files of the raw video folder, and update the five tables."""
-    if job.status().get("clean", {}).get("staging_format", job.staging_format) != "parquet":
+    if job.format_in_staging() != "parquet":
         raise StageNotReady("Can't ingest into a staging zone of CSV files.")
     live = LiveRefresh(job.spark, job.zones, job.database, job.rules)
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
@@ -124,7 +124,8 @@ def _status(job: Refresh, options: argparse.Namespace) -> None:
 
 def _inventory(job: Refresh, options: argparse.Namespace) -> None:
     """List what the zones hold."""
-    zone_inventory(job.spark, job.zones).orderBy("zone", "name").show(options.rows, truncate=False)
+    held = zone_inventory(job.spark, job.zones, job.format_in_staging())
+    held.orderBy("zone", "name").show(options.rows, truncate=False)
 
 
 def _sql(job: Refresh, options: argparse.Namespace) -> None:

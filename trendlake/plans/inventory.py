@@ -11,7 +11,7 @@ from trendlake.sources.files import list_files
 from trendlake.sources.staging import read_staging
 
 
-def zone_inventory(spark: SparkSession, zones: Zones) -> DataFrame:
+def zone_inventory(spark: SparkSession, zones: Zones, staging_format: str = "parquet") -> DataFrame:
     """One row per raw file, staged source and published table: ``zone``, ``name``, ``amount``.
 
     The amount is bytes in the raw zone and rows elsewhere.
@@ -22,7 +22,7 @@ def zone_inventory(spark: SparkSession, zones: Zones) -> DataFrame:
         )
         for folder in FOLDERS.values()
     ]
-    sources = read_staging(spark, zones.staging).groupBy("source_file").count()
+    sources = read_staging(spark, zones.staging, staging_format).groupBy("source_file").count()
     processed = [
         ProcessedZone(zones.processed)
         .read(spark, table)

@@ -137,14 +137,17 @@ class Refresh:
     def has_finished(self, stage: str) -> bool:
         return self.status().get(stage, {}).get("status") == FINISHED
 
+    def format_in_staging(self) -> str:
+        """The format in which the last cleaning wrote, or failing that ``staging_format``."""
+        return self.status().get("clean", {}).get("staging_format", self.staging_format)
+
     @property
     def _record_uri(self) -> str:
         return f"{self.zones.reports}/status.json"
 
     def _staged_rows(self) -> DataFrame:
         """Staging for several scans. Text and tiny files are cheaper to read only once."""
-        cleaned = self.status().get("clean", {})
-        file_format = cleaned.get("staging_format", self.staging_format)
+        cleaned, file_format = self.status().get("clean"), self.format_in_staging()
         staged = read_staging(self.spark, self.zones.staging, file_format).select(*PUBLISHED_INPUT)
         is_tiny = cleaned and cleaned["rows_out"] < cleaned["accepted_files"] * _TINY_FILE_ROWS
         return materialize(staged, "staged-counts") if is_tiny or file_format == "csv" else staged
