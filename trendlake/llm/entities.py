@@ -60,6 +60,10 @@ _ANY = (
 DIGIT_KINDS = ("card", "national_id", "phone")
 
 
+def has_mentions(text: Column) -> Column:
+    return F.coalesce(text.rlike(_ANY), F.lit(False))
+
+
 def mentions_in(text: Column, surnames: Column | None = None) -> Column:
     """The mentions in a text, in order. Any of ``surnames`` counts even where it stands alone."""
     return F.regexp_extract_all(text, _pattern(surnames), 0)

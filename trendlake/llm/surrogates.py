@@ -53,10 +53,14 @@ _KEPT_PARTS = {
 def replace_entities(docs: DataFrame, key: str, count_as: str | None = None) -> DataFrame:
     """The documents with all their columns, and with surrogates in ``text``.
 
-    A text without mentions, null and empty ones included, stays as it is, and repeated rows are
-    treated alike. ``count_as`` names a column to add or replace with the number of mentions.
+    A text without mentions, null and empty ones included, stays as it is and is never shuffled.
+    Repeated rows are treated alike. ``count_as`` names a column to add or replace with the
+    number of mentions.
     """
-    mentions = find_mentions(docs)
+    rows = identified(docs).select(F.struct("*").alias("doc"))
+    is_affected = entities.has_mentions(F.col("doc.text"))
+    affected = materialize(rows.where(is_affected), "affected")
+    mentions = find_mentions(affected.select("doc.doc_id", "doc.text"))
     replaced = mentions.join(surrogate_table(mentions, key), ["kind", "identity"])
     edits = (
         replaced.withColumn("written", _in_format_of_mention())
@@ -68,29 +72,31 @@ def replace_entities(docs: DataFrame, key: str, count_as: str | None = None) ->
             )
         )
     )
-    rows = identified(docs).select(F.struct("*").alias("doc"), "doc_id", _text_hash())
-    joined = rows.join(materialize(edits, "edits"), ["doc_id", "text_hash"], "left")
-    text, written = F.col("doc.text"), F.col("written")
-    gaps = entities.gaps_in(text, F.col("surnames"))
-    rewritten = F.array_join(F.zip_with(gaps, written, lambda a, b: F.concat_ws("", a, b)), "")
-    doc = F.col("doc").withField("text", F.when(written.isNull(), text).otherwise(rewritten))
+    keyed = affected.selectExpr("doc", "doc.doc_id", "xxhash64(doc.text) AS text_hash")
+    gaps = entities.gaps_in(F.col("doc.text"), F.col("surnames"))
+    text = F.array_join(F.zip_with(gaps, "written", lambda a, b: F.concat_ws("", a, b)), "")
+    rewritten = keyed.join(edits, ["doc_id", "text_hash"]).select(
+        F.col("doc").withField("text", text).alias("doc"), F.size("written").alias("count")
+    )
+    result = rewritten.union(rows.where(~is_affected).withColumn("count", F.lit(0)))
     if count_as:
-        doc = doc.withField(count_as, F.coalesce(F.array_size(written), F.lit(0)))
-    return joined.select(doc.alias("doc")).select("doc.*")
+        result = result.withColumn("doc", F.col("doc").withField(count_as, F.col("count")))
+    return result.select("doc.*")
 
 
 def find_mentions(docs: DataFrame) -> DataFrame:
     """A stored table of each ``mention``, its ``place`` in its text, ``kind`` and ``identity``.
 
     A surname that follows a title or a given name is found wherever else it stands in that
-    text. The first mention of a text lists these ``surnames``.
+    text. The first mention of a text lists these ``surnames``. A ``text_hash`` tells apart
+    different texts that share a ``doc_id``.
     """
     # As a generator's output, the costly search is not repeated for each use of its result.
     searched = identified(docs).select(
         "doc_id", "text", F.explode(F.array(entities.mentions_in(F.col("text")))).alias("cued")
     )
-    found = searched.where("size(cued) > 0").select(
-        "*", _text_hash(), entities.surnames_among(F.col("cued")).alias("surnames")
+    found = searched.where("size(cued) > 0").withColumns(
+        {"text_hash": F.xxhash64("text"), "surnames": entities.surnames_among(F.col("cued"))}
     )
     again = entities.mentions_in(F.col("text"), F.col("surnames"))
     listed = F.when(F.size("surnames") > 0, again).otherwise(F.col("cued"))
@@ -127,11 +133,6 @@ def surrogate_table(mentions: DataFrame, key: str) -> DataFrame:
     raise RuntimeError(f"No unused surrogate is left for a {pending.first().kind}.")
 
 
-def _text_hash() -> Column:
-    """Tells apart different texts that share an id."""
-    return F.xxhash64("text").alias("text_hash")
-
-
 def _draws(pending: DataFrame, key: str, attempt: int) -> DataFrame:
     """Each entity's candidate ``surrogate`` at one attempt."""
     kind, identity, seed = F.col("kind"), F.col("identity"), F.col("seed")
