@@ -40,7 +40,7 @@ def clean_files(
     before = verdicts.where(f"verdict = '{raw_csv.ACCEPTED}'").selectExpr(
         "file_name AS source_file", "records AS rows_in", "0 AS rows_out"
     )
-    staged = read_staging(pieces.sparkSession, staging, file_format)
+    staged = read_staging(verdicts.sparkSession, staging, file_format)
     counts = before.union(staged.selectExpr("source_file", "0", "1")).groupBy("source_file")
     counts = counts.agg(*named(rows_in="sum(rows_in)", rows_out="sum(rows_out)"))
     return save_and_load(counts, f"{reports}/file_row_counts")
