@@ -93,9 +93,10 @@ def test_scores_equal_the_formulas(spark, order):
     rng = random.Random(order)
     known = [*ODD_TEXTS, *ODD_TEXTS[:5], *(walk(rng, rng.randint(1, 60)) for _ in range(80))]
     texts = [*known, "never seen before", *(walk(rng, 30) for _ in range(10))]
-    scores = KneserNey.train(documents(spark, known), order).score(documents(spark, texts))
-    by_hand = ModelByHand(known, order)
-    assert_scores(by_id(scores), by_hand, dict(enumerate(texts)))
+    model, by_hand = KneserNey.train(documents(spark, known), order), ModelByHand(known, order)
+    for most_mapped_shards in (0, model.shards):
+        scores = model.score(documents(spark, texts), most_mapped_shards)
+        assert_scores(by_id(scores), by_hand, dict(enumerate(texts)))
     context = marked(known[-1])[: order - 1]
     total = sum(by_hand.chance(context, word) for word in [*by_hand.words, "unknown"])
     assert total == pytest.approx(1)

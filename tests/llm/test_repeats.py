@@ -42,8 +42,8 @@ def test_suffix_arrays_equal_sorted_suffixes(lanes):
     assert suffix_arrays(np.frombuffer(data, np.uint8), lengths).tolist() == expected
 
 
-@pytest.mark.parametrize("width", [50, 7, 100])
-def test_removal_equals_brute_force(spark, width):
+@pytest.mark.parametrize("width, block_bytes", [(50, 8000), (7, 1 << 20), (100, 1000)])
+def test_removal_equals_brute_force(spark, width, block_bytes):
     rng = random.Random(width)
     base, line = prose(rng, 150), prose(rng, 25)
     texts = [*ODD_TEXTS, *ODD_TEXTS, base, base, base[200:600], "a" * 60 + "b" + "a" * 55]
@@ -51,7 +51,7 @@ def test_removal_equals_brute_force(spark, width):
     texts += [f"{prose(rng, 12)}\n{line}\n{prose(rng, 12)}" for _ in range(80)]
     texts += ["".join(rng.choices("ab", weights=(9, 1), k=300)) for _ in range(20)]
     ids = rng.sample(range(-500, 500), len(texts) - 2) + [2**62, -(2**62)]
-    result = remove_repeats(documents(spark, texts, ids), width, block_bytes=8000)
+    result = remove_repeats(documents(spark, texts, ids), width, block_bytes)
     assert_same_rows(rows_of(result), cut_by_hand(ids, texts, width))
 
 

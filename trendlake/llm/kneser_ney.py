@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from trendlake.llm import exchange
 from trendlake.llm.hash_arrays import HashArrays
-from trendlake.llm.kernels.arrays import chain, mix, offsets_of, ranges
+from trendlake.llm.kernels.arrays import chain, mix, numbered, offsets_of, ranges, runs
 from trendlake.llm.texts import Texts, map_texts
 from trendlake.operators.relational import union_all
 from trendlake.scratch import intermediate_folder
@@ -51,9 +51,8 @@ class _Counts(NamedTuple):
     more: np.ndarray = 0
 
     @classmethod
-    def look_up(cls, table: HashArrays, keys: np.ndarray) -> Self:
-        fields = table.look_up(keys)
-        return cls(fields[0], fields[0]) if table.width == 1 else cls(*fields)
+    def of(cls, fields: np.ndarray) -> Self:
+        return cls(fields[0], fields[0]) if len(fields) == 1 else cls(*fields)
 
 
 @dataclass(frozen=True)
@@ -83,8 +82,7 @@ class KneserNey:
             raise ValueError("Expected an order of at least 1, and a folder that is new.")
         edition, shards = uuid.uuid4().hex, exchange.part_count(docs, shard_bytes)
         totals, longer = [], None
-        for n in range(order, 0, -1):
-            table = _table(f"{folder}/{edition}", shards, n, order)
+        for n, table in reversed(_tables(f"{folder}/{edition}", shards, order).items()):
             totals.insert(0, _count_order(docs, n, table, longer).asDict())
             longer = table
         model = cls(folder, edition, shards, totals)
@@ -96,15 +94,26 @@ class KneserNey:
         folder = storage.resolve(spark, folder)
         return cls(**storage.read_json(f"{folder}/model.json") | {"folder": folder})
 
-    def score(self, docs: DataFrame) -> DataFrame:
+    def score(self, docs: DataFrame, most_mapped_shards: int = 512) -> DataFrame:
         """For each input row, the log10 probability of its whole text as ``score``.
 
         Also returned are ``doc_id``, ``n_tokens``, the ``n_known`` ones among them that occur in
         the ``train_tokens``, and the ``perplexity`` per token. ``base_score`` is what a unigram
-        model gives that adds a half to every count. No shuffle is needed.
+        model gives that adds a half to every count.
+
+        If the model is in a mounted folder and has ``most_mapped_shards`` or fewer, each worker
+        maps all of it and nothing is shuffled. Otherwise the n-grams are sent to their shards,
+        so that a task opens only its own. The scores are the same either way.
         """
         schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-        return map_texts(docs, self._score, schema).withColumns(
+        if self.shards <= most_mapped_shards and self.folder.startswith("file:"):
+            scores = map_texts(docs, self._score, schema)
+        else:
+            blocks = exchange.Blocks.of(docs)
+            for n, table in self._tables().items():
+                blocks = _consult(blocks, n, table)
+            scores = blocks.apply(self._score, schema)
+        return scores.withColumns(
             {
                 "train_tokens": F.lit(self.totals[0]["tokens"]).cast("long"),
                 "perplexity": F.expr("pow(10, -score / n_tokens)"),
@@ -121,15 +130,18 @@ class KneserNey:
                 return np.append(0, estimates)
         return np.append(0, FALLBACK_DISCOUNTS)
 
-    def _score(self, texts: Texts) -> dict:
+    def _tables(self) -> dict[int, HashArrays]:
+        return _tables(f"{self.folder}/{self.edition}", self.shards, len(self.totals))
+
+    def _score(self, texts: Texts, *answers: np.ndarray) -> dict:
         order, words = len(self.totals), self.totals[0]
         grams, depths = _gram_hashes(texts, order)
         more = words["types"] - words["n1"] - words["n2"]
         context = _Counts(0, 0, words["mass"], words["n1"], words["n2"], more)
         chances = np.full(len(depths), 1 / (words["types"] + 1))
-        for n in range(1, order + 1):
-            table = _table(f"{self.folder}/{self.edition}", self.shards, n, order)
-            counts = _Counts.look_up(table, grams[n - 1])
+        for (n, table), keys in zip(self._tables().items(), grams):
+            fields = answers[n - 1]["fields"][numbered(keys)].T if answers else table.look_up(keys)
+            counts = _Counts.of(fields)
             if n == 1:
                 occurrences = counts.raw
             cuts = self.discounts(n)
@@ -156,9 +168,28 @@ class KneserNey:
         }
 
 
-def _table(folder: str, shards: int, n: int, order: int) -> HashArrays:
-    width = 1 if n == order else len(_Counts._fields)
-    return HashArrays(f"{folder}/order-{n}", shards, width, stored_bits=64 if n == 1 else 32)
+def _tables(folder: str, shards: int, order: int) -> dict[int, HashArrays]:
+    """The table of each order. Words keep their whole hash, so that their counts are exact."""
+    widths = dict.fromkeys(range(1, order), len(_Counts._fields)) | {order: 1}
+    return {
+        n: HashArrays(f"{folder}/order-{n}", shards, width, stored_bits=64 if n == 1 else 32)
+        for n, width in widths.items()
+    }
+
+
+def _consult(blocks: exchange.Blocks, n: int, table: HashArrays) -> exchange.Blocks:
+    """A round in which each block gets the records of its distinct n-grams."""
+    record = np.dtype([("fields", float, (table.width,))])
+
+    def ask(texts: Texts, *earlier: np.ndarray) -> tuple[np.ndarray, dict]:
+        keys = np.sort(_gram_hashes(texts, n)[0][-1])
+        keys = keys[runs(keys)[0]]
+        return keys, {"key": keys.view(np.int64)}
+
+    def answer(key: pa.Array) -> np.ndarray:
+        return table.look_up(key.to_numpy().view(np.uint64)).T.ravel().view(record)
+
+    return blocks.consult(ask, {"key": "long"}, answer, record)
 
 
 def _gram_hashes(texts: Texts, order: int) -> tuple[list[np.ndarray], np.ndarray]:
@@ -191,7 +222,7 @@ def _count_batch(texts: Texts, n: int, longer: HashArrays | None) -> tuple[np.nd
     if longer is None:
         return keys, [raw]
     ends = np.flatnonzero(depths >= n)
-    extended = _Counts.look_up(longer, grams[n][ends])
+    extended = _Counts.of(longer.look_up(grams[n][ends]))
     share, count, contexts = 1 / extended.raw, extended.adjusted, which[ends - 1]
     adjusted = summed(which[ends], share) + summed(which[(depths == n - 1) & (depths > 0)])
     followers = count, count == 1, count == 2, count > 2
