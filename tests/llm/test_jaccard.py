@@ -35,7 +35,7 @@ def test_the_product_equals_the_dense_one():
     assert (product == left.astype(float) @ right.T.astype(float)).all()
 
 
-@pytest.mark.parametrize("join", [JaccardJoin(stripe_docs=12), JaccardJoin(2, 50, stripe_docs=40)])
+@pytest.mark.parametrize("join", [JaccardJoin(stripe_docs=3), JaccardJoin(2, 50, stripe_docs=40)])
 def test_classes_and_link_counts_equal_brute_force(spark, join):
     rng = random.Random(3)
     base, long, template = prose(rng, 120), prose(rng, 400).split(), prose(rng, 90)
@@ -51,6 +51,15 @@ def test_classes_and_link_counts_equal_brute_force(spark, join):
     assert_same_rows(rows_of(result), classes_by_hand(ids, texts, join.words, join.percent))
 
 
+def test_copies_that_link_only_with_their_original_need_no_further_tiles(spark, monkeypatch):
+    rng = random.Random(5)
+    base = prose(rng, 100)
+    texts = [*(edited(rng, base, 2) for _ in range(1000)), base]
+    monkeypatch.setattr(JaccardJoin, "_all_tiles", None)
+    classes = JaccardJoin().classes(documents(spark, texts))
+    assert set(rows_of(classes.select("component_id"))) == {(0,)}
+
+
 def test_the_least_id_of_each_class_stays_once(spark):
     rng = random.Random(4)
     base = prose(rng, 200)

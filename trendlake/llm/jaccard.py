@@ -8,10 +8,10 @@ the sets' sizes say which blocks of it can hold a link:
 - A panel is cut into *stripes* of bounded size. A task multiplies the stripes of one *tile*,
   discards pairs below the overlap that their sizes demand, and returns a spanning forest.
 
-Only the tiles on a panel's diagonal and along its first stripe are multiplied at first. After
-that, pairs within the panel's largest class can't change anything, so only the other documents
-meet all stripes. A huge group of near copies therefore costs linear work, and no pairs are ever
-listed. Shingles are compared by 64-bit hashes.
+At first only the tiles on a panel's diagonal are multiplied, and those along the stripe that has
+its likeliest hub. After that, pairs within the panel's largest class can't change anything, so
+only the other documents meet all stripes. A huge group of near copies therefore costs linear
+work, and no pairs are ever listed. Shingles are compared by 64-bit hashes.
 """
 
 from dataclasses import dataclass
@@ -28,6 +28,9 @@ from trendlake.operators.components import connected_components
 from trendlake.operators.relational import join_on, named
 from trendlake.scratch import materialize
 
+# Where every stripe meets every other, wider ones mean fewer copies of each document.
+_WIDENING = 8
+
 
 @dataclass(frozen=True)
 class JaccardJoin:
@@ -35,7 +38,7 @@ class JaccardJoin:
 
     Words are parted by ASCII white space, and A-Z is taken in lower case. A text of fewer words
     has the one shingle of all of them. A null or blank text has none, and links with nothing.
-    A stripe holds about ``stripe_docs`` documents or ``stripe_cells`` shingles at most.
+    A stripe holds about ``stripe_docs`` documents at first, and ``stripe_cells`` shingles at most.
     """
 
     words: int = 5
@@ -57,7 +60,7 @@ class JaccardJoin:
         """
         rows = shingle_rows(docs, self.words, self.percent, self.block_bytes)
         matrix = rows.where("size(shared) > 0").drop("original_id")
-        members = materialize(self._in_stripes(self._panels(matrix)), "panels")
+        members = materialize(self._in_stripes(self._panels(matrix), self.stripe_docs), "panels")
         parents = self._link(matrix, members).toDF("original_id", "parent")
         result = rows.join(parents, "original_id", "left").withColumn(
             "component_id", F.expr("if(n_shingles = 0, doc_id, coalesce(parent, original_id))")
@@ -80,9 +83,10 @@ class JaccardJoin:
         return kept.withColumn("nth", F.row_number().over(same_id)).where("nth = 1").select("doc.*")
 
     def _panels(self, matrix: DataFrame) -> DataFrame:
-        """Each ``panel`` and ``doc_id`` in it, with the document's number of ``cells``.
+        """Each ``panel`` and ``doc_id`` in it, with the document's ``cells`` and ``slack``.
 
         Two documents overlap in no more shingles than either has from their first common one on.
+        The slack is by how much that exceeds what a link with the panel's smallest one needs.
         A ``rank`` holds a document's size in its high half, and a panel is the least rank.
         """
         prefix = f"size(shared) + 1 - int(({self.percent} * n_shingles + 99) DIV 100)"
@@ -94,17 +98,19 @@ class JaccardJoin:
         )
         ranks = probes.groupBy("shingle").agg(*named(panel="min(rank)", sharers="count(*)"))
         both_sizes = "shiftright(rank, 32) + shiftright(panel, 32)"
-        can_link = f"{100 + self.percent}L * (cells - place) >= {self.percent} * ({both_sizes})"
-        joined = join_on(probes, ranks.where("sharers > 1"), ["shingle"]).where(can_link)
-        return joined.selectExpr("panel", "doc_id", "cells", "rank = panel AS leads").distinct()
-
-    def _in_stripes(self, members: DataFrame) -> DataFrame:
-        """Add the number of ``stripes`` of each member's panel, and the member's own ``stripe``."""
-        needed = f"greatest(count(*) / {self.stripe_docs}, sum(cells) / {self.stripe_cells})"
-        sizes = members.groupBy("panel").agg(*named(stripes=f"int(ceil({needed}))"))
-        return join_on(members, sizes, ["panel"]).selectExpr(
-            "*", "if(leads, 0, int(pmod(xxhash64(panel, doc_id), stripes))) AS stripe"
+        slack = f"{100 + self.percent}L * (cells - place) - {self.percent} * ({both_sizes})"
+        joined = join_on(probes, ranks.where("sharers > 1"), ["shingle"]).where(f"{slack} >= 0")
+        return joined.groupBy("panel", "doc_id", "cells").agg(*named(slack=f"max({slack})"))
+
+    def _in_stripes(self, members: DataFrame, docs: int) -> DataFrame:
+        """Set each panel's ``stripes`` and each member's ``stripe``. The hub is in the first."""
+        needed = f"greatest(count(*) / {docs}, sum(cells) / {self.stripe_cells})"
+        panels = members.groupBy("panel").agg(
+            *named(stripes=f"int(ceil({needed}))", hub="max(struct(slack, doc_id)).doc_id")
         )
+        stripe = "if(doc_id = hub, 0, int(pmod(xxhash64(panel, doc_id), stripes)))"
+        joined = join_on(members.drop("stripes"), panels, ["panel"])
+        return joined.withColumn("stripe", F.expr(stripe)).drop("hub")
 
     def _link(self, matrix: DataFrame, members: DataFrame) -> DataFrame:
         """For each linked document but the least of its class, that least one."""
@@ -131,15 +137,22 @@ class JaccardJoin:
 
     def _all_tiles(self, some: DataFrame, members: DataFrame) -> DataFrame:
         """The places in the tiles that pair ``some`` members with all of their panels'."""
-        rows = self._in_stripes(some.withColumnRenamed("stripes", "wide").drop("stripe"))
-        heights = rows.selectExpr("panel", "stripes AS high").distinct()
-        rows = rows.selectExpr("*", "stripe AS down", "explode(sequence(0, wide - 1)) AS across")
-        columns = join_on(members, heights, ["panel"]).selectExpr(
-            "*", "stripe AS across", "explode(sequence(0, high - 1)) AS down"
+        rows, columns = (
+            materialize(self._in_stripes(side, _WIDENING * self.stripe_docs), "stripes")
+            for side in (some, members)
         )
+
+        def repeated(side: DataFrame, other: DataFrame, own: str, each: str) -> DataFrame:
+            counts = other.selectExpr("panel", "stripes AS others").distinct()
+            return join_on(side, counts, ["panel"]).selectExpr(
+                "*", f"stripe AS {own}", f"explode(sequence(0, others - 1)) AS {each}"
+            )
+
+        left = repeated(rows, columns, "down", "across")
+        right = repeated(columns, rows, "across", "down")
         place = ["panel", "down", "across", "doc_id", "node"]
-        return rows.selectExpr(*place, "true AS is_row", "false AS is_column").union(
-            columns.selectExpr(*place, "false", "true")
+        return left.selectExpr(*place, "true AS is_row", "false AS is_column").union(
+            right.selectExpr(*place, "false", "true")
         )
 
     def _forests(self, matrix: DataFrame, places: DataFrame) -> DataFrame:
