@@ -26,6 +26,11 @@ class Features(NamedTuple):
     words: np.ndarray
     features: np.ndarray
 
+    def in_eighths(self) -> Iterator[Self]:
+        """The pairs by the first bits of their hashed features, to be counted in little memory."""
+        eighths = (self.features >> 61).astype(np.uint8)
+        return (Features(*(column[eighths == part] for column in self)) for part in range(8))
+
 
 class Words:
     """The words of some texts. ``tokens`` numbers each occurrence by its distinct word."""
@@ -51,13 +56,15 @@ class Words:
 
     def grams(self) -> Iterator[Features]:
         """The n-grams of each size, with a space before and after every word."""
-        bytes_at = np.ascontiguousarray(arrays.octets(self._spellings))
-        words = owners_of(self._lengths + 1)
-        room = self._offsets[1:][words] + 1 - np.arange(len(words))
+        bytes_at = arrays.octets(self._spellings)[:-2]
+        words = np.arange(len(self), dtype=np.int32).repeat(self._lengths + 1)
+        room = (self._offsets[1:] + 1).astype(np.int32)[words]
+        room -= np.arange(len(words), dtype=np.int32)
         for size in GRAM_SIZES:
-            fits = np.flatnonzero(room >= size)
-            hashes = (bytes_at[fits] & arrays.BYTE_MASKS[size]) * arrays.GOLDEN_RATIO
-            yield Features(words[fits], hashes)
+            hashes = bytes_at[room >= size]
+            hashes &= arrays.BYTE_MASKS[size]
+            hashes *= arrays.GOLDEN_RATIO
+            yield Features(words[room >= size], hashes)
 
     def windows(self, size: int, stride: int) -> tuple[np.ndarray, np.ndarray]:
         """The words of windows that cover all texts, -1 past an end, and the windows per text."""
@@ -85,7 +92,7 @@ class Vocabulary:
         """
         totals = uses.sum(axis=1, keepdims=True) + 1
         hashes, evidence = [], []
-        for words, features in groups:
+        for words, features in (part for group in groups for part in group.in_eighths()):
             distinct, which = np.unique(features, return_inverse=True)
             counts = np.stack([np.bincount(which, row[words]) for row in uses]) + 0.5
             ratio = np.diff(np.log(counts / totals), axis=0)[0]
@@ -106,6 +113,7 @@ class Vocabulary:
         for words, features in groups:
             likely = np.flatnonzero(may_be_known[(features >> 64 - _FILTER_BITS).view(np.int64)])
             numbers = np.minimum(self.hashes.searchsorted(features[likely]), len(self.hashes) - 1)
-            pairs.append((words[likely] << 32 | numbers)[self.hashes[numbers] == features[likely]])
+            is_known = self.hashes[numbers] == features[likely]
+            pairs.append((words[likely].astype(np.int64) << 32 | numbers)[is_known])
         pairs = np.sort(np.concatenate(pairs))
         return Features(pairs >> 32, pairs & 0xFFFFFFFF)
