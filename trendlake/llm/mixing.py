@@ -80,7 +80,8 @@ def mix_sources(docs: DataFrame, **options) -> DataFrame:
     """
     plan = mixing_plan(docs, **options).where("copies > 0").select("doc_id", "source", "copies")
     same = F.expr("doc.doc_id = plan.doc_id AND doc.source <=> plan.source")
-    taken = docs.alias("doc").join(plan.alias("plan"), same)
+    # The plan grows with the corpus, so it is never broadcast. Hashing it spares the texts a sort.
+    taken = docs.alias("doc").join(plan.alias("plan").hint("shuffle_hash"), same)
     copies = taken.selectExpr("struct(doc.*) AS doc", "explode(sequence(1, plan.copies)) AS number")
     kept = [name for name in docs.columns if name.lower() != "copy_number"]
     return copies.select(
