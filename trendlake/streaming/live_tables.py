@@ -17,6 +17,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from trendlake.operators import analytics
 from trendlake.operators.relational import named
 from trendlake.plans.publishing import ProcessedZone, write_tables
+from trendlake.sources import storage
 from trendlake.sources.database import Database
 from trendlake.sources.versioned import VersionedTable
 
@@ -43,6 +44,8 @@ class _LivePublishedTable:
         self._zone = zone or ProcessedZone(f"{path}/processed")
         schema = analytics.PUBLISHED_TABLES[self.TABLE].schema
         self._state = VersionedTable(spark, path, schema, self.KEYS)
+        # Until the first batch comes, a new table is there and empty.
+        storage.make_folder(storage.resolve(spark, self._zone.location(self.TABLE)))
 
     def read(self) -> DataFrame:
         return self._zone.read(self._spark, self.TABLE)

@@ -35,6 +35,7 @@ class LiveStaging:
 
     def writer(self, raw: DataFrame) -> DataStreamWriter:
         ship_package(self._spark)
+        storage.make_folder(self._zone)
         marked = normalise(raw, self._rules).selectExpr(
             "*", "unhex(sha2(to_json(struct(*)), 256)) AS fingerprint"
         )
