@@ -1,4 +1,4 @@
-"""A round in which blocks learn which of their texts are exact copies of others.
+"""An exchange in which blocks learn which of their texts are exact copies of others.
 
 Operators that compare documents start with it, so that a group of copies of any size takes part
 in their own work as a single text.
@@ -26,7 +26,7 @@ class CopyGroups(NamedTuple):
 
 
 def consult_copies(blocks: Blocks) -> Blocks:
-    """The first round. :func:`copy_groups` reads its answers."""
+    """The first exchange. :func:`copy_groups` reads its answers."""
     columns = {"digest": "binary", "first_id": "long", "size": "long"}
     return blocks.consult(_ask, columns, _answer, _ANSWER)
 

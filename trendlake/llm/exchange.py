@@ -72,9 +72,9 @@ def unpack(parcels: pa.Table, column: str) -> pa.Array:
 
 @dataclass(frozen=True)
 class Blocks:
-    """A corpus dealt into blocks by id, which learn about each other in rounds of questions.
+    """A corpus dealt into blocks by id, which learn about each other by exchanges of questions.
 
-    The texts are shuffled once, and Spark reuses that shuffle in each round. A block is a
+    The texts are shuffled once, and Spark reuses that shuffle in each turn. A block is a
     function of the rows alone, so a task that is run again asks just what it asked before.
     """
 
@@ -93,7 +93,7 @@ class Blocks:
     def consult(
         self, ask: Callable, columns: dict[str, str], answer: Callable, answer_type: DTypeLike
     ) -> Self:
-        """Add a round.
+        """Add a turn of questions and answers.
 
         ``ask(texts, *earlier_answers)`` returns ascending 64-bit keys and a dictionary of the
         ``columns``, with an entry for each key. ``answer(**columns)`` gets the entries that all
@@ -147,7 +147,7 @@ class Blocks:
 
 
 def _joined(replies: pa.Table, turn: int, kind: np.dtype) -> np.ndarray:
-    """A block's answers of one round, in the order of its questions."""
+    """A block's answers of one turn, in the order of its questions."""
     replies = replies.filter(replies["turn"].to_numpy() == turn).sort_by("shard")
     return np.frombuffer(b"".join(replies["reply"].to_pylist()), kind)
 

@@ -178,7 +178,7 @@ def _tables(folder: str, shards: int, order: int) -> dict[int, HashArrays]:
 
 
 def _consult(blocks: exchange.Blocks, n: int, table: HashArrays) -> exchange.Blocks:
-    """A round in which each block gets the records of its distinct n-grams."""
+    """An exchange in which each block gets the records of its distinct n-grams."""
     record = np.dtype([("fields", float, (table.width,))])
 
     def ask(texts: Texts, *earlier: np.ndarray) -> tuple[np.ndarray, dict]:

@@ -1,7 +1,7 @@
 """Remove passages that an earlier document already holds, by suffix arrays.
 
 One suffix array of a whole corpus fits no task, so the corpus is split by content, without losing
-a match. After exact copies are set aside, there are two rounds between blocks and shards:
+a match. After exact copies are set aside, blocks and shards have two exchanges:
 
 1. Blocks send the anchors of their windows (see ``kernels.pieces``). A window whose anchor occurs
    nowhere else can't repeat, and most text never moves again.
