@@ -2,6 +2,9 @@
 
 A *mention* is a piece of text. Its *identity* is what is left without its formatting, so that
 ``+1 (202) 555-0143`` and ``202.555.0143`` are mentions of one entity.
+
+A name is a listed given name, or one of the two capitalised words after such a name or a title.
+Initials and particles between them stay, and so do surnames in scripts without capitals.
 """
 
 from pyspark.sql import Column
@@ -21,20 +24,70 @@ GIVEN_NAMES = {
     ("cyrillic", "male"): "Александр Алексей Андрей Дмитрий Иван Михаил Николай Сергей".split(),
     ("greek", "female"): "Αικατερίνη Βασιλική Δήμητρα Ελένη Ιωάννα Μαρία".split(),
     ("greek", "male"): "Γεώργιος Δημήτριος Ιωάννης Κωνσταντίνος Νικόλαος Παναγιώτης".split(),
+    ("armenian", "female"): "Անահիտ Գայանե Լուսինե Մարիամ Նարինե".split(),
+    ("armenian", "male"): "Արամ Արմեն Գագիկ Հայկ Տիգրան".split(),
+    ("hebrew", "female"): "אביגיל אסתר לאה רבקה רחל".split(),
+    ("hebrew", "male"): "אברהם יוסף יעקב יצחק משה".split(),
+    ("arabic", "female"): "خديجة زينب عائشة فاطمة مريم".split(),
+    ("arabic", "male"): "إبراهيم إسماعيل محمد مصطفى يوسف".split(),
+    ("devanagari", "female"): "अंजलि अनीता नेहा प्रियंका सुनीता".split(),
+    ("devanagari", "male"): "रमेश राजेश राहुल संजय सुरेश".split(),
 }
 ALL_GIVEN_NAMES = [name for names in GIVEN_NAMES.values() for name in names]
 
-# Forms of address that a surname follows, and words that announce a secret value.
+# Forms of address that a surname follows, and the small words that may lead one.
 _TITLES = r"Mr\.?|Mrs\.?|Ms\.?|Dr\.?|Prof\.|Herr|Frau|Mme|Mlle|Sr\.|Sra\."
+_PARTICLES = "da|de|de la|del|di|du|van|van den|van der|von|von der"
+# Words that start a new sentence after an initial, as in "Elizabeth I. She", and are no surnames.
+_OPENERS = "After|And|At|But|He|Her|His|In|It|On|She|That|The|Then|They|This|We|When"
+# Words that announce a secret value, and how the keys of well-known services begin.
 _SECRET_LABELS = "password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key|secret[_-]?key"
+_KEY_FORMATS = {
+    "AKIA|ASIA": r"[A-Z0-9]{16}",
+    "AIza": r"[\w-]{35}",
+    "gh[opsu]_|sk-|[rs]k_(?:live|test)_": r"[A-Za-z0-9]{20,}+",
+    "github_pat_|xox[abprs]-": r"[\w-]{20,}+",
+    "eyJ": r"[\w-]{8,999}+(?:\.[\w-]{8,}+){2}",
+}
+KEY_PREFIXES = "|".join(_KEY_FORMATS)
+# The countries whose international bank account numbers have each length.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|NL",
+    20: "AT|LU",
+    21: "CH",
+    22: "DE|GB|IE",
+    24: "CZ|ES|SE",
+    25: "PT",
+    27: "FR|GR|IT",
+    28: "HU|PL",
+}
 
 _NAME = r"(?:Ma?c|O')?\p{Lu}\p{Ll}++(?:-\p{Lu}\p{Ll}++)?"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+_HEX = r"\p{XDigit}"
 _WORD_START, _WORD_END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 _GIVEN = "|".join(ALL_GIVEN_NAMES)
 
 # The kinds that their format alone gives away. Where formats overlap, the first one wins.
-_EMAIL = r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}\.){1,8}\p{L}{2,24}"
+_EMAIL = (
+    r"[\p{L}\p{N}][\p{L}\p{M}\p{N}._%+-]{0,63}+"
+    r"@(?:[\p{L}\p{M}\p{N}-]{1,63}\.){1,8}\p{L}[\p{L}\p{M}]{1,23}"
+)
+_IBAN = "|".join(
+    rf"(?:{countries})\d\d(?: ?[A-Z\d]{{4}}){{{length // 4 - 1}}}(?: ?[A-Z\d]){{{length % 4}}}"
+    for length, countries in _IBAN_COUNTRIES.items()
+)
+_HEX_NUMBERS = {
+    "ipv6_address": (
+        rf"(?:[23]{_HEX}{{3}}|(?i:fe80|f[cd]{_HEX}{{2}}))"
+        rf"(?:(?::{_HEX}{{1,4}}){{7}}|(?::{_HEX}{{1,4}}){{0,5}}:(?::{_HEX}{{1,4}}){{1,6}})"
+    ),
+    "mac_address": (
+        rf"(?<!\b{_HEX}{{2}}[:-])(?![\d-]{{17}}){_HEX}{{2}}(?:[:-]{_HEX}{{2}}){{5}}(?![:-]{_HEX})"
+    ),
+}
 _NUMBERS = {
     "ip_address": rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)",
     "card": r"\d{16}|[3-6]\d{3}(?:[ -]\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5}",
@@ -44,20 +97,37 @@ _NUMBERS = {
         r"|\+[1-9](?:[ -]?\d){7,14}"
     ),
 }
-_ACCESS_KEY = r"(?:AKIA|ASIA)[A-Z0-9]{16}|gh[opsu]_[A-Za-z0-9]{20,}+|sk-[A-Za-z0-9]{20,}+"
 
-_LABELLED_SECRET = (
+_SECRETS = (
+    *(f"(?:{prefixes}){rest}" for prefixes, rest in _KEY_FORMATS.items()),
     rf"""(?<=[=:"'] ?)(?<=(?i:{_SECRET_LABELS})["']? ?[=:] ?["']?)"""
-    r"""(?!(?<=: )\p{L}++(?![\w/+!@#$%^&*-]))[A-Za-z0-9][\w/+!@#$%^&*-]{5,}+"""
+    r"""(?!(?<=: )\p{L}++(?![\w/+!@#$%^&*-]))[A-Za-z0-9][\w/+!@#$%^&*-]{5,}+""",
+    r"(?<=Bearer )(?=[\w~+/-]*\d)[\w~+/-]{16,}+(?:\.[\w~+/-]++)*+",
+    r"(?<=PRIVATE KEY-----\r?\n)[\w+/=]{16,}+(?:\r?\n[\w+/=]++)*+",
 )
+# What may stand between two parts of a name: a space, initials, and a particle.
+_JOINT = rf" (?:\p{{Lu}}\. )?(?:\p{{Lu}}\. )?(?:(?:{_PARTICLES}) )?"
 # ``\G`` is where the previous mention ended, which spares nearly all words the longer test.
-_SURNAME = rf"(?:(?<=\G )(?<=(?:{_GIVEN}) )|(?<={_WORD_START}(?:{_TITLES}) )){_NAME}"
-_ANY = (
-    rf"{_WORD_START}(?:{_EMAIL}|(?=[\d+(])(?:{'|'.join(_NUMBERS.values())})|{_ACCESS_KEY}"
-    rf"|{_LABELLED_SECRET}|(?=\p{{Lu}})(?:{_GIVEN}|{_SURNAME})){_WORD_END}"
+_SURNAME = (
+    rf"(?:(?<=\G{_JOINT})"
+    rf"(?<=(?:{_GIVEN}|{_TITLES})(?:{_JOINT}\p{{Lu}}[\p{{L}}'-]{{1,30}})?{_JOINT})"
+    rf"|(?<={_WORD_START}(?:{_TITLES}){_JOINT}))"
+    rf"(?!(?<=\p{{Lu}}\. )(?:{_OPENERS}){_WORD_END}|(?:{_TITLES}) ){_NAME}"
+)
+_MENTIONS = (
+    _EMAIL,
+    rf"(?=[A-Z]{{2}}\d)(?:{_IBAN})",
+    rf"(?={_HEX}{{2,4}}+[:-])(?:{'|'.join(_HEX_NUMBERS.values())})",
+    rf"(?=[\d+(])(?:{'|'.join(_NUMBERS.values())})",
+    *_SECRETS,
+    rf"(?=[\p{{Lu}}\p{{Lo}}])(?:(?<!\p{{L}}\p{{M}}{{1,3}})(?:{_GIVEN})(?!\p{{M}})|{_SURNAME})",
 )
+_ANY = f"{_WORD_START}(?:{'|'.join(_MENTIONS)}){_WORD_END}"
 
-DIGIT_KINDS = ("card", "national_id", "phone")
+HEX_KINDS = tuple(_HEX_NUMBERS)
+# The kinds whose separators, and those whose case, are no part of an identity.
+SEPARATED_KINDS = ("card", "iban", "mac_address", "national_id", "phone")
+CASELESS_KINDS = ("email", "iban", *HEX_KINDS)
 
 
 def has_mentions(text: Column) -> Column:
@@ -80,18 +150,19 @@ def surnames_among(mentions: Column) -> Column:
 
 def kind_of(mention: Column) -> Column:
     kind = F.when(mention.isin(ALL_GIVEN_NAMES), "given_name")
-    for name, pattern in {"email": _EMAIL, **_NUMBERS, "surname": _NAME}.items():
+    formats = {"email": _EMAIL, "iban": _IBAN, **_HEX_NUMBERS, **_NUMBERS, "surname": _NAME}
+    for name, pattern in formats.items():
         kind = kind.when(mention.rlike(f"^(?:{pattern})$"), name)
     return kind.otherwise("secret")
 
 
 def identity_of(mention: Column, kind: Column) -> Column:
     """Addresses ignore case and numbers their separators. A phone number also drops a first 1."""
-    digits = F.regexp_replace(mention, r"\D", "")
+    symbols = F.lower(F.regexp_replace(mention, r"\P{Alnum}", ""))
     return (
-        F.when(kind == "email", F.lower(mention))
-        .when(kind == "phone", F.regexp_replace(digits, r"^1(?=\d{10}$)", ""))
-        .when(kind.isin(*DIGIT_KINDS), digits)
+        F.when(kind == "phone", F.regexp_replace(symbols, r"^1(?=\d{10}$)", ""))
+        .when(kind.isin(*SEPARATED_KINDS), symbols)
+        .when(kind.isin(*CASELESS_KINDS), F.lower(mention))
         .otherwise(mention)
     )
 

@@ -4,8 +4,10 @@ Each entity of the corpus gets one surrogate, drawn from a secret key and the en
 
 - A given name becomes another of the same gender and script. A surname keeps its script, its
   pattern of vowels and consonants, and an ending that shows gender.
-- Numbers keep their separators, cards their network digit and a valid check digit, and IP
-  addresses the width of each part. E-mail addresses and secrets keep each character's class.
+- Numbers keep their separators, and IP addresses the width of each part. Cards keep their network
+  digit and bank accounts their country, and both get valid check digits.
+- E-mail addresses and secrets keep each character's class, case and script. Letters of a script
+  that has no alphabet here become Latin ones.
 
 A draw that equals a real entity of the corpus, or another entity's surrogate, is drawn again.
 So mentions of one entity still agree, in all documents, and different entities still differ.
@@ -36,16 +38,27 @@ _ALPHABETS = (
     (r"\p{IsCyrillic}", "бвгдзклмнпрстф"),
     (r"[αάεέηήιίοόυύωώ]", "αεηιου"),
     (r"\p{IsGreek}", "βγδθκλμνπρστφ"),
+    (r"[աեէըիոօ]", "աեիո"),
+    (r"\p{IsArmenian}", "բգդզլկմնպսվտր"),
+    (r"\p{IsGeorgian}", "აბგდევილმნორსტ"),
+    (r"[\p{IsHebrew}&&\p{L}]", "אבגדהוזלסרשת"),
+    (r"[\p{IsArabic}&&\p{L}]", "بتجدرسعفكلمن"),
+    (r"[\p{IsDevanagari}&&\p{L}]", "कगजतदनपबमरलवस"),
+    (r"[\p{IsThai}&&\p{L}]", "กคงจชดตนบปมรลส"),
+    (r"\p{IsHiragana}", "あかさたなはまやらわ"),
+    (r"\p{IsKatakana}|ー", "アカサタナハマヤラワ"),
     (r"\p{IsHan}", "王李张刘陈杨黄赵周吴"),
-    (r"\p{IsArabic}", "بتجدرسعفكلمن"),
+    (r"\p{IsHangul}", "강김민박서수영윤이준지현"),
     (r"\p{L}", "abcdefghijklmnopqrstuvwxyz"),
 )
 # What a surrogate keeps of each kind of identity: a start, and an end.
 _KEPT_PARTS = {
-    "email": ("", r"\.\p{L}+"),
+    "email": ("", r"\.[\p{L}\p{M}]+"),
     "card": (r"\d", r"\d"),
+    "iban": (r"[a-z]{2}", ""),
+    "ipv6_address": (r"fe80|\w\w", ""),
     "phone": (r"\d\d(?=\d{9})|\d", ""),
-    "secret": (r"(?:AKIA|ASIA|gh[opsu]_|sk-)(?=.{16})", ""),
+    "secret": (rf"(?:{entities.KEY_PREFIXES})(?=.{{16}})", ""),
     "surname": (r"(?:Ma?c|O')(?=\p{Lu})", r"[оеё]ва?|ина?|ск(?:ий|ая)|[ηοα]ς|ου|ova|sk[ai]"),
 }
 
@@ -145,8 +158,10 @@ def _draws(pending: DataFrame, key: str, attempt: int) -> DataFrame:
     )
     extra = max(attempt + 1 - _ATTEMPTS_IN_FORMAT, 0)
     body = F.expr("substr(identity, len(head) + 1, len(identity) - len(head) - len(tail))")
-    padding = F.when(kind.isin(*entities.DIGIT_KINDS), "0" * extra).otherwise("an" * extra)
-    is_hex = (kind == "secret") & identity.rlike(r"^(?=.*\d)\p{XDigit}+$")
+    is_number = kind.isin(*entities.SEPARATED_KINDS, *entities.HEX_KINDS)
+    padding = F.when(is_number, "0" * extra).otherwise("an" * extra)
+    is_hex_secret = (kind == "secret") & identity.rlike(r"^(?=.*\d)\p{XDigit}+$")
+    is_hex = is_hex_secret | kind.isin(*entities.HEX_KINDS)
     scrambled = parted.withColumn("is_hex", is_hex).withColumn(
         "stem", F.concat("head", _scrambled(F.concat(body, padding), seed, F.col("is_hex")))
     )
@@ -154,6 +169,7 @@ def _draws(pending: DataFrame, key: str, attempt: int) -> DataFrame:
         F.when(kind == "given_name", _next_given_name(identity, key))
         .when(kind == "ip_address", _ip_address(identity, seed, same_widths=not extra))
         .when(kind == "card", _with_check_digit(F.col("stem")))
+        .when(kind == "iban", _with_account_check(F.col("stem")))
         .otherwise(F.concat("stem", "tail"))
     )
     return scrambled.select("kind", "identity", surrogate.alias("surrogate"))
@@ -214,19 +230,34 @@ def _with_check_digit(digits: Column) -> Column:
     return F.concat(digits, F.pmod(-total, F.lit(10)).cast("string"))
 
 
+def _with_account_check(iban: Column) -> Column:
+    """Put the two digits after the country that make the number pass the test modulo 97."""
+
+    def carry(remainder: Column, char: Column) -> Column:
+        return F.concat(remainder.cast("string"), F.conv(char, 36, 10)).cast("int") % 97
+
+    country, account = F.left(iban, F.lit(2)), F.substr(iban, F.lit(5))
+    remainder = F.aggregate(F.split(F.concat(account, country, F.lit("00")), ""), F.lit(0), carry)
+    return F.concat(country, F.lpad((98 - remainder).cast("string"), 2, "0"), account)
+
+
 def _in_format_of_mention() -> Column:
-    """The surrogate as it is written: its digits go where the mention has those of its identity."""
+    """The surrogate as it is written, with the separators and the case of the mention."""
     mention, surrogate, size = F.col("mention"), F.col("surrogate"), F.length("identity")
+    kind, one = F.col("kind"), F.lit(1)
 
     def poured(char: Column, place: Column) -> Column:
-        digits_left = F.regexp_count(F.substr(mention, place + 1), F.lit(r"\d"))
-        digit = F.substr(surrogate, size - digits_left + 1, F.lit(1))
-        return F.when(char.between("0", "9") & (digits_left <= size), digit).otherwise(char)
+        to_come = F.regexp_count(F.substr(mention, place + 1), F.lit(r"\p{Alnum}"))
+        symbol = F.substr(surrogate, size - to_come + 1, one)
+        return F.when(char.rlike(r"\p{Alnum}") & (to_come <= size), symbol).otherwise(char)
+
+    def in_case(char: Column, place: Column) -> Column:
+        model = F.substr(mention, F.least(place + 1, F.length(mention)), one)
+        return F.when(model == F.lower(model), char).otherwise(F.upper(char))
 
     number = F.array_join(F.transform(F.split(mention, ""), poured), "")
-    further_digits = F.substr(surrogate, size + 1)
-    return (
-        F.when(F.col("kind").isin(*entities.DIGIT_KINDS), F.concat(number, further_digits))
-        .when((F.col("kind") == "email") & (mention == F.upper(mention)), F.upper(surrogate))
-        .otherwise(surrogate)
-    )
+    number = F.concat(number, F.substr(surrogate, size + 1))
+    written = F.when(kind.isin(*entities.SEPARATED_KINDS), number).otherwise(surrogate)
+    has_capitals = kind.isin(*entities.CASELESS_KINDS) & (mention != F.lower(mention))
+    capitalised = F.array_join(F.transform(F.split(written, ""), in_case), "")
+    return F.when(has_capitals, capitalised).otherwise(written)
