@@ -50,6 +50,15 @@ NOTICES = [
     ("This work is dedicated to the public domain under CC0.", ["CC0-1.0"], "public_domain"),
     ("Licensed under the Moonbeam Terms.", [], "unknown"),
     ("This is not licensed under the MIT License.", [], "none"),
+    ("It is not under the GPL or the MIT License.", [], "none"),
+    ("Not licensed under Moonbeam Terms. Released under the MIT License.", ["MIT"], "permissive"),
+    ("Not licensed under the GPL but under the MIT License.", ["MIT"], "permissive"),
+    ("Under the MIT License or the Apache License 2.0.", ["MIT", "Apache-2.0"], "permissive"),
+    ("Licensed under either GPLv2 or MIT.", ["GPL-2.0-only", "MIT"], "copyleft"),
+    ("The MIT License and the Apache License 2.0 are popular.", [], "none"),
+    ("Available under the GNU Free Documentation License 1.3.", ["GFDL-1.3"], "copyleft"),
+    ("Made available under the Open Database License (ODbL).", ["ODbL"], "copyleft"),
+    ("Governed by the Business Source License 1.1.", ["BUSL-1.1"], "restricted"),
     ("Wir gehen mit der License spazieren. A driving licence gives rights.", [], "none"),
     ("word " * 300_000 + "\nReleased under the MIT License." * 2, ["MIT"], "permissive"),
     *((text, [], "none") for text in ODD_TEXTS),

@@ -3,10 +3,26 @@
 All patterns are Java regular expressions. ``$1`` in a name stands for a pattern's first group.
 """
 
+# Licenses that are granted by their name and version alone, and the usual short form of each.
+_NAMED_LICENSES = {
+    "business source license": "busl",
+    "common development and distribution license": "cddl",
+    "eclipse public license": "epl",
+    "european union public license": "eupl",
+    "(?:gnu )?free documentation license": "gfdl",
+    "mozilla public license": "mpl",
+    "open (?:data commons open )?database license": "odbl",
+    "(?:sil )?open font license": "ofl",
+    "server side public license": "sspl",
+}
+_SHORT_NAMES = "|".join(_NAMED_LICENSES.values())
+_ANY_NAME = rf"apache|[al]?gpl|mit|expat|boost|bsd|[234] clause|isc|cc0?|{_SHORT_NAMES}"
+
 # Every known sentence holds one of these stems, so that no other sentence needs a closer look.
 CUES = (
     "licen[cs]|copyright|©|rights|permission|permitted|warrant|redistribut|endorse|acknowledg"
     "|domain|commons|gpl|cc0|cc[^a-z]+by|misrepresent|distribution"
+    f"| (?:{_SHORT_NAMES})"
 )
 
 # Equivalent wordings and the one that stands for them, applied in this order to a sentence that
@@ -17,8 +33,7 @@ SPELLINGS = (
     (r"\b(?:gnu )?affero general public license", "agpl"),
     (r"\b(?:gnu )?general public license", "gpl"),
     (r"\bgnu (?=[al]?gpl)", ""),
-    (r"\bmozilla public license", "mpl"),
-    (r"\beclipse public license", "epl"),
+    *((rf"\b{name}(?: {short}\b)?", short) for name, short in _NAMED_LICENSES.items()),
     (r"\bcreative commons(?: cc\b)?", "cc"),
     (r"\bcc (?:zero|cc0)", "cc0"),
     (r"\bcc attribution", "cc by"),
@@ -26,15 +41,19 @@ SPELLINGS = (
     (r"\bshare ?alike", "sa"),
     (r"\bno ?deriv(?:atives?|s)(?: works)?", "nd"),
     (r"(?: version | v ?|(?<=gpl)v)(?=\d)", " "),
+    (r"\bunder (?:either(?: of)?|both)", "under"),
+    (rf" (?:or|and)(?= (?:the |an? )?(?:{_ANY_NAME})\b)(?<=\bunder .{{1,80}})", " or under"),
 )
 
+_OFFERED = "licensed|released|distributed|available"
 _UNDER = r"(?:under|subject to|governed by|license) (?:the terms (?:and conditions )?of )?"
 _GRANT = rf"{_UNDER}(?:the |an? )?"
 _BY_FOUNDATION = r"(?: as published by the free software foundation)?(?: either)?"
 
 # Identifiers of sentences, and the normalised wording that each stands for.
 SENTENCES = (
-    ("DENIAL", r"(?:not|never|no longer) (?:licensed|released|distributed|available)(?= under)"),
+    ("DENIAL", rf"(?:not|never|no longer)(?: (?:{_OFFERED}))?(?= under (?!any))"),
+    ("ALTERNATIVE", r"or(?= under)"),
     ("COPYRIGHT", r"copyright (?:c |© )?\d{4}|© ?\d{4}"),
     ("RIGHTS_RESERVED", r"all rights reserved"),
     ("APACHE_GRANT:$1", rf"{_GRANT}apache (?:software )?(?:license )?(\d\.\d)"),
@@ -47,7 +66,7 @@ SENTENCES = (
     ("GNU_LATER", r"or (?:at your option )?(?:any )?later"),
     ("GNU_NO_WARRANTY", r"in the hope that it will be useful but without any warranty"),
     ("GNU_COPY", r"you should have received a copy of the [al]?gpl"),
-    ("MIT_NAME", rf"{_GRANT}(?:mit|expat) license|license mit"),
+    ("MIT_NAME", rf"{_GRANT}(?:mit|expat)(?: license|(?= or under))|license mit|(?<=or )under mit"),
     ("MIT_GRANT", r"permission is hereby granted free of charge to any person obtaining a copy"),
     ("MIT_NOTICE", r"the above copyright notice and this permission notice shall be included"),
     ("AS_IS", r"the software is provided as is without warranty of any kind"),
@@ -68,7 +87,7 @@ SENTENCES = (
     ("ZLIB_ORIGIN", r"the origin of this software must not be misrepresented"),
     ("ZLIB_ALTERED", r"altered source versions must be plainly marked as such"),
     ("ZLIB_NOTICE", r"this notice may not be removed or altered from any source distribution"),
-    ("PUBLIC_GRANT:$1-$2", rf"{_GRANT}([me]pl) (\d\.\d)"),
+    ("PUBLIC_GRANT:$1", rf"{_GRANT}((?:{_SHORT_NAMES})(?: \d\.\d)?)"),
     ("CC_GRANT:$1", r"cc (by(?: nc)?(?: sa| nd)?(?: \d\.\d)?)"),
     ("CC_ZERO", rf"{_GRANT}cc0|cc0 1\.0"),
     ("UNENCUMBERED", r"this is free and unencumbered software"),
@@ -76,10 +95,13 @@ SENTENCES = (
     ("OTHER_GRANT", r"(?<!not |never |longer )licensed(?= under)"),
 )
 
+# Identifiers that only qualify a later one of their own sentence, and mean nothing without it.
+QUALIFIERS = ("DENIAL", "ALTERNATIVE")
+
 # Licenses, and the sequence of sentence identifiers that states each. A rule uses up the
 # identifiers that it matches, so narrower rules come first. One without a name only discards.
 RULES = (
-    ("", r"DENIAL \S+(?: GNU_LATER)?"),
+    ("", r"DENIAL(?: (?!ALTERNATIVE)\S+)?(?: GNU_LATER| ALTERNATIVE \S+)*+|ALTERNATIVE"),
     ("Apache-$1", r"APACHE_GRANT:(\S+)(?: APACHE_COMPLY)?(?: APACHE_COPY)?(?: APACHE_AS_IS)?"),
     ("$1-or-later", r"GNU_GRANT:(\S+) GNU_LATER(?: GNU_NO_WARRANTY)?(?: GNU_COPY)?"),
     ("$1-only", r"GNU_GRANT:(\S+)(?: GNU_NO_WARRANTY)?(?: GNU_COPY)?"),
@@ -95,6 +117,7 @@ RULES = (
     ("ISC", r"ISC_GRANT ISC_NOTICE(?: ISC_AS_IS)?|ISC_NAME"),
     ("0BSD", r"ISC_GRANT ISC_AS_IS"),
     ("Zlib", r"ZLIB_GRANT ZLIB_ORIGIN ZLIB_ALTERED ZLIB_NOTICE"),
+    ("ODbL$1", r"PUBLIC_GRANT:ODBL(\S*)"),
     ("$1", r"PUBLIC_GRANT:(\S+)"),
     ("CC-$1", r"CC_GRANT:(\S+)"),
     ("CC0-1.0", r"(?:PUBLIC_DOMAIN )?CC_ZERO"),
@@ -103,14 +126,14 @@ RULES = (
     # The customary reservation at the head of a license text is part of that license.
     ("", r"COPYRIGHT RIGHTS_RESERVED(?= (?:OTHER_GRANT )?<)"),
     ("All-Rights-Reserved", r"(?:COPYRIGHT )?RIGHTS_RESERVED"),
-    ("", r"OTHER_GRANT(?= <(?!All-))|COPYRIGHT|GNU_LATER|DENIAL"),
+    ("", r"OTHER_GRANT(?= <(?!All-))|COPYRIGHT|GNU_LATER"),
 )
 
 # Kinds of terms from the strictest to the freest, and the licenses of each kind.
 TERMS = (
     ("proprietary", r"All-Rights-Reserved"),
-    ("restricted", r"CC-BY-N[CD]"),
-    ("copyleft", r"[AL]?GPL|MPL|EPL|CC-BY-SA"),
+    ("restricted", r"CC-BY-N[CD]|BUSL|SSPL"),
+    ("copyleft", r"[AL]?GPL|GFDL|MPL|EPL|EUPL|CDDL|ODbL|OFL|CC-BY-SA"),
     ("permissive", r"Apache|MIT|0?BSD|BSL|ISC|Zlib|CC-BY"),
     ("public_domain", r"CC0|Unlicense|Public-Domain"),
 )

@@ -12,7 +12,7 @@ import functools
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendlake.llm.license_rules import CUES, RULES, SENTENCES, SPELLINGS, TERMS
+from trendlake.llm.license_rules import CUES, QUALIFIERS, RULES, SENTENCES, SPELLINGS, TERMS
 from trendlake.llm.texts import identified
 
 # A single line break ends no sentence, because license texts are usually wrapped. Nor does "v.".
@@ -59,7 +59,17 @@ def normalised(sentence: Column) -> Column:
 
 def _sentence_ids(text: Column) -> Column:
     sentences = F.filter(F.split(text, _SENTENCE_END), lambda sentence: sentence.rlike(CUES))
-    return F.flatten(F.transform(F.transform(sentences, normalised), _identify))
+    identifiers = F.transform(F.transform(sentences, normalised), _identify)
+    return F.flatten(F.transform(identifiers, _without_idle_qualifiers))
+
+
+def _without_idle_qualifiers(ids: Column) -> Column:
+    """Drop the qualifiers at a sentence's end, which rules would apply to the next sentence."""
+
+    def is_needed(_: Column, place: Column) -> Column:
+        return F.exists(F.slice(ids, place + 1, F.size(ids)), lambda one: ~one.isin(*QUALIFIERS))
+
+    return F.filter(ids, is_needed)
 
 
 def _identify(sentence: Column) -> Column:
