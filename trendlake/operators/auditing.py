@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlake.functions.times import utc_date
-from trendlake.operators.relational import named
+from trendlake.operators.relational import join_on, named
 from trendlake.schema import COUNT_FIELDS
 from trendlake.scratch import materialize
 
@@ -22,6 +22,13 @@ QUALITY_TESTS = {
     "published_after_trending": "publish_date > trending_date",
 }
 
+_MAGNITUDE = """CASE WHEN {0} < 0 THEN 'negative' WHEN {0} = 0 THEN 'zero'
+                     ELSE length(string({0})) || '-digit' END"""
+_DRIFT_BINS = {
+    "category_id": "string(category_id)",
+    **{name: _MAGNITUDE.format(name) for name in COUNT_FIELDS},
+}
+
 
 def quality_audit(staged: DataFrame) -> DataFrame:
     """Per source file, how many rows meet each of the ``QUALITY_TESTS``."""
@@ -70,3 +77,52 @@ def coverage_gaps(staged: DataFrame) -> DataFrame:
     return gaps.where("gap_start <= gap_end").selectExpr(
         "*", "datediff(gap_end, gap_start) + 1 AS missing_days"
     )
+
+
+def chart_volume(staged: DataFrame, history_days: int = 14, factor: float = 2) -> DataFrame:
+    """Each country's distinct videos per day, beside the median of its last chart days before.
+
+    The ``volume`` is ``low`` or ``high`` if the two differ by more than ``factor``, as after a
+    partial or misnamed delivery. Otherwise it is ``usual``, or null on a country's first day.
+    """
+    days = staged.groupBy("country", "trending_date").agg(*named(videos="count(DISTINCT video_id)"))
+    before = Window.partitionBy("country").orderBy("trending_date").rowsBetween(-history_days, -1)
+    return days.withColumn("usual_videos", F.percentile("videos", 0.5).over(before)).selectExpr(
+        "*",
+        f"""CASE WHEN videos * {factor} < usual_videos THEN 'low'
+                 WHEN videos > usual_videos * {factor} THEN 'high'
+                 WHEN usual_videos IS NOT NULL THEN 'usual' END AS volume""",
+    )
+
+
+def distribution_drift(staged: DataFrame, delivered: DataFrame) -> DataFrame:
+    """How far a delivery's categories and counts lie from staging's, in each country of both.
+
+    Categories are binned by id and counts by their digits, with a bin for missing values. The
+    ``drift`` is the population stability index, with half a row added to each bin: 0 for equal
+    shares, and by custom a warning from 0.25 on. ``most_moved`` is the bin whose share changed
+    most, the least one on a tie. Only counts per bin are shuffled.
+    """
+    bins = ", ".join(f"'{name}', coalesce({sql}, 'missing')" for name, sql in _DRIFT_BINS.items())
+    each_bin = f"stack({len(_DRIFT_BINS)}, {bins}) AS (field, bin)"
+    cells = staged.selectExpr("country", "false AS is_new", each_bin).union(
+        delivered.selectExpr("country", "true", each_bin)
+    )
+    sides = named(was="count_if(NOT is_new)", came="count_if(is_new)")
+    counts = materialize(cells.groupBy("country", "field", "bin").agg(*sides), "bins")
+    totals = counts.groupBy("country", "field").agg(
+        *named(rows_before="sum(was)", rows_delivered="sum(came)", bins="count(*)")
+    )
+    comparable = totals.where("rows_before > 0 AND rows_delivered > 0")
+    shares = join_on(counts, comparable, ["country", "field"]).selectExpr(
+        "*",
+        "(2 * was + 1) / (2 * rows_before + bins) AS old_share",
+        "(2 * came + 1) / (2 * rows_delivered + bins) AS new_share",
+        "abs(double(came) * rows_before - double(was) * rows_delivered) AS movement",
+    )
+    return shares.groupBy("country", "field", "rows_before", "rows_delivered").agg(
+        *named(
+            drift="sum((new_share - old_share) * ln(new_share / old_share))",
+            most_moved="min(struct(-movement, bin)).bin",
+        )
+    )

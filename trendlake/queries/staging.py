@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from trendlake.operators import auditing
+from trendlake.operators.cleaning import clean_figures
 from trendlake.operators.relational import named, union_all
-from trendlake.queries.inputs import staged_rows
+from trendlake.queries.inputs import raw_records, staged_rows
 from trendlake.scratch import new_folder
 from trendlake.session import map_side_by_side
 from trendlake.sources.staging import read_staging, replace_sources
@@ -58,3 +59,14 @@ def staged_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of days on which a country's chart is missing."""
     return auditing.coverage_gaps(staged_rows(spark, data_dir))
+
+
+def daily_chart_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each day's chart holds far fewer or more videos than is usual for its country."""
+    return auditing.chart_volume(staged_rows(spark, data_dir))
+
+
+def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country, how far the delivery's categories and counts stray from those of staging."""
+    delivered = clean_figures(raw_records(spark, data_dir))
+    return auditing.distribution_drift(staged_rows(spark, data_dir), delivered)
