@@ -21,20 +21,25 @@ def code_points(text):
     return np.array([ord(char.lower()[0]) for char in " ".join(words)], np.uint32)
 
 
-def fewest_edits(passage, text):
+def fewest_edits(passages, text):
     steps = np.arange(len(text) + 1)
-    costs = np.zeros_like(steps)
-    for row, char in enumerate(passage, start=1):
-        costs = np.append(row, np.minimum(costs[1:] + 1, costs[:-1] + (text != char)))
-        costs = np.minimum.accumulate(costs - steps) + steps
-    return costs.min()
+    costs = np.zeros((len(passages), len(steps)), int)
+    for chars in passages.T:
+        costs[:, 1:] = np.minimum(costs[:, 1:] + 1, costs[:, :-1] + (text != chars[:, None]))
+        costs[:, 0] += 1
+        costs = np.minimum.accumulate(costs - steps, axis=1) + steps
+    return costs.min(axis=1)
 
 
 def leaks_by_hand(texts, items, rule):
-    for doc_id, text in enumerate(map(code_points, texts)):
-        for item_id, passages in enumerate(map(rule.passages, map(code_points, items))):
-            edits = [(fewest_edits(part, text), rule.edit_budget(part)) for part in passages]
-            if found := [int(count) for count, budget in edits if count <= budget]:
+    for item_id, item in enumerate(map(code_points, items)):
+        if len(item) < rule.min_chars:
+            continue
+        size = min(len(item), rule.passage_chars)
+        passages = np.array([item[at : at + size] for at in range(len(item) - size + 1)])
+        for doc_id, text in enumerate(map(code_points, texts)):
+            edits = fewest_edits(passages, text).tolist()
+            if found := [count for count in edits if 100 * count <= size * rule.edit_percent]:
                 yield doc_id, item_id, len(passages), len(found), min(found)
 
 
@@ -60,6 +65,20 @@ def test_leaks_equal_brute_force(spark, rule):
     assert kept.keys() == set(range(len(texts))) - {leak[0] for leak in expected}
 
 
+@pytest.mark.parametrize("typos", [0, 10, 11])
+def test_a_partial_quote_counts_at_every_offset(spark, typos):
+    # A made-up item without spaces, so that no quote gets shorter, and made-up typing errors.
+    item = prose(random.Random(2), 80).replace(" ", "")[:233]
+    quotes = [list(item[at : at + 100]) for at in range(134)]
+    for quote in quotes:
+        quote[4 : 4 + 9 * typos : 9] = "q" * typos
+    texts = ["".join(quote) for quote in quotes]
+    docs, benchmark = documents(spark, texts), benchmark_of(spark, [item])
+    assert drop_contaminated(docs, benchmark).count() == (len(texts) if typos > 10 else 0)
+    expected = list(leaks_by_hand(texts, [item], LeakRule()))
+    assert sorted(rows_of(find_leaks(docs, benchmark))) == sorted(expected)
+
+
 def test_a_leak_is_found_deep_in_a_long_text_but_not_across_two(spark):
     rng = random.Random(1)
     item, filler = prose(rng, 14), prose(rng, 60_000)

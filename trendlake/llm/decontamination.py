@@ -1,8 +1,8 @@
 """Find benchmark items that have leaked into documents, word for word or lightly edited.
 
 Texts are compared in lower case, with one space for each run of characters that are no letters,
-marks or digits. An item is cut into half-overlapping passages, so that a partial leak shows too.
-The passages' q-grams are sent to the tasks, and the corpus is searched where it lies.
+marks or digits. A passage may start at any character of an item, so that a partial leak shows too.
+The items' q-grams are sent to the tasks, and the corpus is searched where it lies.
 """
 
 import functools
@@ -12,11 +12,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendlake.llm.kernels.arrays import offsets_of, owners_of
+from trendlake.llm.kernels.arrays import numbered, offsets_of
 from trendlake.llm.kernels.qgram_filter import PassageIndex
 from trendlake.llm.texts import Texts, fold, identified, keep_texts, map_texts, text_bytes
 from trendlake.operators.relational import named, union_all
@@ -31,8 +32,8 @@ _SPACE = ord(" ")
 class LeakRule:
     """What counts as a leak: a passage of an item with at most ``edit_percent`` of it edited.
 
-    An item with fewer than ``passage_chars`` is one passage. One with fewer than ``min_chars``
-    could turn up by chance, and so matches nothing.
+    Any ``passage_chars`` consecutive characters are a passage, and a shorter item is one passage.
+    One with fewer than ``min_chars`` could turn up by chance, and so matches nothing.
     """
 
     passage_chars: int = 100
@@ -43,12 +44,11 @@ class LeakRule:
         if not (2 <= self.min_chars <= self.passage_chars and 0 <= self.edit_percent <= 50):
             raise ValueError("Expected 2 <= min_chars <= passage_chars and up to 50% of edits.")
 
-    def passages(self, item: np.ndarray) -> list[np.ndarray]:
+    def passages(self, item: np.ndarray) -> np.ndarray:
+        """A view of the item with a row for each passage."""
         if len(item) < self.min_chars:
-            return []
-        last = max(len(item) - self.passage_chars, 0)
-        starts = [*range(0, last, self.passage_chars // 2), last]
-        return [item[start : start + self.passage_chars] for start in starts]
+            return np.empty((0, len(item)), item.dtype)
+        return sliding_window_view(item, min(len(item), self.passage_chars))
 
     def edit_budget(self, passage: np.ndarray) -> int:
         return len(passage) * self.edit_percent // 100
@@ -109,13 +109,17 @@ class _LeakFinder:
 
     def __init__(self, items: Texts, rule: LeakRule):
         chars, starts = _folded(items, gap=1)
-        cut = [rule.passages(_trimmed(item)) for item in np.split(chars, starts)[1:]]
-        passages = [passage for item in cut for passage in item]
-        self.item_ids = items.ids[owners_of(np.array([len(item) for item in cut], int))]
-        _, item, sizes = np.unique(self.item_ids, return_inverse=True, return_counts=True)
-        self.item_sizes = sizes[item]
-        budgets = np.array([rule.edit_budget(passage) for passage in passages])
-        self.index = PassageIndex(passages, budgets) if passages else None
+        texts = [_trimmed(item) for item in np.split(chars, starts)[1:]]
+        cut = [rule.passages(text) for text in texts]
+        counts = np.array([len(passages) for passages in cut], int)
+        kept = np.flatnonzero(counts)
+        self.item_ids = items.ids[kept]
+        same_id = numbered(self.item_ids)
+        self.item_sizes = np.bincount(same_id, counts[kept]).astype(np.int64)[same_id]
+        lengths = np.array([len(cut[item][0]) for item in kept])
+        budgets = np.array([rule.edit_budget(cut[item][0]) for item in kept])
+        texts = [texts[item] for item in kept]
+        self.index = PassageIndex(texts, lengths, budgets) if texts else None
 
     def matches(self, texts: Texts) -> np.ndarray:
         """The passages that are found, the numbers of their texts, and the edits."""
@@ -129,7 +133,8 @@ class _LeakFinder:
 
     def leaks(self, texts: Texts) -> dict:
         passage, row, edits = self.matches(texts)
-        keys = {"row": row, "item_id": self.item_ids[passage], "size": self.item_sizes[passage]}
+        item = self.index.owners[passage]
+        keys = {"row": row, "item_id": self.item_ids[item], "size": self.item_sizes[item]}
         grouped = pa.table({**keys, "passage": passage, "edits": edits}).group_by(list(keys), False)
         leaks = grouped.aggregate([("passage", "count_distinct"), ("edits", "min")])
         return {

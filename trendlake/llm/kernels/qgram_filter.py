@@ -4,6 +4,9 @@ By the q-gram lemma, a passage of ``m`` characters that occurs with ``k`` edits
 ``m + 1 - q * (k + 1)`` q-grams with that place, all on ``k + 1`` neighbouring diagonals. So the
 filter loses no match. See Rasmussen, Stoye and Myers, "Efficient q-Gram Filters for Finding All
 ε-Matches over a Given Length" (2006). Characters are code points, and 0 matches none.
+
+A passage starts at every character of an item that leaves room for one. Each item's q-grams are
+indexed once, and a hit counts for all the passages that hold it.
 """
 
 from collections.abc import Iterator, Sequence
@@ -11,41 +14,46 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from trendlake.llm.kernels.arrays import offsets_of, owners_of, ranges, runs
+from trendlake.llm.kernels.arrays import offsets_of, owners_of, portions, ranges, runs_between
 
 _STRETCH_CHARS = 1 << 17
 _MOST_HITS = 1 << 21
+_CANDIDATES_AT_ONCE = 1 << 15
 _BANDS_AT_ONCE = 1 << 11
 _HASH_FACTOR = np.uint32(0x9E3779B1)
 
 
 class PassageIndex:
-    """The q-grams of some passages, each of which may take its ``budgets`` of edits."""
-
-    def __init__(self, passages: Sequence[np.ndarray], budgets: np.ndarray):
-        self.budgets = budgets
-        self.lengths = np.array([len(passage) for passage in passages])
-        self.most_edits = int(budgets.max())
-        self.q = int((self.lengths // (budgets + 1)).min())
-        self.needed = self.lengths + 1 - self.q * (budgets + 1)
-        # A band is two neighbouring bins of diagonals, so it overlaps the next band by half.
+    """The q-grams of some items, whose passages have these ``lengths`` and ``budgets`` of edits.
+
+    A passage is known by the place where it starts in ``chars``, and ``owners`` has its item.
+    """
+
+    def __init__(self, items: Sequence[np.ndarray], lengths: np.ndarray, budgets: np.ndarray):
+        item_chars = np.array([len(item) for item in items])
+        self.lengths, self.budgets = lengths, budgets
+        self.longest, self.most_edits = int(lengths.max()), int(budgets.max())
+        self.item_starts = offsets_of(item_chars)[:-1]
+        self.passage_counts = item_chars - lengths + 1
+        # Where passages overlap, a chance hit counts for many. Shorter q-grams ask for more hits.
+        self.q = max(int((lengths // (budgets + 1 + (self.passage_counts > 1))).min()), 1)
+        self.needed = lengths + 1 - self.q * (budgets + 1)
+        # A band is two neighbouring bins of diagonals, so each alignment lies wholly in some band.
         self.bin_bits = self.most_edits.bit_length()
-        self.chars = np.zeros((len(passages), self.lengths.max()), np.uint32)
-        self.chars[owners_of(self.lengths), ranges(0, self.lengths)] = np.concatenate(passages)
+        self.chars = np.concatenate([*items, np.zeros(self.longest, np.uint32)])
+        self.owners = owners_of(item_chars).astype(np.int32)
 
-        grams = self.lengths - self.q + 1
-        owners, places = owners_of(grams), ranges(0, grams)
-        hashes = _gram_hashes(self.chars.ravel(), self.q)[owners * self.chars.shape[1] + places]
+        places = ranges(self.item_starts, item_chars - self.q + 1)
+        hashes = _gram_hashes(self.chars, self.q)[places]
         slot_bits = min(len(hashes).bit_length() + 3, 24)
         self.slot_shift = 32 - slot_bits
-        order = np.argsort(hashes)
-        self.owners, self.places = owners[order].astype(np.int32), places[order].astype(np.int32)
+        self.places = places[np.argsort(hashes)].astype(np.int32)
         sizes = np.bincount(hashes >> self.slot_shift, minlength=1 << slot_bits)
         self.slot_used, self.slot_offsets = sizes > 0, offsets_of(sizes).astype(np.int32)
 
     def matches(self, text: np.ndarray) -> Iterator[np.ndarray]:
-        """Rows of a passage's number, the place of a match's last character, and its edits."""
-        reach = self.chars.shape[1] + self.most_edits
+        """Rows of a passage, the place of a match's last character, and its edits."""
+        reach = self.longest + self.most_edits
         stretches = [(start, _STRETCH_CHARS) for start in range(0, len(text), _STRETCH_CHARS)]
         while stretches:
             start, length = stretches.pop()
@@ -54,12 +62,12 @@ class PassageIndex:
             if counts.sum() > _MOST_HITS and length > reach:
                 stretches += [(start, length // 2), (start + length // 2, length - length // 2)]
                 continue
-            entries = ranges(firsts, counts)
-            diagonals = places.repeat(counts) - self.places[entries]
-            passages, bands = self._full_bands(self.owners[entries], diagonals)
-            for first in range(0, len(bands), _BANDS_AT_ONCE):
-                some = slice(first, first + _BANDS_AT_ONCE)
-                yield self._align(stretch, passages[some], bands[some]) + (0, start, 0)
+            known = self.places[ranges(firsts, counts)]
+            for passages, bands in self._full_bands(known, places.repeat(counts) - known):
+                kept = np.flatnonzero(self._overlap_fits(stretch, passages, bands))
+                for first in range(0, len(kept), _BANDS_AT_ONCE):
+                    some = kept[first : first + _BANDS_AT_ONCE]
+                    yield self._align(stretch, passages[some], bands[some]) + (0, start, 0)
 
     def _look_up(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The places whose q-gram may be known, with the range of index entries of each."""
@@ -69,35 +77,78 @@ class PassageIndex:
         firsts = self.slot_offsets[slots]
         return places, firsts, self.slot_offsets[slots + 1] - firsts
 
-    def _full_bands(self, passages: np.ndarray, diagonals: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The passage and first diagonal of each band with as many hits as the lemma needs."""
-        lowest = -self.chars.shape[1]
-        bins = np.sort(passages.astype(np.int64) << 32 | (diagonals - lowest) >> self.bin_bits)
-        starts, hits = runs(bins)
-        bins = bins[starts]
-        hits[:-1] += hits[1:] * (bins[1:] == bins[:-1] + 1)
-        full = bins[hits >= self.needed[bins >> 32]]
-        return full >> 32, ((full & 0xFFFFFFFF) << self.bin_bits) + lowest
+    def _full_bands(self, places: np.ndarray, diagonals: np.ndarray) -> Iterator[tuple]:
+        """Passages and the first diagonals of bands in which they have the hits the lemma needs."""
+        lowest = -len(self.chars) - (1 << self.bin_bits)
+        hits = (diagonals - lowest) >> self.bin_bits << 32 | places
+        hits = np.sort(np.concatenate([hits, hits - (1 << 32)]))
+        items = self.owners[hits & 0xFFFFFFFF]
+        lasts = np.arange(len(hits)) + self.needed[items] - 1
+        is_close = hits.take(lasts, mode="clip") - hits < self.longest
+        firsts = np.flatnonzero(is_close & (lasts < len(hits)))
+        items, origins = items[firsts], hits[firsts] >> 32 << 32
+
+        # Each hit stands for the passages in which it comes first, and enough others follow.
+        earliest = hits[lasts[firsts]] + self.q - self.lengths[items]
+        earliest = np.maximum(earliest, np.where(firsts > 0, hits[firsts - 1] + 1, 0))
+        item_starts = self.item_starts[items]
+        starts = np.maximum(earliest - origins, item_starts)
+        stops = np.minimum(hits[firsts] - origins + 1, item_starts + self.passage_counts[items])
+        counts = np.maximum(stops - starts, 0)
+        bands = (origins >> 32 << self.bin_bits) + lowest
+        for some in portions(counts, _CANDIDATES_AT_ONCE):
+            if counts[some].any():
+                yield ranges(starts[some], counts[some]), bands[some].repeat(counts[some])
+
+    def _overlap_fits(
+        self, text: np.ndarray, passages: np.ndarray, bands: np.ndarray
+    ) -> np.ndarray:
+        """Whether the part that a passage shares with its neighbours keeps to the budget.
+
+        A part takes no more edits than the whole, so one alignment can rule out all of them.
+        """
+        items = self.owners[passages]
+        groups = np.stack([bands, items, passages // (self.longest // 3 + 1)])
+        firsts, sizes = runs_between(np.diff(groups).any(axis=0), len(passages))
+        items, starts = items[firsts], passages[firsts + sizes - 1]
+        lengths = passages[firsts] + self.lengths[items] - starts
+        edits = self._edits(text, starts, lengths, bands[firsts])
+        return (edits.min(axis=0) <= self.budgets[items]).repeat(sizes)
 
     def _align(self, text: np.ndarray, passages: np.ndarray, bands: np.ndarray) -> np.ndarray:
-        """Align each passage whole, within its band widened by the budget, to any substring."""
-        width = (2 << self.bin_bits) + 2 * self.most_edits
-        span = self.chars.shape[1] + width
-        starts = bands - self.most_edits
-        regions = sliding_window_view(np.pad(text, span), span)[starts + span]
-        chars, lengths = self.chars[passages], self.lengths[passages]
-        steps = np.arange(width, dtype=np.int32)
-        costs = np.zeros((len(passages), width), np.int32)
-        edits = costs.copy()
+        """Align each passage whole, within its band, to any substring."""
+        items = self.owners[passages]
+        lengths = self.lengths[items]
+        edits = self._edits(text, passages, lengths, bands)
+        # Neighbouring ends belong to one match, for which the best of them stands.
+        is_match = edits <= self.budgets[items]
+        is_match[1:] &= edits[1:] < edits[:-1]
+        is_match[:-1] &= edits[:-1] <= edits[1:]
+        diagonal, band = np.nonzero(is_match)
+        ends = (passages + bands + lengths - 1)[band] + diagonal
+        return np.column_stack([passages[band], ends, edits[diagonal, band]])
+
+    def _edits(
+        self, text: np.ndarray, starts: np.ndarray, lengths: np.ndarray, bands: np.ndarray
+    ) -> np.ndarray:
+        """A column for each part of ``chars``: its edits if it ends on each diagonal of a band."""
+        width = 2 << self.bin_bits
+        span = self.longest + width
+        regions = sliding_window_view(np.pad(text, span), span)[starts + bands + span].T.copy()
+        chars = sliding_window_view(self.chars, self.longest)[starts].T.copy()
+        costs = np.zeros((width, len(starts)), np.min_scalar_type(span))
+        edits, last_rows = costs.copy(), set((lengths - 1).tolist())
         for row in range(lengths.max()):
-            replaced = costs + (regions[:, row : row + width] != chars[:, row, None])
-            np.minimum(replaced[:, :-1], costs[:, 1:] + 1, out=replaced[:, :-1])
-            costs = np.minimum.accumulate(replaced - steps, axis=1) + steps
-            finished = lengths == row + 1
-            edits[finished] = costs[finished]
-        band, diagonal = np.nonzero(edits <= self.budgets[passages, None])
-        ends = starts[band] + diagonal + lengths[band] - 1
-        return np.column_stack([passages[band], ends, edits[band, diagonal]])
+            deleted = costs[1:] + 1
+            costs += regions[row : row + width] != chars[row]
+            np.minimum(costs[:-1], deleted, out=costs[:-1])
+            for bit in range(self.bin_bits):
+                inserted = 1 << bit
+                np.minimum(costs[inserted:], costs[:-inserted] + inserted, out=costs[inserted:])
+            if row in last_rows:
+                finished = np.flatnonzero(lengths == row + 1)
+                edits[:, finished] = costs[:, finished]
+        return edits
 
 
 def _gram_hashes(chars: np.ndarray, q: int) -> np.ndarray:
