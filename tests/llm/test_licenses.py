@@ -59,6 +59,16 @@ NOTICES = [
     ("Available under the GNU Free Documentation License 1.3.", ["GFDL-1.3"], "copyleft"),
     ("Made available under the Open Database License (ODbL).", ["ODbL"], "copyleft"),
     ("Governed by the Business Source License 1.1.", ["BUSL-1.1"], "restricted"),
+    ("Released under Apache 2.0.", ["Apache-2.0"], "permissive"),
+    ("Distributed under the BSD 3-Clause.", ["BSD-3-Clause"], "permissive"),
+    ("Available under MIT or Apache-2.0.", ["MIT", "Apache-2.0"], "permissive"),
+    ("Subject to the 2-clause BSD.", ["BSD-2-Clause"], "permissive"),
+    ("Governed by the\nMPL 2.0.", ["MPL-2.0"], "copyleft"),
+    ("CC Attribution 4.0. CC Zero 1.0.", ["CC-BY-4.0", "CC0-1.0"], "permissive"),
+    ("This is free and unencumbered software.", [], "unknown"),
+    ("Altered source versions must be plainly marked as such.", [], "unknown"),
+    ("All advertising materials mentioning features or use of this software.", [], "unknown"),
+    ("Under the GPLv2. Sooner or later it goes under. Or later.", ["GPL-2.0-only"], "copyleft"),
     ("Wir gehen mit der License spazieren. A driving licence gives rights.", [], "none"),
     ("word " * 300_000 + "\nReleased under the MIT License." * 2, ["MIT"], "permissive"),
     *((text, [], "none") for text in ODD_TEXTS),
@@ -75,6 +85,11 @@ def test_notice(scanned, number):
     assert (scanned[number]["licenses"], scanned[number]["terms"]) == NOTICES[number][1:]
 
 
+def test_the_cues_change_no_row(spark, scanned, monkeypatch):
+    monkeypatch.setattr("trendlake.llm.licenses.CUES", "")
+    assert by_id(scan_licenses(documents(spark, [text for text, _, _ in NOTICES]))) == scanned
+
+
 def test_sentences_out_of_order_are_reported_as_unmatched(scanned):
     row = scanned[[text for text, _, _ in NOTICES].index(BSD_BINARY + BSD_SOURCE)]
     assert row["sentence_ids"] == row["unmatched_ids"] == ["BSD_BINARY", "BSD_SOURCE"]

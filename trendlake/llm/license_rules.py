@@ -19,10 +19,11 @@ _SHORT_NAMES = "|".join(_NAMED_LICENSES.values())
 _ANY_NAME = rf"apache|[al]?gpl|mit|expat|boost|bsd|[234] clause|isc|cc0?|{_SHORT_NAMES}"
 
 # Every known sentence holds one of these stems, so that no other sentence needs a closer look.
+# A grant is known by its opening words in ``_UNDER``, whichever license it goes on to name.
 CUES = (
     "licen[cs]|copyright|©|rights|permission|permitted|warrant|redistribut|endorse|acknowledg"
-    "|domain|commons|gpl|cc0|cc[^a-z]+by|misrepresent|distribution"
-    f"| (?:{_SHORT_NAMES})"
+    "|domain|commons|gpl|cc0|cc[^a-z]+(?:by|zero|attribution)|misrepresent|distribution"
+    "|under|subject|governed|advertising|altered|unencumbered"
 )
 
 # Equivalent wordings and the one that stands for them, applied in this order to a sentence that
@@ -95,6 +96,9 @@ SENTENCES = (
     ("OTHER_GRANT", r"(?<!not |never |longer )licensed(?= under)"),
 )
 
+# Identifiers of everyday wording, and what else their sentence must hold for them to count.
+CONTEXTS = {"GNU_LATER": "gpl|licens"}
+
 # Identifiers that only qualify a later one of their own sentence, and mean nothing without it.
 QUALIFIERS = ("DENIAL", "ALTERNATIVE")
 

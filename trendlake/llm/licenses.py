@@ -12,7 +12,15 @@ import functools
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendlake.llm.license_rules import CUES, QUALIFIERS, RULES, SENTENCES, SPELLINGS, TERMS
+from trendlake.llm.license_rules import (
+    CONTEXTS,
+    CUES,
+    QUALIFIERS,
+    RULES,
+    SENTENCES,
+    SPELLINGS,
+    TERMS,
+)
 from trendlake.llm.texts import identified
 
 # A single line break ends no sentence, because license texts are usually wrapped. Nor does "v.".
@@ -81,7 +89,10 @@ def _identify(sentence: Column) -> Column:
         if "$" in identifier:
             filled = F.regexp_replace(F.regexp_substr(sentence, pattern), pattern, name)
             name = F.translate(F.upper(filled), " ", "-")
-        matches.append(F.struct(F.regexp_instr(sentence, pattern).alias("at"), name.alias("id")))
+        place = F.regexp_instr(sentence, pattern)
+        if identifier in CONTEXTS:
+            place = F.when(sentence.rlike(CONTEXTS[identifier]), place)
+        matches.append(F.struct(place.alias("at"), name.alias("id")))
     return F.sort_array(F.filter(F.array(*matches), lambda match: match["at"] > 0))["id"]
 
 
