@@ -69,6 +69,17 @@ NOTICES = [
     ("Altered source versions must be plainly marked as such.", [], "unknown"),
     ("All advertising materials mentioning features or use of this software.", [], "unknown"),
     ("Under the GPLv2. Sooner or later it goes under. Or later.", ["GPL-2.0-only"], "copyleft"),
+    ("Photo 1: CC BY 4.0\nPhoto 2: CC BY-NC 4.0", ["CC-BY-4.0", "CC-BY-NC-4.0"], "restricted"),
+    ("Under the MPL 2.0 or the EPL 2.0.", ["MPL-2.0", "EPL-2.0"], "copyleft"),
+    ("Under MPL 2.0 or Apache 2.0 or EPL 2.0.", ["MPL-2.0", "Apache-2.0", "EPL-2.0"], "copyleft"),
+    (
+        "a.c: under GPLv2 or later\nb.c: under GPLv3\nc.c: under AGPLv3 or later",
+        ["GPL-2.0-or-later", "GPL-3.0-only", "AGPL-3.0-or-later"],
+        "copyleft",
+    ),
+    ("Not under the MPL 2.0, not under the SSPL, but under the EPL 2.0.", ["EPL-2.0"], "copyleft"),
+    ("Not under Creative Commons Attribution 4.0 International (CC BY 4.0).", [], "none"),
+    ("Not under CC0 1.0 Universal (CC0 1.0).", [], "none"),
     ("Wir gehen mit der License spazieren. A driving licence gives rights.", [], "none"),
     ("word " * 300_000 + "\nReleased under the MIT License." * 2, ["MIT"], "permissive"),
     *((text, [], "none") for text in ODD_TEXTS),

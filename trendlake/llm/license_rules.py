@@ -17,6 +17,7 @@ _NAMED_LICENSES = {
 }
 _SHORT_NAMES = "|".join(_NAMED_LICENSES.values())
 _ANY_NAME = rf"apache|[al]?gpl|mit|expat|boost|bsd|[234] clause|isc|cc0?|{_SHORT_NAMES}"
+_CC_KIND = r"by(?: nc)?(?: sa| nd)?(?: \d\.\d)?"
 
 # Every known sentence holds one of these stems, so that no other sentence needs a closer look.
 # A grant is known by its opening words in ``_UNDER``, whichever license it goes on to name.
@@ -42,6 +43,9 @@ SPELLINGS = (
     (r"\bshare ?alike", "sa"),
     (r"\bno ?deriv(?:atives?|s)(?: works)?", "nd"),
     (r"(?: version | v ?|(?<=gpl)v)(?=\d)", " "),
+    # A name that its short form follows is one mention, so that a denial covers both.
+    (rf"\b(cc {_CC_KIND})(?: international)?(?: license)? (?=\1\b(?! nc| sa| nd))", ""),
+    (r"\bcc0(?: 1\.0)?(?: universal)?(?: license)? (?=cc0 1\.0\b)", ""),
     (r"\bunder (?:either(?: of)?|both)", "under"),
     (rf" (?:or|and)(?= (?:the |an? )?(?:{_ANY_NAME})\b)(?<=\bunder .{{1,80}})", " or under"),
 )
@@ -89,7 +93,7 @@ SENTENCES = (
     ("ZLIB_ALTERED", r"altered source versions must be plainly marked as such"),
     ("ZLIB_NOTICE", r"this notice may not be removed or altered from any source distribution"),
     ("PUBLIC_GRANT:$1", rf"{_GRANT}((?:{_SHORT_NAMES})(?: \d\.\d)?)"),
-    ("CC_GRANT:$1", r"cc (by(?: nc)?(?: sa| nd)?(?: \d\.\d)?)"),
+    ("CC_GRANT:$1", rf"cc ({_CC_KIND})"),
     ("CC_ZERO", rf"{_GRANT}cc0|cc0 1\.0"),
     ("UNENCUMBERED", r"this is free and unencumbered software"),
     ("PUBLIC_DOMAIN", r"(?:released|dedicated|placed|work is) (?:into|to|in) the public domain"),

@@ -82,18 +82,29 @@ def _without_idle_qualifiers(ids: Column) -> Column:
 
 def _identify(sentence: Column) -> Column:
     """The identifiers of a sentence. Clauses that no full stop parts give several, in order."""
-    matches = []
-    for identifier, wording in SENTENCES:
-        pattern = F.lit(rf"(?<!\S)(?:{wording})(?!\S)")
+    matches = [_matches(sentence, identifier, wording) for identifier, wording in SENTENCES]
+    return F.sort_array(F.concat(*matches))["id"]
+
+
+def _matches(sentence: Column, identifier: str, wording: str) -> Column:
+    """Every match of a wording, as the number of the word it starts ``at`` and its ``id``."""
+    pattern = rf"(?<!\S)(?:{wording})(?!\S)"
+
+    def described(place: Column, match: Column) -> Column:
         name = F.lit(identifier)
         if "$" in identifier:
-            filled = F.regexp_replace(F.regexp_substr(sentence, pattern), pattern, name)
-            name = F.translate(F.upper(filled), " ", "-")
-        place = F.regexp_instr(sentence, pattern)
-        if identifier in CONTEXTS:
-            place = F.when(sentence.rlike(CONTEXTS[identifier]), place)
-        matches.append(F.struct(place.alias("at"), name.alias("id")))
-    return F.sort_array(F.filter(F.array(*matches), lambda match: match["at"] > 0))["id"]
+            name = F.translate(F.upper(F.regexp_replace(match, pattern, identifier)), " ", "-")
+        return F.struct(place.alias("at"), name.alias("id"))
+
+    # Spark tells the place of a first match only. No normalised sentence has a "#" of its own.
+    words = F.split(F.regexp_replace(sentence, pattern, "#$0"), " ")
+    places = F.transform(words, lambda word, place: F.when(word.startswith("#"), place))
+    places = F.filter(places, lambda place: place.isNotNull())
+    matches = F.zip_with(places, F.regexp_extract_all(sentence, F.lit(pattern), 0), described)
+    is_stated = sentence.rlike(pattern)
+    if identifier in CONTEXTS:
+        is_stated &= sentence.rlike(CONTEXTS[identifier])
+    return F.when(is_stated, matches).otherwise(F.array())
 
 
 def _apply_rules(sentence_ids: Column) -> Column:
