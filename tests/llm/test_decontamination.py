@@ -89,6 +89,15 @@ def test_a_leak_is_found_deep_in_a_long_text_but_not_across_two(spark):
     assert dict(rows_of(result["doc_id", "item_ids"])) == {0: [], 1: [], 2: [0], 3: [0], 4: [1]}
 
 
+def test_only_tasks_build_indexes(spark, monkeypatch):
+    # Workers import the module afresh, so this takes the index from the calling process alone.
+    monkeypatch.delattr("trendlake.llm.kernels.qgram_filter.PassageIndex.__init__")
+    rng = random.Random(3)
+    items = [prose(rng, 30) for _ in range(6)]
+    result = contamination(documents(spark, items), benchmark_of(spark, items), index_bytes=400)
+    assert dict(rows_of(result["doc_id", "item_ids"])) == {item: [item] for item in range(6)}
+
+
 @pytest.mark.parametrize("items", [[], [None, "too short"]])
 def test_a_benchmark_without_passages_rejects_nothing(spark, items):
     docs, benchmark = documents(spark, ["too short"] * 2, [1, 1]), benchmark_of(spark, items)

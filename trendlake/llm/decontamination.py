@@ -2,18 +2,18 @@
 
 Texts are compared in lower case, with one space for each run of characters that are no letters,
 marks or digits. A passage may start at any character of an item, so that a partial leak shows too.
-The items' q-grams are sent to the tasks, and the corpus is searched where it lies.
+Tasks index the items' q-grams in a shared folder, and the corpus is searched where it lies.
 """
 
 import functools
+import io
 import math
-from collections.abc import Iterator
+import pickle
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +21,9 @@ from trendlake.llm.kernels.arrays import numbered, offsets_of
 from trendlake.llm.kernels.qgram_filter import PassageIndex
 from trendlake.llm.texts import Texts, fold, identified, keep_texts, map_texts, text_bytes
 from trendlake.operators.relational import named, union_all
-from trendlake.scratch import materialize
+from trendlake.scratch import intermediate_folder, materialize
+from trendlake.shipping import ship_package
+from trendlake.sources import storage
 
 _LEAKS = "doc_id long, item_id long, n_passages long, n_found long, fewest_edits long"
 _BATCH_BYTES = 1 << 20
@@ -63,8 +65,8 @@ def find_leaks(
     ``fewest_edits``. Null and empty texts match nothing, items without an id are ignored, and
     the different texts of one ``item_id`` count as one item.
 
-    About ``index_bytes`` of the benchmark are indexed and broadcast at a time. A larger one
-    costs one more scan of the corpus for each such part.
+    Each task indexes about ``index_bytes`` of the benchmark, under ``spark.checkpoint.dir``. A
+    larger benchmark costs one more scan of the corpus for each such part.
     """
     leaks = [docs.sparkSession.createDataFrame([], _LEAKS).limit(0)]
     for finder in _finders(benchmark, rule, index_bytes):
@@ -94,14 +96,26 @@ def drop_contaminated(
     return clean
 
 
-def _finders(benchmark: DataFrame, rule: LeakRule, index_bytes: int) -> Iterator[Broadcast]:
+def _finders(benchmark: DataFrame, rule: LeakRule, index_bytes: int) -> list[str]:
+    """Have a task store a finder for each part that has passages, and return their URIs."""
     items = text_bytes(benchmark.selectExpr("item_id AS doc_id", "text"))
     parts = math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 0) / index_bytes)
-    for part in range(parts):
-        rows = items.where(f"pmod(xxhash64(doc_id), {parts}) = {part}").toArrow()
+    if not parts:
+        return []
+    ship_package(benchmark.sparkSession)
+    folder = intermediate_folder(benchmark.sparkSession, "leak-index")
+    storage.make_folder(folder)
+
+    def store(key: tuple, rows: pa.Table) -> pa.Table:
         finder = _LeakFinder(Texts.of(rows.group_by(["doc_id", "text"]).aggregate([])), rule)
+        uri = f"{folder}/part-{key[0].as_py()}.pickle"
         if finder.index:
-            yield benchmark.sparkSession.sparkContext.broadcast(finder)
+            storage.put_file(uri, io.BytesIO(pickle.dumps(finder)), drafts=folder)
+        return pa.table({"uri": pa.array([uri] if finder.index else [], pa.string())})
+
+    dealt = items.selectExpr("*", f"int(pmod(xxhash64(doc_id), {parts})) AS part")
+    stored = dealt.repartitionById(parts, "part").groupBy("part").applyInArrow(store, "uri string")
+    return sorted(row.uri for row in stored.collect())
 
 
 class _LeakFinder:
@@ -146,12 +160,18 @@ class _LeakFinder:
         }
 
 
-def _leaks(finder: Broadcast, texts: Texts) -> dict:
-    return finder.value.leaks(texts)
+@functools.lru_cache(maxsize=1)
+def _loaded(uri: str) -> _LeakFinder:
+    with storage.open_file(uri) as source:
+        return pickle.load(source)
+
+
+def _leaks(finder: str, texts: Texts) -> dict:
+    return _loaded(finder).leaks(texts)
 
 
-def _is_clean(finder: Broadcast, texts: Texts) -> np.ndarray:
-    return np.bincount(finder.value.matches(texts)[1], minlength=len(texts)) == 0
+def _is_clean(finder: str, texts: Texts) -> np.ndarray:
+    return np.bincount(_loaded(finder).matches(texts)[1], minlength=len(texts)) == 0
 
 
 def _folded(texts: Texts, gap: int) -> tuple[np.ndarray, np.ndarray]:
