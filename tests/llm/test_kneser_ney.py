@@ -114,6 +114,29 @@ def test_a_saved_model_prefers_unseen_text_to_its_words_shuffled(spark, tmp_path
         KneserNey.train(documents(spark, texts), folder=folder)
 
 
+def test_a_mounted_model_of_many_shards_scores_without_a_shuffle(spark, capsys):
+    rng = random.Random(7)
+    texts = [walk(rng, 20) for _ in range(12)]
+    known = texts[:8]
+    model = KneserNey.train(documents(spark, known), order=2, shard_bytes=1)
+    assert model.shards > 550
+    scores = model.score(documents(spark, texts).localCheckpoint())
+    scores.explain()
+    plan = capsys.readouterr().out
+    assert "MapInArrow" in plan and "Exchange" not in plan
+    assert_scores(by_id(scores), ModelByHand(known, 2), dict(enumerate(texts)))
+
+
+def test_texts_that_are_exchanged_in_passes_are_each_scored_once(spark):
+    rng = random.Random(8)
+    texts = [None, "", *(walk(rng, 20) for _ in range(20))]
+    model = KneserNey.train(documents(spark, texts[:15]), order=2)
+    scores = model.score(documents(spark, texts), most_mapped_shards=0, pass_bytes=1000)
+    assert len({file.rpartition("/")[0] for file in scores.inputFiles()}) == 2
+    assert scores.count() == len(texts)
+    assert_scores(by_id(scores), ModelByHand(texts[:15], 2), dict(enumerate(texts)))
+
+
 def test_a_model_of_no_text(spark):
     scores = KneserNey.train(documents(spark, [])).score(documents(spark, ODD_TEXTS))
     assert_scores(by_id(scores), ModelByHand([], 3), dict(enumerate(ODD_TEXTS)))

@@ -16,6 +16,9 @@ from trendlake.llm.exchange import shard_of
 from trendlake.llm.kernels.arrays import chain, offsets_of, owners_of, ranges, runs
 from trendlake.sources import storage
 
+# A quarter of the memory maps that Linux allows a process by default.
+MOST_MAPPED_FILES = 1 << 14
+
 _KEYS_PER_SLOT = 6
 
 
@@ -83,7 +86,7 @@ def _open(uri: str) -> list[np.ndarray]:
         return _arrays(pa.py_buffer(source.read()))
 
 
-@functools.lru_cache(maxsize=4096)
+@functools.lru_cache(maxsize=MOST_MAPPED_FILES)
 def _mapped(uri: str) -> list[np.ndarray]:
     with pa.memory_map(storage.locate(uri)[1]) as mapped:
         return _arrays(mapped)

@@ -10,6 +10,7 @@ by then, each occurrence of a longer n-gram can add one over its count. So all f
 sums by the n-gram's own hash, and no frequent word or context gathers in one task.
 """
 
+import math
 import uuid
 from dataclasses import asdict, dataclass
 from typing import NamedTuple, Self
@@ -20,11 +21,11 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from trendlake.llm import exchange
-from trendlake.llm.hash_arrays import HashArrays
+from trendlake.llm.hash_arrays import MOST_MAPPED_FILES, HashArrays
 from trendlake.llm.kernels.arrays import chain, mix, numbered, offsets_of, ranges, runs
 from trendlake.llm.texts import Texts, map_texts
 from trendlake.operators.relational import union_all
-from trendlake.scratch import intermediate_folder
+from trendlake.scratch import intermediate_folder, materialize
 from trendlake.session import tuned
 from trendlake.sources import storage
 
@@ -33,6 +34,9 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 _START, _END = mix(np.array([1, 2], np.uint64))
 _TOTALS = ("types", "tokens", "mass", "n1", "n2", "n3", "n4")
+_SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+# Each pass scans all texts, so their number is bounded and not their size.
+_MOST_PASSES = 16
 
 
 class _Counts(NamedTuple):
@@ -94,25 +98,26 @@ class KneserNey:
         folder = storage.resolve(spark, folder)
         return cls(**storage.read_json(f"{folder}/model.json") | {"folder": folder})
 
-    def score(self, docs: DataFrame, most_mapped_shards: int = 512) -> DataFrame:
+    def score(
+        self, docs: DataFrame, most_mapped_shards: int | None = None, pass_bytes: int = 16 << 20
+    ) -> DataFrame:
         """For each input row, the log10 probability of its whole text as ``score``.
 
         Also returned are ``doc_id``, ``n_tokens``, the ``n_known`` ones among them that occur in
         the ``train_tokens``, and the ``perplexity`` per token. ``base_score`` is what a unigram
         model gives that adds a half to every count.
 
-        If the model is in a mounted folder and has ``most_mapped_shards`` or fewer, each worker
-        maps all of it and nothing is shuffled. Otherwise the n-grams are sent to their shards,
-        so that a task opens only its own. The scores are the same either way.
+        A model in a mounted folder is mapped by each worker, as in training, and nothing is
+        shuffled. That holds up to ``most_mapped_shards``, by default all that a worker can keep
+        mapped. Otherwise the n-grams are sent to their shards, so that a task opens only its own;
+        more than ``pass_bytes`` of text then go in several passes. The scores are the same.
         """
-        schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+        if most_mapped_shards is None:
+            most_mapped_shards = MOST_MAPPED_FILES // len(self.totals)
         if self.shards <= most_mapped_shards and self.folder.startswith("file:"):
-            scores = map_texts(docs, self._score, schema)
+            scores = map_texts(docs, self._score, _SCORES)
         else:
-            blocks = exchange.Blocks.of(docs)
-            for n, table in self._tables().items():
-                blocks = _consult(blocks, n, table)
-            scores = blocks.apply(self._score, schema)
+            scores = union_all(map(self._score_by_exchange, _passes(docs, pass_bytes)))
         return scores.withColumns(
             {
                 "train_tokens": F.lit(self.totals[0]["tokens"]).cast("long"),
@@ -133,6 +138,14 @@ class KneserNey:
     def _tables(self) -> dict[int, HashArrays]:
         return _tables(f"{self.folder}/{self.edition}", self.shards, len(self.totals))
 
+    def _score_by_exchange(self, docs: DataFrame) -> DataFrame:
+        """The shuffles are several times the texts' size, so only the scores are kept."""
+        blocks = exchange.Blocks.of(docs)
+        for n, table in self._tables().items():
+            blocks = _consult(blocks, n, table)
+        with tuned(docs.sparkSession, exchange.FREE_SHUFFLE_FILES):
+            return materialize(blocks.apply(self._score, _SCORES), "text-scores")
+
     def _score(self, texts: Texts, *answers: np.ndarray) -> dict:
         order, words = len(self.totals), self.totals[0]
         grams, depths = _gram_hashes(texts, order)
@@ -177,6 +190,13 @@ def _tables(folder: str, shards: int, order: int) -> dict[int, HashArrays]:
     }
 
 
+def _passes(docs: DataFrame, pass_bytes: int) -> list[DataFrame]:
+    """All documents, divided by another hash than the one that deals them into blocks."""
+    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+    count = min(math.ceil(total / pass_bytes), _MOST_PASSES)
+    return [docs.where(f"pmod(hash(doc_id), {count}) = {number}") for number in range(count)]
+
+
 def _consult(blocks: exchange.Blocks, n: int, table: HashArrays) -> exchange.Blocks:
     """An exchange in which each block gets the records of its distinct n-grams."""
     record = np.dtype([("fields", float, (table.width,))])
