@@ -18,6 +18,7 @@ from tests.support import (
 )
 from trendlake.models.categories import predict_categories
 from trendlake.models.communities import channel_communities
+from trendlake.models.dirichlet import Corpus, TopicModel
 from trendlake.models.staying import predict_stays
 from trendlake.models.topics import topic_shares
 from trendlake.models.views_forecast import forecast_views
@@ -187,3 +188,20 @@ def test_every_subject_word_counts_however_many_there_are(spark):
 
     shares = topic_shares(staged_frame(spark, map(video, range(5000))), topics=3, iterations=2)
     assert sorted(rows_of(shares.select("topic"))) == [(0,), (1,), (2,)]
+
+
+def test_a_word_goes_once_to_each_block_and_blocks_do_not_change_the_topics(spark):
+    uses = spark.range(60_000).selectExpr(
+        "id div 3 AS document", "concat(id % 3, '-', pmod(hash(id), 10)) AS word"
+    )
+    coarse = Corpus.of(uses)
+    fine = Corpus.of(uses, block_uses=60_000 // (coarse.count + 3))
+    assert coarse.words.count() == 30 * coarse.count < fine.words.count()
+
+    def mixtures(corpus):
+        found = TopicModel.fit(corpus, topics=3, iterations=1, seed=1).mixtures(corpus)
+        return np.array([(document, *mixture) for document, mixture in sorted(rows_of(found))])
+
+    expected = mixtures(coarse)
+    assert expected[:, 0].tolist() == list(range(20_000))
+    np.testing.assert_allclose(mixtures(fine), expected, rtol=1e-9)

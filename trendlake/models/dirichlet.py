@@ -2,10 +2,12 @@
 
 See Blei, Ng and Jordan, "Latent Dirichlet Allocation" (JMLR 2003). Spark's own online learner
 holds all words in one process and reads a sample of the documents. Here every pass joins all
-documents to a table with one row per word, so neither needs a limit.
+documents to a table with one row per word, so neither needs a limit. Documents go in blocks, and
+a word's counts travel once to each block that uses it, not once for each use.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import Self
 
@@ -15,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlake.operators.ranking import top_per_group
-from trendlake.operators.relational import named
 from trendlake.scratch import materialize
 from trendlake.shipping import ship_package
 
@@ -24,6 +25,41 @@ from trendlake.shipping import ship_package
 _TOPIC_PRIOR = 0.6
 _WORD_PRIOR = 0.05
 _STEPS_PER_DOCUMENT = 15
+# The arrays of so many uses of words stay in the processor's cache.
+_CACHED_USES = 2048
+
+# For some documents at a time: their lengths, their words' places, and each use's topic shares.
+_Shares = Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]
+
+
+@dataclass(frozen=True)
+class Corpus:
+    """Whole documents in ``count`` stored ``blocks``, each of which is one row.
+
+    A row has its ``documents``, their ``lengths``, its distinct ``words``, and the ``places`` in
+    these of each document's words in turn. The table ``words`` has the same words as rows of
+    ``block``, ``place`` and ``word``.
+    """
+
+    blocks: DataFrame
+    words: DataFrame
+    count: int
+
+    @classmethod
+    def of(cls, uses: DataFrame, block_uses: int = 1 << 19) -> Self:
+        """From a table of each ``document`` and ``word`` in it."""
+        spark = uses.sparkSession
+        ship_package(spark)
+        count = max(math.ceil(uses.count() / block_uses), spark.sparkContext.defaultParallelism)
+        schema = (
+            f"block int, documents array<{dict(uses.dtypes)['document']}>, lengths array<int>, "
+            "words array<string>, places array<int>"
+        )
+        dealt = uses.selectExpr("*", f"int(pmod(xxhash64(document), {count})) AS block")
+        by_block = dealt.repartitionById(count, "block").groupBy("block")
+        blocks = materialize(by_block.applyInArrow(_as_block, schema), "topic-blocks")
+        words = blocks.selectExpr("block", "posexplode(words) AS (place, word)")
+        return cls(blocks, materialize(words, "block-words"), count)
 
 
 @dataclass(frozen=True)
@@ -34,10 +70,10 @@ class TopicModel:
     totals: np.ndarray
 
     @classmethod
-    def fit(cls, uses: DataFrame, topics: int, iterations: int, seed: int) -> Self:
-        """Learn from a table of each ``document`` and ``word`` in it, from a seeded start."""
+    def fit(cls, corpus: Corpus, topics: int, iterations: int, seed: int) -> Self:
+        """Learn from all documents, from a seeded start."""
         noise = f"10 + pmod(xxhash64(word, topic, {seed}), 1000) / 100D"
-        start = uses.select("word").distinct()
+        start = corpus.words.select("word").distinct()
         start = start.selectExpr("*", f"transform(sequence(1, {topics}), topic -> {noise}) counts")
         sums = F.array(*(F.expr(f"coalesce(sum(counts[{topic}]), 0)") for topic in range(topics)))
 
@@ -47,14 +83,14 @@ class TopicModel:
 
         model = stored(start)
         for _ in range(iterations):
-            counted = model._infer(uses, _by_word, "word string, counts array<double>")
+            counted = model._infer(corpus, _by_word, "word string, counts array<double>")
             model = stored(counted.groupBy("word").agg(sums.alias("counts")))
         return model
 
-    def mixtures(self, uses: DataFrame) -> DataFrame:
+    def mixtures(self, corpus: Corpus) -> DataFrame:
         """For each ``document``, the ``mixture`` of the topics of its words, which adds up to 1."""
-        schema = f"document {dict(uses.dtypes)['document']}, mixture array<double>"
-        return self._infer(uses, _by_document, schema)
+        kind = corpus.blocks.schema["documents"].dataType.elementType.simpleString()
+        return self._infer(corpus, _by_document, f"document {kind}, mixture array<double>", True)
 
     def labels(self, words: int) -> list[str]:
         """The most used words of each topic."""
@@ -64,24 +100,53 @@ class TopicModel:
         topics = range(len(self.totals))
         return [" ".join(row.word for row in rows if row.topic == topic) for topic in topics]
 
-    def _infer(self, uses: DataFrame, report: Callable, schema: str) -> DataFrame:
-        """Divide every use of a word among the topics, and ``report`` each batch of documents."""
+    def _infer(
+        self, corpus: Corpus, report: Callable, schema: str, with_documents: bool = False
+    ) -> DataFrame:
+        """Divide every use of a word among the topics, and ``report`` each block."""
         totals = self.totals + 1
 
-        def infer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in filter(len, batches):
-                lengths = batch["uses"].value_lengths().to_numpy()
-                counts = batch["uses"].flatten().field("counts").flatten().to_numpy()
-                shares = fits = _damped(counts.reshape(-1, len(totals)) + _WORD_PRIOR) / totals
-                for _ in range(_STEPS_PER_DOCUMENT):
-                    leanings = _summed(shares / shares.sum(axis=1, keepdims=True), lengths)
-                    shares = fits * _damped(leanings + _TOPIC_PRIOR).repeat(lengths, axis=0)
-                yield report(batch, shares / shares.sum(axis=1, keepdims=True))
-
-        ship_package(uses.sparkSession)
-        documents = uses.join(self.words, "word").groupBy("document")
-        documents = documents.agg(*named(uses="collect_list(struct(word, counts))"))
-        return documents.mapInArrow(infer, schema)
+        def infer(block: pa.Table, words: pa.Table) -> pa.Table:
+            words = words.sort_by("place")
+            counts = _elements(words, "counts").to_numpy().reshape(-1, len(totals))
+            return report(block, words, _shares(block, _damped(counts + _WORD_PRIOR) / totals))
+
+        blocks = corpus.blocks.select("block", "lengths", "places", *["documents"] * with_documents)
+        blocks, words = (
+            rows.repartitionById(corpus.count, "block").groupBy("block")
+            for rows in (blocks, corpus.words.join(self.words, "word"))
+        )
+        return blocks.cogroup(words).applyInArrow(infer, schema)
+
+
+def _as_block(uses: pa.Table) -> pa.Table:
+    uses = uses.sort_by([("document", "ascending"), ("word", "ascending")])
+    documents = uses["document"].value_counts()
+    words = uses["word"].combine_chunks().dictionary_encode()
+    columns = {
+        "documents": documents.field("values"),
+        "lengths": documents.field("counts").cast(pa.int32()),
+        "words": words.dictionary,
+        "places": words.indices,
+    }
+    lists = {name: pa.ListArray.from_arrays([0, len(part)], part) for name, part in columns.items()}
+    return pa.table({"block": uses["block"][:1], **lists})
+
+
+def _elements(rows: pa.Table, column: str) -> pa.Array:
+    return rows[column].combine_chunks().flatten()
+
+
+def _shares(block: pa.Table, word_fits: np.ndarray) -> _Shares:
+    all_lengths, all_places = (_elements(block, name).to_numpy() for name in ("lengths", "places"))
+    starts = np.cumsum(all_lengths) - all_lengths
+    cuts = np.flatnonzero(np.diff(starts // _CACHED_USES)) + 1
+    for lengths, places in zip(np.split(all_lengths, cuts), np.split(all_places, starts[cuts])):
+        shares = fits = word_fits[places]
+        for _ in range(_STEPS_PER_DOCUMENT):
+            leanings = _summed(shares / shares.sum(axis=1, keepdims=True), lengths)
+            shares = fits * _damped(leanings + _TOPIC_PRIOR).repeat(lengths, axis=0)
+        yield lengths, places, shares / shares.sum(axis=1, keepdims=True)
 
 
 def _damped(counts: np.ndarray) -> np.ndarray:
@@ -97,14 +162,14 @@ def _as_lists(rows: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(len(rows) + 1) * rows.shape[1], rows.ravel())
 
 
-def _by_word(documents: pa.RecordBatch, shares: np.ndarray) -> pa.RecordBatch:
-    words = documents["uses"].flatten().field("word").dictionary_encode()
-    numbers = words.indices.to_numpy()
-    counts = _summed(shares[numbers.argsort()], np.bincount(numbers))
-    return pa.record_batch({"word": words.dictionary, "counts": _as_lists(counts)})
+def _by_word(block: pa.Table, words: pa.Table, portions: _Shares) -> pa.Table:
+    counts = np.zeros((len(words), len(words["counts"][0])))
+    for _, places, shares in portions:
+        np.add.at(counts, places, shares)
+    return pa.table({"word": words["word"], "counts": _as_lists(counts)})
 
 
-def _by_document(documents: pa.RecordBatch, shares: np.ndarray) -> pa.RecordBatch:
-    lengths = documents["uses"].value_lengths().to_numpy()
-    mixtures = _summed(shares, lengths) / lengths[:, None]
-    return pa.record_batch({"document": documents["document"], "mixture": _as_lists(mixtures)})
+def _by_document(block: pa.Table, words: pa.Table, portions: _Shares) -> pa.Table:
+    parts = [_summed(shares, lengths) / lengths[:, None] for lengths, _, shares in portions]
+    mixtures = _as_lists(np.concatenate(parts))
+    return pa.table({"document": _elements(block, "documents"), "mixture": mixtures})

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlake.functions.text import word_list
-from trendlake.models.dirichlet import TopicModel
+from trendlake.models.dirichlet import Corpus, TopicModel
 from trendlake.operators.dashboards import with_month
 from trendlake.operators.relational import named
 from trendlake.scratch import materialize
@@ -16,6 +16,8 @@ _LABEL_WORDS = 8
 _MAX_SHARE = 0.5
 # or if its videos agree on their category by less than this much over chance (a kappa value).
 _MIN_AGREEMENT = 0.3
+# So many of the commonest filler words are dropped before any shuffle, and the others by a join.
+_BROADCAST_FILLER = 50_000
 
 
 def topic_shares(
@@ -50,29 +52,46 @@ def video_topics(
     staged: DataFrame, topics: int, iterations: int, seed: int
 ) -> tuple[DataFrame, list[str]]:
     """The ``mixture`` of topics of each video that has subject words, and each topic's words."""
-    videos = staged.groupBy("video_id").agg(*named(category_id="min(category_id)"))
-    videos = materialize(videos, "videos")
-    video_count = videos.count()
-    texts = staged.select("video_id", "title", "description").distinct()
-    words = F.explode(F.array_distinct(word_list(F.concat_ws(" ", "title", "description"))))
-    uses = materialize(texts.select("video_id", words.alias("word")).distinct(), "video-words")
-
-    subjects = _subject_words(uses, videos).where(F.col("videos") <= _MAX_SHARE * video_count)
-    uses = uses.join(materialize(subjects, "vocabulary"), "word", "left_semi")
+    videos, uses = _video_words(staged)
+    vocabulary = materialize(_vocabulary(uses, videos), "vocabulary")
+    filler = vocabulary.where("NOT is_subject").orderBy(F.desc("videos")).limit(_BROADCAST_FILLER)
+    uses = uses.join(F.broadcast(filler), "word", "left_anti")
+    uses = uses.join(vocabulary.where("is_subject"), "word", "left_semi")
     uses = materialize(uses.selectExpr("video_id AS document", "word"), "subject-words")
-    model = TopicModel.fit(uses, topics, iterations, seed)
-    mixtures = model.mixtures(uses).withColumnRenamed("document", "video_id")
+
+    corpus = Corpus.of(uses)
+    model = TopicModel.fit(corpus, topics, iterations, seed)
+    mixtures = model.mixtures(corpus).withColumnRenamed("document", "video_id")
     return mixtures, model.labels(_LABEL_WORDS)
 
 
-def _subject_words(uses: DataFrame, videos: DataFrame) -> DataFrame:
-    """The words that say something about a video's subject, with their numbers of ``videos``.
+def _video_words(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The videos, and each distinct ``word`` of each, both with the video's ``category_id``."""
+    category = named(category_id="min(category_id)")
+    texts = staged.groupBy("video_id", F.concat_ws(" ", "title", "description").alias("text"))
+    texts = materialize(texts.agg(*category), "video-texts")
+    videos = texts.groupBy("video_id").agg(*category, *named(texts="count(*)"))
+    videos = materialize(videos, "videos")
+    word = F.explode(F.array_distinct(word_list("text"))).alias("word")
+    texts = texts.drop("category_id").join(videos, "video_id", "left")
+    # Only the words of videos with several texts need a shuffle to become distinct.
+    single, edited = (
+        texts.where(condition).select("video_id", "category_id", word)
+        for condition in ("texts <=> 1", "NOT texts <=> 1")
+    )
+    return videos, materialize(single.union(edited.distinct()), "video-words")
+
+
+def _vocabulary(uses: DataFrame, videos: DataFrame) -> DataFrame:
+    """Each word's number of ``videos``, and as ``is_subject`` whether it tells what they are about.
 
     Filler occurs in all categories alike, in any language, so no list of stop words is needed.
     Categories serve only this choice: the topics themselves are learnt from the words.
     """
     agreement = "try_divide(sum(double(count) * (count - 1)), sum(count) * (sum(count) - 1D))"
     chance = videos.groupBy("category_id").count().selectExpr(agreement).scalar()
-    per_category = uses.join(videos, "video_id").groupBy("word", "category_id").count()
+    per_category = uses.where("video_id IS NOT NULL").groupBy("word", "category_id").count()
     words = per_category.groupBy("word").agg(*named(videos="sum(count)", agreement=agreement))
-    return words.where(F.col("agreement") - chance >= (1 - chance) * _MIN_AGREEMENT)
+    agrees = F.col("agreement") - chance >= (1 - chance) * _MIN_AGREEMENT
+    is_subject = agrees & (F.col("videos") <= _MAX_SHARE * videos.count())
+    return words.select("word", "videos", F.coalesce(is_subject, F.lit(False)).alias("is_subject"))
