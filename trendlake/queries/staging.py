@@ -9,7 +9,7 @@ from trendlake.queries.inputs import raw_records, staged_rows
 from trendlake.scratch import new_folder
 from trendlake.session import map_side_by_side
 from trendlake.sources.staging import read_staging, replace_sources
-from trendlake.sources.tables import load_table, save_table
+from trendlake.sources.tables import COMPRESSED, load_table, save_table
 
 EXPORT_FORMATS = ("parquet", "orc", "json")
 
@@ -28,7 +28,7 @@ def export_staged_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     def exported(file_format: str) -> DataFrame:
         path = f"{folder}/{file_format}"
         for _ in range(2):
-            save_table(staged, path, file_format)
+            save_table(staged, path, file_format, **COMPRESSED[file_format])
         loaded = load_table(spark, path, file_format, staged.schema)
         return loaded.selectExpr(f"'{file_format}' AS file_format", "*")
 

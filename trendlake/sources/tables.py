@@ -26,6 +26,14 @@ _READ_OPTIONS = {
     "csv": {**_EXACT_CSV, "timeZone": "UTC", "multiLine": "true", "enforceSchema": "false"},
 }
 
+# Options of save_table for whole copies of large tables. Gzip is the text codec that every reader
+# knows; a task can't split such a file, so the files are kept short.
+COMPRESSED = {
+    "parquet": {"compression": "zstd"},
+    "orc": {"compression": "zstd"},
+    "json": {"compression": "gzip", "zlib.compress.level": "THREE", "maxRecordsPerFile": "500000"},
+}
+
 # Each partition costs a file, so even few bytes are worth spreading over all cores.
 _PARTITIONED_WRITE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
 
