@@ -13,6 +13,7 @@ from trendlake.sources.staging import (
     compact_staging,
     files_per_source,
     read_staging,
+    replace_sources,
     write_staging,
 )
 from trendlake.sources.tables import load_table, save_table
@@ -23,6 +24,21 @@ def source_rows(spark, **views):
     return staged_frame(spark, rows)
 
 
+def test_only_sources_that_have_a_folder_go_through_an_overwrite(spark, tmp_path, monkeypatch):
+    zone, overwritten = str(tmp_path), []
+
+    def note_and_save(rows, *arguments, **options):
+        overwritten.append(rows_of(rows.select("source_file").distinct()))
+        save_table(rows, *arguments, **options)
+
+    monkeypatch.setattr(staging, "save_table", note_and_save)
+    replace_sources(source_rows(spark, kept=[1, 1], resent=[2, 3]), zone)
+    replace_sources(source_rows(spark, resent=[4], new=[5, None]), zone)
+    assert overwritten == [[("resent",)]]
+    expected = source_rows(spark, kept=[1, 1], resent=[4], new=[5, None])
+    assert_same_rows(rows_of(read_staging(spark, zone)), rows_of(expected))
+
+
 def test_compaction_survives_a_stop_and_leaves_whole_sources_alone(spark, tmp_path, monkeypatch):
     zone = str(tmp_path)
     write_staging(source_rows(spark, whole=[1], scattered=[2, 2]), zone)

@@ -35,7 +35,7 @@ COMPRESSED = {
 }
 
 # Each partition costs a file, so even few bytes are worth spreading over all cores.
-_PARTITIONED_WRITE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+PARTITIONED_WRITE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
 
 
 def save_table(
@@ -50,7 +50,7 @@ def save_table(
 
     With ``keep_other_partitions`` only the partitions that occur in ``rows`` are replaced.
     """
-    with tuned(rows.sparkSession, _PARTITIONED_WRITE if partition_by else {}):
+    with tuned(rows.sparkSession, PARTITIONED_WRITE if partition_by else {}):
         rows.write.save(
             path,
             format=file_format,
