@@ -42,6 +42,7 @@ _FIGURES = {
     "avg_comments": "try_divide(double(comment_count_sum), comment_count_rows)",
 }
 _MOST_NAMES_IN_A_FILTER = 1000
+_ROWS_WITH_RESERVE = 10 * TOP_ROWS
 
 
 class SummaryLedger:
@@ -140,7 +141,10 @@ class ChannelLedger:
 
 
 class TopListLedger:
-    """One of the ``TOP_LISTS``, with the source file of each listed row."""
+    """One of the ``TOP_LISTS``, with the source file of each row and a reserve below the cut.
+
+    The stored rows are always the very best of staging. If they don't fill the list, they are all.
+    """
 
     def __init__(self, spark: SparkSession, path: str, table: str):
         self._measure = TOP_LISTS[table]
@@ -148,21 +152,26 @@ class TopListLedger:
         self._list = VersionedTable(spark, path, schema)
 
     def start(self, staged: DataFrame) -> None:
-        self._list.replace(top_rows(self._contenders(staged), self._measure, TOP_ROWS))
+        self._list.replace(top_rows(self._contenders(staged), self._measure, _ROWS_WITH_RESERVE))
 
     def apply(
         self, cleaned: DataFrame, delivered: DataFrame, staged: Callable[[], DataFrame]
     ) -> None:
-        """Let the ``cleaned`` rows compete. Only a withdrawn row needs ``staged`` for a refill."""
-        listed = self._list.read()
-        if not listed.join(delivered, "source_file", "left_semi").isEmpty():
-            self.start(staged())
-            return
-        contenders = listed.union(self._contenders(cleaned))
-        self._list.replace(top_rows(contenders, self._measure, TOP_ROWS))
+        """Let the ``cleaned`` rows compete. ``staged`` is read only if the reserve runs out."""
+        stored = self._list.read()
+        left = stored.join(delivered, "source_file", "left_anti")
+        # Beyond as many places as rows are left, a row that was never stored might come next.
+        places = left.count()
+        if places < TOP_ROWS:
+            if stored.count() >= TOP_ROWS:
+                self.start(staged())
+                return
+            places = _ROWS_WITH_RESERVE
+        contenders = self._contenders(cleaned).unionByName(left)
+        self._list.replace(top_rows(contenders, self._measure, places))
 
     def table(self) -> DataFrame:
-        return self._list.read().drop("source_file")
+        return top_rows(self._list.read(), self._measure, TOP_ROWS).drop("source_file")
 
     def _contenders(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("engagement_rate", engagement_rate()).select(*self._list.columns)

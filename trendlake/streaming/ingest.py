@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from trendlake.operators.analytics import PUBLISHED_INPUT
 from trendlake.operators.cleaning import DEFAULT_RULES, CleaningRules, clean_records
 from trendlake.operators.relational import named
 from trendlake.plans.cleaning import screen_files
@@ -129,7 +130,10 @@ class LiveRefresh(FileIngest):
         if not self._progress():
             staged = read_staging(self._spark, self._staging)
             ledgers = [self._summaries, *self._lists.values()]
-            map_side_by_side(self._spark, lambda ledger: ledger.start(staged), ledgers)
+            with short_lived_intermediates():
+                # Staging has a file per source, so it is read once and not for each table.
+                staged = materialize(staged.select(*PUBLISHED_INPUT, "source_file"), "staged")
+                map_side_by_side(self._spark, lambda ledger: ledger.start(staged), ledgers)
             self._record("in_ledgers")
         if self._progress() != "published":
             self._publish()
