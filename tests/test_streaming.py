@@ -18,7 +18,7 @@ from trendlake.queries.inputs import TABLES
 from trendlake.queries.statements import statement
 from trendlake.sources import storage
 from trendlake.sources.database import Database
-from trendlake.sources.staging import read_staging, write_staging
+from trendlake.sources.staging import files_per_source, read_staging, write_staging
 from trendlake.streaming import live_tables, records
 from trendlake.streaming.ingest import FileIngest, LiveRefresh
 from trendlake.streaming.replay import with_batch_number
@@ -192,3 +192,13 @@ def test_ordered_batches_do_not_overlap(spark):
     numbered = with_batch_number(raw, 3, "landed_at").select("landed_at", "batch")
     batches = [batch for _, batch in sorted(rows_of(numbered))]
     assert batches == sorted(batches) and len(set(batches)) == 3
+
+
+def test_a_batch_of_records_adds_one_file_to_each_small_source(spark, tmp_path):
+    rows = [raw_row(source_file=source, title=f"t{n}") for source in "ab" for n in range(100)]
+    deliver(tmp_path, "trending_raw", rows, 0)
+    zone = str(tmp_path / "staging")
+    job = records.LiveStaging(spark, zone)
+    catch_up(job.writer(stream_of(spark, tmp_path, "trending_raw")), tmp_path)
+    assert dict(rows_of(files_per_source(spark, zone))) == {"a": 1, "b": 1}
+    assert_matches_sql(job.read(), statement("cleaned_records"), trending_raw=rows)

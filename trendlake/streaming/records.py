@@ -13,6 +13,7 @@ from trendlake.functions.times import chart_date, utc_date
 from trendlake.operators.cleaning import DEFAULT_RULES, CleaningRules, normalise, to_staged
 from trendlake.operators.relational import keep_rows, named
 from trendlake.schema import RAW_SCHEMA
+from trendlake.scratch import intermediate_folder, short_lived_intermediates
 from trendlake.shipping import ship_package
 from trendlake.sources import storage
 from trendlake.sources.staging import append_staging, read_staging
@@ -47,10 +48,17 @@ class LiveStaging:
         return read_staging(self._spark, self._zone)
 
     def _append(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the batch, even in a replay, as only that tells the state of its rows.
+
+        A stateful stream's session has no adaptive execution, so there every state partition
+        would write a file for every source. The job's own session gathers each source's rows.
+        """
         query_id = self._spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        if not append_staging(rows, self._zone, f"{query_id}-{batch_id}"):
-            # The state learns of a batch only as its rows are computed, even in a replay.
-            rows.write.save(format="noop", mode="overwrite")
+        with short_lived_intermediates():
+            folder = intermediate_folder(self._spark, "batch")
+            save_table(rows, folder)
+            stored = load_table(self._spark, folder, schema=rows.schema)
+            append_staging(stored, self._zone, f"{query_id}-{batch_id}")
 
 
 def _drop_nearby_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
