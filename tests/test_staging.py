@@ -65,6 +65,23 @@ def test_compaction_survives_a_stop_and_leaves_whole_sources_alone(spark, tmp_pa
     assert snapshot(zone) == compacted
 
 
+def test_compaction_deals_out_files_and_clears_its_copies_of_them(spark, tmp_path, monkeypatch):
+    zone, planned, finish = str(tmp_path), [], staging.Journal.finish
+    for label in "ab":
+        append_staging(source_rows(spark, scattered=range(50)), zone, label)
+
+    def note_and_finish(journal):
+        if storage.read_json_if_any(f"{journal.folder}/is_pending"):
+            planned.append(load_table(spark, f"{journal.folder}/rows").count())
+        finish(journal)
+
+    monkeypatch.setattr(staging.Journal, "finish", note_and_finish)
+    compact_staging(spark, zone)
+    assert planned == [2] and not list(tmp_path.rglob("_attachments/*"))
+    expected = source_rows(spark, scattered=[*range(50), *range(50)])
+    assert_same_rows(rows_of(read_staging(spark, zone)), rows_of(expected))
+
+
 def test_files_that_are_large_enough_are_not_merged(spark, tmp_path):
     for label in "ab":
         append_staging(source_rows(spark, large=range(50)), str(tmp_path), label)

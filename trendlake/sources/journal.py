@@ -20,6 +20,11 @@ class Journal:
     folder: str
     write: Callable[[DataFrame], None]
 
+    @property
+    def attachments(self) -> str:
+        """Where the last stage of the new rows may put files that are to last as long as they."""
+        return f"{self.folder}/rows/_attachments"
+
     def rewrite(self, rows: DataFrame) -> None:
         save_table(rows, f"{self.folder}/rows")
         storage.write_json(f"{self.folder}/is_pending", True)

@@ -1,12 +1,14 @@
 """Read and write single Parquet files inside tasks, for steps whose unit of work is the file."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 
 from trendlake.sources import storage
 
+_BATCH_ROWS = 4096
+
 
 def write_batches(uri: str, schema: pa.Schema, batches: Iterable[pa.RecordBatch]) -> None:
     """Write the columns of ``schema``, holding one batch at a time."""
@@ -14,3 +16,21 @@ def write_batches(uri: str, schema: pa.Schema, batches: Iterable[pa.RecordBatch]
     with pq.ParquetWriter(path, schema, filesystem, store_schema=False) as writer:
         for batch in batches:
             writer.write_batch(batch.select(schema.names))
+
+
+def read_batches(uri: str, schema: pa.Schema, **constants: str) -> Iterator[pa.RecordBatch]:
+    """A file's rows with the columns of ``schema``. Those it lacks are ``constants``, or null."""
+    with storage.open_file(uri) as source:
+        file = pq.ParquetFile(source, coerce_int96_timestamp_unit="us")
+        for batch in file.iter_batches(_BATCH_ROWS, use_threads=False):
+            given = dict(zip(map(str.lower, batch.schema.names), batch.columns))
+            given |= {name: pa.repeat(value, len(batch)) for name, value in constants.items()}
+            nulls = pa.nulls(len(batch))
+            columns = [given.get(field.name, nulls).cast(field.type) for field in schema]
+            yield pa.record_batch(columns, schema=schema)
+
+
+def verify(uri: str) -> None:
+    """Raise unless all of a file can be decoded and agrees with the checksums that it has."""
+    with storage.open_file(uri) as source:
+        pq.ParquetFile(source, page_checksum_verification=True).scan_contents()

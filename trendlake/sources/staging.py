@@ -11,8 +11,10 @@ from functools import partial
 from itertools import groupby
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from trendlake.operators.relational import named
 from trendlake.schema import (
@@ -28,7 +30,14 @@ from trendlake.session import tuned
 from trendlake.shipping import ship_package
 from trendlake.sources import parquet_files, raw_csv, storage
 from trendlake.sources.csv_pieces import cut_files
-from trendlake.sources.files import Record, for_each_file, list_files, move_files, open_record
+from trendlake.sources.files import (
+    Record,
+    for_each_file,
+    list_files,
+    move_files,
+    open_record,
+    task_count,
+)
 from trendlake.sources.journal import Journal
 from trendlake.sources.tables import PARTITIONED_WRITE, load_table, save_table
 
@@ -41,6 +50,9 @@ _SOURCE_KEY = (
 _STORED_COLUMNS = (*STAGED_COLUMNS, EXTRA_FIELDS)
 _STORED_SCHEMA = f"{STAGED_SCHEMA}, {EXTRA_FIELDS} {EXTRA_FIELDS_TYPE}, source_key string"
 _CSV_HEADER = (",".join(f'"{name}"' for name in _STORED_COLUMNS) + "\n").encode()
+_MERGE_PLAN = "source_key string, part bigint, path string, size_bytes bigint"
+# A task with a few large sources then writes them as they come, and needn't sort and spill them.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": 8}
 
 
 def write_staging(rows: DataFrame, zone: str, file_format: str = "parquet") -> None:
@@ -91,15 +103,16 @@ def compact_staging(spark: SparkSession, zone: str, target_bytes: int = TARGET_F
     """Rewrite each source of a Parquet zone that has more files than its bytes need.
 
     No row changes, and other sources aren't touched. Merged files compress better, so this goes
-    on until no source is left that a second call would rewrite.
+    on until no source is left that a second call would rewrite. Only the names of files are
+    shuffled: the journal takes copies of them, and each task merges those of some ``part``.
     """
     zone = storage.resolve(spark, zone)
     journal = _compaction(spark, zone)
     journal.finish()
     with short_lived_intermediates():
-        while not (due := _scattered_sources(spark, zone, target_bytes)).isEmpty():
-            rows = load_table(spark, zone, schema=_STORED_SCHEMA).join(due, "source_key")
-            journal.rewrite(rows)
+        while not (due := _scattered_files(spark, zone, target_bytes)).isEmpty():
+            keep_copy = partial(_keep_copy, journal.attachments)
+            journal.rewrite(for_each_file(due.repartition(task_count(due)), keep_copy, _MERGE_PLAN))
 
 
 def read_staging(
@@ -213,19 +226,45 @@ def _data_files(spark: SparkSession, zone: str, with_checksums: bool = False) ->
     return list_files(spark, zone, partitions=True).where(f"file_name NOT RLIKE '^[{hidden}]'")
 
 
-def _scattered_sources(spark: SparkSession, zone: str, target_bytes: int) -> DataFrame:
-    """Each ``source_key`` that has more files than the ``parts`` into which it would fit."""
+def _scattered_files(spark: SparkSession, zone: str, target_bytes: int) -> DataFrame:
+    """The files of each source that would fit into fewer, each with the ``part`` that it joins."""
     key = "regexp_extract(path, '/source_key=([^/]+)/[^/]+$')"
-    sources = _data_files(spark, zone).groupBy(*named(source_key=key))
-    sized = sources.agg(*named(files="count(*)", parts=f"ceil(sum(size_bytes) / {target_bytes})"))
-    return materialize(sized, "source-sizes").where("files > parts AND source_key <> ''")
+    files = _data_files(spark, zone).select("*", *named(source_key=key)).where("source_key <> ''")
+    source = Window.partitionBy("source_key")
+    total = F.sum("size_bytes").over(source)
+    before = F.sum("size_bytes").over(source.orderBy("path")) - F.col("size_bytes")
+    parts = F.ceil(total / target_bytes)
+    planned = files.withColumns(
+        {"part": F.floor(before / (total + 1) * parts), "is_due": F.count("*").over(source) > parts}
+    )
+    due = planned.where("is_due").select("source_key", "part", "path", "size_bytes")
+    return materialize(due, "merge-plan")
+
+
+def _keep_copy(folder: str, file: Record) -> Iterator[Record]:
+    copy = f"{folder}/{uuid.uuid4().hex}"
+    storage.make_folder(folder)
+    with open_record(file) as source:
+        storage.put_file(copy, source, drafts=folder)
+    # An unreadable file has to fail here, as a pending rewrite would hold up every later job.
+    parquet_files.verify(copy)
+    yield {**file, "path": copy}
 
 
 def _compaction(spark: SparkSession, zone: str) -> Journal:
-    def write(rows: DataFrame) -> None:
-        dealt = rows.withColumn("part", F.pmod(F.xxhash64(*STAGED_COLUMNS), F.col("parts")))
-        merged = dealt.repartition("source_key", "part").select(*_STORED_COLUMNS, "source_key")
-        save_table(merged, zone, partition_by=["source_key"], keep_other_partitions=True)
+    def write(files: DataFrame) -> None:
+        schema = to_arrow_schema(StructType.fromDDL(_STORED_SCHEMA))
+
+        def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for path, key in zip(batch["path"].to_pylist(), batch["source_key"].to_pylist()):
+                    yield from parquet_files.read_batches(path, schema, source_key=key)
+
+        ship_package(spark)
+        dealt = files.repartitionByRange(task_count(files), "source_key", "part")
+        merged = dealt.sortWithinPartitions("source_key").mapInArrow(read, _STORED_SCHEMA)
+        with tuned(spark, _UNSORTED_WRITE):
+            save_table(merged, zone, partition_by=["source_key"], keep_other_partitions=True)
 
     return Journal(spark, f"{zone}/_compaction", write)
 
